@@ -1,0 +1,150 @@
+"""Class-weighted MLlib classifiers: boosted trees, and the logistic and forest baselines."""
+
+import math
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from typing import TypeVar
+
+import numpy as np
+import pyarrow as pa
+from pyspark import inheritable_thread_target
+from pyspark.ml import Transformer
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    LogisticRegression,
+    LogisticRegressionModel,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+
+from riskframe.operators.prepare import balanced_weight, ratio_weight
+from riskframe.operators.splitting import SEED, Counts
+from riskframe.schema import FEATURES
+from riskframe.sources.storage import scratch_folder, shared_folder
+
+Result = TypeVar("Result")
+
+# Trees take a pass per level, so thousands of short jobs. Below the first size a task is mostly overhead; above the
+# second, its rows no longer sit comfortably in the cache.
+_MIN_ROWS_PER_TASK = 5_000
+_MAX_ROWS_PER_TASK = 1_000_000
+
+_CONCURRENT_FITS = 8
+_DEEPEST_TREE = 30
+
+
+@dataclass(frozen=True)
+class Boosting:
+    """The parameters of the boosted model. Rows are sampled per tree, and features per node."""
+
+    n_trees: int = 300
+    max_depth: int = 6
+    learning_rate: float = 0.05
+    row_share: float = 0.8
+    feature_share: float = 0.8
+    min_leaf_rows: int = 20
+    max_bins: int = 64
+    seed: int = SEED
+
+
+def training_matrix(
+    rows: DataFrame,
+    n_rows: int,
+    features: Sequence[str] = FEATURES,
+    keep: Sequence[str] = (),
+    n_fits: int = 1,
+    key: str = "txn_id",
+) -> DataFrame:
+    """Key, label and a ``features`` vector, laid out for ``n_fits`` concurrent fits. A missing feature is an error.
+
+    MLlib samples and pairs up rows by their place in a partition. Sorting and checkpointing fix those places, so a fit
+    gives the same model whatever the input order, and stays right if an executor is lost halfway.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    cores_per_fit = math.ceil(spark.sparkContext.defaultParallelism / n_fits)
+    tasks = max(min(cores_per_fit, n_rows // _MIN_ROWS_PER_TASK), math.ceil(n_rows / _MAX_ROWS_PER_TASK), 2)
+    placed = rows.selectExpr(key, "label", *keep, *features).repartition(tasks, key).sortWithinPartitions(key)
+    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(placed)
+    return assembled.select(key, "label", *keep, "features").checkpoint()
+
+
+def concurrently(spark: SparkSession, jobs: Sequence[Callable[[], Result]]) -> list[Result]:
+    """Run several Spark jobs at once. A single fit leaves the cluster idle between its passes."""
+    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        return [job.result() for job in started]
+
+
+def _weighted(matrix: DataFrame, weight: str) -> DataFrame:
+    # Declaring two classes spares MLlib a pass, and keeps a fraud probability when the rows hold no fraud.
+    two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+    return matrix.selectExpr("label", "features", f"{weight} AS weight").withMetadata("label", two_classes)
+
+
+def fit_boosted(matrix: DataFrame, counts: Counts, boosting: Boosting = Boosting()) -> pa.Table:
+    """Fit boosted trees, with frauds weighted by the class ``counts``, and return the nodes for a ``Bundle``."""
+    model = GBTClassifier(
+        maxIter=boosting.n_trees,
+        maxDepth=boosting.max_depth,
+        stepSize=boosting.learning_rate,
+        subsamplingRate=boosting.row_share,
+        featureSubsetStrategy=str(float(boosting.feature_share)),
+        minInstancesPerNode=boosting.min_leaf_rows,
+        maxBins=boosting.max_bins,
+        seed=boosting.seed,
+        weightCol="weight",
+    ).fit(_weighted(matrix, ratio_weight(counts)))
+    return export_nodes(matrix.sparkSession, model)
+
+
+def export_nodes(spark: SparkSession, model: GBTClassificationModel) -> pa.Table:
+    """An MLlib model as bundle nodes, read from its saved form. A missing feature follows the heavier branch."""
+    path = f"{scratch_folder(spark)}/model"
+    model.save(path)
+    # MLlib's margin is half the log-odds, and its first tree is not shrunk.
+    weight = f"2 * IF(treeID = 0, 1D, {model.getStepSize()!r}D)"
+    saved = spark.read.parquet(f"{path}/data").selectExpr(
+        "treeID AS tree_no",
+        "nodeData.id AS node_no",
+        "nodeData.split.featureIndex AS feature_no",
+        "coalesce(get(nodeData.split.leftCategoriesOrThreshold, 0), 0D) AS split_at",
+        "nodeData.leftChild AS left_no",
+        "nodeData.rightChild AS right_no",
+        # Nodes are numbered depth first, so the next one is the left child.
+        """coalesce(2 * lead(nodeData.impurityStats[0]) OVER (PARTITION BY treeID ORDER BY nodeData.id)
+                    >= nodeData.impurityStats[0], false) AS missing_left""",
+        f"IF(nodeData.leftChild < 0, {weight} * nodeData.prediction, 0D) AS leaf_value",
+        "nodeData.impurityStats[0] AS cover",
+    )
+    nodes = saved.toArrow().sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
+    # MLlib goes left on "at most", a bundle on "below".
+    just_above = pa.array(np.nextafter(nodes["split_at"].to_numpy(), np.inf))
+    return nodes.set_column(nodes.column_names.index("split_at"), "split_at", just_above)
+
+
+def fit_logistic(matrix: DataFrame, counts: Counts, max_iterations: int = 1000) -> LogisticRegressionModel:
+    """Minimise the class-balanced logistic loss plus half the sum of the squared coefficients."""
+    # MLlib averages the loss over the total weight, which here is the row count.
+    return LogisticRegression(
+        maxIter=max_iterations, regParam=1 / sum(counts), standardization=False, tol=1e-8, weightCol="weight"
+    ).fit(_weighted(matrix, balanced_weight(counts)))
+
+
+def fit_forest(
+    matrix: DataFrame, counts: Counts, n_trees: int = 100, seed: int = SEED
+) -> RandomForestClassificationModel:
+    """Fit a class-balanced random forest, as deep as MLlib allows."""
+    return RandomForestClassifier(
+        numTrees=n_trees, maxDepth=_DEEPEST_TREE, seed=seed, weightCol="weight", cacheNodeIds=True
+    ).fit(_weighted(matrix, balanced_weight(counts)))
+
+
+def score_with(model: Transformer, matrix: DataFrame) -> DataFrame:
+    """Add ``score``, the fraud probability that any MLlib classifier gives the ``features`` vector."""
+    return model.transform(matrix).select(*matrix.columns, vector_to_array("probability")[1].alias("score"))
