@@ -1 +1 @@
-"""Fitting models with MLlib, and storing, applying and explaining boosted trees."""
+"""Fitting boosted trees and their baselines, and storing, applying and explaining the trees."""

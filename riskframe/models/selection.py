@@ -3,31 +3,26 @@
 The input is always labelled, complete and free of copies, as ``usable_payments`` leaves it.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import product
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from riskframe.functions.literals import double, text
+from riskframe.models.baselines import fit_forest, fit_logistic, score_with, training_matrix
+from riskframe.models.boosting import Boosting, Fit, fit_boosted
 from riskframe.models.bundle import Bundle
-from riskframe.models.fitting import (
-    Boosting,
-    concurrently,
-    fit_boosted,
-    fit_forest,
-    fit_logistic,
-    score_with,
-    training_matrix,
-)
 from riskframe.models.scoring import score, staged_precision
 from riskframe.operators.aggregates import stack
 from riskframe.operators.curves import DEFAULT_THRESHOLD
-from riskframe.operators.prepare import class_counts, data_columns, deduplicate, is_usable
+from riskframe.operators.prepare import class_counts, data_columns, deduplicate, fraud_weight, is_usable
 from riskframe.operators.scaling import fit_robust
 from riskframe.operators.splitting import SEED, stratified_folds, stratified_split
 from riskframe.schema import FEATURES
+from riskframe.session import concurrently
 from riskframe.sources.local import local_table
 from riskframe.sources.storage import materialize
 
@@ -52,22 +47,24 @@ def usable_payments(payments: DataFrame) -> DataFrame:
     return materialize(deduplicate(usable).drop("n_copies"))
 
 
-def fold_jobs(rows: DataFrame, boosting: Boosting, n_folds: int) -> list[Callable[[], DataFrame]]:
-    """One job per fold, which fits on the other folds and scores its own. All share one class weight."""
-    counts = class_counts(rows)
-    folded = stratified_folds(rows, n_folds, boosting.seed)
-    matrix = training_matrix(folded, sum(counts), keep=["fold"], n_fits=n_folds)
+def fold_fits(rows: DataFrame, boosting: Boosting, n_folds: int) -> list[Fit]:
+    """For each fold, the model that is fitted on all others. They share one class weight, from all the rows."""
+    weight = fraud_weight(class_counts(rows))
+    return [Fit(boosting, weight, f"fold != {fold}") for fold in range(1, n_folds + 1)]
 
-    def out_of_fold(fold: int) -> DataFrame:
-        bundle = Bundle(fit_boosted(matrix.where(f"fold != {fold}"), counts, boosting))
-        return score(folded.where(f"fold = {fold}"), bundle).select("txn_id", "label", "fold", "score")
 
-    return [partial(out_of_fold, fold) for fold in range(1, n_folds + 1)]
+def score_folds(folded: DataFrame, fitted: Sequence[pa.Table]) -> DataFrame:
+    """Each row's ``fold``, and its ``score`` from the one of the ``fold_fits`` that did not see that fold."""
+    return stack(
+        score(folded.where(f"fold = {fold}"), Bundle(nodes)).select("txn_id", "label", "fold", "score")
+        for fold, nodes in enumerate(fitted, start=1)
+    )
 
 
 def out_of_fold_scores(rows: DataFrame, boosting: Boosting = Boosting(), n_folds: int = 5) -> DataFrame:
-    """Each row's ``fold``, and its ``score`` from the model that did not see that fold."""
-    return materialize(stack(concurrently(rows.sparkSession, fold_jobs(rows, boosting, n_folds))))
+    """Deal the rows into stratified folds, fit a model for each, and ``score_folds``."""
+    folded = stratified_folds(rows, n_folds, boosting.seed)
+    return materialize(score_folds(folded, fit_boosted(folded, fold_fits(rows, boosting, n_folds))))
 
 
 def sweep_boosting(rows: DataFrame, grid: Grid = Grid(), boosting: Boosting = Boosting()) -> DataFrame:
@@ -77,11 +74,10 @@ def sweep_boosting(rows: DataFrame, grid: Grid = Grid(), boosting: Boosting = Bo
     """
     assigned = stratified_split(rows, seed=boosting.seed)
     train = assigned.where("split = 'train'")
-    counts = class_counts(train)
+    weight = fraud_weight(class_counts(train))
     sizes, shapes = sorted(set(grid.n_trees)), sorted(set(product(grid.max_depth, grid.learning_rate)))
-    matrix = training_matrix(train, sum(counts), n_fits=len(shapes))
     longest = [replace(boosting, n_trees=sizes[-1], max_depth=depth, learning_rate=rate) for depth, rate in shapes]
-    fitted = concurrently(rows.sparkSession, [partial(fit_boosted, matrix, counts, chosen) for chosen in longest])
+    fitted = fit_boosted(train, [Fit(chosen, weight) for chosen in longest])
 
     areas = staged_precision(assigned.where("split = 'val'"), [(Bundle(nodes), sizes) for nodes in fitted])
     results = dict(zip(((size, *shape) for shape in shapes for size in sizes), areas))
@@ -98,22 +94,22 @@ def logistic_coefficients(rows: DataFrame) -> DataFrame:
     """The logistic baseline's coefficients, with the amount robust-scaled. Without both classes there are none."""
     counts, terms = class_counts(rows), []
     if all(counts):
-        model = fit_logistic(training_matrix(fit_robust(rows).transform(rows), sum(counts)), counts)
+        model = fit_logistic(training_matrix(fit_robust(rows).transform(rows)), counts)
         terms = [*zip(FEATURES, model.coefficients.toArray().tolist()), ("intercept", model.intercept)]
     schema = "term STRING, coefficient DOUBLE, n_rows BIGINT"
     return local_table(rows.sparkSession, [(*term, sum(counts)) for term in terms], schema)
 
 
-def _hold_out(rows: DataFrame, seed: int, n_fits: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The training matrix of the train rows and that of the held-out rows, and the held-out rows as they were."""
+def _hold_out(rows: DataFrame, seed: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The training matrix of the train rows and that of the held-out rows, and all rows with their ``split``."""
     assigned = stratified_split(rows, val_share=0, test_share=HOLDOUT_SHARE, seed=seed)
-    matrix = training_matrix(assigned, rows.count(), keep=["split"], n_fits=n_fits)
-    return matrix.where("split = 'train'"), matrix.where("split = 'test'"), assigned.where("split = 'test'")
+    matrix = training_matrix(assigned, keep=["split"])
+    return matrix.where("split = 'train'"), matrix.where("split = 'test'"), assigned
 
 
 def forest_holdout_scores(rows: DataFrame, n_trees: int = 100, seed: int = SEED) -> DataFrame:
     """Fit the forest baseline on four fifths of each class, and score the rest."""
-    train, test, _ = _hold_out(rows, seed, n_fits=1)
+    train, test, _ = _hold_out(rows, seed)
     return score_with(fit_forest(train, class_counts(train), n_trees, seed), test).selectExpr(
         "txn_id", "label", "score", f"INT(score >= {double(DEFAULT_THRESHOLD)}) AS prediction"
     )
@@ -130,14 +126,14 @@ class Benchmark:
 
 def benchmark_models(rows: DataFrame, boosting: Boosting = BENCHMARK_BOOSTING, forest_trees: int = 100) -> Benchmark:
     """Fit a logistic regression, a forest and boosted trees on one split, with the amount robust-scaled."""
-    train, test, held_out = _hold_out(fit_robust(rows).transform(rows), boosting.seed, n_fits=2)
-    counts = class_counts(train)
-    logistic, forest, nodes = concurrently(
+    train, test, assigned = _hold_out(fit_robust(rows).transform(rows), boosting.seed)
+    counts, held_out = class_counts(train), assigned.where("split = 'test'")
+    logistic, forest, (nodes,) = concurrently(
         rows.sparkSession,
         [
             partial(fit_logistic, train, counts),
             partial(fit_forest, train, counts, forest_trees, boosting.seed),
-            partial(fit_boosted, train, counts, boosting),
+            partial(fit_boosted, assigned.where("split = 'train'"), [Fit(boosting, fraud_weight(counts))]),
         ],
     )
     boosted = Bundle(nodes, name="boosted")

@@ -35,7 +35,7 @@ def spread(frame: DataFrame) -> DataFrame:
     size = estimated_bytes(frame)
     tasks = min(cores, math.ceil(size / _BYTES_PER_BUSY_TASK))
     splits = max(size // _sql_settings(frame).filesMaxPartitionBytes(), 1)
-    if 2 * splits > tasks or 2 * len(frame.inputFiles()) > tasks:
+    if 4 * splits > tasks or 4 * len(frame.inputFiles()) > tasks:
         return frame
     return frame.repartition(tasks)
 

@@ -3,19 +3,18 @@
 Spark's ``percentile`` gathers every distinct value in one buffer. Here a scan counts the values on a logarithmic
 grid, and only the cells that hold a wanted rank are looked at again, on a finer grid. Each further scan shrinks those
 cells about a thousandfold, so two scans serve some 500 million rows and three serve 500 billion. What is shuffled is
-cell counts, and what is collected is at most two cells per wanted position.
+cell counts. What is collected is the grid, whose size is fixed, and after that one cell per wanted rank.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.literals import double
 from riskframe.functions.numeric import present
 from riskframe.operators.aggregates import aggregate, long_form
 from riskframe.sources.local import local_table
@@ -27,31 +26,30 @@ _SORTABLE_VALUES = 500_000
 
 
 class Cell(NamedTuple):
-    """The ``n`` values of a series from ``low`` to ``high``, which come after ``below`` of its ``total`` values."""
+    """The ``n`` values of a series from ``low`` to ``high``, which come after ``below`` smaller ones."""
 
     series: int
     grid_cell: int
-    total: int
     below: int
     n: int
     low: float
     high: float
 
+    def holds(self, rank: int) -> bool:
+        """Whether the value of that rank is in the cell."""
+        return self.below <= rank < self.below + self.n
+
 
 @dataclass
 class Ranked:
-    """What is known about one sorted series: the cells around the positions that were asked for."""
+    """What is known about one sorted series: its size, and the cells with the ranks that were asked for."""
 
+    count: int = 0
     cells: list[Cell] = field(default_factory=list)
 
-    @property
-    def count(self) -> int:
-        """The number of values in the series."""
-        return self.cells[0].total if self.cells else 0
-
     def at(self, rank: int) -> float:
         """The value at a rank, counted from 0."""
-        return next(cell.high for cell in self.cells if cell.below <= rank < cell.below + cell.n)
+        return next(cell.high for cell in self.cells if cell.holds(rank))
 
     def quantile(self, share: float) -> float | None:
         """The value at position ``share * (count - 1)``, linearly interpolated; None without values."""
@@ -73,82 +71,81 @@ class Ranked:
 
 def order_statistics(
     values: DataFrame,
-    positions: Sequence[str],
+    wanted: Callable[[int, int], Iterable[int]],
     rank_error: float = 0.0,
     sortable_values: int = _SORTABLE_VALUES,
 ) -> dict[int, Ranked]:
-    """Find the values on both sides of some positions, in each of a few sorted series.
+    """Find the values at some ranks in each of a few sorted series.
 
-    ``values`` has an integer ``series`` and a DOUBLE or BIGINT ``value``. A position is a SQL number, counted from
-    0, which may refer to the size of the series as ``total``. With a ``rank_error``, a cell is left whole once it
-    holds no more than that share of its series. A series without values maps to an empty ``Ranked``.
+    ``values`` has an integer ``series`` and a DOUBLE or BIGINT ``value``. ``wanted`` gives the ranks, counted from 0,
+    for a series and its size. With a ``rank_error``, a cell is left whole once it holds no more than that share of its
+    series. A series without values maps to an empty ``Ranked``.
     """
     kind = values.schema["value"].dataType.simpleString()
-    cell_schema = f"series INT, grid_cell INT, total BIGINT, below BIGINT, n BIGINT, low {kind}, high {kind}"
+    schema = f"series INT, grid_cell INT, below BIGINT, n BIGINT, low {kind}, high {kind}, ranks ARRAY<BIGINT>"
     gridded = values.where("value IS NOT NULL").selectExpr("series", "value", f"{_GRID_CELL} AS grid_cell")
 
-    found = defaultdict(Ranked)
-    cells = _grid_cells(gridded)
+    found, ranks, cells = defaultdict(Ranked), {}, []
+    histogram = _count_cells(gridded, ["grid_cell", "series"]).toArrow().to_pandas()
+    for series, grid in histogram.sort_values("grid_cell").groupby("series"):
+        ends = grid.n.cumsum()
+        found[series].count = int(ends.iloc[-1])
+        ranks[series] = sorted(set(wanted(series, found[series].count)))
+        holding = grid.assign(below=ends - grid.n).iloc[sorted(set(ends.searchsorted(ranks[series], side="right")))]
+        cells += map(Cell._make, holding[list(Cell._fields)].itertuples(index=False))
+
     while True:
         crowded = []
-        for cell in _cells_at(cells, positions):
-            settled = cell.low == cell.high or cell.n <= rank_error * cell.total
-            (found[cell.series].cells if settled else crowded).append(cell)
+        for cell in cells:
+            if cell.low == cell.high or cell.n <= rank_error * found[cell.series].count:
+                found[cell.series].cells.append(cell)
+            else:
+                crowded.append((*cell, list(filter(cell.holds, ranks[cell.series]))))
         if not crowded:
             return found
-        cells = _finer_cells(gridded, local_table(values.sparkSession, crowded, cell_schema), sortable_values)
+        finer = _finer_cells(gridded, local_table(values.sparkSession, crowded, schema), sortable_values)
+        cells = list(map(Cell._make, finer.selectExpr(*Cell._fields).collect()))
 
 
 def _count_cells(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     return aggregate(values, keys, "count(*) AS n", "min(value) AS low", "max(value) AS high")
 
 
-def _grid_cells(gridded: DataFrame) -> DataFrame:
-    return _count_cells(gridded, ["series", "grid_cell"]).selectExpr(
-        "*",
-        "sum(n) OVER (PARTITION BY series ORDER BY low) - n AS below",
-        "sum(n) OVER (PARTITION BY series) AS total",
-    )
-
-
 def _finer_cells(gridded: DataFrame, crowded: DataFrame, sortable_values: int) -> DataFrame:
-    """Divide cells: a small one into its distinct values, a large one into parts of equal width."""
+    """Divide small cells into their distinct values and large ones evenly, and keep the parts with a wanted rank."""
     # A large cell's ends become cells of their own, which settles heavy ties and makes every pass shrink it.
     keep_apart = f"n <= {sortable_values} OR value IN (low, high)"
+    known = ("series", "grid_cell", "ranks")
     inside = (
         gridded.join(F.broadcast(crowded), ["series", "grid_cell"])
         .where("value BETWEEN low AND high")
         .selectExpr(
-            "series",
-            "grid_cell",
-            "total",
+            *known,
             "below AS before",
             "value",
             f"IF({keep_apart}, value, NULL) AS single",
             f"IF({keep_apart}, NULL, floor((value - low) / (high - low) * {_PARTS_PER_CELL})) AS part",
         )
     )
-    return _count_cells(inside, ["series", "grid_cell", "total", "before", "single", "part"]).selectExpr(
-        "*", "before + sum(n) OVER (PARTITION BY series, before ORDER BY low) - n AS below"
+    return (
+        _count_cells(inside, [*known, "before", "single", "part"])
+        .selectExpr("*", "before + sum(n) OVER (PARTITION BY series, before ORDER BY low) - n AS below")
+        .where("exists(ranks, rank -> below <= rank AND rank < below + n)")
     )
 
 
-def _cells_at(cells: DataFrame, positions: Sequence[str]) -> list[Cell]:
-    wanted = " OR ".join(f"(below - 1 < {position} AND {position} < below + n)" for position in positions)
-    return [Cell(*row) for row in cells.where(wanted or "false").selectExpr(*Cell._fields).collect()]
-
-
-def _positions(shares: Sequence[float]) -> list[str]:
+def _around(shares: Sequence[float]) -> Callable[[int, int], list[int]]:
+    """The ranks between which the quantiles are interpolated."""
     if not all(0 <= share <= 1 for share in shares):
         raise ValueError(f"Quantile shares must lie between 0 and 1: {list(shares)}")
-    return [f"{double(share)} * (total - 1)" for share in shares]
+    return lambda series, count: [side(share * (count - 1)) for share in shares for side in (math.floor, math.ceil)]
 
 
 def column_quantiles(
     frame: DataFrame, columns: Sequence[str], shares: Sequence[float], rank_error: float = 0.0
 ) -> dict[str, Ranked]:
     """Locate the given quantiles of several columns at once, ignoring missing values."""
-    found = order_statistics(long_form(frame, columns), _positions(shares), rank_error)
+    found = order_statistics(long_form(frame, columns), _around(shares), rank_error)
     return {column: found[series] for series, column in enumerate(columns)}
 
 
@@ -161,5 +158,5 @@ def quantiles(frame: DataFrame, column: str, shares: Sequence[float]) -> list[fl
 def class_quantiles(frame: DataFrame, column: str, shares: Sequence[float]) -> dict[int, list[float | None]]:
     """Exact quantiles of one column among the legitimate rows (0) and among the frauds (1)."""
     values = frame.where("label IN (0, 1)").selectExpr("INT(label) AS series", f"{present(column)} AS value")
-    found = order_statistics(values, _positions(shares))
+    found = order_statistics(values, _around(shares))
     return {label: [found[label].quantile(share) for share in shares] for label in (0, 1)}

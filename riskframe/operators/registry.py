@@ -8,6 +8,7 @@ from riskframe.functions.documents import as_integer, as_number, field, has_type
 from riskframe.functions.literals import double
 from riskframe.operators.aggregates import aggregate
 from riskframe.operators.partitioning import lookup
+from riskframe.sources.local import only_row
 
 APPROVED = "Approved"
 REJECTED = "Rejected"
@@ -64,6 +65,11 @@ def champions(versions: DataFrame, look_back: int = LOOK_BACK) -> DataFrame:
     )
 
 
+def benchmark_auprc(versions: DataFrame, group_id: int) -> float | None:
+    """The average precision that a new candidate for one group is measured against, if there is one."""
+    return only_row(champions(versions.where(f"group_id = {int(group_id)}")).selectExpr("max(benchmark_auprc)"))[0]
+
+
 def with_champion(rows: DataFrame, versions: DataFrame, row_key: str) -> DataFrame:
     """Add ``champion_model_id`` and ``champion_auprc`` for each row's ``group_id``."""
     reigning = champions(versions).select("group_id", "champion_model_id", "champion_auprc")

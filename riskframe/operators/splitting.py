@@ -7,7 +7,7 @@ if it is expensive.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
 from itertools import accumulate
 
@@ -57,10 +57,10 @@ def fold_sizes(counts: Counts, n_folds: int) -> list[Counts]:
 
 def _part_of(rows: DataFrame, draw: str, sizes: Sequence[Counts]) -> str:
     """SQL for the part, counted from 0, that a row's lot puts it in."""
-    borders: Mapping[int, list[int]] = {label: list(accumulate(size[label] for size in sizes[:-1])) for label in (0, 1)}
-    last_ranks = sorted({border - 1 for ends in borders.values() for border in ends if border})
+    borders = {label: list(accumulate(size[label] for size in sizes[:-1])) for label in (0, 1)}
     lots = order_statistics(
-        rows.selectExpr("INT(label) AS series", f"{draw} AS value"), [f"{rank}L" for rank in last_ranks]
+        rows.selectExpr("INT(label) AS series", f"{draw} AS value"),
+        lambda label, count: [border - 1 for border in borders[label] if border],
     )
     legitimate, fraud = (
         " + ".join(f"INT({draw} > {lots[label].at(border - 1)}L)" if border else "1" for border in borders[label])

@@ -5,13 +5,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from riskframe.models.boosting import Boosting
 from riskframe.models.explain import shap_importance
-from riskframe.models.fitting import Boosting, concurrently
 from riskframe.models.selection import BENCHMARK_BOOSTING, Benchmark, benchmark_models, usable_payments
 from riskframe.operators import correlations, curves, evaluation, histograms, profile
 from riskframe.operators.assumptions import audit_assumptions
 from riskframe.operators.scaling import compare_scalers
 from riskframe.operators.splitting import split_summary, stratified_split
+from riskframe.session import concurrently
 from riskframe.sources.local import local_table, only_row
 from riskframe.sources.outputs import Table
 

@@ -1,11 +1,13 @@
 """The results of ``riskframe.queries.alerting`` in DuckDB SQL."""
 
+from riskframe.queries.shared_sql import is_present
+
 _PERIOD = "floor(epoch(ts) / 300)::BIGINT AS period"
 
 _MAXIMA = f"""
     maxima AS (
         SELECT project, {_PERIOD}, max(metric_value) AS max_value FROM metric_points
-        WHERE metric_namespace = 'Risk/Drift' AND metric_name = 'OverallPSI_Max' AND NOT isnan(metric_value)
+        WHERE metric_namespace = 'Risk/Drift' AND metric_name = 'OverallPSI_Max' AND {is_present("metric_value")}
         GROUP BY ALL)"""
 
 DRIFT_ALARM_TRANSITIONS = f"""
@@ -26,7 +28,7 @@ DRIFT_ALARM_WINDOWS = f"""
 _HEALTH = f"""
     health AS (
         SELECT endpoint, variant_name, {_PERIOD}, count(*) AS n_calls,
-               avg(latency_us) FILTER (NOT isnan(latency_us)) AS mean_latency_us,
+               avg(latency_us) FILTER ({is_present("latency_us")}) AS mean_latency_us,
                coalesce(sum(errors_4xx), 0)::BIGINT AS sum_4xx, coalesce(sum(errors_5xx), 0)::BIGINT AS sum_5xx
         FROM (SELECT DISTINCT * FROM invocations) GROUP BY ALL)"""
 

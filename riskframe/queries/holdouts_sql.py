@@ -1,6 +1,6 @@
 """The results of ``riskframe.queries.holdouts`` in DuckDB SQL."""
 
-from riskframe.queries.shared_sql import areas, curve
+from riskframe.queries.shared_sql import areas, curve, is_present
 
 _VAL = "(SELECT * FROM holdout_scores WHERE split = 'val')"
 _TEST = "(SELECT * FROM holdout_scores WHERE split = 'test')"
@@ -47,7 +47,8 @@ BEST_F1_THRESHOLDS = f"""
 _TESTED = f"""
     tested AS (
         SELECT run_id, label, score, coalesce(threshold, 0.5) AS cutoff
-        FROM {_TEST} LEFT JOIN ({CHEAPEST_THRESHOLDS}) USING (run_id) WHERE label IN (0, 1) AND NOT isnan(score))"""
+        FROM {_TEST} LEFT JOIN ({CHEAPEST_THRESHOLDS}) USING (run_id)
+        WHERE label IN (0, 1) AND {is_present("score")})"""
 
 
 def _confusion(cutoff: str) -> str:

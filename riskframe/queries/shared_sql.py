@@ -8,9 +8,14 @@ DATA_LIST = f"time_s, {FEATURE_LIST}, label"
 SEVERITY = "CASE WHEN psi < 0.10 THEN 'OK' WHEN psi < 0.25 THEN 'MODERATE' ELSE 'HIGH' END"
 
 
+def is_present(column: str) -> str:
+    """Whether a double is neither null nor NaN. DuckDB may answer ``isnan`` from Parquet statistics, which omit NaN."""
+    return f"{column}::VARCHAR NOT LIKE '%nan'"
+
+
 def without_nan(table: str, columns: tuple[str, ...]) -> str:
     """The table with NaN turned into null."""
-    replaced = ", ".join(f"CASE WHEN NOT isnan({column}) THEN {column} END AS {column}" for column in columns)
+    replaced = ", ".join(f"CASE WHEN {is_present(column)} THEN {column} END AS {column}" for column in columns)
     return f"SELECT * REPLACE ({replaced}) FROM {table}"
 
 
@@ -45,7 +50,7 @@ def curve(scores: str, by: str) -> str:
                    (sum(neg) OVER (PARTITION BY {by}))::BIGINT AS negatives
             FROM (SELECT {by}, score AS threshold, count(*) FILTER (label = 1) AS pos,
                          count(*) FILTER (label = 0) AS neg
-                  FROM {scores} WHERE label IN (0, 1) AND NOT isnan(score) GROUP BY ALL))"""
+                  FROM {scores} WHERE label IN (0, 1) AND {is_present("score")} GROUP BY ALL))"""
 
 
 def areas(scores: str, by: str) -> str:

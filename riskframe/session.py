@@ -1,9 +1,14 @@
-"""The Spark session that the command line uses. The library itself works with any session."""
+"""Opening a session, and sharing one between jobs. The library itself works with any session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -19,3 +24,10 @@ SETTINGS = {
 def open_session(name: str = "riskframe", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. The master and the resources come from ``spark-submit`` or from ``overrides``."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+
+
+def concurrently(spark: SparkSession, jobs: Sequence[Callable[[], Result]], at_once: int = 4) -> list[Result]:
+    """Run independent Spark jobs side by side, so that one fills the cores that another leaves idle."""
+    with ThreadPoolExecutor(at_once) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        return [job.result() for job in started]
