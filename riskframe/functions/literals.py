@@ -28,10 +28,10 @@ def doubles(values: Iterable[float]) -> str:
 
 
 def text(value: str | None) -> str:
-    """A STRING literal."""
+    """A STRING literal. The brace of ``${`` is escaped too, or Spark would substitute a setting for it."""
     if value is None:
         return "CAST(NULL AS STRING)"
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 def texts(values: Iterable[str]) -> str:

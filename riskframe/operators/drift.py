@@ -15,7 +15,7 @@ from pyspark.sql.types import NumericType
 from riskframe.functions.literals import double, doubles, names, texts
 from riskframe.functions.numeric import COMPARISON_DECIMALS, comparable, present
 from riskframe.operators.aggregates import aggregate, long_form
-from riskframe.operators.quantiles import column_quantiles
+from riskframe.operators.quantiles import Ranked, column_quantiles
 from riskframe.schema import IDENTIFIERS
 from riskframe.sources.local import local_table
 from riskframe.sources.outputs import Table
@@ -38,7 +38,7 @@ _PROFILE_SCHEMA = (
 
 @dataclass(frozen=True)
 class BaselineProfile:
-    """Per feature, the distinct edges of its right-closed bins and the number of baseline values in each bin."""
+    """Per feature, the edges of its right-closed bins and the number of baseline values in each bin."""
 
     edges: Mapping[str, Sequence[float]]
     counts: Mapping[str, Sequence[int]]
@@ -93,6 +93,15 @@ def shared_features(baseline: DataFrame, recent: DataFrame) -> list[str]:
     return [column for column in numeric(baseline) if column in candidates]
 
 
+def _edges(ranked: Ranked, shares: Sequence[float], estimated: bool) -> list[float]:
+    """The distinct exact quantiles, or one observed value per share. A repeated edge only adds a bin that stays empty."""
+    if not ranked.count:
+        return []
+    if estimated:
+        return [ranked.at(math.floor(share * (ranked.count - 1))) for share in shares]
+    return sorted({round(ranked.quantile(share), COMPARISON_DECIMALS) for share in shares})
+
+
 def fit_baseline(
     baseline: DataFrame, features: Sequence[str], bins: int = 10, rank_error: float = 0.0
 ) -> BaselineProfile:
@@ -102,8 +111,7 @@ def fit_baseline(
     shares = [i / bins for i in range(1, bins)]
     edges, counts = {}, {}
     for feature, ranked in column_quantiles(baseline, features, shares, rank_error).items():
-        cuts = {round(ranked.quantile(share), COMPARISON_DECIMALS) for share in shares if ranked.count}
-        edges[feature] = sorted(cuts)
+        edges[feature] = _edges(ranked, shares, estimated=rank_error > 0)
         ends = [ranked.count_at_most(edge) for edge in edges[feature]]
         if None not in ends:
             counts[feature] = [end - start for start, end in pairwise([0, *ends, ranked.count])]
