@@ -3,7 +3,9 @@
 from collections.abc import Iterable
 
 from riskframe.functions.literals import quoted
-from riskframe.functions.numeric import present
+from riskframe.functions.numeric import as_double
+
+SEED = 42
 
 
 def lot(key: str, seed: int, purpose: str) -> str:
@@ -15,7 +17,7 @@ def lot(key: str, seed: int, purpose: str) -> str:
     return f"xxhash64('{purpose}', {int(seed)}L, {quoted(key)})"
 
 
-def row_hash(columns: Iterable[str], seed: int = 0) -> str:
-    """A 64-bit hash of numeric columns. Missing cells hash as NaN, because ``xxhash64`` skips a null altogether."""
-    cells = ", ".join(f"coalesce({present(column)}, DOUBLE('NaN'))" for column in columns)
-    return f"xxhash64({int(seed)}, {cells})"
+def hashable_row(columns: Iterable[str]) -> str:
+    """Numeric columns as an array to be hashed. Null becomes NaN, because ``xxhash64`` would skip it altogether."""
+    cells = ", ".join(f"coalesce({as_double(column)}, DOUBLE('NaN'))" for column in columns)
+    return f"array({cells})"

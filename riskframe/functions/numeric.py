@@ -8,14 +8,19 @@ from riskframe.functions.literals import double, quoted
 COMPARISON_DECIMALS = 9
 
 
+def as_double(column: str) -> str:
+    """The column as a double. A missing cell may be null or NaN."""
+    return f"try_cast({quoted(column)} AS DOUBLE)"
+
+
 def present(column: str) -> str:
     """The column as a double, with NaN turned into null. Spark would otherwise rank NaN above every number."""
-    return f"nanvl(try_cast({quoted(column)} AS DOUBLE), NULL)"
+    return f"nanvl({as_double(column)}, NULL)"
 
 
 def vector(columns: Iterable[str]) -> str:
-    """The columns as one ARRAY<DOUBLE>, with null for missing cells."""
-    return f"array({', '.join(map(present, columns))})"
+    """The columns as one ARRAY<DOUBLE>. NaN is left in: testing for it once, after unpacking, is far less code."""
+    return f"array({', '.join(map(as_double, columns))})"
 
 
 def ratio_or_zero(numerator: str, denominator: str) -> str:

@@ -1,28 +1,30 @@
 """Scoring payments and requests with a bundle. Rows are scored where they lie, one Arrow batch at a time."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.literals import double, text
-from riskframe.functions.numeric import present
+from riskframe.functions.literals import double, names, text
+from riskframe.functions.numeric import as_double
 from riskframe.models.bundle import Bundle
 from riskframe.models.trees import feature_columns, row_lists, staged_margins, unpack_trees
 from riskframe.operators.curves import ranking_metrics
 from riskframe.operators.prepare import labelled
+from riskframe.operators.requests import CHALLENGER, CHAMPION, parse_requests, route_canary
 from riskframe.sources.local import local_table
 from riskframe.sources.storage import materialize
 
+ANSWER_COLUMNS = ("predictions", "probabilities", "threshold", "n_flagged")
 PROBABILITY_DECIMALS = 6
 
 
 def model_input(bundle: Bundle, prescaled: bool = False) -> Column:
     """A row's features as the trees expect them. ``prescaled`` says that the amount has been scaled already."""
     scaled = {} if prescaled else {bundle.scaler.column: bundle.scaler.sql}
-    return F.expr(f"array({', '.join(scaled.get(feature, present(feature)) for feature in bundle.features)})")
+    return F.expr(f"array({', '.join(scaled.get(feature, as_double(feature)) for feature in bundle.features)})")
 
 
 def probability(margin: str) -> str:
@@ -75,14 +77,32 @@ def _request_margins(bundle: Bundle, instances: str) -> Column:
     return instance_margins(F.expr(instances))
 
 
-def answer_requests(routed: DataFrame, bundles: Mapping[str, Bundle]) -> DataFrame:
-    """Answer parsed requests with the bundle of their ``variant_name``. Refused requests get nulls.
+def served_features(champion: Bundle | None, challenger: Bundle | None) -> tuple[str, ...]:
+    """The features that a request must give to the one or two models behind an endpoint."""
+    expected = {bundle.features for bundle in (champion, challenger) if bundle}
+    if len(expected) != 1:
+        raise ValueError("Serving needs one model, or two that take the same features.")
+    return expected.pop()
 
-    Adds ``predictions``, ``probabilities``, ``threshold`` and ``n_flagged``, and all four as a JSON ``response``.
-    A request is scored as a whole, so its instances need no regrouping.
+
+def answer_requests(
+    requests: DataFrame, champion: Bundle | None = None, challenger: Bundle | None = None, canary_pct: int = 10
+) -> DataFrame:
+    """Check, route and score raw requests. Each is scored as a whole, so its instances need no regrouping.
+
+    Adds the columns of ``parse_requests``, ``variant_name`` and ``accepted``, then the ``ANSWER_COLUMNS`` and the same
+    as a JSON ``response``. For a refused request, those are null.
     """
+    parsed = parse_requests(requests, len(served_features(champion, challenger)))
+    if challenger:
+        routed = route_canary(parsed, canary_pct, has_champion=champion is not None)
+    else:
+        routed = parsed.selectExpr("*", f"{text(CHAMPION)} AS variant_name")
+
+    bundles = {name: bundle for name, bundle in ((CHAMPION, champion), (CHALLENGER, challenger)) if bundle}
     by_variant = (
-        _request_margins(bundle, f"IF(variant_name = {text(name)}, instances, NULL)") for name, bundle in bundles.items()
+        _request_margins(bundle, f"IF(variant_name = {text(name)}, instances, NULL)")
+        for name, bundle in bundles.items()
     )
     thresholds = " ".join(f"WHEN {text(name)} THEN {double(bundle.threshold)}" for name, bundle in bundles.items())
     return (
@@ -101,7 +121,7 @@ def answer_requests(routed: DataFrame, bundles: Mapping[str, Bundle]) -> DataFra
         )
         .selectExpr(
             "* EXCEPT (margins, scores)",
-            "IF(accepted, to_json(struct(predictions, probabilities, threshold, n_flagged)), NULL) AS response",
+            f"IF(accepted, to_json(struct({names(ANSWER_COLUMNS)})), NULL) AS response",
         )
     )
 

@@ -11,6 +11,7 @@ from itertools import product
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from riskframe.functions.hashing import SEED
 from riskframe.functions.literals import double, text
 from riskframe.models.baselines import fit_forest, fit_logistic, score_with, training_matrix
 from riskframe.models.boosting import Boosting, Fit, fit_boosted
@@ -20,7 +21,7 @@ from riskframe.operators.aggregates import stack
 from riskframe.operators.curves import DEFAULT_THRESHOLD
 from riskframe.operators.prepare import class_counts, data_columns, deduplicate, fraud_weight, is_usable
 from riskframe.operators.scaling import fit_robust
-from riskframe.operators.splitting import SEED, stratified_folds, stratified_split
+from riskframe.operators.splitting import stratified_folds, stratified_split
 from riskframe.schema import FEATURES
 from riskframe.session import concurrently
 from riskframe.sources.local import local_table

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.literals import quoted
-from riskframe.functions.numeric import vector
+from riskframe.functions.numeric import present, vector
 
 
 def aggregate(frame: DataFrame, by: Sequence[str], *expressions: str) -> DataFrame:
@@ -33,4 +33,6 @@ def long_form(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()
     Aggregating this by ``series`` covers any number of columns in one scan with one small generated function. The
     same work as a single wide aggregate would be too large for whole-stage code generation.
     """
-    return frame.selectExpr(*map(quoted, keep), f"posexplode({vector(columns)}) AS (series, value)")
+    kept = [quoted(column) for column in keep]
+    cells = frame.selectExpr(*kept, f"posexplode({vector(columns)}) AS (series, cell)")
+    return cells.selectExpr(*kept, "series", f"{present('cell')} AS value")

@@ -29,7 +29,7 @@ def correlations(frame: DataFrame, pairs: Sequence[tuple[str, str]]) -> list[Cor
         frame.selectExpr(f"{vector(columns)} AS cells")
         .selectExpr("cells", f"posexplode(array({lefts})) AS (pair, place)")
         .selectExpr("pair", "cells[place] AS x", f"cells[array({rights})[pair]] AS y")
-        .where("x IS NOT NULL AND y IS NOT NULL")
+        .where("x IS NOT NULL AND y IS NOT NULL AND NOT (isnan(x) OR isnan(y))")
     )
     measured = aggregate(points, ["pair"], "count(*)", pearson("x", "y")).collect()
     found = {pair: Correlation(n_pairs, value) for pair, n_pairs, value in measured}

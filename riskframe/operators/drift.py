@@ -94,7 +94,7 @@ def shared_features(baseline: DataFrame, recent: DataFrame) -> list[str]:
 
 
 def _edges(ranked: Ranked, shares: Sequence[float], estimated: bool) -> list[float]:
-    """The distinct exact quantiles, or one observed value per share. A repeated edge only adds a bin that stays empty."""
+    """The distinct exact quantiles, or one observed value per share. A repeated edge only adds an empty bin."""
     if not ranked.count:
         return []
     if estimated:
@@ -145,7 +145,7 @@ def _bin_counts(frame: DataFrame, edges: Mapping[str, Sequence[float]], by: Sequ
     ends = [f"count_if(value <= {upper_edges}[series * {width} + {bin_no}])" for bin_no in range(width - 1)]
     return (
         aggregate(values, [*by, "series"], "count(value) AS n_values", f"array({', '.join(['0L', *ends])}) AS starts")
-        .selectExpr("*", "transform(starts, (start, bin) -> coalesce(get(starts, bin + 1), n_values) - start) AS counts")
+        .selectExpr("*", "transform(starts, (at, bin) -> coalesce(get(starts, bin + 1), n_values) - at) AS counts")
         .selectExpr("*", "transform(counts, (n, bin) -> coalesce(try_divide(n, n_values), INT(bin = 0))) AS shares")
     )
 

@@ -3,23 +3,21 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.literals import names
 from riskframe.operators.aggregates import aggregate
+from riskframe.sources.storage import materialize
 
 # Stored bytes that are worth a task of their own when every row is expensive.
 _BYTES_PER_BUSY_TASK = 256 << 10
+_WORTHWHILE_GAIN = 4
+
 _ROWS_PER_SALT = 1_000_000
 _MAX_HOT_KEYS = 10_000
 
 
-def parallelism(spark: SparkSession) -> int:
-    """How many tasks a wide stage is meant to have."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-
 def estimated_bytes(frame: DataFrame) -> int:
     """The optimizer's size estimate, the one on which Spark bases its own broadcast decisions."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -34,10 +32,15 @@ def spread(frame: DataFrame) -> DataFrame:
     cores = frame.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(frame)
     tasks = min(cores, math.ceil(size / _BYTES_PER_BUSY_TASK))
-    splits = max(size // _sql_settings(frame).filesMaxPartitionBytes(), 1)
-    if 4 * splits > tasks or 4 * len(frame.inputFiles()) > tasks:
+    if tasks < _WORTHWHILE_GAIN * max(size // _sql_settings(frame).filesMaxPartitionBytes(), 1):
         return frame
-    return frame.repartition(tasks)
+    # A file can be cut into more splits than it has row groups, so only the splits that yield rows count.
+    busy = frame.select(F.spark_partition_id()).distinct().collect()
+    return frame if tasks < _WORTHWHILE_GAIN * len(busy) else frame.repartition(tasks)
+
+
+def _can_broadcast(frame: DataFrame) -> bool:
+    return estimated_bytes(frame) <= _sql_settings(frame).autoBroadcastJoinThreshold()
 
 
 def lookup(
@@ -53,7 +56,10 @@ def lookup(
     more than ``rows_per_salt`` facts is divided by a hash of ``salt_by``, and only those keys' details are repeated.
     """
     keys = list(on)
-    if estimated_bytes(details) <= _sql_settings(details).autoBroadcastJoinThreshold():
+    if not _can_broadcast(details):
+        # The estimate for an aggregate is about that of its input. Once written, its true size is known.
+        details = materialize(details)
+    if _can_broadcast(details):
         return facts.join(details, keys, "left")
 
     # The limit bounds the broadcast. A key that misses the list is simply joined in one piece.

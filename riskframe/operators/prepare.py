@@ -4,9 +4,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from riskframe.functions.hashing import row_hash
+from riskframe.functions.hashing import hashable_row
 from riskframe.functions.literals import double, quoted
-from riskframe.functions.numeric import clipped, present, vector
+from riskframe.functions.numeric import clipped, present
 from riskframe.operators.aggregates import aggregate, stack
 from riskframe.operators.quantiles import quantiles
 from riskframe.schema import DATA_COLUMNS, FEATURES
@@ -78,7 +78,8 @@ def count_duplicates(payments: DataFrame, by: Sequence[str] = (), compared: Sequ
     that any two different ones collide is about 1e-15.
     """
     compared = data_columns(payments) if compared is None else compared
-    hashed = payments.selectExpr(*by, f"{row_hash(compared, 1)} AS high", f"{row_hash(compared, 2)} AS low")
+    rows = payments.selectExpr(*by, f"{hashable_row(compared)} AS cells")
+    hashed = rows.selectExpr(*by, "xxhash64(1, cells) AS high", "xxhash64(2, cells) AS low")
     sets = aggregate(hashed, [*by, "high", "low"], "count(*) AS n_copies")
     return aggregate(sets, by, "coalesce(sum(n_copies - 1), 0) AS n_duplicates")
 
@@ -105,7 +106,7 @@ def weighted_vectors(payments: DataFrame, features: Sequence[str] = FEATURES, ke
     counts = class_counts(payments)
     return labelled(payments).selectExpr(
         key,
-        f"{vector(features)} AS features",
+        f"array({', '.join(map(present, features))}) AS features",
         "label",
         f"{ratio_weight(counts)} AS ratio_weight",
         f"{balanced_weight(counts)} AS balanced_weight",

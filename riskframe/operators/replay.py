@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from riskframe.operators.aggregates import stack
 from riskframe.operators.approvals import CONTESTED, WRITTEN_APPROVAL, screen_decisions
-from riskframe.operators.partitioning import lookup, parallelism
+from riskframe.operators.partitioning import lookup
 from riskframe.operators.registry import APPROVED, CHAMPION_MARGIN, LOOK_BACK, latest_versions, with_metrics
+from riskframe.session import parallelism
 from riskframe.sources.storage import materialize, shared_folder
 
 _ORDER = ("group_id", "decided_at", "decision_id")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from riskframe.functions.literals import doubles, names, quoted
 from riskframe.operators.aggregates import aggregate, stack
-from riskframe.operators.partitioning import parallelism
+from riskframe.session import parallelism
 
 
 def slice_borders(frame: DataFrame, key: str) -> list[float]:

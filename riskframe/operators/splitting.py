@@ -13,13 +13,12 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
-from riskframe.functions.hashing import lot
+from riskframe.functions.hashing import SEED, lot
 from riskframe.functions.literals import texts
 from riskframe.operators.prepare import class_counts, labelled
 from riskframe.operators.quantiles import order_statistics
 
 SPLITS = ("train", "val", "test")
-SEED = 42
 
 Counts = tuple[int, int]
 

@@ -7,6 +7,7 @@ from riskframe.operators.aggregates import stack
 from riskframe.operators.csv_lines import bind_columns
 from riskframe.operators.requests import parse_requests
 from riskframe.schema import FEATURES, FEATURES_DDL
+from riskframe.session import overridden, parallelism
 from riskframe.sources.csv_files import number_lines, require_csv_files, stream_raw_lines, typed_payments
 from riskframe.sources.outputs import Table
 from riskframe.sources.storage import materialize
@@ -39,12 +40,14 @@ def ingest_files(spark: SparkSession, input_dir: str, output_dir: str) -> DataFr
         unreadable = bound.where("problem IS NOT NULL")
         quarantine.overwrite_partitions(unreadable.selectExpr("source_file", "line_no", "line", "problem", batch))
 
-    start_batches(
-        stream_raw_lines(spark, input_dir),
-        f"{output_dir}/ingestion.checkpoint",
-        store,
-        prepare=lambda raw_lines: bind_columns(number_lines(raw_lines)),
-    ).awaitTermination()
+    # Spark would list every file in a task of its own, which for small files takes longer than reading them.
+    with overridden(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", parallelism(spark)):
+        start_batches(
+            stream_raw_lines(spark, input_dir),
+            f"{output_dir}/ingestion.checkpoint",
+            store,
+            prepare=lambda raw_lines: bind_columns(number_lines(raw_lines)),
+        ).awaitTermination()
 
     place = ("source_file", "line_no")
     good = payments.read().selectExpr(*place, "time_s", f"array({names(FEATURES)}) AS features", "label")

@@ -128,8 +128,8 @@ APPLIED_APPROVALS = f"""
 
 AUDIT_LOG = f"""
     WITH {_EFFECTIVE}
-    SELECT decision_id, decided_at, written AS audit_action, model_id, coalesce(approver, 'unknown') AS approver, reason,
-           avg_precision, recall, precision, roc_auc
+    SELECT decision_id, decided_at, written AS audit_action, model_id, coalesce(approver, 'unknown') AS approver,
+           reason, avg_precision, recall, precision, roc_auc
     FROM effective WHERE command != 'set'"""
 
 NEWEST_RELEASES = f"""

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators import curves, evaluation, score_summaries
+from riskframe.operators.aggregates import side_by_side
 from riskframe.plans.evaluation import evaluate_runs
 from riskframe.sources.outputs import JsonTable
 from riskframe.sources.storage import new_folder
 from riskframe.sources.tables import read_table
 
 _BY_RUN = ("run_id",)
+_MEASURES = ("precision", "recall", "f1", "business_cost", "avg_precision", "roc_auc")
 
 
 def _scores(spark: SparkSession, sf_dir: str, split: str | None = None) -> DataFrame:
@@ -79,10 +81,18 @@ def compare_thresholds(spark: SparkSession, sf_dir: str) -> DataFrame:
     return evaluation.compare_thresholds(_tuned_test_scores(spark, sf_dir), _BY_RUN)
 
 
+def run_training_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each run's validation quality at its tuned threshold, beside the summary of its cross-validation."""
+    val = _scores(spark, sf_dir, "val")
+    validated = evaluation.tune_and_evaluate(val, val, _BY_RUN).selectExpr(
+        *_BY_RUN, "n_test AS n_val", "threshold_used AS threshold", *_MEASURES
+    )
+    return side_by_side([validated, fold_metrics_summary(spark, sf_dir)], _BY_RUN)
+
+
 def evaluate_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each run's test figures at its tuned threshold, read back from the JSON report that is filed for it."""
     reports = evaluate_runs(_scores(spark, sf_dir), new_folder(spark, "candidate-reports"))
-    measures = ("precision", "recall", "f1", "business_cost", "avg_precision", "roc_auc")
     return evaluation.report_headlines(reports, _BY_RUN).select(
-        *_BY_RUN, "threshold_used", "n_test", *evaluation.CONFUSION_CELLS, *measures
+        *_BY_RUN, "threshold_used", "n_test", *evaluation.CONFUSION_CELLS, *_MEASURES
     )

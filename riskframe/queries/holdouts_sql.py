@@ -44,11 +44,13 @@ BEST_F1_THRESHOLDS = f"""
     SELECT run_id, threshold, f1, tp, fp, fn, business_cost
     FROM ({THRESHOLD_SWEEPS}) QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY f1 DESC, threshold) = 1"""
 
-_TESTED = f"""
-    tested AS (
-        SELECT run_id, label, score, coalesce(threshold, 0.5) AS cutoff
-        FROM {_TEST} LEFT JOIN ({CHEAPEST_THRESHOLDS}) USING (run_id)
-        WHERE label IN (0, 1) AND {is_present("score")})"""
+
+def _tested(scores: str) -> str:
+    return f"""
+        tested AS (
+            SELECT run_id, label, score, coalesce(threshold, 0.5) AS cutoff
+            FROM {scores} LEFT JOIN ({CHEAPEST_THRESHOLDS}) USING (run_id)
+            WHERE label IN (0, 1) AND {is_present("score")})"""
 
 
 def _confusion(cutoff: str) -> str:
@@ -66,7 +68,7 @@ _MEASURES = """
     coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1"""
 
 CLASSIFICATION_REPORTS = f"""
-    WITH {_TESTED},
+    WITH {_tested(_TEST)},
     counts AS ({_confusion("cutoff")}),
     classes AS (
         SELECT run_id, line_name, {_MEASURES}, tp + fn AS support, (tp + tn) / (tp + tn + fp + fn) AS accuracy
@@ -82,15 +84,23 @@ CLASSIFICATION_REPORTS = f"""
     FROM classes GROUP BY run_id, accuracy"""
 
 THRESHOLD_COMPARISONS = f"""
-    WITH {_TESTED}
+    WITH {_tested(_TEST)}
     SELECT *, at_tuned - at_naive AS difference FROM (
         SELECT run_id, unnest(['tn', 'fp', 'fn', 'tp', 'cost']) AS measure, b.cutoff AS tuned_threshold,
                unnest([a.tn, a.fp, a.fn, a.tp, 10 * a.fn + a.fp]) AS at_naive,
                unnest([b.tn, b.fp, b.fn, b.tp, 10 * b.fn + b.fp]) AS at_tuned
         FROM ({_confusion("0.5")}) a JOIN ({_confusion("cutoff")}) b USING (run_id))"""
 
+TRAINING_REPORTS = f"""
+    WITH {_tested(_VAL)},
+    validated AS (
+        SELECT run_id, n_rows AS n_val, cutoff AS threshold, {_MEASURES},
+               (10 * fn + fp)::DOUBLE AS business_cost, avg_precision, roc_auc
+        FROM ({_confusion("cutoff")}) JOIN ({areas("tested", "run_id")}) USING (run_id))
+    SELECT * FROM validated FULL JOIN ({FOLD_SUMMARIES}) USING (run_id)"""
+
 CANDIDATE_EVALUATIONS = f"""
-    WITH {_TESTED}
+    WITH {_tested(_TEST)}
     SELECT run_id, cutoff AS threshold_used, n_rows AS n_test, tn, fp, fn, tp, {_MEASURES},
            (10 * fn + fp)::DOUBLE AS business_cost, avg_precision, roc_auc
     FROM ({_confusion("cutoff")}) JOIN ({areas("tested", "run_id")}) USING (run_id)"""

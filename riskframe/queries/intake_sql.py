@@ -5,7 +5,8 @@ from riskframe.schema import COMPONENTS, FEATURES, FILE_HEADER
 
 
 def _fields(line: str) -> str:
-    return rf"""[regexp_replace(trim(cell, ' ' || chr(9)), '(?s)^"(.*)"$', '\1') FOR cell IN string_split({line}, ',')]"""
+    cleaned = r"""regexp_replace(trim(cell, ' ' || chr(9)), '(?s)^"(.*)"$', '\1')"""
+    return f"[{cleaned} FOR cell IN string_split({line}, ',')]"
 
 
 _FILES = f"""

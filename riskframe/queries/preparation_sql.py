@@ -39,7 +39,8 @@ SCALED_AMOUNTS = f"""
     FROM payments"""
 
 TAMED_AMOUNTS = f"""
-    WITH {PAYMENTS}, ends AS (SELECT quantile_cont(amount, 0.01) AS low, quantile_cont(amount, 0.99) AS high FROM payments)
+    WITH {PAYMENTS},
+    ends AS (SELECT quantile_cont(amount, 0.01) AS low, quantile_cont(amount, 0.99) AS high FROM payments)
     SELECT txn_id, IF(amount > 2000, 2000, amount) AS capped_amount,
            CASE WHEN amount < low THEN low WHEN amount > high THEN high ELSE amount END AS clipped_amount,
            CASE WHEN amount > -1 THEN ln(1 + amount) END AS log_amount

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.models import explain
 from riskframe.models.bundle import Bundle, find_bundle
-from riskframe.models.scoring import learning_curves, score
+from riskframe.models.scoring import ANSWER_COLUMNS, answer_requests, learning_curves, score
 from riskframe.operators.aggregates import stack
 from riskframe.operators.evaluation import head_to_head, report_headlines
 from riskframe.operators.partitioning import spread
@@ -75,14 +75,21 @@ def explain_flagged_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return explain.explain_flagged(_payments(spark, sf_dir), _bundle(spark, sf_dir, CHAMPION))
 
 
+def answer_stored_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The champion's answer to every stored request, as a batch: what the stream gives, with nothing written."""
+    requests = read_table(spark, sf_dir, "scoring_requests").dropDuplicates(["request_id"])
+    answered = answer_requests(requests, champion=_bundle(spark, sf_dir, CHAMPION))
+    return answered.select("request_id", "accepted", *ANSWER_COLUMNS)
+
+
 def serve_request_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Serve the request stream with the champion: each request's answer, or that it was refused."""
     folder = new_folder(spark, "serving")
     requests = stream_table(spark, sf_dir, "scoring_requests")
     serving.start_serving(requests, folder, champion=_bundle(spark, sf_dir, CHAMPION)).awaitTermination()
-    answer = ("predictions", "probabilities", "threshold", "n_flagged")
-    accepted = serving.responses_table(spark, folder).read().selectExpr("request_id", "true AS accepted", *answer)
-    return stack([accepted, serving.refusals_table(spark, folder).read().selectExpr("request_id", "false AS accepted")])
+    responses, refusals = serving.responses_table(spark, folder), serving.refusals_table(spark, folder)
+    accepted = responses.read().selectExpr("request_id", "true AS accepted", *ANSWER_COLUMNS)
+    return stack([accepted, refusals.read().selectExpr("request_id", "false AS accepted")])
 
 
 def serve_canary_traffic(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,8 +10,10 @@ CHALLENGER_EVALUATION = f"""
     quality AS ({areas("scored", "bundle_name")}),
     counts AS (
         SELECT max(cutoff) AS threshold_used,
-               count(*) FILTER (label = 0 AND prediction = 0) AS tn, count(*) FILTER (label = 0 AND prediction = 1) AS fp,
-               count(*) FILTER (label = 1 AND prediction = 0) AS fn, count(*) FILTER (label = 1 AND prediction = 1) AS tp
+               count(*) FILTER (label = 0 AND prediction = 0) AS tn,
+               count(*) FILTER (label = 0 AND prediction = 1) AS fp,
+               count(*) FILTER (label = 1 AND prediction = 0) AS fn,
+               count(*) FILTER (label = 1 AND prediction = 1) AS tp
         FROM scored WHERE bundle_name = 'Challenger')
     SELECT own.n_rows AS n_test, own.n_fraud AS n_fraud_test, counts.*,
            coalesce(tp / nullif(tp + fp, 0), 0) AS precision, coalesce(tp / nullif(tp + fn, 0), 0) AS recall,

@@ -1,7 +1,8 @@
 """Opening a session, and sharing one between jobs. The library itself works with any session."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -26,6 +27,22 @@ def open_session(name: str = "riskframe", overrides: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks a wide stage is meant to have."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def overridden(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def concurrently(spark: SparkSession, jobs: Sequence[Callable[[], Result]], at_once: int = 4) -> list[Result]:
     """Run independent Spark jobs side by side, so that one fills the cores that another leaves idle."""
     with ThreadPoolExecutor(at_once) as pool:

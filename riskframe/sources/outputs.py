@@ -7,8 +7,6 @@ nothing else that the folder holds. Each table has one writer at a time.
 from collections.abc import Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_, or_
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -75,26 +73,26 @@ class Table:
         """Replace the partitions that the rows fall in, and leave the others alone."""
         self._writer(rows).option("partitionOverwriteMode", "dynamic").save(self.path, mode="overwrite")
 
-    def append(self, rows: DataFrame, unique_by: Sequence[str]) -> None:
-        """Add the rows whose key is not stored yet. Stored rows are never changed."""
+    def append(self, rows: DataFrame, unique_by: Sequence[str], prune_by: Sequence[str] = ()) -> None:
+        """Add the rows whose key is not stored yet. Stored rows are never changed.
+
+        Only files that share the rows' few values of the partition columns, and of ``prune_by``, are searched.
+        """
         if self.exists():
-            rows = rows.join(self.require(), list(unique_by), "left_anti").select(*rows.columns)
+            stored = self._stored_beside(rows, [*self.partition_by, *prune_by])
+            rows = rows.join(stored, list(unique_by), "left_anti").select(*rows.columns)
         self._writer(rows).save(self.path, mode="append")
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert rows, replacing stored ones with the same key. Only the partitions they fall in are rewritten.
 
-        A key must always fall in the same partition, and partitions must be few, such as dates.
+        A key must always fall in the same partition, and partition values must be few and not null, such as dates.
         """
         self.recover()
         if not self.exists():
             self._writer(rows).save(self.path, mode="append")
             return
-        stored = self.require()
-        if self.partition_by:
-            touched = rows.select(*self.partition_by).distinct().collect()
-            matches = (reduce(and_, (F.col(k).eqNullSafe(v) for k, v in row.asDict().items())) for row in touched)
-            stored = stored.where(reduce(or_, matches, F.lit(False)))
+        stored = self._stored_beside(rows, self.partition_by)
         self.rewrite(rows.unionByName(stored.join(rows, list(keys), "left_anti")))
 
     def rewrite(self, rows: DataFrame) -> None:
@@ -111,6 +109,12 @@ class Table:
         if staged is not None:
             self.overwrite_partitions(staged)
 
+    def _stored_beside(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        stored = self.require()
+        for column in columns:
+            stored = stored.where(F.col(column).isin([value for (value,) in rows.select(column).distinct().collect()]))
+        return stored
+
     @property
     def _staging_path(self) -> str:
         return f"{self.folder}/{self.name}.staged"

@@ -1,8 +1,12 @@
 """The service's input tables: one Parquet file or folder per table, named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from riskframe.schema import STREAM_SCHEMAS
+from riskframe.session import parallelism
+
+_BYTES_PER_TASK = 128 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -10,10 +14,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader that works off a backlog in batches of about one split per task, each checkpointed by itself.
+
+    By default Spark would pass over a file that is dated a week before the newest, as a restored one may be.
+    """
+    batch_bytes = parallelism(spark) * _BYTES_PER_TASK
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+
+
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table as a stream with its declared schema. Files that are added to it later are picked up."""
-    reader = spark.readStream.schema(STREAM_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses a path to a single file, but takes a pattern that matches one.
-    return reader.parquet(f"{folder}/{name}[.]parquet")
+    return file_stream(spark, STREAM_SCHEMAS[name]).parquet(f"{folder}/{name}[.]parquet")

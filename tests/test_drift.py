@@ -94,7 +94,7 @@ def test_tied_deciles_are_all_listed(spark, tmp_path):
 
 
 def test_label_drift_at_its_borders_and_without_labels(spark):
-    days = {"doubled": [1, 0], "steady": [1, 0, 0, 0, None], "halved": [1, *[0] * 7], "clean": [0], "unlabelled": [None]}
+    days = {"doubled": [1, 0], "steady": [1, 0, 0, 0, None], "halved": [1, *[0] * 7], "clean": [0], "open": [None]}
     recent = local_table(spark, [(day, label) for day in days for label in days[day]], "day STRING, label INT")
     found = {row.day: row for row in drift.label_drift(recent, ["day"], training_rate=0.25).collect()}
     assert {day for day, row in found.items() if row.drifted} == {"doubled", "halved", "clean"}

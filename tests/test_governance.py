@@ -38,7 +38,7 @@ def decision(decision_id, model_id, command="approve", **columns):
     return {"decision_id": decision_id, "model_id": model_id, "command": command, **fixed, **columns}
 
 
-def metric(stored, name):
+def metric(stored, name="avg_precision"):
     try:
         value = json.loads(stored["evaluation_json"])[name]
     except (TypeError, ValueError, KeyError):
@@ -49,7 +49,7 @@ def metric(stored, name):
 def replay_one_by_one(decisions, versions):
     """The outcome of each decision, and the approvals at the end."""
     models = {stored["model_id"]: dict(stored) for stored in versions}
-    newest_first = sorted(models.values(), key=lambda stored: (stored["created_at"], stored["version_no"]), reverse=True)
+    newest_first = sorted(models.values(), key=lambda row: (row["created_at"], row["version_no"]), reverse=True)
     outcomes = []
     for (_, decision_id), sent in sorted({(row["decided_at"], row["decision_id"]): row for row in decisions}.items()):
         model = models.get(sent["model_id"])
@@ -67,7 +67,7 @@ def replay_one_by_one(decisions, versions):
             outcome, model["approval"] = "approved", APPROVED
         elif any(metric(model, name) < least for name, least in registry.APPROVAL_MINIMUMS.items()):
             outcome = "fails_criteria"
-        elif champion not in (None, model) and metric(model, "avg_precision") - metric(champion, "avg_precision") < 0.02:
+        elif champion not in (None, model) and metric(model) - metric(champion) < 0.02:
             outcome = "loses_to_champion"
         else:
             outcome, model["approval"] = "approved", APPROVED
@@ -134,7 +134,8 @@ def test_runs_are_registered_once_and_numbered_on(spark, output):
     def register(*runs):
         rows = [(*run, "test", label, label * sign) for *run, sign in runs for label in (0, 1)]
         scores = local_table(spark, rows, "group_id BIGINT, run_id BIGINT, split STRING, label INT, score DOUBLE")
-        return rows_of(governance.register_candidates(scores, versions, output, at(9)), "run_id", "outcome", "version_no")
+        outcomes = governance.register_candidates(scores, versions, output, at(9))
+        return rows_of(outcomes, "run_id", "outcome", "version_no")
 
     assert register((1, 21, 1), (1, 20, 1), (1, 22, -1), (2, 23, 1), (3, 24, 1)) == [
         (20, "registered", 8),
@@ -167,7 +168,11 @@ def test_refused_and_late_requests_leave_an_endpoint_alone(spark, output):
     versions = local_table(spark, [version(1, APPROVED), version(2)], VERSION_SCHEMA)
     batches = [
         [(1, at(10), "shop", 1, None, None, 25, 9), (2, at(10), "bank", 1, None, None, None, None)],
-        [(3, at(20), "shop", 1, 2, False, 0, 1), (4, at(5), "shop", 1, 1, None, 0, 1), (5, at(20), "bank", 1, 2, True, 0, 1)],
+        [
+            (3, at(20), "shop", 1, 2, False, 0, 1),
+            (4, at(5), "shop", 1, 1, None, 0, 1),
+            (5, at(20), "bank", 1, 2, True, 0, 1),
+        ],
     ]
     for batch in batches:
         resolved = governance.deploy(local_table(spark, batch, DEPLOY_SCHEMA), versions, output)

@@ -90,7 +90,7 @@ def test_canary_share(spark, canary_pct, has_champion, share):
 
 
 def test_the_dialect_is_the_same_for_uploads_and_for_files(spark, tmp_path, output):
-    uploads = local_table(spark, [(1, "in", "odd.CSV", ODD_FILE), (2, "in", "skipped.csv.tmp", ODD_FILE)], UPLOAD_SCHEMA)
+    uploads = local_table(spark, [(1, "in", "odd.CSV", ODD_FILE), (2, "in", "odd.csv.tmp", ODD_FILE)], UPLOAD_SCHEMA)
     expected = [(number, *result) for number, result in enumerate(ODD_LINES.values(), start=1)]
 
     bound = csv_lines.bind_columns(csv_lines.upload_lines(csv_lines.csv_only(uploads), keep=[]))

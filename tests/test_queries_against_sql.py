@@ -61,6 +61,7 @@ STATEMENTS = {
     scoring.evaluate_model_bundle: scoring_sql.CHALLENGER_EVALUATION,
     scoring.compare_bundles_by_portfolio: scoring_sql.PORTFOLIO_COMPARISON,
     scoring.learning_curve: scoring_sql.LEARNING_CURVES,
+    scoring.answer_stored_requests: scoring_sql.CHAMPION_ANSWERS,
     scoring.serve_request_stream: scoring_sql.CHAMPION_ANSWERS,
     holdouts.pr_curve: holdouts_sql.PR_CURVES,
     holdouts.roc_curve: holdouts_sql.ROC_CURVES,
@@ -71,6 +72,7 @@ STATEMENTS = {
     holdouts.best_f1_threshold: holdouts_sql.BEST_F1_THRESHOLDS,
     holdouts.classification_report: holdouts_sql.CLASSIFICATION_REPORTS,
     holdouts.compare_thresholds: holdouts_sql.THRESHOLD_COMPARISONS,
+    holdouts.run_training_reports: holdouts_sql.TRAINING_REPORTS,
     holdouts.evaluate_candidates: holdouts_sql.CANDIDATE_EVALUATIONS,
     drift.feature_psi: drift_sql.FEATURE_PSI,
     drift.drift_bin_shares: drift_sql.BIN_SHARES,

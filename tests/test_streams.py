@@ -139,7 +139,8 @@ def test_alert_wording(spark):
 
 def test_every_archived_event_with_a_subject_has_a_body(spark, tables):
     bodies = format_alert_bodies(spark, tables).where("body LIKE 'Service: card-risk%Event: %Time: %'")
-    assert rows_of(bodies, "event_id", "subject") == rows_of(format_alert_subjects(spark, tables), "event_id", "subject")
+    subjects = format_alert_subjects(spark, tables)
+    assert rows_of(bodies, "event_id", "subject") == rows_of(subjects, "event_id", "subject")
 
 
 def test_requests_are_answered_and_captured_once_despite_a_failure(spark, tiny_tables, deliver, output, monkeypatch):
@@ -163,7 +164,8 @@ def test_requests_are_answered_and_captured_once_despite_a_failure(spark, tiny_t
         serving.start_serving(later, output, champion).awaitTermination()
     serving.start_serving(later, output, champion).awaitTermination()
 
-    (_, from_csv), (_, from_json) = rows_of(serving.responses_table(spark, output).read(), "request_id", "probabilities")
+    responses = serving.responses_table(spark, output).read()
+    (_, from_csv), (_, from_json) = rows_of(responses, "request_id", "probabilities")
     assert from_json == from_csv * 2
     assert rows_of(serving.refusals_table(spark, output).read(), "request_id", "reason") == [(3, "width")]
     captured = serving.captured_payments(spark, output)

@@ -128,9 +128,15 @@ def test_a_model_depends_on_its_own_rows_only_and_survives_lost_caches(spark, fi
     assert trees_of(alone.to_pylist()) == fitted[1]
 
 
-def test_a_missing_feature_is_refused(spark):
-    with pytest.raises(Exception, match="missing feature"):
-        fit_boosted(payments_frame(spark, [payment(1, v3=NAN), payment(2)]), [Fit(QUICK, 1.0)], ["v3"])
+def test_missing_values_learn_their_side_of_a_split(spark):
+    values = [0.0, 1.0, 2.0, 3.0, None, NAN]
+    labellings = [[1, 0, 0, 0, 1, 1], [0, 0, 0, 1, 1, 1], [0, 0, 0, 0, 1, 1]]
+    cells = [(case, *pair) for case, labels in enumerate(labellings) for pair in zip(values, labels)] * 10
+    rows = local_table(spark, [(n, *row) for n, row in enumerate(cells)], "txn_id INT, kind INT, x DOUBLE, label INT")
+    stump = replace(UNSAMPLED, n_trees=1, max_depth=1)
+    for nodes, labels in zip(fit_boosted(rows, [Fit(stump, 1.0, f"kind = {n}") for n in range(3)], ["x"]), labellings):
+        (tree,) = trees_of(nodes.to_pylist())
+        assert [int(worth(tree, [value], {0}) > 0) for value in values] == labels
 
 
 def test_unusable_rows_and_copies_are_left_out(spark):
