@@ -74,19 +74,20 @@ def order_statistics(
     wanted: Callable[[int, int], Iterable[int]],
     rank_error: float = 0.0,
     sortable_values: int = _SORTABLE_VALUES,
+    values_of: Callable[[set[int]], DataFrame] | None = None,
 ) -> dict[int, Ranked]:
     """Find the values at some ranks in each of a few sorted series.
 
     ``values`` has an integer ``series`` and a DOUBLE or BIGINT ``value``. ``wanted`` gives the ranks, counted from 0,
     for a series and its size. With a ``rank_error``, a cell is left whole once it holds no more than that share of its
-    series. A series without values maps to an empty ``Ranked``.
+    series. ``values_of`` may offer a cheaper way to read just some series again. A series without values maps to an
+    empty ``Ranked``.
     """
     kind = values.schema["value"].dataType.simpleString()
     schema = f"series INT, grid_cell INT, below BIGINT, n BIGINT, low {kind}, high {kind}, ranks ARRAY<BIGINT>"
-    gridded = values.where("value IS NOT NULL").selectExpr("series", "value", f"{_GRID_CELL} AS grid_cell")
 
     found, ranks, cells = defaultdict(Ranked), {}, []
-    histogram = _count_cells(gridded, ["grid_cell", "series"]).toArrow().to_pandas()
+    histogram = _count_cells(_gridded(values), ["grid_cell", "series"]).toArrow().to_pandas()
     for series, grid in histogram.sort_values("grid_cell").groupby("series"):
         ends = grid.n.cumsum()
         found[series].count = int(ends.iloc[-1])
@@ -103,10 +104,15 @@ def order_statistics(
                 crowded.append((*cell, list(filter(cell.holds, ranks[cell.series]))))
         if not crowded:
             return found
-        finer = _finer_cells(gridded, local_table(values.sparkSession, crowded, schema), sortable_values)
+        unsettled = values_of({series for series, *_ in crowded}) if values_of else values
+        finer = _finer_cells(_gridded(unsettled), local_table(values.sparkSession, crowded, schema), sortable_values)
         cells = list(map(Cell._make, finer.selectExpr(*Cell._fields).collect()))
 
 
+def _gridded(values: DataFrame) -> DataFrame:
+    return values.where("value IS NOT NULL").selectExpr("series", "value", f"{_GRID_CELL} AS grid_cell")
+
+
 def _count_cells(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     return aggregate(values, keys, "count(*) AS n", "min(value) AS low", "max(value) AS high")
 
@@ -145,7 +151,13 @@ def column_quantiles(
     frame: DataFrame, columns: Sequence[str], shares: Sequence[float], rank_error: float = 0.0
 ) -> dict[str, Ranked]:
     """Locate the given quantiles of several columns at once, ignoring missing values."""
-    found = order_statistics(long_form(frame, columns), _around(shares), rank_error)
+
+    def values_of(series: set[int]) -> DataFrame:
+        places = sorted(series)
+        cells = long_form(frame, [columns[place] for place in places])
+        return cells.selectExpr(f"array({', '.join(map(str, places))})[series] AS series", "value")
+
+    found = order_statistics(long_form(frame, columns), _around(shares), rank_error, values_of=values_of)
     return {column: found[series] for series, column in enumerate(columns)}
 
 
