@@ -4,7 +4,7 @@
 # also take ``1d``, ``0x1p3``, ``nan`` and ``inf``.
 NUMBER_CHARACTERS = "0-9eE.+-"
 
-IS_CSV_NAME = "endswith(lower(file_name), '.csv')"
+IS_CSV_NAME = r"file_name RLIKE r'(?i)\.csv\z'"
 
 
 def is_filled(line: str) -> str:

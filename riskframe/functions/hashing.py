@@ -17,6 +17,11 @@ def lot(key: str, seed: int, purpose: str) -> str:
     return f"xxhash64('{purpose}', {int(seed)}L, {quoted(key)})"
 
 
+def drawn(key: str, pct: int, purpose: str, seed: int = SEED) -> str:
+    """Whether a key's lot puts it among ``pct`` percent of all keys."""
+    return "true" if pct >= 100 else f"pmod({lot(key, seed, purpose)}, 100) < {int(pct)}"
+
+
 def hashable_row(columns: Iterable[str]) -> str:
     """Numeric columns as an array to be hashed. Null becomes NaN, because ``xxhash64`` would skip it altogether."""
     cells = ", ".join(f"coalesce({as_double(column)}, DOUBLE('NaN'))" for column in columns)

@@ -13,7 +13,8 @@ from riskframe.models.bundle import Bundle
 from riskframe.models.trees import feature_columns, row_lists, staged_margins, unpack_trees
 from riskframe.operators.curves import ranking_metrics
 from riskframe.operators.prepare import labelled
-from riskframe.operators.requests import CHALLENGER, CHAMPION, parse_requests, route_canary
+from riskframe.operators.requests import parse_requests, route_canary
+from riskframe.schema import CHALLENGER, CHAMPION
 from riskframe.sources.local import local_table
 from riskframe.sources.storage import materialize
 

@@ -1 +1 @@
-"""DataFrame-in, DataFrame-out building blocks. They write no outputs; ``riskframe.plans`` does that."""
+"""DataFrame-in, DataFrame-out building blocks. Some scan their input once to fit a few statistics."""

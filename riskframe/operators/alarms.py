@@ -15,7 +15,7 @@ from riskframe.functions.numeric import present
 from riskframe.operators.aggregates import aggregate
 from riskframe.operators.drift import HIGH_PSI
 from riskframe.operators.drift_reports import DRIFT_NAMESPACE, MAX_PSI_METRIC
-from riskframe.operators.requests import CHALLENGER
+from riskframe.schema import CHALLENGER
 
 PERIOD_SECONDS = 300
 

@@ -98,7 +98,7 @@ def _edges(ranked: Ranked, shares: Sequence[float], estimated: bool) -> list[flo
     if not ranked.count:
         return []
     if estimated:
-        return [ranked.at(math.floor(share * (ranked.count - 1))) for share in shares]
+        return [ranked.lower_quantile(share) for share in shares]
     return sorted({round(ranked.quantile(share), COMPARISON_DECIMALS) for share in shares})
 
 

@@ -51,6 +51,10 @@ class Ranked:
         """The value at a rank, counted from 0."""
         return next(cell.high for cell in self.cells if cell.holds(rank))
 
+    def lower_quantile(self, share: float) -> float:
+        """The last value at or before position ``share * (count - 1)``, so one that was really observed."""
+        return self.at(math.floor(share * (self.count - 1)))
+
     def quantile(self, share: float) -> float | None:
         """The value at position ``share * (count - 1)``, linearly interpolated; None without values."""
         if not self.count:

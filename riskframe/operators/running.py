@@ -7,29 +7,27 @@ window runs inside each slice, and every slice starts from the total of the slic
 import math
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
-from riskframe.functions.literals import doubles, names, quoted
+from riskframe.functions.literals import names, quoted
 from riskframe.operators.aggregates import aggregate, stack
 from riskframe.session import parallelism
 
+# Slices are hashed to tasks, so it takes several per task to load them evenly.
+_SLICES_PER_TASK = 6
+_MAX_SLICES = 16_384
+
 
 def slice_borders(frame: DataFrame, key: str) -> list[float]:
-    """Keys that cut the frame into one slice per task. No group can have more rows in a slice than the frame has."""
-    slices = max(parallelism(frame.sparkSession), 2)
-    shares = [i / slices for i in range(1, slices)]
-    return sorted(set(frame.approxQuantile(key, shares, 0.25 / slices)))
+    """Keys that cut the frame into a few equal slices per task. A group's part of a slice can only be smaller."""
+    slices = min(_SLICES_PER_TASK * parallelism(frame.sparkSession), _MAX_SLICES)
+    return frame.approxQuantile(key, [i / slices for i in range(1, slices)], 0.5 / slices)
 
 
 def _with_slice(frame: DataFrame, key: str, borders: Sequence[float]) -> DataFrame:
-    """Add ``_slice``, the number of borders below the key, by a binary search that stays in generated code."""
-    depth = max(len(borders), 1).bit_length()
-    padded = doubles([*borders, *[math.inf] * (2**depth - len(borders))])
-    steps = ["0 AS _at0"]
-    for level in range(depth):
-        at, jump = f"_at{level}", 2 ** (depth - level - 1)
-        steps.append(f"{at} + IF({key} > {padded}[{at} + {jump - 1}], {jump}, 0) AS _at{level + 1}")
-    return frame.selectExpr("*", *steps).selectExpr(*map(quoted, frame.columns), f"_at{depth} AS _slice")
+    splits = sorted({-math.inf, 0.0, *borders, math.inf})
+    return Bucketizer(splits=splits, inputCol=key, outputCol="_slice").transform(frame)
 
 
 def running_totals(

@@ -10,7 +10,9 @@ from riskframe.models.bundle import find_bundle
 from riskframe.models.explain import shap_importance
 from riskframe.operators import drift, requests
 from riskframe.operators.partitioning import spread
+from riskframe.operators.prepare import name_features
 from riskframe.plans import monitoring
+from riskframe.schema import CHAMPION
 from riskframe.sources.storage import new_folder
 from riskframe.sources.tables import read_table, stream_table
 from riskframe.streaming.drift import start_window_psi, window_psi_table
@@ -72,7 +74,7 @@ def top_drifted_by_portfolio(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def important_feature_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Drift of the ten features that weigh most in the champion's attributions."""
-    champion = find_bundle(read_table(spark, sf_dir, "model_bundles"), requests.CHAMPION)
+    champion = find_bundle(read_table(spark, sf_dir, "model_bundles"), CHAMPION)
     important = shap_importance(spread(_baseline(spark, sf_dir)), champion).where("rank_no <= 10")
     recent = _recent(spark, sf_dir)
     profile = _profile(spark, sf_dir, recent, only=[row.feature for row in important.collect()])
@@ -84,7 +86,7 @@ def important_feature_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
 def request_traffic_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Drift per endpoint, measured straight from the raw request bodies."""
     parsed = requests.parse_requests(read_table(spark, sf_dir, "scoring_requests").dropDuplicates(["request_id"]))
-    served = requests.name_features(requests.explode_instances(parsed, keep=["endpoint"]))
+    served = name_features(requests.explode_instances(parsed, keep=["endpoint"]))
     psi = drift.feature_psi(_profile(spark, sf_dir, served), served, ["endpoint"])
     return psi.selectExpr("endpoint", "feature", "n_recent AS n_instances", "psi", "severity")
 

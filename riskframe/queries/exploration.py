@@ -8,8 +8,8 @@ from riskframe.operators import assumptions, correlations, histograms, profile,
 from riskframe.operators.curves import ranking_metrics
 from riskframe.operators.partitioning import spread
 from riskframe.operators.prepare import labelled
-from riskframe.operators.requests import CHALLENGER
 from riskframe.plans.exploration import explore
+from riskframe.schema import CHALLENGER
 from riskframe.sources.local import only_row
 from riskframe.sources.storage import materialize, new_folder
 from riskframe.sources.tables import read_table

@@ -9,9 +9,9 @@ from riskframe.operators.aggregates import stack
 from riskframe.operators.evaluation import head_to_head, report_headlines
 from riskframe.operators.partitioning import spread
 from riskframe.operators.prepare import labelled
-from riskframe.operators.requests import CHALLENGER, CHAMPION
 from riskframe.plans.evaluation import evaluate_bundle
 from riskframe.plans.training import attribution_record
+from riskframe.schema import CHALLENGER, CHAMPION
 from riskframe.sources.outputs import Table
 from riskframe.sources.storage import materialize, new_folder
 from riskframe.sources.tables import read_table, stream_table

@@ -1,4 +1,4 @@
-"""Column names of a payment, and the declared schemas of the tables that arrive as streams."""
+"""The names that all modules share, and the declared schemas of the tables that arrive as streams."""
 
 COMPONENTS = tuple(f"v{i}" for i in range(1, 29))
 FEATURES = (*COMPONENTS, "amount")
@@ -10,6 +10,10 @@ IDENTIFIERS = ("txn_id", "capture_id", "portfolio_id", "request_id", "file_id",
 # The header name that each data column has in an uploaded file.
 FILE_HEADER = {"time_s": "Time", **{name: name.upper() for name in COMPONENTS}, "amount": "Amount", "label": "Class"}
 
+# The two variants of an endpoint: the model that is serving, and the one that is on trial.
+CHAMPION = "Champion"
+CHALLENGER = "Challenger"
+
 FEATURES_DDL = ", ".join(f"{name} DOUBLE" for name in FEATURES)
 
 STREAM_SCHEMAS = {

@@ -5,7 +5,6 @@ nothing else that the folder holds. Each table has one writer at a time.
 """
 
 from collections.abc import Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskframe.sources.local import local_table
-from riskframe.sources.storage import exists, staged_copy, unpublished_copy
+from riskframe.sources.storage import exists, publish_from_copy, publish_leftovers
 
 
 @dataclass(frozen=True)
@@ -89,25 +88,24 @@ class Table:
         A key must always fall in the same partition, and partition values must be few and not null, such as dates.
         """
         self.recover()
-        if not self.exists():
-            self._writer(rows).save(self.path, mode="append")
-            return
-        stored = self._stored_beside(rows, self.partition_by)
-        self.rewrite(rows.unionByName(stored.join(rows, list(keys), "left_anti")))
+        if self.exists():
+            stored = self._stored_beside(rows, self.partition_by)
+            rows = rows.unionByName(stored.join(rows, list(keys), "left_anti"))
+        self.rewrite(rows)
 
     def rewrite(self, rows: DataFrame) -> None:
         """Like ``overwrite_partitions``, for rows that are computed from this very table.
 
         They are staged in full first, so a failure while old files are being replaced loses nothing.
         """
-        with staged_copy(rows, self._staging_path) if self.exists() else nullcontext(rows) as staged:
-            self.overwrite_partitions(staged)
+        if self.exists():
+            publish_from_copy(rows, self._staging_path, self.overwrite_partitions)
+        else:
+            self.overwrite_partitions(rows)
 
     def recover(self) -> None:
         """Finish a ``rewrite`` that was interrupted. Call this before reading rows for the next one."""
-        staged = unpublished_copy(self.spark, self._staging_path)
-        if staged is not None:
-            self.overwrite_partitions(staged)
+        publish_leftovers(self.spark, self._staging_path, self.overwrite_partitions)
 
     def _stored_beside(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         stored = self.require()
@@ -117,7 +115,7 @@ class Table:
 
     @property
     def _staging_path(self) -> str:
-        return f"{self.folder}/{self.name}.staged"
+        return f"{self.folder}/staging/{self.name}"
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.partition_by and self.regroup:

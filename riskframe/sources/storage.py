@@ -2,12 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
-_COMPLETE = "_COMPLETE"
+_COMPLETE = ".complete"
+_PUBLISHED = ".published"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -83,18 +83,23 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-@contextmanager
-def staged_copy(frame: DataFrame, path: str) -> Iterator[DataFrame]:
-    """Write a frame aside while it is being published. The copy is removed on success and kept on failure."""
-    spark = frame.sparkSession
-    frame.write.parquet(path, mode="overwrite")
-    touch(spark, f"{path}/{_COMPLETE}")
-    yield spark.read.schema(frame.schema).parquet(path)
-    for written in (f"{path}/{_COMPLETE}", path):
-        file_system, location = _locate(spark, written)
+def publish_from_copy(frame: DataFrame, staging: str, publish: Callable[[DataFrame], None]) -> None:
+    """Write a frame to a new folder under ``staging`` and publish it from there. The copy is kept if that fails."""
+    spark, copy = frame.sparkSession, f"{staging}/{uuid.uuid4().hex}"
+    frame.write.parquet(copy)
+    touch(spark, f"{copy}{_COMPLETE}")
+    publish(spark.read.schema(frame.schema).parquet(copy))
+    for just_written in (f"{copy}{_COMPLETE}", copy):
+        file_system, location = _locate(spark, just_written)
         file_system.delete(location, True)
 
 
-def unpublished_copy(spark: SparkSession, path: str) -> DataFrame | None:
-    """The complete copy that a failed ``staged_copy`` left behind, if there is one."""
-    return spark.read.parquet(path) if exists(spark, f"{path}/{_COMPLETE}") else None
+def publish_leftovers(spark: SparkSession, staging: str, publish: Callable[[DataFrame], None]) -> None:
+    """Publish, once, a complete copy that a failed ``publish_from_copy`` has left under ``staging``."""
+    file_system, location = _locate(spark, staging)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    names = {entry.getPath().getName() for entry in entries}
+    for name in names:
+        if f"{name}{_COMPLETE}" in names and f"{name}{_PUBLISHED}" not in names:
+            publish(spark.read.parquet(f"{staging}/{name}"))
+            touch(spark, f"{staging}/{name}{_PUBLISHED}")

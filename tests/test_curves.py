@@ -50,6 +50,7 @@ def test_areas_of_hand_worked_runs(spark):
         spark,
         plain=FOUR_ROWS + UNUSABLE_ROWS,
         constant=[(0, 0.5), (0, 0.5), (0, 0.5), (1, 0.5)],
+        signed=[(1, 0.0), (0, -0.0), (0, -3.0)],
         no_fraud=[(0, 0.2)],
         all_fraud=[(1, 0.2)],
         unusable=UNUSABLE_ROWS,
@@ -59,6 +60,7 @@ def test_areas_of_hand_worked_runs(spark):
         [
             ("plain", 4, 2, 5 / 6, 0.75),
             ("constant", 4, 1, 0.25, 0.5),
+            ("signed", 3, 1, 0.5, 0.75),
             ("no_fraud", 1, 0, None, None),
             ("all_fraud", 1, 1, 1.0, None),
         ],

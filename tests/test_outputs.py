@@ -22,7 +22,7 @@ def test_upsert_rewrites_only_the_partitions_it_touches(spark, output):
 
     assert_rows(table.read(), [(1, "old", 1), (2, "new", 1), (3, "old", 2), (4, "new", 3)])
     assert sorted(Path(table.path, "day=2").iterdir()) == untouched
-    assert [entry.name for entry in Path(output).iterdir()] == ["notes"]
+    assert list(Path(output, "staging", "notes").iterdir()) == []
 
 
 def test_a_failure_while_files_are_replaced_loses_nothing(spark, output, monkeypatch):
@@ -37,8 +37,9 @@ def test_a_failure_while_files_are_replaced_loses_nothing(spark, output, monkeyp
         patched.setattr(Table, "overwrite_partitions", fail_after_clearing)
         table.upsert(local_table(spark, [(2, "second", 1)], SCHEMA), ["id"])
 
-    table.upsert(local_table(spark, [(3, "third", 1)], SCHEMA), ["id"])
-    assert_rows(table.read(), [(1, "first", 1), (2, "second", 1), (3, "third", 1)])
+    for row in ((3, "third", 1), (4, "fourth", 1)):
+        table.upsert(local_table(spark, [row], SCHEMA), ["id"])
+    assert_rows(table.read(), [(1, "first", 1), (2, "second", 1), (3, "third", 1), (4, "fourth", 1)])
 
 
 def test_json_keeps_microseconds_nulls_and_awkward_text_and_appends_once(spark, output):

@@ -128,6 +128,13 @@ def test_a_model_depends_on_its_own_rows_only_and_survives_lost_caches(spark, fi
     assert trees_of(alone.to_pylist()) == fitted[1]
 
 
+def test_sums_reduced_over_many_tasks_give_the_same_model(spark, fitted, grid_rows, monkeypatch):
+    monkeypatch.setattr("riskframe.models.binning._MAX_ROWS_PER_TASK", 30)
+    (nodes,) = fit_boosted(grid_frame(spark, *grid_rows), FITS[1:2], "abc")
+    for tree, expected in zip(trees_of(nodes.to_pylist()), fitted[1], strict=True):
+        assert list(tree.values()) == [pytest.approx(node, rel=1e-5) for node in expected.values()]
+
+
 def test_missing_values_learn_their_side_of_a_split(spark):
     values = [0.0, 1.0, 2.0, 3.0, None, NAN]
     labellings = [[1, 0, 0, 0, 1, 1], [0, 0, 0, 1, 1, 1], [0, 0, 0, 0, 1, 1]]
