@@ -20,10 +20,11 @@ from riskframe.operators.aggregates import stack
 from riskframe.operators.approvals import CONTESTED, WRITTEN_APPROVAL, screen_decisions
 from riskframe.operators.partitioning import lookup
 from riskframe.operators.registry import APPROVED, CHAMPION_MARGIN, LOOK_BACK, latest_versions, with_metrics
-from riskframe.session import parallelism
-from riskframe.sources.storage import materialize, shared_folder
+from riskframe.session import tasks_for
+from riskframe.sources.storage import checkpointed, materialize
 
 _ORDER = ("group_id", "decided_at", "decision_id")
+_COMMANDS_PER_STRETCH = (500, 1_000_000)
 
 # A group's contenders by their rank among its newest versions: (model_id, average precision) if approved, else None.
 Standing = dict[int, tuple[int, float] | None]
@@ -73,7 +74,7 @@ class _Replay:
         return [self.apply(_Command(*values)) for values in zip(*columns)]
 
 
-def _timeline(decisions: DataFrame, versions: DataFrame, stretches: int) -> DataFrame:
+def _timeline(decisions: DataFrame, versions: DataFrame, stretches: int | None) -> DataFrame:
     """All commands in replay order. The approvals of the snapshot come first, as commands without a time or an id."""
     contenders = latest_versions(versions, LOOK_BACK).where("status = 'Completed'")
     given = with_metrics(contenders.where(f"approval = '{APPROVED}'"), ["avg_precision"]).selectExpr(
@@ -93,15 +94,11 @@ def _timeline(decisions: DataFrame, versions: DataFrame, stretches: int) -> Data
         "outcome",
         f"{WRITTEN_APPROVAL} = '{APPROVED}' AS approves",
     )
-    shared_folder(decisions.sparkSession)
+    stored = materialize(commands)
+    stretches = stretches or tasks_for(stored.sparkSession, stored.count(), *_COMMANDS_PER_STRETCH)
+    ordered = stored.repartitionByRange(stretches, *_ORDER).sortWithinPartitions(*_ORDER)
     # The checkpoint fixes the partitions and their order, so every pass and every retry sees the same stretches.
-    return (
-        materialize(commands)
-        .repartitionByRange(stretches, *_ORDER)
-        .sortWithinPartitions(*_ORDER)
-        .withColumn("stretch", F.spark_partition_id())
-        .checkpoint()
-    )
+    return checkpointed(ordered.withColumn("stretch", F.spark_partition_id()))
 
 
 def _next_openings(
@@ -142,7 +139,7 @@ def replay_decisions(
     decisions: DataFrame, versions: DataFrame, margin: float = CHAMPION_MARGIN, stretches: int | None = None
 ) -> DataFrame:
     """For each decision, taken in order of time and id: its group's ``champion_before`` it, and its ``outcome``."""
-    timeline = _timeline(decisions, versions, stretches or parallelism(decisions.sparkSession))
+    timeline = _timeline(decisions, versions, stretches)
     openings = {}
     while (corrected := _next_openings(timeline, openings, margin)) != openings:
         openings = corrected

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators.alarms import DriftAlarm
 from riskframe.operators.events import read_events, word_alerts
+from riskframe.operators.partitioning import spread
 from riskframe.sources.storage import new_folder
 from riskframe.sources.tables import read_table, stream_table
 from riskframe.streaming import alarms, lifecycle
@@ -52,16 +53,15 @@ def lifecycle_alert_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lifecycle.outbox_table(spark, folder).read().select("event_id", "kind", "subject", "body")
 
 
-def _archived_alerts(spark: SparkSession, sf_dir: str, *columns: str) -> DataFrame:
-    worded = word_alerts(read_events(read_table(spark, sf_dir, "lifecycle_events")))
-    return worded.select("event_id", *columns).distinct()
+def _archived_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return word_alerts(read_events(spread(read_table(spark, sf_dir, "lifecycle_events"))))
 
 
 def format_alert_subjects(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The kind, status and alert subject of every archived event, whatever its source or field spelling."""
-    return _archived_alerts(spark, sf_dir, "kind", "status", "subject")
+    """The kind, status and alert subject of every readable archived event, whatever its source or field spelling."""
+    return _archived_alerts(spark, sf_dir).where("readable").select("event_id", "kind", "status", "subject").distinct()
 
 
 def format_alert_bodies(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The full alert message of every archived event. One of an unknown kind shows up to 3,000 characters of JSON."""
-    return _archived_alerts(spark, sf_dir, "kind", "subject", "body")
+    """The full alert message of every archived event. An unknown or unreadable one shows 3,000 characters of itself."""
+    return _archived_alerts(spark, sf_dir).select("event_id", "kind", "subject", "body").distinct()

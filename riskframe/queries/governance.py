@@ -5,6 +5,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators import registry
+from riskframe.operators.partitioning import spread
 from riskframe.plans import governance
 from riskframe.sources.storage import new_folder
 from riskframe.sources.tables import read_table
@@ -36,17 +37,17 @@ def challenge_pending_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approval_criteria(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which of the minimums for approval each version fails."""
-    return registry.approval_criteria(_versions(spark, sf_dir))
+    return registry.approval_criteria(spread(_versions(spark, sf_dir)))
 
 
 def review_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every version's headline metrics beside their minimums, laid out for whoever approves it."""
-    return registry.headline_metrics(_versions(spark, sf_dir))
+    return registry.headline_metrics(spread(_versions(spark, sf_dir)))
 
 
 def load_model_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The details of every version's JSON reports as one typed table."""
-    return registry.report_details(_versions(spark, sf_dir))
+    return registry.report_details(spread(_versions(spark, sf_dir)))
 
 
 def register_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:

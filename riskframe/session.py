@@ -1,5 +1,6 @@
-"""Opening a session, and sharing one between jobs. The library itself works with any session."""
+"""Opening a session, sizing work for it and sharing it between jobs. The library itself works with any session."""
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -32,6 +33,11 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, n_rows: int, least_rows: int, most_rows: int) -> int:
+    """The tasks for rows that are gone through many times: one per core, within the given sizes of a task."""
+    return max(min(spark.sparkContext.defaultParallelism, n_rows // least_rows), math.ceil(n_rows / most_rows), 2)
+
+
 @contextmanager
 def overridden(spark: SparkSession, key: str, value: object) -> Iterator[None]:
     """Change a session setting for the length of a block."""

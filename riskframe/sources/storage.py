@@ -3,7 +3,10 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
+from itertools import cycle
 
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 _COMPLETE = ".complete"
@@ -83,6 +86,47 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but keeping the frame's partitions and the order within them."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+class RollingCache(AbstractContextManager):
+    """Holds the latest of a series of RDDs, each derived from the one before.
+
+    Every few versions one is checkpointed to the shared folder, so that a lost executor costs at most the steps since.
+    The caches and checkpoints made here are released as soon as later ones have taken their place.
+    """
+
+    def __init__(self, spark: SparkSession, versions_per_checkpoint: int):
+        shared_folder(spark)
+        self._spark = spark
+        self._is_due = cycle([True] + [False] * (versions_per_checkpoint - 1))
+        self._cached: list[RDD] = []
+        self._checkpointed: list[RDD] = []
+
+    def hold(self, version: RDD) -> RDD:
+        """Keep this version from its first use on. The one before it must have been used by now."""
+        self._release(keep=1)
+        self._cached.append(version.persist(StorageLevel.MEMORY_AND_DISK))
+        if next(self._is_due):
+            version.checkpoint()
+            self._checkpointed.append(version)
+        return version
+
+    def __exit__(self, *failure: object) -> None:
+        self._release(keep=0)
+
+    def _release(self, keep: int) -> None:
+        while len(self._cached) > keep:
+            self._cached.pop(0).unpersist()
+        while len(self._checkpointed) > keep:
+            if own_checkpoint := self._checkpointed.pop(0).getCheckpointFile():
+                file_system, location = _locate(self._spark, own_checkpoint)
+                file_system.delete(location, True)
+
+
 def publish_from_copy(frame: DataFrame, staging: str, publish: Callable[[DataFrame], None]) -> None:
     """Write a frame to a new folder under ``staging`` and publish it from there. The copy is kept if that fails."""
     spark, copy = frame.sparkSession, f"{staging}/{uuid.uuid4().hex}"

@@ -136,7 +136,9 @@ def test_only_the_newest_files_are_read_and_aligned_by_name(spark, tmp_path):
     assert rows_of(newest, "v1", "amount") == [(1, 10), (2, 20)]
 
 
-def test_an_unreadable_line_fails_a_direct_read(spark, tmp_path):
+def test_a_direct_read_keeps_an_odd_label_but_fails_on_an_unreadable_line(spark, tmp_path):
+    (tmp_path / "odd.csv").write_text("Class\n2")
+    assert rows_of(read_payment_files(spark, str(tmp_path / "odd.csv")), "label") == [(2,)]
     (tmp_path / "bad.csv").write_text("Amount\n1\nabc")
     with pytest.raises(Exception, match="Line 2 of .*bad.csv is unreadable: not_numeric"):
         read_payment_files(spark, str(tmp_path / "bad.csv")).collect()

@@ -7,7 +7,7 @@ import pytest
 from riskframe.functions.literals import text
 from riskframe.sources.local import local_table
 from riskframe.sources.outputs import JsonTable, Table
-from riskframe.sources.storage import materialize, shared_folder
+from riskframe.sources.storage import RollingCache, materialize, shared_folder
 from tests.helpers import assert_rows, at
 
 SCHEMA = "id INT, note STRING, day INT"
@@ -64,6 +64,18 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
 
 
+def test_a_rolling_cache_recovers_from_its_checkpoint_and_leaves_nothing_behind(spark):
+    numbers, written = spark.sparkContext.parallelize([0, 10], 2), []
+    with RollingCache(spark, versions_per_checkpoint=2) as cache:
+        for step in range(1, 6):
+            numbers = cache.hold(numbers.map(lambda number: number + 1))
+            assert numbers.collect() == [step, 10 + step]
+            numbers.unpersist(blocking=True)
+            written += [Path(file.removeprefix("file:")) for file in [numbers.getCheckpointFile()] if file]
+        assert [folder.exists() for folder in written] == [False, True, True]
+    assert not any(folder.exists() for folder in written)
+
+
 def test_text_literals_survive_any_character(spark):
     awkward = "it's a \\ back\nslash -- ${spark.master} 100% `x`"
     assert spark.range(1).selectExpr(text(awkward)).first()[0] == awkward

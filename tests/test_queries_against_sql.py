@@ -1,5 +1,6 @@
 """Every ready-made job whose result SQL can state is compared with that SQL, as DuckDB runs it."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -122,10 +123,25 @@ def database(tables):
     connection.close()
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, tables):
+    """The selected queries' results, computed a few at a time while the tests go through them."""
+
+    def compute(query):
+        result = query(spark, tables).drop(UNSTATED_COLUMNS.get(query, ""))
+        result.collect()
+        return result
+
+    selected = [test.callspec.params["query"] for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(compute, query) for query in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, tables, database, query):
+def test_query_matches_its_sql(results, database, query):
     expected = database.execute(STATEMENTS[query]).fetchall()
-    result = query(spark, tables).drop(UNSTATED_COLUMNS.get(query, ""))
+    result = results[query].result()
 
     assert result.columns == [column[0] for column in database.description]
     assert expected

@@ -11,7 +11,7 @@ from riskframe.operators import alarms as rules
 from riskframe.operators.alarms import DriftAlarm
 from riskframe.operators.drift import BaselineProfile
 from riskframe.operators.events import DETAIL_TYPES, read_events, word_alerts
-from riskframe.queries.alerting import format_alert_bodies, format_alert_subjects
+from riskframe.queries.alerting import format_alert_bodies
 from riskframe.schema import STREAM_SCHEMAS
 from riskframe.sources.local import local_table
 from riskframe.sources.outputs import Table
@@ -19,7 +19,7 @@ from riskframe.sources.tables import read_table, stream_table
 from riskframe.streaming import alarms, lifecycle, serving
 from riskframe.streaming.drift import start_window_psi, window_psi_table
 from riskframe.streaming.runner import StreamSettings
-from tests.helpers import NAN, assert_rows, at, rows_of
+from tests.helpers import NAN, assert_rows, at, rows_of, stored_rows
 
 
 @pytest.fixture
@@ -137,10 +137,13 @@ def test_alert_wording(spark):
     assert other_body.endswith("Raw event: " + events[1][2][:3000])
 
 
-def test_every_archived_event_with_a_subject_has_a_body(spark, tables):
-    bodies = format_alert_bodies(spark, tables).where("body LIKE 'Service: card-risk%Event: %Time: %'")
-    subjects = format_alert_subjects(spark, tables)
-    assert rows_of(bodies, "event_id", "subject") == rows_of(subjects, "event_id", "subject")
+def test_every_archived_event_has_one_message(spark, tables):
+    payloads = {row["event_id"]: row["payload"] or "" for row in stored_rows(tables, "lifecycle_events")}
+    messages = format_alert_bodies(spark, tables).collect()
+    assert sorted(message.event_id for message in messages) == sorted(payloads)
+    for message in messages:
+        assert message.body.startswith("Service: card-risk\nEvent: ")
+        assert message.kind != "other" or payloads[message.event_id][:3000] in message.body
 
 
 def test_requests_are_answered_and_captured_once_despite_a_failure(spark, tiny_tables, deliver, output, monkeypatch):

@@ -1,6 +1,7 @@
 """Fitting: the boosted model against first principles, the baselines, model selection and the exploratory study."""
 
 from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pytest
@@ -48,6 +49,7 @@ FITS = [
     Fit(UNSAMPLED, FRAUD_WEIGHT),
     Fit(replace(UNSAMPLED, n_trees=4), FRAUD_WEIGHT, "txn_id < 400"),
     Fit(replace(UNSAMPLED, n_trees=9, max_depth=2, learning_rate=0.0, row_share=0.5, feature_share=0.34), 1.0),
+    Fit(replace(UNSAMPLED, n_trees=4, one_tree_at_a_time=True), FRAUD_WEIGHT),
 ]
 
 
@@ -66,13 +68,13 @@ def derivatives(margins, labels):
     return weights * (scores - labels), weights * scores * (1 - scores)
 
 
-def rows_by_node(tree, cells, node_no=0, rows=None):
+def rows_by_node(tree, cells, node_no=0, depth=0, rows=None):
     node, rows = tree[node_no], np.ones(len(cells), bool) if rows is None else rows
-    yield node, rows
+    yield node, depth, rows
     if node["feature_no"] >= 0:
         left = cells[:, node["feature_no"]] < node["split_at"]
-        yield from rows_by_node(tree, cells, node["left_no"], rows & left)
-        yield from rows_by_node(tree, cells, node["right_no"], rows & ~left)
+        yield from rows_by_node(tree, cells, node["left_no"], depth + 1, rows & left)
+        yield from rows_by_node(tree, cells, node["right_no"], depth + 1, rows & ~left)
 
 
 def test_every_leaf_is_a_newton_step_on_the_residuals_of_all_earlier_trees(fitted, grid_rows):
@@ -82,7 +84,7 @@ def test_every_leaf_is_a_newton_step_on_the_residuals_of_all_earlier_trees(fitte
     for tree in fitted[0]:
         gradients, curvatures = derivatives(margins, labels)
         assert len(tree) <= 15
-        for node, rows in rows_by_node(tree, cells):
+        for node, _, rows in rows_by_node(tree, cells):
             assert node["cover"] == pytest.approx(curvatures[rows].sum(), rel=1e-5)
             if node["feature_no"] < 0:
                 step = -0.2 * gradients[rows].sum() / (curvatures[rows].sum() + 1)
@@ -90,20 +92,24 @@ def test_every_leaf_is_a_newton_step_on_the_residuals_of_all_earlier_trees(fitte
         margins += [worth(tree, row, range(3)) for row in cells]
 
 
-def test_the_first_tree_takes_the_best_of_all_possible_splits(fitted, grid_rows):
+@pytest.mark.parametrize(("model_no", "lag"), [(0, 2), (3, 0)], ids=["overlapping", "one at a time"])
+def test_every_split_is_the_best_possible_on_the_residuals_it_saw(fitted, grid_rows, model_no, lag):
     cells, labels = grid_rows
-    gradients, curvatures = derivatives(np.zeros(len(labels)), labels)
+    outputs = [[worth(tree, row, range(3)) for row in cells] for tree in fitted[model_no]]
 
-    def quality(rows, feature_no, split_at):
+    def quality(rows, feature_no, split_at, n_trees_seen):
+        gradients, curvatures = derivatives(np.sum(outputs[:n_trees_seen], axis=0), labels)
         sides = (rows & (cells[:, feature_no] < split_at), rows & (cells[:, feature_no] >= split_at))
         allowed = all(curvatures[side].sum() >= 1 for side in sides)
         return sum(gradients[side].sum() ** 2 / (curvatures[side].sum() + 1) for side in sides) if allowed else 0
 
-    splits = [(node, rows) for node, rows in rows_by_node(fitted[0][0], cells) if node["feature_no"] >= 0]
-    assert len(splits) >= 2
-    for node, rows in splits:
-        best = max(quality(rows, feature_no, split_at) for feature_no in range(3) for split_at in range(6))
-        assert quality(rows, node["feature_no"], node["split_at"]) == pytest.approx(best)
+    for tree_no, tree in enumerate(fitted[model_no][:4]):
+        assert len(tree) >= 7
+        for node, depth, rows in rows_by_node(tree, cells):
+            if node["feature_no"] >= 0:
+                seen = max(tree_no - max(lag - depth, 0), 0)
+                best = max(quality(rows, *split, seen) for split in product(range(3), range(6)))
+                assert quality(rows, node["feature_no"], node["split_at"], seen) == pytest.approx(best)
 
 
 def test_each_tree_draws_its_own_rows_and_features(fitted):
@@ -124,8 +130,9 @@ def test_a_model_depends_on_its_own_rows_only_and_survives_lost_caches(spark, fi
         return reduce_blocks(blocks, *arguments)
 
     monkeypatch.setattr("pyspark.RDD.treeReduce", after_losing_every_cache)
-    (alone,) = fit_boosted(grid_frame(spark, cells, flipped_elsewhere).repartition(3), FITS[1:2], "abc")
-    assert trees_of(alone.to_pylist()) == fitted[1]
+    again = fit_boosted(grid_frame(spark, cells, flipped_elsewhere).repartition(3), FITS, "abc")
+    assert trees_of(again[0].to_pylist()) != fitted[0]
+    assert trees_of(again[1].to_pylist()) == fitted[1]
 
 
 def test_sums_reduced_over_many_tasks_give_the_same_model(spark, fitted, grid_rows, monkeypatch):
