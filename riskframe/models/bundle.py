@@ -8,15 +8,11 @@ from pyspark.sql import functions as F
 
 from riskframe.operators.curves import DEFAULT_THRESHOLD
 from riskframe.operators.scaling import Scaler
-from riskframe.schema import FEATURES
+from riskframe.schema import FEATURES, TABLE_SCHEMAS
 from riskframe.sources.local import local_table
 from riskframe.sources.outputs import Table
 
-BUNDLE_SCHEMA = """
-    bundle_name STRING, threshold DOUBLE, amount_center DOUBLE, amount_scale DOUBLE, features ARRAY<STRING>,
-    nodes ARRAY<STRUCT<tree_no: INT, node_no: INT, feature_no: INT, split_at: DOUBLE, left_no: INT, right_no: INT,
-                       missing_left: BOOLEAN, leaf_value: DOUBLE, cover: DOUBLE>>
-"""
+BUNDLE_SCHEMA = f"{TABLE_SCHEMAS['model_bundles']}, features ARRAY<STRING>"
 
 # The trees are sent to every task. This many nodes take about 45 MB; 300 full trees of depth 6 have 38,100.
 MAX_NODES = 1_000_000
@@ -43,7 +39,7 @@ class Bundle:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the bundle as a one-row table, in the layout that ``find_bundle`` reads."""
-        row = (self.name, self.threshold, self.scaler.center, self.scaler.scale, self.features, self.nodes.to_pylist())
+        row = (self.name, self.threshold, self.scaler.center, self.scaler.scale, self.nodes.to_pylist(), self.features)
         Table(spark, folder, "bundle", BUNDLE_SCHEMA).overwrite(local_table(spark, [row], BUNDLE_SCHEMA))
 
 

@@ -10,6 +10,7 @@ from riskframe.functions.numeric import clipped, present
 from riskframe.operators.aggregates import aggregate, stack
 from riskframe.operators.quantiles import quantiles
 from riskframe.schema import DATA_COLUMNS, FEATURES
+from riskframe.session import parallelism
 from riskframe.sources.local import only_row
 
 AMOUNT_CAP = 2000.0
@@ -139,8 +140,11 @@ def earliest(payments: DataFrame, caps: int | Mapping[int, int], key: str = "txn
     ``caps`` is the size of the sample, or a size for each label in the order in which the labels are to appear.
     """
     order = ["untimed", "time_s", key]
-    rows = labelled(payments).selectExpr(
-        f"{present('time_s')} IS NULL AS untimed", f"{present('time_s')} AS time_s", key, "label"
+    # Every task sends its own first rows on, so a scan of very many splits is given to fewer tasks.
+    rows = (
+        labelled(payments)
+        .selectExpr(f"{present('time_s')} IS NULL AS untimed", f"{present('time_s')} AS time_s", key, "label")
+        .coalesce(parallelism(payments.sparkSession))
     )
     parts = [(rows, caps)] if isinstance(caps, int) else [(rows.where(f"label = {k}"), n) for k, n in caps.items()]
     sample = stack(

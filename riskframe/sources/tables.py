@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from riskframe.schema import STREAM_SCHEMAS
+from riskframe.schema import TABLE_SCHEMAS
 from riskframe.session import parallelism
 
+_PAYMENT_TABLES = ("transactions", "recent_transactions")
 _BYTES_PER_TASK = 128 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table with the columns it actually has, since several checks depend on which are there."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    """A table with its declared schema. Payments come with the columns they really have, for the checks to see."""
+    reader = spark.read if name in _PAYMENT_TABLES else spark.read.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(f"{folder}/{name}.parquet")
 
 
 def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
@@ -26,4 +28,4 @@ def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table as a stream with its declared schema. Files that are added to it later are picked up."""
     # The file source refuses a path to a single file, but takes a pattern that matches one.
-    return file_stream(spark, STREAM_SCHEMAS[name]).parquet(f"{folder}/{name}[.]parquet")
+    return file_stream(spark, TABLE_SCHEMAS[name]).parquet(f"{folder}/{name}[.]parquet")

@@ -7,11 +7,10 @@ from itertools import combinations
 import numpy as np
 import pyarrow.parquet as pq
 
-from riskframe.schema import FEATURES, FEATURES_DDL
+from riskframe.schema import FEATURES, TABLE_SCHEMAS
 from riskframe.sources.local import local_table
 
 NAN = float("nan")
-PAYMENT_SCHEMA = f"txn_id BIGINT, portfolio_id BIGINT, time_s DOUBLE, {FEATURES_DDL}, label INT"
 MIDNIGHT = datetime(2025, 3, 1, tzinfo=timezone.utc)
 
 
@@ -72,7 +71,7 @@ def random_payments(n_rows, fraud_every=25, seed=0):
 
 
 def payments_frame(spark, rows):
-    return local_table(spark, rows, PAYMENT_SCHEMA)
+    return local_table(spark, rows, TABLE_SCHEMAS["transactions"])
 
 
 def confusion_at(pairs, threshold):

@@ -10,21 +10,13 @@ from riskframe.operators.registry import APPROVED, PENDING, REJECTED
 from riskframe.operators.replay import replay_decisions
 from riskframe.plans import governance
 from riskframe.queries.governance import replay_approval_decisions
+from riskframe.schema import TABLE_SCHEMAS
 from riskframe.sources.local import local_table
 from tests.helpers import assert_rows, at, rows_of, stored_rows
 
-VERSION_SCHEMA = (
-    "model_id BIGINT, group_id BIGINT, version_no BIGINT, created_at TIMESTAMP, status STRING, approval STRING, "
-    "evaluation_json STRING, training_json STRING"
-)
-DECISION_SCHEMA = (
-    "decision_id BIGINT, model_id BIGINT, decided_at TIMESTAMP, command STRING, new_approval STRING, forced BOOLEAN, "
-    "approver STRING, reason STRING"
-)
-DEPLOY_SCHEMA = (
-    "deploy_id BIGINT, requested_at TIMESTAMP, endpoint STRING, group_id BIGINT, pinned_model_id BIGINT, "
-    "allow_pending BOOLEAN, canary_pct INT, serving_model_id BIGINT"
-)
+VERSION_SCHEMA = TABLE_SCHEMAS["model_versions"]
+DECISION_SCHEMA = TABLE_SCHEMAS["approval_decisions"]
+DEPLOY_SCHEMA = TABLE_SCHEMAS["deploy_requests"]
 
 
 def version(model_id, approval=PENDING, auprc=0.9, **columns):

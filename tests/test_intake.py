@@ -8,7 +8,7 @@ import pytest
 from riskframe.operators import csv_lines
 from riskframe.operators.requests import CSV, JSON, parse_requests, route_canary
 from riskframe.plans.ingestion import check_requests, ingest_files, quarantine_table
-from riskframe.schema import STREAM_SCHEMAS
+from riskframe.schema import TABLE_SCHEMAS
 from riskframe.sources.csv_files import land_uploads, read_payment_files
 from riskframe.sources.local import local_table
 from tests.helpers import assert_rows, at, rows_of
@@ -78,7 +78,7 @@ def test_request_verdicts(spark):
 
 def test_refused_requests_are_quarantined_once(spark, output):
     good, bad = (1, at(0), "shop", CSV, ",".join("1" * 29)), (2, at(0), "shop", CSV, "1,2")
-    checked = check_requests(local_table(spark, [good, bad, good, bad], STREAM_SCHEMAS["scoring_requests"]), output)
+    checked = check_requests(local_table(spark, [good, bad, good, bad], TABLE_SCHEMAS["scoring_requests"]), output)
     assert_rows(checked, [(1, "shop", "ok", 1), (2, "shop", "width", None)])
     assert rows_of(spark.read.parquet(f"{output}/refused_requests"), "body", "reason") == [("1,2", "width")]
 

@@ -12,7 +12,7 @@ from riskframe.operators.alarms import DriftAlarm
 from riskframe.operators.drift import BaselineProfile
 from riskframe.operators.events import DETAIL_TYPES, read_events, word_alerts
 from riskframe.queries.alerting import format_alert_bodies
-from riskframe.schema import STREAM_SCHEMAS
+from riskframe.schema import TABLE_SCHEMAS
 from riskframe.sources.local import local_table
 from riskframe.sources.outputs import Table
 from riskframe.sources.tables import read_table, stream_table
@@ -28,7 +28,7 @@ def deliver(spark, tmp_path, configure):
     configure("spark.sql.shuffle.partitions", "2")
 
     def add(name, *rows):
-        local_table(spark, rows, STREAM_SCHEMAS[name]).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet", "append")
+        local_table(spark, rows, TABLE_SCHEMAS[name]).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet", "append")
         return stream_table(spark, str(tmp_path), name)
 
     return add
@@ -62,7 +62,7 @@ def test_a_late_point_revises_notifications_across_midnight(spark, deliver, outp
 def test_a_longer_look_back_bridges_gaps(spark):
     alarm = DriftAlarm(limit=0.5, period_seconds=60, periods=3)
     points = [point(0, 0.5), point(70, 0.4), point(180, 0.7), point(600, 0.6)]
-    periods = rules.drift_periods(local_table(spark, points, STREAM_SCHEMAS["metric_points"]), alarm)
+    periods = rules.drift_periods(local_table(spark, points, TABLE_SCHEMAS["metric_points"]), alarm)
     assert rows_of(rules.drift_transitions(periods, alarm), "period_start", "alarm_state") == [
         (at(0), "ALARM"),
         (at(360), "OK"),
@@ -127,7 +127,7 @@ def test_alert_wording(spark):
         event(1, "step", stepName=" \t", StepName="😀" * 120, StepStatus="FAILED", FailureReason="disk full"),
         event(2, "Endpoint State Change", log="x" * 5000),
     ]
-    worded = word_alerts(read_events(local_table(spark, events, STREAM_SCHEMAS["lifecycle_events"])))
+    worded = word_alerts(read_events(local_table(spark, events, TABLE_SCHEMAS["lifecycle_events"])))
     (_, step_subject, step_body), (_, other_subject, other_body) = rows_of(worded, "event_id", "subject", "body")
 
     assert step_subject == ("❌ [card-risk] Step '" + "😀" * 120)[:100]
