@@ -72,16 +72,22 @@ def dropped_copies(deduplicated: DataFrame) -> DataFrame:
     ).selectExpr("*", "n_dropped / greatest(n_rows, 1) AS dropped_share")
 
 
-def count_duplicates(payments: DataFrame, by: Sequence[str] = (), compared: Sequence[str] | None = None) -> DataFrame:
-    """``n_duplicates``: rows minus distinct rows.
+def sets_of_copies(
+    payments: DataFrame, by: Sequence[str], *figures: str, compared: Sequence[str] | None = None
+) -> DataFrame:
+    """SQL aggregates for each set of copies within each group, for when the payments' own cells are not needed.
 
     Rows are compared by a 128-bit hash, which shuffles a tenth of the bytes. Even among a trillion rows, the chance
     that any two different ones collide is about 1e-15.
     """
-    compared = data_columns(payments) if compared is None else compared
-    rows = payments.selectExpr(*by, f"{hashable_row(compared)} AS cells")
-    hashed = rows.selectExpr(*by, "xxhash64(1, cells) AS high", "xxhash64(2, cells) AS low")
-    sets = aggregate(hashed, [*by, "high", "low"], "count(*) AS n_copies")
+    rows = payments.selectExpr("*", f"{hashable_row(compared or data_columns(payments))} AS _cells")
+    hashed = rows.selectExpr("*", "xxhash64(1, _cells) AS _high", "xxhash64(2, _cells) AS _low")
+    return aggregate(hashed, [*by, "_high", "_low"], *figures).drop("_high", "_low")
+
+
+def count_duplicates(payments: DataFrame, by: Sequence[str] = (), compared: Sequence[str] | None = None) -> DataFrame:
+    """``n_duplicates``: rows minus distinct rows."""
+    sets = sets_of_copies(payments, by, "count(*) AS n_copies", compared=compared)
     return aggregate(sets, by, "coalesce(sum(n_copies - 1), 0) AS n_duplicates")
 
 

@@ -26,8 +26,9 @@ def prepare_training_splits(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def split_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Size and fraud rate of the 70/15/15 splits of the deduplicated payments."""
-    kept = prepare.deduplicate(prepare.labelled(read_table(spark, sf_dir, "transactions")))
-    return splitting.split_summary(splitting.stratified_split(materialize(kept.select("txn_id", "label"))))
+    payments = prepare.labelled(read_table(spark, sf_dir, "transactions"))
+    kept = materialize(prepare.sets_of_copies(payments, ["label"], "min(txn_id) AS txn_id"))
+    return splitting.split_summary(splitting.stratified_split(kept))
 
 
 def stratified_folds(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ from riskframe.sources.storage import materialize
 from tests.helpers import (
     NAN,
     average_precision,
+    cheapest,
+    confusion_at,
     payment,
     payments_frame,
     random_payments,
@@ -215,6 +217,22 @@ def test_forest_finds_the_signal_in_a_fifth_of_each_class(usable):
     assert average_precision([row[:2] for row in scored]) > 0.8
 
 
+def test_models_are_compared_on_the_same_stored_payments(spark, tiny_tables):
+    compared = training.compare_models(spark, tiny_tables, QUICK).toPandas()
+    assert set(compared.groupby("txn_id").model_name.agg(frozenset)) == {frozenset({"logistic", "forest", "boosted"})}
+    for _, model in compared.groupby("model_name"):
+        pairs = list(zip(model.label, model.score))
+        tp, fp, fn, _ = confusion_at(pairs, 0.5)
+        (reported,) = set(zip(model.avg_precision, model.roc_auc, model.f1))
+        assert reported == pytest.approx((average_precision(pairs), roc_area(pairs), 2 * tp / (2 * tp + fp + fn)))
+
+
+def test_a_bundle_trained_on_the_stored_payments_has_the_cheapest_threshold(spark, tiny_tables):
+    val = training.train_model_bundle(spark, tiny_tables, QUICK).toPandas()
+    assert set(val.threshold) == {cheapest(list(zip(val.label, val.score)))[1]}
+    assert (val.prediction == (val.score >= val.threshold)).all()
+
+
 def test_the_exploratory_study_writes_every_table(spark, usable, output):
     contents = explore(usable, output, QUICK, forest_trees=10).collect()
     assert len(contents) == 25 and all(table.n_rows > 0 for table in contents)
