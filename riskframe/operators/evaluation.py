@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from riskframe.functions.literals import double
+from riskframe.functions.literals import double, names
 from riskframe.functions.numeric import comparable, ratio_or_zero
 from riskframe.operators.aggregates import aggregate, side_by_side
 from riskframe.operators.curves import (
@@ -91,7 +91,9 @@ def with_tuned_threshold(rows: DataFrame, val: DataFrame, by: Sequence[str], cos
     if not by:
         chosen = tuned.first()
         return rows.selectExpr("*", f"{double(chosen.threshold if chosen else DEFAULT_THRESHOLD)} AS threshold_used")
-    joined = lookup(rows, tuned.selectExpr(*by, "threshold AS tuned"), by, salt_by=rows.columns)
+    group = f"struct({names(by)}) AS _group"
+    thresholds = tuned.selectExpr(group, "threshold AS tuned")
+    joined = lookup(rows.selectExpr("*", group), thresholds, ["_group"], salt_by=rows.columns)
     return joined.selectExpr(*rows.columns, f"coalesce(tuned, {double(DEFAULT_THRESHOLD)}) AS threshold_used")
 
 

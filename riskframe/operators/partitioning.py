@@ -54,6 +54,7 @@ def lookup(
 
     Details within Spark's broadcast limit need no shuffle, so skew is harmless. Beyond the limit, each key with
     more than ``rows_per_salt`` facts is divided by a hash of ``salt_by``, and only those keys' details are repeated.
+    A null key matches nothing, unless it is wrapped in a struct.
     """
     keys = list(on)
     if not _can_broadcast(details):

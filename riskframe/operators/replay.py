@@ -109,8 +109,10 @@ def _next_openings(
     def ends(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         replay, first_group = _Replay(openings, margin), None
         for batch in filter(len, batches):
-            first_group = batch["group_id"][0].as_py() if first_group is None else first_group
-            replay.apply_all(batch)
+            groups = batch["group_id"]
+            first_group = groups[0].as_py() if first_group is None else first_group
+            # Only the last group can go on in the next stretch.
+            replay.apply_all(batch.slice(groups.index(groups[-1]).as_py()))
         if replay.place:
             changes = [(rank_no, *(holder or (None, None))) for rank_no, holder in replay.changes.items()]
             change_type = pa.struct([("rank_no", pa.int64()), ("model_id", pa.int64()), ("auprc", pa.float64())])
@@ -120,7 +122,7 @@ def _next_openings(
                 names=["stretch", "first_group", "last_group", "changes"],
             )
 
-    summaries = timeline.where("rank_no IS NOT NULL").mapInArrow(
+    summaries = timeline.where("group_id IS NOT NULL").mapInArrow(
         ends,
         "stretch BIGINT, first_group BIGINT, last_group BIGINT, "
         "changes ARRAY<STRUCT<rank_no: BIGINT, model_id: BIGINT, auprc: DOUBLE>>",

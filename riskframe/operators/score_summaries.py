@@ -51,11 +51,12 @@ def score_histogram(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def _refined(scored: DataFrame, histogram: DataFrame, by: Sequence[str]) -> DataFrame:
     """The histogram with its ``too_coarse`` cells replaced by their distinct scores."""
     cells = materialize(histogram)
-    coarse = cells.where("too_coarse").select(*by, "cell", "too_coarse")
+    place = f"struct({names([*by, 'cell'])}) AS place"
+    coarse = cells.where("too_coarse").selectExpr(place, "too_coarse")
     if coarse.isEmpty():
         return cells
-    rows = _gridded(scored, by).selectExpr("*", "score AS threshold")
-    inside = lookup(rows, coarse, [*by, "cell"], salt_by=["score"]).where("too_coarse")
+    rows = _gridded(scored, by).selectExpr("*", place, "score AS threshold")
+    inside = lookup(rows, coarse, ["place"], salt_by=["score"]).where("too_coarse")
     exact = aggregate(inside, [*by, "threshold"], "true AS tied", *_COUNTS)
     return cumulate(materialize(cells.where("NOT too_coarse").select(*exact.columns).unionByName(exact)), by)
 

@@ -109,7 +109,8 @@ def check_estimated_thresholds(estimates, runs):
 
 
 def test_histogram_estimates_hold_their_error_on_crowded_scores(spark, awkward_runs):
-    scored = scores_of(spark, **awkward_runs)
+    scored = scores_of(spark, **awkward_runs).replace("narrow", None)
+    awkward_runs = {None if run == "narrow" else run: pairs for run, pairs in awkward_runs.items()}
     areas = score_summaries.approx_ranking_metrics(scored, ["run"]).collect()
     check_estimated_areas({row.run: row for row in areas}, awkward_runs)
     thresholds = score_summaries.approx_optimal_threshold(scored, ["run"]).collect()
@@ -129,6 +130,11 @@ def test_histogram_estimates_hold_their_error_on_the_stored_runs(spark, tables):
     )
 
 
+def test_a_group_without_a_name_is_tuned_like_any_other(spark):
+    scored = scores_of(spark, unnamed=FOUR_ROWS).replace("unnamed", None)
+    assert_rows(evaluation.tune_and_evaluate(scored, scored, ["run"]).select("run", "threshold_used"), [(None, 0.35)])
+
+
 def test_nothing_flagged_gives_zero_measures(spark):
     counts = evaluation.confusion(scores_of(spark, only=FOUR_ROWS), threshold=0.9)
     assert_rows(

@@ -120,6 +120,12 @@ def test_monitor_publishes_each_run_once(spark, output):
     assert rows_of(points, "ts", "metric_name") == [(now, name) for now in (at(0), at(60)) for name in names]
 
 
+def test_without_a_shared_feature_there_is_no_feature_drift(spark, output):
+    baseline, recent = local_table(spark, [(1.0,)], "a DOUBLE"), local_table(spark, [(1.0,)], "b DOUBLE")
+    report = monitoring.monitor_drift(baseline, recent, output, at(0))
+    assert rows_of(report, "psi_max", "psi_mean", "top_features", "action_taken") == [(0, 0, (), "none")]
+
+
 def test_monitor_needs_a_recent_csv_file(spark):
     captured = local_table(spark, [("day.csv.tmp", at(0))], "file_name STRING, file_modified_at TIMESTAMP")
     with pytest.raises(FileNotFoundError):

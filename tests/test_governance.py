@@ -204,6 +204,13 @@ def test_replay_in_many_stretches_equals_a_sequential_one(spark, busy_history):
     assert_rows(replay_decisions(*frames, stretches=24), replay_one_by_one(decisions, versions)[0])
 
 
+def test_a_stretch_that_changes_no_champion_still_knows_the_reigning_one(spark):
+    versions = [version(1, APPROVED), version(2, status="Failed"), version(3, APPROVED, group_id=2)]
+    decisions = [decision(n, 2 if n < 25 else 3) for n in range(30)]
+    frames = local_table(spark, decisions, DECISION_SCHEMA), local_table(spark, versions, VERSION_SCHEMA)
+    assert_rows(replay_decisions(*frames, stretches=4), replay_one_by_one(decisions, versions)[0])
+
+
 def test_replay_writes_the_final_registry(spark, busy_history, output):
     decisions, versions = busy_history
     frames = local_table(spark, decisions, DECISION_SCHEMA), local_table(spark, versions, VERSION_SCHEMA)
