@@ -18,7 +18,7 @@ from riskframe.functions.calendar import SECONDS_PER_DAY, utc_date
 from riskframe.operators import alarms
 from riskframe.operators.alarms import DriftAlarm, HealthLimits
 from riskframe.sources.outputs import Table
-from riskframe.streaming.runner import StreamSettings, start_batches
+from riskframe.streaming.runner import StreamSettings, start_batches, thin_out_copies
 
 _HEALTH_FIGURES = (
     "endpoint STRING, variant_name STRING, period_start TIMESTAMP, "
@@ -115,6 +115,11 @@ def start_drift_windows(
     return _start_figures(windows, table, ["project", "window_end"], settings)
 
 
+def _health_periods(calls: DataFrame, limits: HealthLimits, settings: StreamSettings) -> DataFrame:
+    thinned = thin_out_copies(calls.drop("arrived_at"), "invocation_id")
+    return _dated(alarms.health_periods(settings.watermarked(thinned, "ts"), limits))
+
+
 def start_health_windows(
     calls: DataFrame,
     output_dir: str,
@@ -122,7 +127,7 @@ def start_health_windows(
     settings: StreamSettings = StreamSettings(),
 ) -> StreamingQuery:
     """Maintain ``health_windows``: latency and errors per endpoint, variant and period."""
-    periods = _dated(alarms.health_periods(settings.watermarked(calls, "ts"), limits))
+    periods = _health_periods(calls, limits, settings)
     table = _table(calls.sparkSession, output_dir, "health_windows")
     return _start_figures(periods, table, ["endpoint", "variant_name", "period_start"], settings)
 
@@ -142,7 +147,6 @@ def start_health_alarms(
         derive=partial(alarms.health_alarms, limits=limits),
         look_back_seconds=limits.period_seconds,
     )
-    watched = settings.watermarked(calls.where(F.col("variant_name") == limits.variant), "ts")
-    periods = _dated(alarms.health_periods(watched, limits))
+    periods = _health_periods(calls.where(F.col("variant_name") == limits.variant), limits, settings)
     table = _table(spark, output_dir, "health_periods")
     return _start_figures(periods, table, ["endpoint", "period_start"], settings, notify)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskframe.operators.events import MODES, SERVICE, read_events, route_events, word_alerts
 from riskframe.sources.outputs import Table
-from riskframe.streaming.runner import StreamSettings
+from riskframe.streaming.runner import StreamSettings, thin_out_copies
 
 _ROUTED_SCHEMA = "alert_mode STRING, event_id BIGINT, kind STRING, received_at TIMESTAMP"
 _ROUTED_COLUMNS = ("alert_mode", "event_id", "kind", "received_at")
@@ -23,6 +23,10 @@ def outbox_table(spark: SparkSession, output_dir: str) -> Table:
     return Table(spark, output_dir, "alert_outbox", f"{_ROUTED_SCHEMA}, subject STRING, body STRING")
 
 
+def _routed(events: DataFrame, modes: Sequence[str]) -> DataFrame:
+    return route_events(read_events(thin_out_copies(events, "event_id")), modes)
+
+
 def _start_appending(rows: DataFrame, table: Table, settings: StreamSettings) -> StreamingQuery:
     # Redeliveries are dropped last, so that only the events that pass take up state.
     once = settings.watermarked(rows, "received_at").dropDuplicates(["alert_mode", "event_id", "received_at"])
@@ -33,7 +37,7 @@ def start_routing(
     events: DataFrame, output_dir: str, modes: Sequence[str] = MODES, settings: StreamSettings = StreamSettings()
 ) -> StreamingQuery:
     """Append to ``routed_events``, exactly once."""
-    routed = route_events(read_events(events), modes).select(*_ROUTED_COLUMNS)
+    routed = _routed(events, modes).select(*_ROUTED_COLUMNS)
     return _start_appending(routed, routed_table(events.sparkSession, output_dir), settings)
 
 
@@ -45,5 +49,5 @@ def start_alerts(
     settings: StreamSettings = StreamSettings(),
 ) -> StreamingQuery:
     """Append to ``alert_outbox``, exactly once."""
-    alerts = word_alerts(route_events(read_events(events), [mode]), service).select(*_ROUTED_COLUMNS, "subject", "body")
+    alerts = word_alerts(_routed(events, [mode]), service).select(*_ROUTED_COLUMNS, "subject", "body")
     return _start_appending(alerts, outbox_table(events.sparkSession, output_dir), settings)

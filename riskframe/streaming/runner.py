@@ -1,8 +1,10 @@
 """Starting streams, and the settings that all of them share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -29,6 +31,19 @@ class StreamSettings:
         return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
 
 
+def thin_out_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Keep one row per key in each Arrow batch, ahead of a ``dropDuplicates``.
+
+    On a stream, that has no step before its shuffle, so a storm of redeliveries would all be sent to one task.
+    """
+
+    def first_of_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(first_of_each, stream.schema)
+
+
 def start_batches(
     stream: DataFrame,
     checkpoint: str,

@@ -18,7 +18,7 @@ from riskframe.sources.outputs import Table
 from riskframe.sources.tables import read_table, stream_table
 from riskframe.streaming import alarms, lifecycle, serving
 from riskframe.streaming.drift import start_window_psi, window_psi_table
-from riskframe.streaming.runner import StreamSettings
+from riskframe.streaming.runner import StreamSettings, thin_out_copies
 from tests.helpers import NAN, assert_rows, at, rows_of, stored_rows
 
 
@@ -91,6 +91,11 @@ def test_health_alarms_are_strict_and_survive_a_failed_batch(spark, deliver, out
     )
 
 
+def test_a_storm_of_redeliveries_is_thinned_out_before_any_shuffle(spark):
+    storm = spark.range(0, 3000, 1, 2).selectExpr("IF(id % 3 = 0, -1, id) AS call_id")
+    assert rows_of(thin_out_copies(storm, "call_id")) == [(-1,), (-1,), *((n,) for n in range(3000) if n % 3)]
+
+
 def test_limited_lateness_bounds_the_state(spark, deliver, output):
     settings = StreamSettings(max_lateness="1 hour")
     for calls in ([call(1, 0), call(2, 36_000)], [call(3, 1), call(4, 35_000)]):
@@ -173,4 +178,4 @@ def test_requests_are_answered_and_captured_once_despite_a_failure(spark, tiny_t
     assert rows_of(serving.refusals_table(spark, output).read(), "request_id", "reason") == [(3, "width")]
     captured = serving.captured_payments(spark, output)
     assert rows_of(captured, "endpoint", "v2", "amount") == [("bank", 1, 28), ("bank", 1, 28), ("shop/eu", 1, 28)]
-    assert Path(output, "captures", "date=2025-03-01", "endpoint_key=shop_eu").is_dir()
+    assert Path(output, "captures", "date=2025-03-01", "endpoint_key=shop-eu").is_dir()
