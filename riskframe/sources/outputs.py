@@ -35,9 +35,9 @@ class Table:
     options: ClassVar[dict[str, str]] = {}
 
     @classmethod
-    def write(cls, rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write(cls, rows: DataFrame, folder: str, name: str) -> DataFrame:
         """Store the rows in place of any earlier table of that name, and return them as read from there."""
-        return cls.like(rows, folder, name, partition_by).overwrite(rows)
+        return cls.like(rows, folder, name).overwrite(rows)
 
     @classmethod
     def like(cls, rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> "Table":

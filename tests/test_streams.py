@@ -162,15 +162,15 @@ def test_requests_are_answered_and_captured_once_despite_a_failure(spark, tiny_t
     write = Table.overwrite_partitions
 
     def fail_on_captures(table, rows):
-        if table.name == "captures":
+        if table.name == "canary_captures":
             raise OSError("storage went away")
         write(table, rows)
 
     later = deliver("scoring_requests", as_csv, as_json, refused, refused)
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
         patched.setattr(Table, "overwrite_partitions", fail_on_captures)
-        serving.start_serving(later, output, champion).awaitTermination()
-    serving.start_serving(later, output, champion).awaitTermination()
+        serving.start_serving(later, output, champion, challenger=champion).awaitTermination()
+    serving.start_serving(later, output, champion, challenger=champion).awaitTermination()
 
     responses = serving.responses_table(spark, output).read()
     (_, from_csv), (_, from_json) = rows_of(responses, "request_id", "probabilities")
@@ -179,3 +179,4 @@ def test_requests_are_answered_and_captured_once_despite_a_failure(spark, tiny_t
     captured = serving.captured_payments(spark, output)
     assert rows_of(captured, "endpoint", "v2", "amount") == [("bank", 1, 28), ("bank", 1, 28), ("shop/eu", 1, 28)]
     assert Path(output, "captures", "date=2025-03-01", "endpoint_key=shop-eu").is_dir()
+    assert len(list(Path(output, "canary_captures").glob("date=2025-02-28/variant_name=*"))) == 1
