@@ -45,6 +45,6 @@ def as_integer(value: str, kind: str = "BIGINT") -> str:
     return f"IF({has_type(value, 'BIGINT')}, try_cast({value} AS {kind}), NULL)"
 
 
-def as_text(value: str) -> str:
-    """Any JSON value as it would be printed; empty if it is null or absent."""
-    return f"coalesce(try_cast({value} AS STRING), '')"
+def as_text_map(value: str) -> str:
+    """A JSON object as a map of its values as they would be printed; null if it is anything else."""
+    return f"try_cast({value} AS MAP<STRING, STRING>)"
