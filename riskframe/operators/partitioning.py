@@ -6,16 +6,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.literals import names
+from riskframe.functions.literals import names, quoted
 from riskframe.operators.aggregates import aggregate
+from riskframe.session import parallelism
 from riskframe.sources.storage import materialize
 
 # Stored bytes that are worth a task of their own when every row is expensive.
 _BYTES_PER_BUSY_TASK = 256 << 10
 _WORTHWHILE_GAIN = 4
 
-_ROWS_PER_SALT = 1_000_000
-_MAX_HOT_KEYS = 10_000
+_MIN_ROWS_PER_SALT = 1000
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -43,36 +43,39 @@ def _can_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= _sql_settings(frame).autoBroadcastJoinThreshold()
 
 
+def hot_keys(keys: DataFrame, min_rows_per_salt: int = _MIN_ROWS_PER_SALT) -> DataFrame | None:
+    """The keys that have more than one task's share of the rows, each with the ``_salts`` it needs; None if none has.
+
+    There are fewer such keys than tasks, whatever the data, so the list is complete and can still be broadcast.
+    """
+    rows_per_salt = max(min_rows_per_salt, math.ceil(keys.count() / parallelism(keys.sparkSession)))
+    hot = aggregate(keys, keys.columns, f"ceil(count(*) / {rows_per_salt}) AS _salts").where("_salts > 1")
+    listed = hot.toArrow()
+    return keys.sparkSession.createDataFrame(listed, hot.schema) if listed.num_rows else None
+
+
 def lookup(
     facts: DataFrame,
     details: DataFrame,
     on: Sequence[str],
     salt_by: Sequence[str],
-    rows_per_salt: int = _ROWS_PER_SALT,
+    min_rows_per_salt: int = _MIN_ROWS_PER_SALT,
 ) -> DataFrame:
     """Left-join ``details``, which has one row per key, to ``facts``, where a key may have any number.
 
-    Details within Spark's broadcast limit need no shuffle, so skew is harmless. Beyond the limit, each key with
-    more than ``rows_per_salt`` facts is divided by a hash of ``salt_by``, and only those keys' details are repeated.
+    Details within Spark's broadcast limit need no shuffle, so skew is harmless. Beyond the limit, each of the
+    ``hot_keys`` is divided by a hash of ``salt_by``, and only those keys' details are repeated.
     A null key matches nothing, unless it is wrapped in a struct.
     """
     keys = list(on)
     if not _can_broadcast(details):
         # The estimate for an aggregate is about that of its input. Once written, its true size is known.
         details = materialize(details)
-    if _can_broadcast(details):
+    if _can_broadcast(details) or (hot := hot_keys(facts.select(*map(quoted, keys)), min_rows_per_salt)) is None:
         return facts.join(details, keys, "left")
 
-    # The limit bounds the broadcast. A key that misses the list is simply joined in one piece.
-    hot_keys = F.broadcast(
-        aggregate(facts, keys, f"ceil(count(*) / {rows_per_salt}) AS _salts")
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"), *keys)
-        .limit(_MAX_HOT_KEYS)
-    )
-
     def salted(frame: DataFrame, salt: str) -> DataFrame:
-        return frame.join(hot_keys, keys, "left").selectExpr("*", f"{salt} AS _salt").drop("_salts")
+        return frame.join(F.broadcast(hot), keys, "left").selectExpr("*", f"{salt} AS _salt").drop("_salts")
 
     divided = salted(facts, f"pmod(xxhash64({names(salt_by)}), coalesce(_salts, 1))")
     repeated = salted(details, "explode(sequence(0L, coalesce(_salts, 1) - 1))")

@@ -25,7 +25,8 @@ def slice_borders(frame: DataFrame, key: str) -> list[float]:
     return frame.approxQuantile(key, [i / slices for i in range(1, slices)], 0.5 / slices)
 
 
-def _with_slice(frame: DataFrame, key: str, borders: Sequence[float]) -> DataFrame:
+def with_slice(frame: DataFrame, key: str, borders: Sequence[float]) -> DataFrame:
+    """Add ``_slice``, a number that grows with the key and changes at the borders."""
     splits = sorted({-math.inf, 0.0, *borders, math.inf})
     return Bucketizer(splits=splits, inputCol=key, outputCol="_slice").transform(frame)
 
@@ -43,7 +44,7 @@ def running_totals(
     ``sums`` maps a column to the name of its running total, which includes the current row. Each such column also
     gets ``total_<column>``, its sum over the group, and ``next_<column>``, its value in the following row.
     """
-    sliced = _with_slice(frame, key, slice_borders(frame, key) if borders is None else borders)
+    sliced = with_slice(frame, key, slice_borders(frame, key) if borders is None else borders)
     direction, leading = ("DESC", "max_by") if descending else ("ASC", "min_by")
 
     group = f"PARTITION BY {names(by)}" if by else ""

@@ -50,6 +50,15 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, True).close()
 
 
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that Spark has just written to a folder the suffix of the format that they really have."""
+    file_system, pattern = _locate(spark, f"{folder}/part-*{old}")
+    for entry in file_system.globStatus(pattern) or []:
+        written = entry.getPath()
+        if not file_system.rename(written, _locate(spark, written.toString().removesuffix(old) + new)[1]):
+            raise OSError(f"Could not rename {written.toString()}.")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
