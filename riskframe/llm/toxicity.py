@@ -17,19 +17,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.hashing import SEED, lot
-from riskframe.llm.arrays import ALPHANUMERIC, Words, changes, gram_hashes, offsets_of, owners, per_row
+from riskframe.llm.arrays import ALPHANUMERIC, Words, changes, gram_hashes, owners, per_row
 from riskframe.llm.frames import identified, known_labels, text_function, text_of
 from riskframe.llm.minhash import min_hashes
 from riskframe.sources.storage import materialize
 
 # Zstandard stores a very short input as it is, and seeks no match in its last bytes. Padding lifts both limits.
-_PADDING = " " + "\n" * 15
+_PADDING = "\n" * 15
+# What every compressed window costs, whatever it holds: the headers of its frame, block and sections.
+_OVERHEAD_BYTES = 14
 _LEVEL = 6
-_FRAME_BYTES = 9
+_FULL_SEARCH = {"strategy": zstandard.STRATEGY_LAZY2, "min_match": 4, "search_log": 9}
 _ORDINARY_BYTES, _ORDINARY_WINDOWS, _MIN_WINDOWS = 1 << 16, 30_000, 64
 
 _N_FOLDS = 4
-_SAVINGS = np.arange(0.05, 0.8, 0.05)
+_SAVINGS = np.linspace(0.1, 0.9, 17)
 
 # A window sets toxic examples apart if this share of its documents is toxic, and chance is e**8 times less likely.
 _MIN_PURITY, _MIN_LOG_RATIO = 0.8, 8.0
@@ -45,11 +47,11 @@ class Windows:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Windows":
-        """One padded, lower-cased window per word of valid UTF-8 texts."""
+        """One window per word of valid UTF-8 texts. It has the word twice, so that only a whole word makes one match."""
         words = Words.split(texts, ALPHANUMERIC, lower=True)
         spelled = words.to_arrow().dictionary_encode()
         folded = pc.utf8_lower(spelled.dictionary.cast(pa.string())).dictionary_encode()
-        padded = pc.binary_join_element_wise(" ", folded.dictionary, _PADDING, "").cast(pa.binary())
+        padded = pc.binary_join_element_wise("", folded.dictionary, folded.dictionary, _PADDING, " ").cast(pa.binary())
         return cls(padded, folded.indices.to_numpy()[spelled.indices.to_numpy()], words.offsets)
 
     def most_hits(self, is_hit: np.ndarray, passage_words: int) -> np.ndarray:
@@ -60,11 +62,14 @@ class Windows:
         return per_row(np.maximum, np.searchsorted(places, ends) - np.arange(len(places)), by_text)
 
 
-def _compressed_lengths(dictionary: bytes, windows: list[bytes]) -> np.ndarray:
+def _compressed_lengths(dictionary: bytes, windows: list[bytes], **search: int) -> np.ndarray:
+    parameters = zstandard.ZstdCompressionParameters.from_level(
+        _LEVEL, source_size=64, dict_size=len(dictionary), write_dict_id=False, **search
+    )
     prepared = zstandard.ZstdCompressionDict(dictionary)
-    prepared.precompute_compress(level=_LEVEL)
-    compress = zstandard.ZstdCompressor(level=_LEVEL, dict_data=prepared, write_dict_id=False).compress
-    return np.fromiter(map(len, map(compress, windows)), np.int64, len(windows)) - _FRAME_BYTES
+    prepared.precompute_compress(compression_params=parameters)
+    compress = zstandard.ZstdCompressor(dict_data=prepared, compression_params=parameters).compress
+    return np.maximum(np.fromiter(map(len, map(compress, windows)), np.int64, len(windows)) - _OVERHEAD_BYTES, 1)
 
 
 @dataclass(frozen=True)
@@ -77,7 +82,8 @@ class Dictionaries:
     def savings(self, windows: pa.Array) -> np.ndarray:
         """By what share each window is shorter under the toxic dictionary than under the ordinary one."""
         windows = windows.to_pylist()
-        return 1 - _compressed_lengths(self.toxic, windows) / _compressed_lengths(self.ordinary, windows)
+        # The toxic dictionary is small and full of similar words, so it is searched to the end.
+        return 1 - _compressed_lengths(self.toxic, windows, **_FULL_SEARCH) / _compressed_lengths(self.ordinary, windows)
 
 
 @dataclass(frozen=True)
@@ -144,10 +150,10 @@ def _telling_windows(in_toxic: np.ndarray, in_ordinary: np.ndarray) -> np.ndarra
     return pure[(counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0) >= _MIN_LOG_RATIO]
 
 
-def _train(windows: pa.Array, size: int) -> bytes:
+def _train(windows: pa.Array, size: int, segment_bytes: int) -> bytes:
     samples = windows.to_pylist()
-    samples *= -(-_MIN_WINDOWS // len(samples))
-    return zstandard.train_dictionary(size, samples, k=256, d=8, split_point=1.0, level=_LEVEL).as_bytes()
+    samples *= 1 + max(_MIN_WINDOWS // len(samples), 3 * segment_bytes // sum(map(len, samples)))
+    return zstandard.train_dictionary(size, samples, k=segment_bytes, d=8, split_point=1.0, level=_LEVEL).as_bytes()
 
 
 @dataclass(frozen=True)
@@ -175,9 +181,10 @@ class _Examples:
         if not len(telling) or not in_ordinary.any():
             return None
         commonest = np.argsort(-in_ordinary, kind="stable")[: min(_ORDINARY_WINDOWS, np.count_nonzero(in_ordinary))]
-        toxic = self.windows.distinct.take(telling)
-        ordinary = self.windows.distinct.take(commonest)
-        return Dictionaries(_train(toxic, 2 * toxic.nbytes + 1024), _train(ordinary, _ORDINARY_BYTES))
+        toxic, ordinary = self.windows.distinct.take(telling), self.windows.distinct.take(commonest)
+        # A single segment that is as long as all telling windows together cuts none of them in two.
+        whole = pc.sum(pc.binary_length(toxic)).as_py() + len(_PADDING)
+        return Dictionaries(_train(toxic, 2 * whole + 1024, whole), _train(ordinary, _ORDINARY_BYTES, 256))
 
     def hits_out_of_fold(self, passage_words: int) -> np.ndarray:
         """The hits of each text at each of the ``_SAVINGS``, under dictionaries that were trained without it."""
@@ -229,5 +236,9 @@ def fit_toxicity(
 
     examples = _Examples.of(sample["text"], labelled == 1)
     curves = [_calibrate(hits, examples.is_toxic, weights) for hits in examples.hits_out_of_fold(passage_words)]
-    (_, intercept, slope), min_saving = min(zip(curves, _SAVINGS.tolist()))
+    # Several savings often do equally well, and the middle one leaves the widest margin.
+    losses = np.array([loss for loss, _, _ in curves])
+    equally_good = np.flatnonzero(np.isclose(losses, losses.min(), rtol=0.02))
+    best = equally_good[(len(equally_good) - 1) // 2]
+    (_, intercept, slope), min_saving = curves[best], float(_SAVINGS[best])
     return ToxicityModel(examples.train(np.ones(len(labelled), bool)), min_saving, passage_words, intercept, slope)
