@@ -60,10 +60,10 @@ def chunked(payload: bytes, chunk_bytes: int) -> bytes:
 
 
 def http_payload(message: bytes) -> bytes | None:
-    """The body of an HTTP message without its transfer framing, or None if the framing is broken."""
+    """The body of an HTTP message without its transfer framing, or None if that is broken. A revisit has no body."""
     if not (blank := _BLANK_LINE.search(message)):
         return None
-    if not _IS_CHUNKED.search(message, 0, blank.start()):
+    if blank.end() == len(message) or not _IS_CHUNKED.search(message, 0, blank.start()):
         return message[blank.end() :]
     chunks, gap = [], blank
     while gap and (head := _CHUNK_HEAD.match(message, gap.end())):
