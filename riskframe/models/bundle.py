@@ -37,6 +37,12 @@ class Bundle:
         """The number of trees."""
         return len(self.nodes["tree_no"].unique())
 
+    @property
+    def features_used(self) -> list[str]:
+        """The features on which some tree splits, in their order."""
+        used = set(self.nodes["feature_no"].to_pylist())
+        return [feature for place, feature in enumerate(self.features) if place in used]
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the bundle as a one-row table, in the layout that ``find_bundle`` reads."""
         row = (self.name, self.threshold, self.scaler.center, self.scaler.scale, self.nodes.to_pylist(), self.features)

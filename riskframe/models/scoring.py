@@ -48,6 +48,9 @@ def margins(bundle: Bundle, stages: Sequence[int] | None = None, prescaled: bool
 
 def score(payments: DataFrame, bundle: Bundle, prescaled: bool = False, prefix: str = "") -> DataFrame:
     """Add ``score``, the fraud probability, and ``prediction``, which is 1 from the bundle's threshold on."""
+    given = {column.lower() for column in payments.columns}
+    if absent := [feature for feature in bundle.features if feature.lower() not in given]:
+        raise ValueError(f"The payments lack features that model {bundle.name} was trained on: {', '.join(absent)}")
     # Exploding the single margin keeps later filters on the score from running the trees a second time.
     return (
         payments.select("*", F.explode(F.array(margins(bundle, prescaled=prescaled)[0])).alias("_margin"))
@@ -63,7 +66,8 @@ def score(payments: DataFrame, bundle: Bundle, prescaled: bool = False, prefix:
 def _request_margins(bundle: Bundle, instances: str) -> Column:
     """The log-odds of each instance of a request, in body order. A null request gives an empty array."""
     nodes, width = bundle.nodes, len(bundle.features)
-    amount, center, scale = bundle.features.index(bundle.scaler.column), bundle.scaler.center, bundle.scaler.scale
+    amount = [place for place, feature in enumerate(bundle.features) if feature == bundle.scaler.column]
+    center, scale = bundle.scaler.center, bundle.scaler.scale
 
     @F.arrow_udf("array<double>")
     def instance_margins(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

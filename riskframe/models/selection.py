@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from riskframe.functions.hashing import SEED
-from riskframe.functions.literals import double, text
-from riskframe.models.baselines import fit_forest, fit_logistic, score_with, training_matrix
+from riskframe.functions.literals import double, quoted, text
+from riskframe.models.baselines import Forest, fit_forest, fit_logistic, score_with, training_matrix
 from riskframe.models.boosting import Boosting, Fit, fit_boosted
 from riskframe.models.bundle import Bundle
 from riskframe.models.scoring import score, staged_precision
@@ -44,26 +44,33 @@ class Grid:
 
 def usable_payments(payments: DataFrame) -> DataFrame:
     """The raw payments that can be trained on, each once, materialized for the many passes that follow."""
-    usable = payments.where(is_usable()).selectExpr("txn_id", *data_columns(payments))
+    usable = payments.where(is_usable()).selectExpr("txn_id", *map(quoted, data_columns(payments)))
     return materialize(deduplicate(usable).drop("n_copies"))
 
 
+def _no_scores(rows: DataFrame) -> DataFrame:
+    return rows.limit(0).selectExpr("txn_id", "label", "DOUBLE(NULL) AS score")
+
+
 def fold_fits(rows: DataFrame, boosting: Boosting, n_folds: int) -> list[Fit]:
     """For each fold, the model that is fitted on all others. They share one class weight, from all the rows."""
     weight = fraud_weight(class_counts(rows))
     return [Fit(boosting, weight, f"fold != {fold}") for fold in range(1, n_folds + 1)]
 
 
-def score_folds(folded: DataFrame, fitted: Sequence[pa.Table]) -> DataFrame:
+def score_folds(folded: DataFrame, fitted: Sequence[pa.Table], features: tuple[str, ...] = FEATURES) -> DataFrame:
     """Each row's ``fold``, and its ``score`` from the one of the ``fold_fits`` that did not see that fold."""
-    return stack(
-        score(folded.where(f"fold = {fold}"), Bundle(nodes)).select("txn_id", "label", "fold", "score")
+    scored = (
+        score(folded.where(f"fold = {fold}"), Bundle(nodes, features=features))
         for fold, nodes in enumerate(fitted, start=1)
     )
+    return stack(scored).select("txn_id", "label", "fold", "score")
 
 
 def out_of_fold_scores(rows: DataFrame, boosting: Boosting = Boosting(), n_folds: int = 5) -> DataFrame:
-    """Deal the rows into stratified folds, fit a model for each, and ``score_folds``."""
+    """Deal the rows into stratified folds, fit a model for each, and ``score_folds``. No rows give no scores."""
+    if rows.isEmpty():
+        return _no_scores(rows).selectExpr("txn_id", "label", "1 AS fold", "score")
     folded = stratified_folds(rows, n_folds, boosting.seed)
     return materialize(score_folds(folded, fit_boosted(folded, fold_fits(rows, boosting, n_folds))))
 
@@ -78,9 +85,11 @@ def sweep_boosting(rows: DataFrame, grid: Grid = Grid(), boosting: Boosting = Bo
     weight = fraud_weight(class_counts(train))
     sizes, shapes = sorted(set(grid.n_trees)), sorted(set(product(grid.max_depth, grid.learning_rate)))
     longest = [replace(boosting, n_trees=sizes[-1], max_depth=depth, learning_rate=rate) for depth, rate in shapes]
-    fitted = fit_boosted(train, [Fit(chosen, weight) for chosen in longest])
+    areas = [None] * (len(shapes) * len(sizes))
+    if not train.isEmpty():
+        fitted = fit_boosted(train, [Fit(chosen, weight) for chosen in longest])
+        areas = staged_precision(assigned.where("split = 'val'"), [(Bundle(nodes), sizes) for nodes in fitted])
 
-    areas = staged_precision(assigned.where("split = 'val'"), [(Bundle(nodes), sizes) for nodes in fitted])
     results = dict(zip(((size, *shape) for shape in shapes for size in sizes), areas))
     best = max(sorted(results), key=lambda combination: results[combination] or 0.0)
     n_usable = rows.count()
@@ -108,12 +117,11 @@ def _hold_out(rows: DataFrame, seed: int) -> tuple[DataFrame, DataFrame, DataFra
     return matrix.where("split = 'train'"), matrix.where("split = 'test'"), assigned
 
 
-def forest_holdout_scores(rows: DataFrame, n_trees: int = 100, seed: int = SEED) -> DataFrame:
-    """Fit the forest baseline on four fifths of each class, and score the rest."""
+def forest_holdout_scores(rows: DataFrame, forest: Forest = Forest(), seed: int = SEED) -> DataFrame:
+    """Fit the forest baseline on four fifths of each class, and score all the rest. Without a fit there are no scores."""
     train, test, _ = _hold_out(rows, seed)
-    return score_with(fit_forest(train, class_counts(train), n_trees, seed), test).selectExpr(
-        "txn_id", "label", "score", f"INT(score >= {double(DEFAULT_THRESHOLD)}) AS prediction"
-    )
+    scored = _no_scores(rows) if train.isEmpty() else score_with(fit_forest(train, forest, seed), test)
+    return scored.selectExpr("txn_id", "label", "score", f"INT(score >= {double(DEFAULT_THRESHOLD)}) AS prediction")
 
 
 @dataclass(frozen=True)
@@ -122,25 +130,27 @@ class Benchmark:
 
     scores: DataFrame
     held_out: DataFrame
-    boosted: Bundle
+    boosted: Bundle | None
 
 
-def benchmark_models(rows: DataFrame, boosting: Boosting = BENCHMARK_BOOSTING, forest_trees: int = 100) -> Benchmark:
+def benchmark_models(rows: DataFrame, boosting: Boosting = BENCHMARK_BOOSTING, forest: Forest = Forest()) -> Benchmark:
     """Fit a logistic regression, a forest and boosted trees on one split, with the amount robust-scaled."""
     train, test, assigned = _hold_out(fit_robust(rows).transform(rows), boosting.seed)
     counts, held_out = class_counts(train), assigned.where("split = 'test'")
-    logistic, forest, (nodes,) = concurrently(
+    if not sum(counts):
+        return Benchmark(_no_scores(rows).selectExpr("'' AS model_name", "*"), held_out, None)
+    logistic, trees, (nodes,) = concurrently(
         rows.sparkSession,
         [
             partial(fit_logistic, train, counts),
-            partial(fit_forest, train, counts, forest_trees, boosting.seed),
+            partial(fit_forest, train, forest, boosting.seed),
             partial(fit_boosted, assigned.where("split = 'train'"), [Fit(boosting, fraud_weight(counts))]),
         ],
     )
     boosted = Bundle(nodes, name="boosted")
     scored = {
         "logistic": score_with(logistic, test),
-        "forest": score_with(forest, test),
+        "forest": score_with(trees, test),
         "boosted": score(held_out, boosted),
     }
     named = (

@@ -3,13 +3,14 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import NumericType
 
 from riskframe.functions.hashing import hashable_row
 from riskframe.functions.literals import double, quoted
 from riskframe.functions.numeric import clipped, present
 from riskframe.operators.aggregates import aggregate, stack
 from riskframe.operators.quantiles import quantiles
-from riskframe.schema import DATA_COLUMNS, FEATURES
+from riskframe.schema import FEATURES, IDENTIFIERS
 from riskframe.session import parallelism
 from riskframe.sources.local import only_row
 
@@ -30,7 +31,8 @@ def class_counts(payments: DataFrame) -> tuple[int, int]:
 
 def is_usable(features: Sequence[str] = FEATURES) -> str:
     """SQL, never null, for whether a raw payment can be trained on: labelled, complete, and not negative."""
-    return f"(label IN (0, 1) AND amount >= 0) IS TRUE AND {is_complete(features)}"
+    not_negative = "amount >= 0" if "amount" in features else "true"
+    return f"(label IN (0, 1) AND {not_negative}) IS TRUE AND {is_complete(features)}"
 
 
 def is_complete(features: Sequence[str] = FEATURES) -> str:
@@ -38,10 +40,17 @@ def is_complete(features: Sequence[str] = FEATURES) -> str:
     return " AND ".join(f"{present(feature)} IS NOT NULL" for feature in features)
 
 
+def features_of(payments: DataFrame) -> tuple[str, ...]:
+    """What a model can learn from: the usual features that the table has, then its other numeric columns in order."""
+    others = {*FEATURES, *IDENTIFIERS, "time_s", "label"}
+    own = [field.name for field in payments.schema if isinstance(field.dataType, NumericType)]
+    return *(name for name in FEATURES if name in payments.columns), *(name for name in own if name not in others)
+
+
 def data_columns(payments: DataFrame) -> list[str]:
-    """The columns by which copies are recognised, as far as the payments have them."""
+    """The columns by which copies are recognised: time, features and label, as far as the payments have them."""
     available = set(payments.columns)
-    return [column for column in DATA_COLUMNS if column in available]
+    return [column for column in ("time_s", *features_of(payments), "label") if column in available]
 
 
 def deduplicate(payments: DataFrame, compared: Sequence[str] | None = None, key: str = "txn_id") -> DataFrame:
@@ -57,7 +66,7 @@ def deduplicate(payments: DataFrame, compared: Sequence[str] | None = None, key:
     carried = [quoted(column) for column in payments.columns if column != key and column not in compared]
     kept = aggregate(
         payments.selectExpr(*cells),
-        compared,
+        list(map(quoted, compared)),
         f"min({key}) AS {key}",
         *(f"min_by({column}, {key}) AS {column}" for column in carried),
         "count(*) AS n_copies",

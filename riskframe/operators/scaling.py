@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.literals import double
-from riskframe.functions.numeric import present
+from riskframe.functions.numeric import comparable, present
 from riskframe.operators.quantiles import quantiles
 from riskframe.sources.local import local_table, only_row
 from riskframe.sources.outputs import JsonTable
@@ -28,12 +28,13 @@ class Scaler:
         return f"({present(self.column)} - {double(self.center)}) / {double(self.scale)}"
 
     def transform(self, frame: DataFrame, into: str | None = None) -> DataFrame:
-        """Scale the column in place, or into a new column."""
-        return frame.withColumn(into or self.column, F.expr(self.sql))
+        """Scale the column in place, or into a new column. A frame without the column is left alone."""
+        return frame.withColumn(into or self.column, F.expr(self.sql)) if self.column in frame.columns else frame
 
     def invert(self, frame: DataFrame) -> DataFrame:
-        """Bring a scaled column back to its raw units."""
-        return frame.withColumn(self.column, frame[self.column] * self.scale + self.center)
+        """Bring a scaled column back to its raw units. Rounding lets a round amount come back as the very same double."""
+        raw = comparable(f"{present(self.column)} * {double(self.scale)} + {double(self.center)}")
+        return frame.withColumn(self.column, F.expr(raw)) if self.column in frame.columns else frame
 
 
 def fit_robust(frame: DataFrame, column: str = "amount") -> Scaler:

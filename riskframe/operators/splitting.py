@@ -72,12 +72,25 @@ def stratified_split(
     payments: DataFrame, val_share: float = 0.15, test_share: float = 0.15, seed: int = SEED, key: str = "txn_id"
 ) -> DataFrame:
     """The labelled payments with a ``split`` of train, val or test. The key must be unique."""
+    return assign_splits(payments, split_sizes(class_counts(payments), val_share, test_share), seed, key)
+
+
+def assign_splits(payments: DataFrame, sizes: dict[str, Counts], seed: int = SEED, key: str = "txn_id") -> DataFrame:
+    """Like ``stratified_split``, for a caller that has the ``split_sizes`` already."""
     rows = labelled(payments)
-    sizes = split_sizes(class_counts(rows), val_share, test_share)
     part = _part_of(rows, lot(key, seed, "split"), list(sizes.values()))
     return rows.selectExpr("*", f"{texts(SPLITS)}[{part}] AS split")
 
 
+def stratified_sample(rows: DataFrame, most_rows: int, seed: int = SEED, key: str = "txn_id") -> DataFrame:
+    """Exactly ``most_rows`` of the labelled rows, in proportion to the classes; the frame itself if it has no more."""
+    counts = class_counts(rows)
+    if sum(counts) <= most_rows:
+        return rows
+    part = _part_of(labelled(rows), lot(key, seed, "sample"), _take(counts, Fraction(most_rows, sum(counts))))
+    return labelled(rows).where(f"{part} = 0")
+
+
 def stratified_folds(payments: DataFrame, n_folds: int = 5, seed: int = SEED, key: str = "txn_id") -> DataFrame:
     """The labelled payments with a ``fold`` from 1. Sizes differ by at most one, per class and overall."""
     rows = labelled(payments)
@@ -85,6 +98,11 @@ def stratified_folds(payments: DataFrame, n_folds: int = 5, seed: int = SEED, ke
     return rows.selectExpr("*", f"1 + {part} AS fold")
 
 
+def has_every_split(assigned: DataFrame) -> bool:
+    """Whether there were enough rows to leave some for training, some for validation and some for testing."""
+    return assigned.select("split").distinct().count() == len(SPLITS)
+
+
 def split_summary(assigned: DataFrame) -> DataFrame:
     """Rows, frauds and fraud rate of each split and of all together. An empty split keeps its row."""
     members = {**{name: f"split = '{name}'" for name in SPLITS}, "all": "true"}

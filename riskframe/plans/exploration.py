@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from riskframe.models.baselines import Forest
 from riskframe.models.boosting import Boosting
 from riskframe.models.explain import shap_importance
 from riskframe.models.selection import BENCHMARK_BOOSTING, Benchmark, benchmark_models, usable_payments
@@ -69,10 +70,13 @@ def explore(
     payments: DataFrame,
     output_dir: str,
     boosting: Boosting = BENCHMARK_BOOSTING,
-    forest_trees: int = 100,
+    forest: Forest = Forest(),
     costs: curves.Costs = curves.Costs(),
 ) -> DataFrame:
-    """Write every study to ``<section>/<table_name>``, and return the table of contents, which is written too."""
+    """Write every study to ``<section>/<table_name>``, and return the table of contents, which is written too.
+
+    If no payment can be trained on, the studies of models are left out.
+    """
     spark = payments.sparkSession
 
     def write(section: str, name: str, study: Callable[[], DataFrame]) -> tuple:
@@ -83,8 +87,8 @@ def explore(
         return concurrently(spark, [partial(write, *place, study) for place, study in studies.items()])
 
     def study_models() -> list[tuple]:
-        benchmark = benchmark_models(usable_payments(payments), boosting, forest_trees)
-        return write_all(_model_studies(payments, benchmark, costs))
+        benchmark = benchmark_models(usable_payments(payments), boosting, forest)
+        return write_all(_model_studies(payments, benchmark, costs)) if benchmark.boosted else []
 
     about_data, about_models = concurrently(spark, [partial(write_all, _data_studies(payments)), study_models])
     contents = local_table(

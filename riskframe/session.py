@@ -14,11 +14,6 @@ Result = TypeVar("Result")
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Stream state grows with the ids seen, so it belongs on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -33,20 +28,24 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def tasks_for(spark: SparkSession, n_rows: int, least_rows: int, most_rows: int) -> int:
+def tasks_for(spark: SparkSession, n_rows: int, least_rows: int, most_rows: int, least_tasks: int = 2) -> int:
     """The tasks for rows that are gone through many times: one per core, within the given sizes of a task."""
-    return max(min(spark.sparkContext.defaultParallelism, n_rows // least_rows), math.ceil(n_rows / most_rows), 2)
+    worthwhile = min(spark.sparkContext.defaultParallelism, n_rows // least_rows)
+    return max(worthwhile, math.ceil(n_rows / most_rows), least_tasks)
 
 
 @contextmanager
 def overridden(spark: SparkSession, key: str, value: object) -> Iterator[None]:
     """Change a session setting for the length of a block."""
-    before = spark.conf.get(key)
+    before = spark.conf.get(key, None)
     spark.conf.set(key, str(value))
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
 
 
 def concurrently(spark: SparkSession, jobs: Sequence[Callable[[], Result]], at_once: int = 4) -> list[Result]:

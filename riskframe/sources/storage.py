@@ -3,7 +3,8 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 from itertools import cycle
 
 from pyspark import RDD, StorageLevel
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 _COMPLETE = ".complete"
 _PUBLISHED = ".published"
 
+_SCOPED_FOLDERS: ContextVar[list[str]] = ContextVar("scoped_folders")
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -76,14 +79,30 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder in the shared folder, which is removed again when the application ends."""
+    """A new folder in the shared folder, which is removed with its ``scratch_scope``, or when the application ends."""
     path = new_folder(spark, "scratch")
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    _SCOPED_FOLDERS.get([]).append(path)
     return path
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release the scratch folders that a job makes as soon as it ends. No frame that reads them may outlive the job."""
+    made = []
+    token = _SCOPED_FOLDERS.set(made)
+    try:
+        yield
+    finally:
+        _SCOPED_FOLDERS.reset(token)
+        for own_folder in made:
+            file_system, location = _locate(spark, own_folder)
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and read it back from Parquet.
 

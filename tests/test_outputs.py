@@ -7,7 +7,7 @@ import pytest
 from riskframe.functions.literals import text
 from riskframe.sources.local import local_table
 from riskframe.sources.outputs import JsonTable, Table
-from riskframe.sources.storage import RollingCache, materialize, shared_folder
+from riskframe.sources.storage import RollingCache, exists, materialize, scratch_scope, shared_folder
 from tests.helpers import assert_rows, at
 
 SCHEMA = "id INT, note STRING, day INT"
@@ -79,3 +79,11 @@ def test_a_rolling_cache_recovers_from_its_checkpoint_and_leaves_nothing_behind(
 def test_text_literals_survive_any_character(spark):
     awkward = "it's a \\ back\nslash -- ${spark.master} 100% `x`"
     assert spark.range(1).selectExpr(text(awkward)).first()[0] == awkward
+
+
+def test_a_job_releases_its_own_scratch_copies_and_no_others(spark):
+    (earlier,) = materialize(spark.range(0, 3, 1, 1)).inputFiles()
+    with scratch_scope(spark):
+        (own,) = materialize(spark.range(0, 3, 1, 1)).inputFiles()
+        assert exists(spark, own)
+    assert exists(spark, earlier) and not exists(spark, own)

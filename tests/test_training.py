@@ -6,7 +6,8 @@ from itertools import product
 import numpy as np
 import pytest
 
-from riskframe.models import selection
+from riskframe.models import baselines, selection
+from riskframe.models.baselines import Forest
 from riskframe.models.boosting import Boosting, Fit, fit_boosted
 from riskframe.plans.exploration import explore
 from riskframe.plans.training import cross_validate
@@ -51,7 +52,7 @@ FITS = [
     Fit(UNSAMPLED, FRAUD_WEIGHT),
     Fit(replace(UNSAMPLED, n_trees=4), FRAUD_WEIGHT, "txn_id < 400"),
     Fit(replace(UNSAMPLED, n_trees=9, max_depth=2, learning_rate=0.0, row_share=0.5, feature_share=0.34), 1.0),
-    Fit(replace(UNSAMPLED, n_trees=4, one_tree_at_a_time=True), FRAUD_WEIGHT),
+    Fit(Boosting(n_trees=8, row_share=1.0, feature_share=1.0), FRAUD_WEIGHT),
 ]
 
 
@@ -94,8 +95,8 @@ def test_every_leaf_is_a_newton_step_on_the_residuals_of_all_earlier_trees(fitte
         margins += [worth(tree, row, range(3)) for row in cells]
 
 
-@pytest.mark.parametrize(("model_no", "lag"), [(0, 2), (3, 0)], ids=["overlapping", "one at a time"])
-def test_every_split_is_the_best_possible_on_the_residuals_it_saw(fitted, grid_rows, model_no, lag):
+@pytest.mark.parametrize("model_no", [0, 3], ids=["shallow", "default depth and rate"])
+def test_every_split_is_the_best_possible_on_the_residuals_of_all_earlier_trees(fitted, grid_rows, model_no):
     cells, labels = grid_rows
     outputs = [[worth(tree, row, range(3)) for row in cells] for tree in fitted[model_no]]
 
@@ -105,13 +106,12 @@ def test_every_split_is_the_best_possible_on_the_residuals_it_saw(fitted, grid_r
         allowed = all(curvatures[side].sum() >= 1 for side in sides)
         return sum(gradients[side].sum() ** 2 / (curvatures[side].sum() + 1) for side in sides) if allowed else 0
 
-    for tree_no, tree in enumerate(fitted[model_no][:4]):
+    for tree_no, tree in enumerate(fitted[model_no][:8]):
         assert len(tree) >= 7
         for node, depth, rows in rows_by_node(tree, cells):
             if node["feature_no"] >= 0:
-                seen = max(tree_no - max(lag - depth, 0), 0)
-                best = max(quality(rows, *split, seen) for split in product(range(3), range(6)))
-                assert quality(rows, node["feature_no"], node["split_at"], seen) == pytest.approx(best)
+                best = max(quality(rows, *split, tree_no) for split in product(range(3), range(6)))
+                assert quality(rows, node["feature_no"], node["split_at"], tree_no) == pytest.approx(best)
 
 
 def test_each_tree_draws_its_own_rows_and_features(fitted):
@@ -132,7 +132,8 @@ def test_a_model_depends_on_its_own_rows_only_and_survives_lost_caches(spark, fi
         return reduce_blocks(blocks, *arguments)
 
     monkeypatch.setattr("pyspark.RDD.treeReduce", after_losing_every_cache)
-    again = fit_boosted(grid_frame(spark, cells, flipped_elsewhere).repartition(3), FITS, "abc")
+    monkeypatch.setattr("riskframe.models.binning._MAX_ROWS_PER_TASK", 300)
+    again = fit_boosted(grid_frame(spark, cells, flipped_elsewhere).repartition(3), FITS[:3], "abc")
     assert trees_of(again[0].to_pylist()) != fitted[0]
     assert trees_of(again[1].to_pylist()) == fitted[1]
 
@@ -140,8 +141,23 @@ def test_a_model_depends_on_its_own_rows_only_and_survives_lost_caches(spark, fi
 def test_sums_reduced_over_many_tasks_give_the_same_model(spark, fitted, grid_rows, monkeypatch):
     monkeypatch.setattr("riskframe.models.binning._MAX_ROWS_PER_TASK", 30)
     (nodes,) = fit_boosted(grid_frame(spark, *grid_rows), FITS[1:2], "abc")
-    for tree, expected in zip(trees_of(nodes.to_pylist()), fitted[1], strict=True):
-        assert list(tree.values()) == [pytest.approx(node, rel=1e-5) for node in expected.values()]
+    assert trees_of(nodes.to_pylist()) == fitted[1]
+
+
+def test_the_number_of_bins_limits_the_split_points(spark):
+    rows = spark.range(0, 2000, 1, 1).selectExpr("id AS txn_id", "id / 7 AS x", "INT(hash(id DIV 9) % 3 = 0) AS label")
+    assert Boosting().n_bins == 256
+    n_points = []
+    for boosting in (Boosting(n_trees=40, n_bins=8), Boosting(n_trees=40, learning_rate=0.3)):
+        (nodes,) = fit_boosted(rows, [Fit(boosting, 1.0)], ["x"])
+        n_points.append(len({node["split_at"] for node in nodes.to_pylist() if node["feature_no"] == 0}))
+    assert n_points[0] <= 7 and n_points[1] > 64
+
+
+def test_a_model_too_large_for_a_bundle_is_refused_before_any_pass(usable, monkeypatch):
+    monkeypatch.delattr("riskframe.models.boosting.binned_blocks")
+    with pytest.raises(ValueError, match="could have 1270000 nodes"):
+        fit_boosted(usable, [Fit(Boosting(n_trees=10_000), 1.0)])
 
 
 def test_missing_values_learn_their_side_of_a_split(spark):
@@ -211,12 +227,30 @@ def test_logistic_needs_both_classes(usable):
 
 
 def test_forest_finds_the_signal_in_a_fifth_of_each_class(usable):
-    scored = rows_of(selection.forest_holdout_scores(usable, n_trees=15), "label", "score", "prediction")
+    scored = rows_of(selection.forest_holdout_scores(usable, Forest(15)), "label", "score", "prediction")
     assert np.bincount([label for label, *_ in scored]).tolist() == [280, 20]
     assert all(prediction == (score >= 0.5) for _, score, prediction in scored)
     assert average_precision([row[:2] for row in scored]) > 0.8
 
 
+def test_the_forest_is_fitted_on_a_bounded_sample_and_scores_every_held_out_row(usable, monkeypatch):
+    weigh, fitted_on = baselines.balanced_weight, []
+    monkeypatch.setattr(baselines, "balanced_weight", lambda counts: fitted_on.append(counts) or weigh(counts))
+    scored = selection.forest_holdout_scores(usable, Forest(forest_trees=5, forest_rows=450))
+    assert scored.where("score BETWEEN 0 AND 1").count() == 300
+    assert fitted_on == [(420, 30)]
+
+
+@pytest.mark.parametrize(
+    "job",
+    ["train_forest", "cross_validate_boosted", "compare_models", "train_model_bundle", "train_on_own_columns"],
+)
+def test_without_a_usable_payment_there_are_no_scores(spark, output, job):
+    payments_frame(spark, [payment(1, v3=None), payment(2, label=None)]).write.parquet(f"{output}/transactions.parquet")
+    result = getattr(training, job)(spark, output)
+    assert {"txn_id", "label", "score"} <= set(result.columns) and result.collect() == []
+
+
 def test_models_are_compared_on_the_same_stored_payments(spark, tiny_tables):
     compared = training.compare_models(spark, tiny_tables, QUICK).toPandas()
     assert set(compared.groupby("txn_id").model_name.agg(frozenset)) == {frozenset({"logistic", "forest", "boosted"})}
@@ -234,7 +268,7 @@ def test_a_bundle_trained_on_the_stored_payments_has_the_cheapest_threshold(spar
 
 
 def test_the_exploratory_study_writes_every_table(spark, usable, output):
-    contents = explore(usable, output, QUICK, forest_trees=10).collect()
+    contents = explore(usable, output, QUICK, Forest(10)).collect()
     assert len(contents) == 25 and all(table.n_rows > 0 for table in contents)
 
     benchmark = spark.read.parquet(f"{output}/models/model_benchmark")
