@@ -34,3 +34,8 @@ def numbers(cells: str) -> str:
     """An array of texts as an array of doubles, with null for whatever is not a finite number."""
     is_number = f"{is_finite('value')} AND cell NOT RLIKE '[^{NUMBER_CHARACTERS}]'"
     return f"zip_with({cells}, try_cast({cells} AS ARRAY<DOUBLE>), (cell, value) -> IF({is_number}, value, NULL))"
+
+
+def is_unreadable(cell: str, value: str) -> str:
+    """Whether a field that ``numbers`` has read as ``value`` is neither a number, nor empty, nor NaN."""
+    return f"({value} IS NULL AND {cell} NOT IN ('', 'NaN'))"

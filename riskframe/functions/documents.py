@@ -1,22 +1,55 @@
 """Strict, typed reading of JSON text through the VARIANT type.
 
 A text is parsed once, however many fields are read. Keys match with their case, a field of the wrong type is null
-without affecting the others, and a text that is not valid JSON gives a null document.
+without affecting the others, and a text that is not valid JSON gives a null document. Of a repeated key, the last counts.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
+from riskframe.functions.literals import quoted
+
+_ALLOW_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+# Standard JSON only, but of any size.
+_SKIMMING_OPTIONS = f"""map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken',
+    'maxStringLen', '{2**31 - 1}', 'maxNumLen', '{2**31 - 1}', 'maxNestingDepth', '{2**31 - 1}')"""
+
+
+def _skeleton(paths: Iterable[str]) -> str:
+    """The type of a document that has nothing but these dotted paths."""
+    children = {}
+    for key, _, rest in (path.partition(".") for path in paths):
+        children.setdefault(key, []).append(rest)
+    fields = (f"{quoted(key)}: {_skeleton(rest) if all(rest) else 'VARIANT'}" for key, rest in children.items())
+    return f"STRUCT<{', '.join(fields)}>"
+
+
+def with_document(frame: DataFrame, json_text: str, name: str, paths: Iterable[str]) -> DataFrame:
+    """Add the parsed form of a SQL string expression as the VARIANT column ``name``, of which ``paths`` will be read.
 
-def with_document(frame: DataFrame, json_text: str, name: str) -> DataFrame:
-    """Add the parsed form of a SQL string expression as the VARIANT column ``name``."""
-    # The parser stops after the first value and ignores what follows. Putting a checksum behind the text, and finding
+    A document that is too large or too deep for a VARIANT is skimmed for just those paths, without building its other
+    values. Spark has no other switch for repeated keys than a session setting, so this turns that setting on.
+    """
+    frame.sparkSession.conf.set(_ALLOW_REPEATED_KEYS, "true")
+    # The parsers stop after the first value and ignore what follows. Putting a checksum behind the text, and finding
     # it in second place, proves that the text was one value and nothing more.
-    wrapped = f"try_parse_json(concat('[', {json_text}, ',', xxhash64({json_text}), ']'))"
-    intact = f"try_variant_get(_wrapped, '$[1]', 'bigint') = xxhash64({json_text})"
+    checksum = f"xxhash64({json_text})"
+    wrapped = f"try_parse_json(concat('[', {json_text}, ',', {checksum}, ']'))"
+    whole = f"IF(try_variant_get(_wrapped, '$[1]', 'bigint') = {checksum}, try_variant_get(_wrapped, '$[0]'), NULL)"
+    guard = f"""'{{"_checksum":', {checksum}, '}}'"""
+    guarded = f"""IF(_wrapped IS NULL, concat('{{"parts":[', {guard}, ',', {json_text}, ',', {guard}, ']}}'), NULL)"""
+    schema = f"parts ARRAY<{_skeleton([*paths, '_checksum'])}>, broken STRING"
+    skimmed = f"from_json({guarded}, '{schema}', {_SKIMMING_OPTIONS})"
+    intact = " AND ".join(f"try_cast(get(_skimmed.parts, {place})._checksum AS BIGINT) = {checksum}" for place in (0, 2))
+    parts = f"IF(_skimmed.broken IS NULL AND {intact}, to_variant_object(get(_skimmed.parts, 1)), NULL)"
     return (
         frame.selectExpr("*", f"{computed_once(wrapped)} AS _wrapped")
-        .selectExpr("*", f"IF({intact}, try_variant_get(_wrapped, '$[0]'), NULL) AS {name}")
-        .drop("_wrapped")
+        .selectExpr("*", f"{computed_once(skimmed)} AS _skimmed")
+        .selectExpr("*", f"coalesce({whole}, {parts}) AS {name}")
+        .drop("_wrapped", "_skimmed")
     )
 
 

@@ -1,6 +1,6 @@
 """Questions about the model registry, answered for every model group at once."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
@@ -28,10 +28,10 @@ APPROVAL_MINIMUMS = {"avg_precision": 0.80, "recall": 0.75, "precision": 0.70}
 HEADLINE_METRICS = ("avg_precision", "recall", "precision", "roc_auc", "f1", "threshold_used")
 
 
-def with_metrics(versions: DataFrame, metrics: Iterable[str], where: str = "true") -> DataFrame:
+def with_metrics(versions: DataFrame, metrics: Collection[str], where: str = "true") -> DataFrame:
     """Add top-level numbers of the evaluation report, null where missing. Only reports ``where`` needed are parsed."""
     numbers = (f"{as_number(field('report', metric))} AS {metric}" for metric in metrics)
-    parsed = with_document(versions, f"IF({where}, evaluation_json, NULL)", "report")
+    parsed = with_document(versions, f"IF({where}, evaluation_json, NULL)", "report", metrics)
     return parsed.selectExpr("*", *numbers).drop("report")
 
 
@@ -140,7 +140,10 @@ def report_details(versions: DataFrame) -> DataFrame:
     """Confusion counts, cost, top features and fold statistics from each version's two reports, null if unreadable."""
     listed = f"try_cast({field('evaluation', 'shap.top_5_features')} AS ARRAY<VARIANT>)"
     importances = f"try_cast({field('evaluation', 'shap.feature_importance_mean_abs_shap')} AS MAP<STRING, VARIANT>)"
-    reports = with_document(with_document(versions, "evaluation_json", "evaluation"), "training_json", "training")
+    evaluated = ("n_test", "confusion_matrix", "business_cost", "shap")
+    trained = ("n_train", "cv_auprc_mean", "cv_auprc_std", "cv_folds")
+    reports = with_document(versions, "evaluation_json", "evaluation", evaluated)
+    reports = with_document(reports, "training_json", "training", trained)
     return reports.selectExpr(
         "*",
         f"""inline(array(struct(

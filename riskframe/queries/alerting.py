@@ -43,7 +43,7 @@ def route_lifecycle_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The platform events that pass the alert rules of each mode: failures only, and everything."""
     folder = new_folder(spark, "event-routing")
     lifecycle.start_routing(stream_table(spark, sf_dir, "lifecycle_events"), folder).awaitTermination()
-    return lifecycle.routed_table(spark, folder).read()
+    return lifecycle.routed_table(spark, folder).read().drop("batch_id")
 
 
 def lifecycle_alert_stream(spark: SparkSession, sf_dir: str) -> DataFrame:

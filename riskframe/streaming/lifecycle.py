@@ -7,38 +7,52 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskframe.operators.events import MODES, SERVICE, read_events, route_events, word_alerts
 from riskframe.sources.outputs import Table
-from riskframe.streaming.runner import StreamSettings, thin_out_copies
+from riskframe.streaming.runner import StreamSettings, start_batches, thin_out_copies
 
 _ROUTED_SCHEMA = "alert_mode STRING, event_id BIGINT, kind STRING, received_at TIMESTAMP"
 _ROUTED_COLUMNS = ("alert_mode", "event_id", "kind", "received_at")
 
 
+def _batched_table(spark: SparkSession, output_dir: str, name: str, schema: str) -> Table:
+    return Table(spark, output_dir, name, f"{schema}, batch_id BIGINT", ["batch_id"], regroup=False)
+
+
 def routed_table(spark: SparkSession, output_dir: str) -> Table:
     """One row per event and alert mode whose rules it passed."""
-    return Table(spark, output_dir, "routed_events", _ROUTED_SCHEMA)
+    return _batched_table(spark, output_dir, "routed_events", _ROUTED_SCHEMA)
 
 
 def outbox_table(spark: SparkSession, output_dir: str) -> Table:
     """One alert per event that passed, ready to be delivered."""
-    return Table(spark, output_dir, "alert_outbox", f"{_ROUTED_SCHEMA}, subject STRING, body STRING")
+    return _batched_table(spark, output_dir, "alert_outbox", f"{_ROUTED_SCHEMA}, subject STRING, body STRING")
+
 
+def quarantine_of(table: Table) -> Table:
+    """The events that might have belonged in one of those tables but could not be read, each with the reason."""
+    schema = "event_id BIGINT, received_at TIMESTAMP, payload STRING, problem STRING"
+    return _batched_table(table.spark, table.folder, f"{table.name}_quarantine", schema)
 
-def _routed(events: DataFrame, modes: Sequence[str]) -> DataFrame:
-    return route_events(read_events(thin_out_copies(events, "event_id")), modes)
 
+def _start_appending(routed: DataFrame, columns: Sequence[str], table: Table, settings: StreamSettings) -> StreamingQuery:
+    def store(batch: DataFrame, batch_id: int) -> None:
+        number = f"{batch_id}L AS batch_id"
+        table.overwrite_partitions(batch.where("problem IS NULL").selectExpr(*columns, number))
+        unreadable = batch.where("problem IS NOT NULL").selectExpr("event_id", "received_at", "payload", "problem", number)
+        quarantine_of(table).overwrite_partitions(unreadable)
 
-def _start_appending(rows: DataFrame, table: Table, settings: StreamSettings) -> StreamingQuery:
-    # Redeliveries are dropped last, so that only the events that pass take up state.
-    once = settings.watermarked(rows, "received_at").dropDuplicates(["alert_mode", "event_id", "received_at"])
-    return settings.writer(once, f"{table.path}.checkpoint").start(table.path, format=table.file_format)
+    # Redeliveries are dropped last, so that only the events that pass go through Python and take up state.
+    keys = ["alert_mode", "event_id", "received_at"]
+    slim = thin_out_copies(routed.selectExpr(*columns, "problem", "IF(readable, NULL, payload) AS payload"), *keys)
+    once = settings.watermarked(slim, "received_at").dropDuplicates(keys)
+    return start_batches(once, f"{table.path}.checkpoint", store, settings)
 
 
 def start_routing(
     events: DataFrame, output_dir: str, modes: Sequence[str] = MODES, settings: StreamSettings = StreamSettings()
 ) -> StreamingQuery:
-    """Append to ``routed_events``, exactly once."""
-    routed = _routed(events, modes).select(*_ROUTED_COLUMNS)
-    return _start_appending(routed, routed_table(events.sparkSession, output_dir), settings)
+    """Append to ``routed_events``, exactly once. Unreadable events go to its quarantine."""
+    routed = route_events(read_events(events), modes)
+    return _start_appending(routed, _ROUTED_COLUMNS, routed_table(events.sparkSession, output_dir), settings)
 
 
 def start_alerts(
@@ -48,6 +62,7 @@ def start_alerts(
     mode: str = "failures",
     settings: StreamSettings = StreamSettings(),
 ) -> StreamingQuery:
-    """Append to ``alert_outbox``, exactly once."""
-    alerts = word_alerts(_routed(events, [mode]), service).select(*_ROUTED_COLUMNS, "subject", "body")
-    return _start_appending(alerts, outbox_table(events.sparkSession, output_dir), settings)
+    """Append to ``alert_outbox``, exactly once. Unreadable events go to its quarantine."""
+    alerts = word_alerts(route_events(read_events(events), [mode]), service)
+    outbox = outbox_table(events.sparkSession, output_dir)
+    return _start_appending(alerts, [*_ROUTED_COLUMNS, "subject", "body"], outbox, settings)

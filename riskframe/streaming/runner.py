@@ -1,13 +1,27 @@
 """Starting streams, and the settings that all of them share."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from riskframe.session import overridden
+from riskframe.sources.storage import scratch_scope
+
+# State grows with the ids seen, so it belongs on disk rather than on the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -31,7 +45,7 @@ class StreamSettings:
         return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
 
 
-def thin_out_copies(stream: DataFrame, key: str) -> DataFrame:
+def thin_out_copies(stream: DataFrame, *keys: str) -> DataFrame:
     """Keep one row per key in each Arrow batch, ahead of a ``dropDuplicates``.
 
     On a stream, that has no step before its shuffle, so a storm of redeliveries would all be sent to one task.
@@ -39,7 +53,8 @@ def thin_out_copies(stream: DataFrame, key: str) -> DataFrame:
 
     def first_of_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+            numbered = pa.table(batch.select(keys)).append_column("row", pa.array(np.arange(len(batch))))
+            yield batch.take(numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])["row_min"].to_numpy())
 
     return stream.mapInArrow(first_of_each, stream.schema)
 
@@ -53,14 +68,21 @@ def start_batches(
 ) -> StreamingQuery:
     """Pass the new or changed rows of each micro-batch through ``prepare``, once, and then to ``store``.
 
-    After a failure the last batch comes again with the same id and rows, so ``store`` must be safe to repeat.
+    After a failure the last batch comes again with the same id and rows, so ``store`` must be safe to repeat. State is
+    kept in RocksDB, unless the session has chosen a store itself.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = prepare(batch).persist()
-        try:
-            store(rows, batch_id)
-        finally:
-            rows.unpersist()
-
-    return settings.writer(stream, checkpoint).outputMode("update").foreachBatch(handle).start()
+        with scratch_scope(batch.sparkSession):
+            rows = prepare(batch).persist()
+            try:
+                store(rows, batch_id)
+            finally:
+                rows.unpersist()
+
+    # A stream copies the session's settings as it starts, so they need to hold only for that moment.
+    with _STARTING, ExitStack() as changes:
+        for key, value in _STATE_SETTINGS.items():
+            if stream.sparkSession.conf.get(key, None) is None:
+                changes.enter_context(overridden(stream.sparkSession, key, value))
+        return settings.writer(stream, checkpoint).outputMode("update").foreachBatch(handle).start()

@@ -125,6 +125,22 @@ def test_lifecycle_alerts_are_sent_once_and_ignore_unreadable_payloads(spark, de
         (0, "📦 [loans] Model v3 → "),
         (1, "🛑 [loans] Pipeline Stopped"),
     ]
+    quarantined = lifecycle.quarantine_of(lifecycle.outbox_table(spark, output)).read()
+    problems = ["no_payload", "not_an_object", "unparsable", "unparsable"]
+    assert rows_of(quarantined, "event_id", "problem") == list(enumerate(problems, start=2))
+
+
+def test_huge_events_and_repeated_keys_raise_their_alert_with_state_in_rocksdb(spark, deliver, output):
+    failed = {"currentPipelineExecutionStatus": "Failed", "failureReason": "disk full"}
+    repeating = (2, at(2), event(2, "run", **failed)[2].replace('"region"', '"tags": {"a": 1, "a": 1}, "region"'))
+    events = deliver("lifecycle_events", event(1, "run", log="x" * 21_000_000, **failed), repeating)
+    query = lifecycle.start_alerts(events, output)
+    query.awaitTermination()
+
+    alerts = lifecycle.outbox_table(spark, output).read()
+    assert rows_of(alerts, "event_id", "contains(body, 'Reason: disk full')") == [(1, True), (2, True)]
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_alert_wording(spark):
@@ -178,5 +194,5 @@ def test_requests_are_answered_and_captured_once_despite_a_failure(spark, tiny_t
     assert rows_of(serving.refusals_table(spark, output).read(), "request_id", "reason") == [(3, "width")]
     captured = serving.captured_payments(spark, output)
     assert rows_of(captured, "endpoint", "v2", "amount") == [("bank", 1, 28), ("bank", 1, 28), ("shop/eu", 1, 28)]
-    assert Path(output, "captures", "date=2025-03-01", "endpoint_key=shop-eu").is_dir()
+    assert len(list(Path(output, "captures").glob("date=2025-03-01/endpoint_key=shop-eu~*"))) == 1
     assert len(list(Path(output, "canary_captures").glob("date=2025-02-28/variant_name=*"))) == 1
