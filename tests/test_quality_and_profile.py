@@ -22,6 +22,15 @@ def test_clean_payments_pass_at_the_very_limits(spark, output):
     assert_rows(report.drop("checks"), [(True, 1, 10, 10, 0, 0, (100, 5, 0.05, 31))])
 
 
+def test_labels_beyond_the_tenth_are_counted(spark):
+    rows = [payment(n, label=n % 15) for n in range(30)] + [payment(30, label=None)]
+    results = check_results(validation_reports(payments_frame(spark, rows)))
+    assert rows_of(results.where("check_name IN ('binary_target', 'duplicate_rate')"), "message") == [
+        ("15 of 31 rows repeat another",),
+        ("Label values: [0, 1, 2, 3, 4, 5, 6, 7, 8, 9] and 5 more, 15 in all",),
+    ]
+
+
 def test_every_defect_is_reported_and_named(spark, output):
     rows = [row | {"v28": 0.0} for row in random_payments(50)]
     for row in rows[:3]:
