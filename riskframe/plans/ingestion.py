@@ -5,10 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.functions.literals import names
 from riskframe.operators.aggregates import stack
 from riskframe.operators.csv_lines import bind_columns
+from riskframe.operators.partitioning import lookup
 from riskframe.operators.requests import parse_requests
 from riskframe.schema import FEATURES, FEATURES_DDL
 from riskframe.session import overridden, parallelism
-from riskframe.sources.csv_files import number_lines, require_csv_files, stream_raw_lines, typed_payments
+from riskframe.sources.csv_files import (
+    LANDED_FILE_ID,
+    payment_lines,
+    require_csv_files,
+    stream_raw_lines,
+    typed_payments,
+)
 from riskframe.sources.outputs import Table
 from riskframe.sources.storage import materialize
 from riskframe.streaming.runner import start_batches
@@ -21,15 +28,23 @@ def payments_table(spark: SparkSession, output_dir: str) -> Table:
 
 
 def quarantine_table(spark: SparkSession, output_dir: str) -> Table:
-    """The lines that could not be read, as they stood in their files."""
-    schema = "source_file STRING, line_no BIGINT, line STRING, problem STRING, batch_id BIGINT"
+    """The lines that could not be read, as they stood in their files, with the name that each file came under."""
+    schema = "source_file STRING, file_name STRING, line_no BIGINT, line STRING, problem STRING, batch_id BIGINT"
     return Table(spark, output_dir, "quarantined_lines", schema, ["batch_id"], regroup=False)
 
 
-def ingest_files(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def _with_file_name(lines: DataFrame, uploads: DataFrame | None) -> DataFrame:
+    if uploads is None:
+        return lines.selectExpr("*", "url_decode(replace(source_file, '+', '%2B')) AS file_name")
+    real_names = uploads.selectExpr("file_id", "concat(folder, '/', file_name) AS file_name")
+    return lookup(lines.selectExpr("*", f"{LANDED_FILE_ID} AS file_id"), real_names, ["file_id"], salt_by=["line_no"])
+
+
+def ingest_files(spark: SparkSession, input_dir: str, output_dir: str, uploads: DataFrame | None = None) -> DataFrame:
     """Load the CSV files under a folder that no earlier run has loaded, setting unreadable lines aside.
 
-    Returns every line ingested so far, by ``source_file`` and ``line_no``, with its values or its ``problem``.
+    Returns every line ingested so far, by ``source_file`` and ``line_no``, with its values or its ``problem``. If the
+    files were landed from ``uploads``, the quarantine gets their real names from there.
     """
     require_csv_files(spark, input_dir)
     payments, quarantine = payments_table(spark, output_dir), quarantine_table(spark, output_dir)
@@ -37,16 +52,21 @@ def ingest_files(spark: SparkSession, input_dir: str, output_dir: str) -> DataFr
     def store(bound: DataFrame, batch_id: int) -> None:
         batch = f"{batch_id}L AS batch_id"
         payments.overwrite_partitions(typed_payments(bound).selectExpr("*", batch))
-        unreadable = bound.where("problem IS NOT NULL")
-        quarantine.overwrite_partitions(unreadable.selectExpr("source_file", "line_no", "line", "problem", batch))
+        unreadable = _with_file_name(bound.where("problem IS NOT NULL"), uploads)
+        columns = ("source_file", "file_name", "line_no", "line", "problem")
+        quarantine.overwrite_partitions(unreadable.selectExpr(*columns, batch))
 
-    # Spark would list every file in a task of its own, which for small files takes longer than reading them.
-    with overridden(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", parallelism(spark)):
+    # Spark would list every file in a task of its own, which for small files takes longer than reading them. It would
+    # also let the splits follow the number of executors, which may change between the two scans of a batch.
+    with (
+        overridden(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", parallelism(spark)),
+        overridden(spark, "spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism),
+    ):
         start_batches(
             stream_raw_lines(spark, input_dir),
             f"{output_dir}/ingestion.checkpoint",
             store,
-            prepare=lambda raw_lines: bind_columns(number_lines(raw_lines)),
+            prepare=lambda raw_lines: bind_columns(payment_lines(raw_lines)),
         ).awaitTermination()
 
     place = ("source_file", "line_no")

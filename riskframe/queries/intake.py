@@ -12,17 +12,17 @@ from riskframe.sources.tables import read_table
 
 def ingest_transaction_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Land the uploads as files and load the CSV ones into one typed table: every line, with values or a problem."""
-    folder = new_folder(spark, "ingestion")
-    land_uploads(spread(read_table(spark, sf_dir, "csv_files")), f"{folder}/landing")
-    lines = ingestion.ingest_files(spark, f"{folder}/landing", folder)
+    folder, uploads = new_folder(spark, "ingestion"), read_table(spark, sf_dir, "csv_files")
+    land_uploads(spread(uploads), f"{folder}/landing")
+    lines = ingestion.ingest_files(spark, f"{folder}/landing", folder, uploads)
     return lines.selectExpr(f"{LANDED_FILE_ID} AS file_id", "line_no", "time_s", "features", "label", "problem")
 
 
 def read_newest_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The full-width lines of the five newest CSV uploads of every folder, aligned by column name."""
     uploads = csv_lines.csv_only(read_table(spark, sf_dir, "csv_files"))
-    newest = csv_lines.newest_files(uploads.drop("csv_text"), by=["folder"], key="file_id")
-    chosen = spread(uploads).join(newest.select("file_id", "file_rank"), "file_id")
+    # Spark applies the limit on both sides of the shuffle, so a task sends at most five texts of any folder.
+    chosen = csv_lines.newest_files(uploads, by=["folder"], key="file_id")
     files = ["folder", "file_id", "file_rank"]
     bound = csv_lines.bind_columns(csv_lines.upload_lines(chosen, keep=files))
     return bound.where("problem IS DISTINCT FROM 'field_count'").select(*files, "line_no", "features", "class_value")

@@ -8,6 +8,8 @@ import pytest
 from riskframe.operators import csv_lines
 from riskframe.operators.requests import CSV, JSON, parse_requests, route_canary
 from riskframe.plans.ingestion import check_requests, ingest_files, quarantine_table
+from riskframe.plans.preparation import prepare_splits
+from riskframe.queries.intake import read_newest_files
 from riskframe.schema import TABLE_SCHEMAS
 from riskframe.sources.csv_files import land_uploads, read_payment_files
 from riskframe.sources.local import local_table
@@ -47,6 +49,12 @@ BODIES = [
     (JSON, '[1, "2.5"]', [[1.0, 2.5]]),
     (JSON, ' {"note": {"instances": 1}, "instances": [[1, 2], [1, 2e-3]]}\n', [[1.0, 2.0], [1.0, 0.002]]),
     (JSON, "[0.1234567890123456789, 123456789012345678901234]", [[0.1234567890123456789, 1.2345678901234568e23]]),
+    (JSON, '{"id": 1, "id": 1, "instances": [7], "instances": [1, 2]}', [[1.0, 2.0]]),
+    (JSON, '{"deep": ' + "[" * 1100 + "]" * 1100 + ', "instances": [1, 2]}', [[1.0, 2.0]]),
+    (JSON, '{"instances": [1, 2], "note": tru}', "malformed"),
+    (JSON, '{"instances": [1, 2]}, "checksum": 0', "malformed"),
+    (JSON, '{}], "parts": [{}, {"instances": [1, 2]}', "malformed"),
+    (JSON, '{"instances": [1, 2]}}', "malformed"),
     (JSON, "[]", "width"),
     (JSON, "[[1, 2], []]", "width"),
     (JSON, '{"Instances": [1, 2]}', "malformed"),
@@ -124,6 +132,42 @@ def test_uploads_cannot_land_outside_their_root_or_out_of_sight(spark, tmp_path)
     assert read_payment_files(spark, str(root)).count() == 4
 
 
+def test_names_that_flatten_alike_stay_apart_and_the_quarantine_has_the_real_ones(spark, tmp_path, output):
+    names = [("shop/eu", "münchen.csv"), ("shop-eu", "mönchen.csv"), ("shopéeu", "é" * 300 + ".csv")]
+    uploads = local_table(spark, [(number, *name, "Amount\nabc") for number, name in enumerate(names)], UPLOAD_SCHEMA)
+    land_uploads(uploads, str(tmp_path / "landing"))
+    assert len(list((tmp_path / "landing").iterdir())) == 3
+    ingest_files(spark, str(tmp_path / "landing"), output, uploads)
+    assert_rows(quarantine_table(spark, output).read().select("file_name"), [("/".join(name),) for name in names])
+
+
+def test_a_carriage_return_ends_a_line_only_before_a_line_feed(spark, tmp_path, output):
+    endings = {"\r\n": [None], "": [None], "\r": ["not_numeric"], "\r\r\n": ["not_numeric"], "\n\r": [None, "not_numeric"]}
+    contents = [(f"{mark}Amount\r\n1{ending}", problems) for mark in ("", BYTE_ORDER_MARK) for ending, problems in endings.items()]
+    for number, (content, _) in enumerate([*contents, ("Amount\r", [])]):
+        (tmp_path / f"{number:02}.csv").write_bytes(content.encode())
+    ingested = rows_of(ingest_files(spark, str(tmp_path), output), "source_file", "line_no", "problem")
+    assert [line[1:] for line in ingested] == [line for _, problems in contents for line in enumerate(problems, start=1)]
+
+
+def test_splits_of_a_file_do_not_depend_on_its_order_or_its_name(spark, tmp_path):
+    lines, assigned = [f"{n},{int(n % 10 == 0)}" for n in range(100)], []
+    for name, ordered in (("one.csv", lines), ("moved.csv", lines[::-1])):
+        (tmp_path / name).write_text("\n".join(["V1,Class", *ordered]))
+        stored = prepare_splits(read_payment_files(spark, str(tmp_path / name)), f"{tmp_path}/prepared-{name}")
+        assigned.append(rows_of(stored, "v1", "split"))
+    assert assigned[0] == assigned[1] and len(assigned[0]) == 100
+
+
+def test_lines_are_numbered_without_a_shuffle_and_old_files_dropped_before_theirs(spark, tmp_path, tiny_tables):
+    (tmp_path / "cards.csv").write_text("Amount\n1\n")
+    reading = read_payment_files(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan text" in reading and "partitioning" not in reading
+    choosing = read_newest_files(spark, tiny_tables)._jdf.queryExecution().executedPlan().toString()
+    _, below_the_only_shuffle = choosing.split("Exchange")
+    assert "WindowGroupLimit" in below_the_only_shuffle
+
+
 def test_only_the_newest_files_are_read_and_aligned_by_name(spark, tmp_path):
     contents = {"old.csv": "V1,V2\n0,0", "day [1].csv": "V1,Amount\n1,10", "sub/day 2%.CSV": "Amount,x,V1\n20,,2"}
     for age, (name, content) in enumerate(contents.items()):
