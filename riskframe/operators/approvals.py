@@ -1,5 +1,7 @@
 """Judging a batch of approve, reject and set commands against one snapshot of the registry."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from riskframe.functions.literals import double
@@ -26,9 +28,9 @@ WRITTEN_APPROVAL = f"""
     CASE outcome WHEN 'approved' THEN '{APPROVED}' WHEN 'rejected' THEN '{REJECTED}' WHEN 'set' THEN new_approval END"""
 
 
-def screen_decisions(decisions: DataFrame, versions: DataFrame) -> DataFrame:
+def screen_decisions(decisions: DataFrame, versions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each decision once, with its model's group and metrics, and as much of its ``outcome`` as needs no champion."""
-    models = with_metrics(versions, AUDITED_METRICS).select("model_id", "group_id", *AUDITED_METRICS)
+    models = with_metrics(versions, AUDITED_METRICS).select("model_id", "group_id", *AUDITED_METRICS, *keep)
     return lookup(decisions.dropDuplicates(["decision_id"]), models, ["model_id"], salt_by=["decision_id"]).selectExpr(
         "*",
         f"""CASE WHEN group_id IS NULL THEN 'unknown_model'
@@ -41,22 +43,26 @@ def screen_decisions(decisions: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
+def settled_outcome(margin: float) -> str:
+    """SQL for a screened decision's final outcome, given ``champion_model_id`` and ``champion_auprc``."""
+    loses = f"model_id != champion_model_id AND avg_precision - champion_auprc < {double(margin)}"
+    return f"IF(outcome = '{CONTESTED}', IF({loses}, 'loses_to_champion', 'approved'), outcome)"
+
+
 def judge_decisions(decisions: DataFrame, versions: DataFrame, margin: float = CHAMPION_MARGIN) -> DataFrame:
     """Settle every decision against the champions of the snapshot, and add the ``approval`` that it writes, if any."""
-    loses = f"model_id != champion_model_id AND avg_precision - champion_auprc < {double(margin)}"
+    # The champions are joined to the versions, so that the decisions go through a single join.
+    challenged = with_champion(versions, versions, "model_id")
     return (
-        with_champion(screen_decisions(decisions, versions), versions, "decision_id")
-        .selectExpr(
-            "* EXCEPT (outcome)",
-            f"IF(outcome = '{CONTESTED}', IF({loses}, 'loses_to_champion', 'approved'), outcome) AS outcome",
-        )
+        screen_decisions(decisions, challenged, keep=["champion_model_id", "champion_auprc"])
+        .selectExpr("* EXCEPT (outcome)", f"{settled_outcome(margin)} AS outcome")
         .selectExpr("*", f"{WRITTEN_APPROVAL} AS approval")
     )
 
 
 def final_approvals(judged: DataFrame) -> DataFrame:
-    """The last effective decision about each model: its ``approval``, ``decision_id`` and ``reason``."""
-    last = "max_by(struct(approval, decision_id, reason), struct(decided_at, decision_id)) AS last"
+    """The last effective decision about each model: its ``approval``, ``decided_at``, ``decision_id`` and ``reason``."""
+    last = "max(struct(decided_at, decision_id, approval, reason)) AS last"
     return aggregate(judged.where("approval IS NOT NULL"), ["model_id"], last).select("model_id", "last.*")
 
 

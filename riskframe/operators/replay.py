@@ -1,91 +1,90 @@
 """Replaying registry commands in order, so that each approval faces the champion that earlier ones left.
 
 Groups are independent, but within a group the order matters, and one group may hold a large share of all commands.
-So the commands are range-partitioned by group and time, which cuts a long history into consecutive stretches. All
+So the commands are range-partitioned by group and time, which cuts a long history into consecutive stretches. The
 stretches are replayed side by side from a guess at their opening state. The guesses are then corrected from the
-stretches before, and the replay is repeated until none changes, at which point it equals a sequential one.
+stretches before, and those stretches whose opening changed are replayed, until the result equals a sequential one.
 
-Each pass settles at least one more stretch of every history, and as unconditional commands overwrite what went
-before, two or three passes usually settle all. Only a state of at most 50 versions per partition is ever collected.
+Only commands that can change a champion are gone through one by one. All others get theirs from a window. Each pass
+settles at least one more stretch of every history, and as unconditional commands overwrite what went before, two or
+three passes usually settle all. Only a state of at most 50 versions per stretch is ever collected.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from riskframe.operators.aggregates import stack
-from riskframe.operators.approvals import CONTESTED, WRITTEN_APPROVAL, screen_decisions
+from riskframe.operators.aggregates import aggregate, stack
+from riskframe.operators.approvals import CONTESTED, WRITTEN_APPROVAL, screen_decisions, settled_outcome
 from riskframe.operators.partitioning import lookup
 from riskframe.operators.registry import APPROVED, CHAMPION_MARGIN, LOOK_BACK, latest_versions, with_metrics
 from riskframe.session import tasks_for
-from riskframe.sources.storage import checkpointed, materialize
+from riskframe.sources.local import local_table
+from riskframe.sources.storage import materialize
 
 _ORDER = ("group_id", "decided_at", "decision_id")
 _COMMANDS_PER_STRETCH = (500, 1_000_000)
+_CAN_CHANGE_CHAMPION = f"rank_no IS NOT NULL AND (outcome = '{CONTESTED}' OR approves IS NOT NULL)"
 
-# A group's contenders by their rank among its newest versions: (model_id, average precision) if approved, else None.
-Standing = dict[int, tuple[int, float] | None]
+_CHANGES = "stretch INT, rank_no INT, model_id BIGINT, auprc DOUBLE"
+_REIGNS = "stretch INT, group_id BIGINT, step BIGINT, champion_model_id BIGINT, champion_auprc DOUBLE"
+
+# A group's contenders by their rank among its newest versions: (model_id, average precision) if approved, else _NOBODY.
+Holder = tuple[int | None, float | None]
+Standing = dict[int, Holder]
+_NOBODY = (None, None)
+
+# A stretch and one of its groups.
+Place = tuple[int, int]
 
 
 class _Command(NamedTuple):
     stretch: int
-    group_id: int | None
+    group_id: int
+    step: int
     model_id: int
-    rank_no: int | None
+    rank_no: int
     auprc: float
-    outcome: str
     approves: bool | None
 
 
-class _Replay:
-    """The state of one task as it goes through its sorted commands."""
-
-    def __init__(self, openings: Mapping[tuple[int, int], Standing], margin: float):
-        self.openings, self.margin = openings, margin
-        self.place: tuple[int, int | None] | None = None
-        self.approved: Standing = {}
-        self.changes: Standing = {}
-
-    def apply(self, command: _Command) -> tuple[int | None, str]:
-        """Carry out a command, and return the champion before it and its outcome."""
-        if self.place != (command.stretch, command.group_id):
-            self.place = (command.stretch, command.group_id)
-            self.approved, self.changes = dict(self.openings.get(self.place, {})), {}
-
-        champion, champion_auprc = self.approved[min(self.approved)] if self.approved else (None, None)
-        outcome, approves = command.outcome, command.approves
-        if outcome == CONTESTED:
-            wins = champion in (None, command.model_id) or command.auprc - champion_auprc >= self.margin
-            outcome, approves = ("approved", True) if wins else ("loses_to_champion", None)
+def _replay(
+    commands: pa.Table, openings: Mapping[Place, Standing], margin: float
+) -> Iterator[tuple[_Command, Holder, Holder]]:
+    """Each command that takes effect, with who holds its rank afterwards and who is champion then."""
+    ordered, place, approved = commands.sort_by("step"), None, {}
+    for command in map(_Command._make, zip(*(ordered[name].to_pylist() for name in _Command._fields))):
+        if place != (place := (command.stretch, command.group_id)):
+            approved = dict(openings.get(place, {}))
+        if command.approves is None and approved:
+            champion, champion_auprc = approved[min(approved)]
+            if champion != command.model_id and command.auprc - champion_auprc < margin:
+                continue
+        if command.approves is False:
+            approved.pop(command.rank_no, None)
+        else:
+            approved[command.rank_no] = (command.model_id, command.auprc)
+        yield command, approved.get(command.rank_no, _NOBODY), approved[min(approved)] if approved else _NOBODY
 
-        if command.rank_no is not None and approves:
-            self.approved[command.rank_no] = self.changes[command.rank_no] = (command.model_id, command.auprc)
-        elif command.rank_no is not None and approves is not None:
-            self.approved.pop(command.rank_no, None)
-            self.changes[command.rank_no] = None
-        return champion, outcome
 
-    def apply_all(self, batch: pa.RecordBatch) -> list[tuple[int | None, str]]:
-        """Carry out the commands of an Arrow batch."""
-        columns = (batch[name].to_pylist() for name in _Command._fields)
-        return [self.apply(_Command(*values)) for values in zip(*columns)]
+def _as_table(rows: Sequence[tuple], schema: pa.Schema) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
 def _timeline(decisions: DataFrame, versions: DataFrame, stretches: int | None) -> DataFrame:
-    """All commands in replay order. The approvals of the snapshot come first, as commands without a time or an id."""
+    """All commands with their ``stretch`` and ``step``. The snapshot's approvals come first, without a time or an id."""
     contenders = latest_versions(versions, LOOK_BACK).where("status = 'Completed'")
     given = with_metrics(contenders.where(f"approval = '{APPROVED}'"), ["avg_precision"]).selectExpr(
         "group_id", "model_id", "rank_no", "avg_precision", "'approved' AS outcome"
     )
-    sent = lookup(
-        screen_decisions(decisions, versions),
-        contenders.select("model_id", "rank_no"),
-        ["model_id"],
-        salt_by=["decision_id"],
-    )
+    screened = materialize(screen_decisions(decisions, versions).drop("approver", "reason"))
+    sent = lookup(screened, contenders.select("model_id", "rank_no"), ["model_id"], salt_by=["decision_id"])
     commands = stack([sent, given]).selectExpr(
         *_ORDER,
         "model_id",
@@ -97,44 +96,58 @@ def _timeline(decisions: DataFrame, versions: DataFrame, stretches: int | None)
     stored = materialize(commands)
     stretches = stretches or tasks_for(stored.sparkSession, stored.count(), *_COMMANDS_PER_STRETCH)
     ordered = stored.repartitionByRange(stretches, *_ORDER).sortWithinPartitions(*_ORDER)
-    # The checkpoint fixes the partitions and their order, so every pass and every retry sees the same stretches.
-    return checkpointed(ordered.withColumn("stretch", F.spark_partition_id()))
-
-
-def _next_openings(
-    timeline: DataFrame, openings: Mapping[tuple[int, int], Standing], margin: float
-) -> dict[tuple[int, int], Standing]:
-    """Replay every stretch, and chain the changes at their ends into opening states for the stretches that follow."""
-
-    def ends(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        replay, first_group = _Replay(openings, margin), None
-        for batch in filter(len, batches):
-            groups = batch["group_id"]
-            first_group = groups[0].as_py() if first_group is None else first_group
-            # Only the last group can go on in the next stretch.
-            replay.apply_all(batch.slice(groups.index(groups[-1]).as_py()))
-        if replay.place:
-            changes = [(rank_no, *(holder or (None, None))) for rank_no, holder in replay.changes.items()]
-            change_type = pa.struct([("rank_no", pa.int64()), ("model_id", pa.int64()), ("auprc", pa.float64())])
-            stretch, last_group = replay.place
-            yield pa.record_batch(
-                [[stretch], [first_group], [last_group], pa.array([changes], pa.list_(change_type))],
-                names=["stretch", "first_group", "last_group", "changes"],
-            )
-
-    summaries = timeline.where("group_id IS NOT NULL").mapInArrow(
-        ends,
-        "stretch BIGINT, first_group BIGINT, last_group BIGINT, "
-        "changes ARRAY<STRUCT<rank_no: BIGINT, model_id: BIGINT, auprc: DOUBLE>>",
-    )
-    following, group, standing = {}, None, {}
-    for stretch, first_group, last_group, changes in sorted(summaries.collect()):
-        if first_group == group:
-            following[stretch, group] = standing
-        carried = standing if last_group == group else {}
-        merged = {**carried, **{rank_no: (model_id, auprc) for rank_no, model_id, auprc in changes}}
-        group, standing = last_group, {rank_no: holder for rank_no, holder in merged.items() if holder[0] is not None}
-    return following
+    # Writing fixes the stretches and their order for every pass and every retry, and lets a pass skip settled ones.
+    return materialize(ordered.withColumns({"stretch": F.spark_partition_id(), "step": F.monotonically_increasing_id()}))
+
+
+def _closing_changes(
+    timeline: DataFrame, places: Sequence[Place], openings: Mapping[Place, Standing], margin: float
+) -> dict[int, Standing]:
+    """Replay the given places, and return by stretch the ranks that each has changed."""
+    spark, schema = timeline.sparkSession, to_arrow_schema(StructType.fromDDL(_CHANGES))
+
+    def summarise(commands: pa.Table) -> pa.Table:
+        last = {(command.stretch, command.rank_no): holder for command, holder, _ in _replay(commands, openings, margin)}
+        return _as_table([(*rank, *holder) for rank, holder in last.items()], schema)
+
+    changes = {stretch: {} for stretch, _ in places}
+    wanted = F.broadcast(local_table(spark, places, "stretch INT, group_id BIGINT"))
+    commands = timeline.where(F.col("stretch").isin(list(changes))).where(_CAN_CHANGE_CHAMPION).join(wanted, wanted.columns)
+    for stretch, rank_no, *holder in commands.groupBy("stretch").applyInArrow(summarise, _CHANGES).collect():
+        changes[stretch][rank_no] = tuple(holder)
+    return changes
+
+
+def _settle_openings(timeline: DataFrame, margin: float) -> dict[Place, Standing]:
+    """The standing with which a group enters each stretch in which its history goes on."""
+    grouped = timeline.where("group_id IS NOT NULL")
+    spans = sorted(aggregate(grouped, ["stretch"], "min(group_id) AS first", "max(group_id) AS last").collect())
+    handovers = {
+        (before.stretch, before.last): (after.stretch, after.first)
+        for before, after in pairwise(spans)
+        if before.last == after.first
+    }
+    openings, changes, stale = {}, {}, list(handovers)
+    while stale:
+        changes |= _closing_changes(timeline, stale, openings, margin)
+        assumed, openings = openings, {}
+        for giver, taker in handovers.items():
+            merged = openings.get(giver, {}) | changes[giver[0]]
+            openings[taker] = {rank_no: holder for rank_no, holder in merged.items() if holder != _NOBODY}
+        stale = [place for place in handovers if openings.get(place, {}) != assumed.get(place, {})]
+    return openings
+
+
+def _reigns(timeline: DataFrame, openings: Mapping[Place, Standing], margin: float) -> DataFrame:
+    """The champion at the opening of each stretch, and after each command that took effect."""
+    schema = to_arrow_schema(StructType.fromDDL(_REIGNS))
+
+    def successions(commands: pa.Table) -> pa.Table:
+        return _as_table([(*command[:3], *champion) for command, _, champion in _replay(commands, openings, margin)], schema)
+
+    inherited = [(*place, -1, *standing[min(standing)]) for place, standing in openings.items() if standing]
+    won = timeline.where(_CAN_CHANGE_CHAMPION).select(*_Command._fields).groupBy("stretch").applyInArrow(successions, _REIGNS)
+    return won.union(local_table(timeline.sparkSession, inherited, _REIGNS))
 
 
 def replay_decisions(
@@ -142,18 +155,14 @@ def replay_decisions(
 ) -> DataFrame:
     """For each decision, taken in order of time and id: its group's ``champion_before`` it, and its ``outcome``."""
     timeline = _timeline(decisions, versions, stretches)
-    openings = {}
-    while (corrected := _next_openings(timeline, openings, margin)) != openings:
-        openings = corrected
-
-    def outcomes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        replay = _Replay(openings, margin)
-        for batch in filter(len, batches):
-            champions, results = zip(*replay.apply_all(batch))
-            yield pa.record_batch(
-                [batch["decision_id"], pa.array(champions, pa.int64()), pa.array(results, pa.string())],
-                names=["decision_id", "champion_before", "outcome"],
-            )
-
-    replayed = timeline.mapInArrow(outcomes, "decision_id BIGINT, champion_before BIGINT, outcome STRING")
-    return replayed.where("decision_id IS NOT NULL")
+    reigns = _reigns(timeline, _settle_openings(timeline, margin), margin).selectExpr(
+        "stretch", "group_id", "step", "struct(champion_model_id, champion_auprc) AS reign"
+    )
+    so_far = "PARTITION BY stretch, group_id ORDER BY step, reign IS NOT NULL ROWS UNBOUNDED PRECEDING"
+    return (
+        stack([timeline, reigns])
+        .selectExpr("decision_id", "model_id", "auprc", "outcome", f"last(reign, true) OVER ({so_far}) AS reign")
+        .where("decision_id IS NOT NULL")
+        .selectExpr("*", "auprc AS avg_precision", "reign.*")
+        .selectExpr("decision_id", "champion_model_id AS champion_before", f"{settled_outcome(margin)} AS outcome")
+    )

@@ -82,3 +82,10 @@ def resolve_deployments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which version each deployment request puts on its endpoint, with what canary share, and whether it is live."""
     requests = read_table(spark, sf_dir, "deploy_requests")
     return governance.deploy(requests, _versions(spark, sf_dir), new_folder(spark, "deployments"))
+
+
+def roll_back_failing_canaries(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each canary deployment's calls and first error spike, and whether it is kept or falls back to the champion."""
+    requests, calls = (read_table(spark, sf_dir, name) for name in ("deploy_requests", "invocations"))
+    verdicts = governance.roll_back_canaries(requests, _versions(spark, sf_dir), calls, new_folder(spark, "rollbacks"))
+    return verdicts.select("deploy_id", "endpoint", "n_calls", "spike_start", "outcome", "final_model_id")

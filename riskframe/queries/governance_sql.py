@@ -159,3 +159,21 @@ RESOLVED_DEPLOYMENTS = f"""
            outcome = 'deployed' AND row_number() OVER (
                PARTITION BY endpoint, outcome ORDER BY requested_at DESC, deploy_id DESC) = 1 AS is_live
     FROM resolved"""
+
+CANARY_VERDICTS = f"""
+    WITH spans AS (
+        SELECT *, lead(requested_at) OVER (PARTITION BY endpoint ORDER BY requested_at, deploy_id) AS replaced_at
+        FROM ({RESOLVED_DEPLOYMENTS}) JOIN deploy_requests USING (deploy_id, endpoint) WHERE outcome = 'deployed'),
+    periods AS (
+        SELECT deploy_id, to_timestamp(floor(epoch(ts) / 300) * 300) AS period_start, count(*) AS n_calls,
+               sum(errors_4xx) > 10 OR sum(errors_5xx) > 1 AS spikes
+        FROM spans JOIN (SELECT DISTINCT * FROM invocations WHERE variant_name = 'Challenger') USING (endpoint)
+        WHERE ts >= requested_at AND (replaced_at IS NULL OR ts < replaced_at) GROUP BY ALL),
+    traffic AS (
+        SELECT deploy_id, sum(n_calls)::BIGINT AS n_served, min(period_start) FILTER (spikes) AS spike_start
+        FROM periods GROUP BY deploy_id)
+    SELECT deploy_id, endpoint, coalesce(n_served, 0) AS n_calls, spike_start,
+           CASE WHEN spike_start IS NOT NULL THEN 'rolled_back' WHEN n_served IS NULL THEN 'no_traffic'
+                ELSE 'kept' END AS outcome,
+           IF(spike_start IS NULL, model_id, champion_model_id) AS final_model_id
+    FROM spans LEFT JOIN traffic USING (deploy_id) WHERE champion_model_id IS NOT NULL"""

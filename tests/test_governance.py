@@ -2,10 +2,11 @@
 
 import json
 import random
+from itertools import pairwise
 
 import pytest
 
-from riskframe.operators import registry
+from riskframe.operators import registry, replay
 from riskframe.operators.registry import APPROVED, PENDING, REJECTED
 from riskframe.operators.replay import replay_decisions
 from riskframe.plans import governance
@@ -71,6 +72,7 @@ def test_only_top_level_numbers_of_whole_reports_are_metrics(spark):
     reports = {
         '{"recall": 1}': 1.0,
         ' {"recall": 7.5e-1, "Recall": 0}\n': 0.75,
+        '{"note": 1, "note": 1, "recall": 0.5}': 0.5,
         '{"recall": "0.9"}': None,
         '{"recall": true}': None,
         '{"nested": {"recall": 0.9}}': None,
@@ -119,6 +121,15 @@ def test_decisions_are_merged_and_audited_once(spark, output):
     assert rows_of(log, "decision_id", "approver", "avg_precision") == [(2, "unknown", 0.9), (5, "sam", 0.86)]
 
 
+def test_a_late_older_decision_does_not_overwrite_a_newer_one(spark, output):
+    versions = local_table(spark, [version(1)], VERSION_SCHEMA)
+    batches = [decision(9, 1, forced=True, decided_at=at(0)), decision(2, 1, "reject", decided_at=at(86_400))]
+    for name, arrivals in (("in order", batches), ("late", batches[::-1])):
+        for batch in arrivals:
+            merged = governance.apply_decisions(local_table(spark, [batch], DECISION_SCHEMA), versions, f"{output}/{name}")
+        assert rows_of(merged, "approval", "decided_at", "decision_id") == [(REJECTED, at(86_400), 2)]
+
+
 def test_runs_are_registered_once_and_numbered_on(spark, output):
     existing = [version(7, APPROVED, 0.9), version(8, APPROVED, 0.99, group_id=2)]
     versions = local_table(spark, existing, VERSION_SCHEMA)
@@ -176,6 +187,31 @@ def test_refused_and_late_requests_leave_an_endpoint_alone(spark, output):
     ]
 
 
+def test_a_canary_is_rolled_back_once_and_only_for_its_own_errors(spark, output):
+    versions = local_table(spark, [version(1, APPROVED)], VERSION_SCHEMA)
+    starts = [(1, "shop", 0), (2, "shop", 450), (3, "shop", 450), (4, "bank", 0)]
+    requests = [(number, at(start), name, 1, None, None, 10, 9) for number, name, start in starts]
+    # By id: the second, and the client and server errors.
+    errors = [(1, -1, 99, 99), (2, 0, 10, 1), (2, 0, 10, 1), (3, 449, None, 1), (4, 450, None, 1), (5, 900, 11, None)]
+    calls = [(number, at(second), at(second), "shop", "Challenger", 1.0, *counts) for number, second, *counts in errors]
+    calls.append((6, at(5), at(5), "bank", "Champion", 1.0, 99, 99))
+    tables = local_table(spark, requests, DEPLOY_SCHEMA), versions, local_table(spark, calls, TABLE_SCHEMAS["invocations"])
+    for _ in range(2):
+        verdicts = governance.roll_back_canaries(*tables, output)
+
+    assert rows_of(verdicts, "deploy_id", "n_calls", "spike_start", "outcome", "final_model_id") == [
+        (1, 2, None, "kept", 1),
+        (2, 0, None, "no_traffic", 1),
+        (3, 2, at(900), "rolled_back", 9),
+        (4, 0, None, "no_traffic", 1),
+    ]
+    assert rows_of(spark.read.json(f"{output}/rollbacks"), "deploy_id", "errors_4xx", "errors_5xx") == [(3, 11, 0)]
+    assert rows_of(governance.endpoints_table(spark, output).read(), "endpoint", "variants") == [
+        ("bank", (("Champion", 9, 90), ("Challenger", 1, 10))),
+        ("shop", (("Champion", 9, 100),)),
+    ]
+
+
 @pytest.fixture(scope="module")
 def busy_history():
     """One group has most of the commands, many at the same instant, so its history spans many stretches."""
@@ -198,10 +234,20 @@ def busy_history():
     return decisions + decisions[:20], versions
 
 
-def test_replay_in_many_stretches_equals_a_sequential_one(spark, busy_history):
+def test_replay_in_many_stretches_equals_a_sequential_one_and_leaves_settled_ones_alone(spark, busy_history, monkeypatch):
     decisions, versions = busy_history
+    replay_places, replayed = replay._closing_changes, []
+
+    def recording(timeline, places, openings, margin):
+        replayed.append({place: openings.get(place, {}) for place in places})
+        return replay_places(timeline, places, openings, margin)
+
+    monkeypatch.setattr(replay, "_closing_changes", recording)
     frames = local_table(spark, decisions, DECISION_SCHEMA), local_table(spark, versions, VERSION_SCHEMA)
     assert_rows(replay_decisions(*frames, stretches=24), replay_one_by_one(decisions, versions)[0])
+    assert len(replayed[-1]) < len(replayed[0])
+    for earlier, later in pairwise(replayed):
+        assert all(opening != earlier.get(place) for place, opening in later.items())
 
 
 def test_a_stretch_that_changes_no_champion_still_knows_the_reigning_one(spark):
