@@ -28,7 +28,7 @@ HIGH_PSI = 0.25
 TRAINING_FRAUD_RATE = 0.02
 
 # Shares and rates are raised to at least this, so that an empty bin still has a logarithm.
-_FLOOR = 1e-6
+SHARE_FLOOR = 1e-6
 
 _PROFILE_SCHEMA = (
     "series INT, feature STRING, bin_no INT, lower_edge DOUBLE, upper_edge DOUBLE, "
@@ -176,9 +176,10 @@ def feature_psi(profile: BaselineProfile, recent: DataFrame, by: Sequence[str] =
     With at least one ``by`` column, ``recent`` may be a stream.
     """
     features, width = profile.features, _width(profile.edges)
-    expected = _flat([[max(share, _FLOOR) for share in profile.shares(feature)] for feature in features], width, _FLOOR)
+    floored = [[max(share, SHARE_FLOOR) for share in profile.shares(feature)] for feature in features]
+    expected = _flat(floored, width, SHARE_FLOOR)
     terms = (
-        f"zip_with(transform(shares, share -> greatest(share, {double(_FLOOR)})), "
+        f"zip_with(transform(shares, share -> greatest(share, {double(SHARE_FLOOR)})), "
         f"slice({expected}, series * {width} + 1, {width}), (a, e) -> (a - e) * ln(a / e))"
     )
     edges = _flat([profile.edges[feature] for feature in features], width, math.inf)
@@ -212,24 +213,31 @@ def watched(psi: DataFrame, watch_list: Sequence[str] = WATCH_LIST) -> DataFrame
 
 
 def label_drift(
-    recent: DataFrame, by: Sequence[str] = (), training_rate: float = TRAINING_FRAUD_RATE, multiplier: float = 2.0
+    recent: DataFrame,
+    by: Sequence[str] = (),
+    training_rate: float = TRAINING_FRAUD_RATE,
+    multiplier: float = 2.0,
+    weight: str = "1L",
 ) -> DataFrame:
     """Whether the fraud rate of the labelled rows has risen or fallen by ``multiplier`` against the training rate.
 
-    Rows without labels never drift, and a frame without a label column is reported as not ``available``.
+    Rows without labels never drift, and a frame without a label column is reported as not ``available``. ``weight`` is
+    SQL for the number of payments that a row stands for.
     """
     available = "label" in recent.columns
     label = present("label") if available else double(None)
     drifted = f"(rate_ratio >= {double(multiplier)} OR rate_ratio <= {double(1 / multiplier)}) IS TRUE"
     unknown = "unknown, as no payment is labelled yet" if available else "unavailable, as there is no label column"
     recent_rate = f"IF(n_labelled = 0, '{unknown}', format_string('%.4f%%', 100 * recent_fraud_rate))"
+    n_labelled = f"coalesce(sum(IF({label} IS NULL, 0, {weight})), 0)"
+    rate = f"try_divide(sum({label} * {weight}), {n_labelled})"
     return aggregate(
         recent,
         by,
-        "count(*) AS n_rows",
-        f"count({label}) AS n_labelled",
-        f"avg({label}) AS recent_fraud_rate",
-        f"avg({label}) / {double(max(training_rate, _FLOOR))} AS rate_ratio",
+        f"coalesce(sum({weight}), 0) AS n_rows",
+        f"{n_labelled} AS n_labelled",
+        f"{rate} AS recent_fraud_rate",
+        f"{rate} / {double(max(training_rate, SHARE_FLOOR))} AS rate_ratio",
     ).selectExpr(
         "*",
         f"{drifted} AS drifted",

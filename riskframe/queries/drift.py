@@ -11,11 +11,12 @@ from riskframe.models.explain import shap_importance
 from riskframe.operators import drift, requests
 from riskframe.operators.partitioning import spread
 from riskframe.operators.prepare import name_features
-from riskframe.plans import monitoring
+from riskframe.plans import feeds, monitoring, traffic
 from riskframe.schema import CHAMPION
 from riskframe.sources.storage import new_folder
 from riskframe.sources.tables import read_table, stream_table
 from riskframe.streaming.drift import start_window_psi, window_psi_table
+from riskframe.streaming.serving import start_serving
 
 
 def _baseline(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -115,6 +116,25 @@ def monitor_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def monitor_csv_feeds(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Drift of each folder's five newest CSV uploads against its older ones, on the columns that their headers name."""
+    folder = new_folder(spark, "feed-monitoring")
+    return feeds.monitor_uploads(read_table(spark, sf_dir, "csv_files"), folder, datetime.now(timezone.utc))
+
+
+def monitor_served_traffic(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Serve the request stream, then give each endpoint's daily traffic and drift from what was captured."""
+    folder, baseline = new_folder(spark, "served-traffic"), _baseline(spark, sf_dir)
+    champion = find_bundle(read_table(spark, sf_dir, "model_bundles"), CHAMPION)
+    drift.fit_baseline(baseline, champion.features).save(spark, folder)
+    start_serving(stream_table(spark, sf_dir, "scoring_requests"), folder, champion).awaitTermination()
+    return traffic.monitor_captures(spark, drift.BaselineProfile.load(spark, folder), folder, folder).selectExpr(
+        *("endpoint", "capture_date", "n_requests", "n_refused", "n_instances", "n_flagged", "psi_max", "psi_mean"),
+        "get(top_features, 0).feature AS top_feature",
+        "action_taken",
+    )
+
+
 def drift_metric_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each portfolio's drift figures as named metric points, appended to a metric table."""
     folder, now = new_folder(spark, "drift-metrics"), datetime.now(timezone.utc)

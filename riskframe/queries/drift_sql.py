@@ -1,7 +1,17 @@
 """The results of ``riskframe.queries.drift`` in DuckDB SQL."""
 
 from riskframe.operators.drift import WATCH_LIST
-from riskframe.queries.shared_sql import PAYMENTS, REQUESTS, SEVERITY, cells, without_nan
+from riskframe.queries.shared_sql import (
+    PAYMENTS,
+    REQUESTS,
+    SEVERITY,
+    UPLOADS,
+    cells,
+    csv_fields,
+    number,
+    tree_scores,
+    without_nan,
+)
 from riskframe.schema import FEATURES
 
 _CAPTURED = f"({without_nan('recent_transactions', FEATURES)})"
@@ -50,6 +60,11 @@ def _drift(recent: str) -> str:
                   FROM recent GROUP BY grp) USING (grp))"""
 
 
+def _bin_share(values: str) -> str:
+    inside = f"len([x FOR x IN {values} IF x > low AND x <= high])"
+    return f"greatest(IF(len({values}) = 0, isinf(low)::INT, {inside} / len({values})), 1e-6)"
+
+
 def _drift_by(group: str) -> str:
     return _drift(f"SELECT *, {group} AS grp FROM {_CAPTURED}")
 
@@ -70,10 +85,8 @@ MOST_DRIFTED_FEATURES = f"""
     WITH {_drift_by("portfolio_id")}
     SELECT grp AS portfolio_id, rank_no, feature, psi, severity FROM drift WHERE rank_no <= 10"""
 
-_SERVED = f"""
-    SELECT endpoint AS grp, NULL::INT AS label,
-           {", ".join(f"features[{place}] AS {name}" for place, name in enumerate(FEATURES, start=1))}
-    FROM instances"""
+_NAMED_FEATURES = ", ".join(f"features[{place}] AS {name}" for place, name in enumerate(FEATURES, start=1))
+_SERVED = f"SELECT endpoint AS grp, NULL::INT AS label, {_NAMED_FEATURES} FROM instances"
 
 ENDPOINT_PSI = f"""
     WITH {REQUESTS}, {_drift(_SERVED)}
@@ -117,3 +130,52 @@ DAILY_DRIFT_HISTORY = f"""
            IF(psi_max >= 0.25, ['feature_psi'], []) || IF({_LABEL_DRIFTED}, ['fraud_rate'], []) AS reasons,
            IF(len(reasons) = 0, 'none', 'alert_sent') AS action_taken
     FROM overall"""
+
+DAILY_ENDPOINT_DRIFT = f"""
+    WITH RECURSIVE {REQUESTS},
+    days AS (
+        SELECT request_id, verdict, {{endpoint: endpoint, day: make_timestamp(epoch_us(received_at))::DATE}} AS grp
+        FROM requests),
+    vectors AS (SELECT [request_id, instance_no] AS id, grp, features FROM instances JOIN days USING (request_id)),
+    {tree_scores("vectors")},
+    {_drift(f"SELECT grp, NULL::INT AS label, {_NAMED_FEATURES} FROM vectors")},
+    traffic AS (SELECT grp, count(*) AS n_requests, count(*) FILTER (verdict != 'ok') AS n_refused FROM days GROUP BY grp),
+    flagged AS (
+        SELECT grp, sum(prediction)::BIGINT AS n_flagged
+        FROM model_scores JOIN vectors USING (id) WHERE bundle_name = 'Champion' GROUP BY grp)
+    SELECT grp.endpoint AS endpoint, grp.day AS capture_date, n_requests, n_refused, coalesce(n_rows, 0) AS n_instances,
+           coalesce(n_flagged, 0) AS n_flagged, psi_max, psi_mean, feature AS top_feature,
+           IF(psi_max >= 0.25, 'alert_sent', 'none') AS action_taken
+    FROM traffic LEFT JOIN flagged USING (grp) LEFT JOIN overall USING (grp)
+    LEFT JOIN (SELECT grp, feature FROM drift WHERE rank_no = 1) USING (grp)"""
+
+FEED_PSI = f"""
+    WITH {UPLOADS},
+    titles AS (SELECT folder, file_rank <= 5 AS is_recent, unnest(header) AS column_name FROM files),
+    entries AS (SELECT folder, file_rank <= 5 AS is_recent, header, unnest(lines[2:]) AS entry FROM files),
+    fields AS (
+        SELECT folder, is_recent, column_name, parts[list_position(header, column_name)] AS field, {number("field")} AS x
+        FROM (SELECT *, unnest(list_distinct(header)) AS column_name
+              FROM (SELECT *, {csv_fields("entry")} AS parts FROM entries) WHERE len(parts) = len(header))),
+    compared AS (
+        SELECT folder, column_name FROM titles WHERE column_name != 'Class' GROUP BY ALL HAVING count(DISTINCT is_recent) = 2
+        EXCEPT SELECT folder, column_name FROM fields WHERE NOT is_recent AND x IS NULL AND field NOT IN ('', 'NaN')),
+    sides AS (
+        SELECT folder, column_name, coalesce(list(x) FILTER (NOT is_recent AND x IS NOT NULL), []) AS older,
+               coalesce(list(x) FILTER (is_recent AND x IS NOT NULL), []) AS newer,
+               quantile_cont(x, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) FILTER (NOT is_recent) AS deciles
+        FROM compared LEFT JOIN fields USING (folder, column_name) GROUP BY ALL),
+    grid AS (
+        SELECT *, unnest(['-inf'::DOUBLE] || cuts) AS low, unnest(cuts || ['inf'::DOUBLE]) AS high
+        FROM (SELECT *, coalesce(list_sort(list_distinct([round(edge, 9) FOR edge IN deciles])), []) AS cuts FROM sides)),
+    shares AS (
+        SELECT folder, column_name, len(older) AS n_baseline, len(newer) AS n_recent,
+               {_bin_share("older")} AS e, {_bin_share("newer")} AS a
+        FROM grid),
+    drift AS (SELECT folder, column_name, n_baseline, n_recent, sum((a - e) * ln(a / e)) AS psi FROM shares GROUP BY ALL),
+    rates AS (
+        SELECT folder, avg(x) AS recent_fraud_rate, avg(x) / 0.02 AS rate_ratio
+        FROM fields WHERE is_recent AND column_name = 'Class' GROUP BY folder)
+    SELECT folder, column_name, n_baseline, n_recent, psi, {SEVERITY} AS severity, recent_fraud_rate,
+           IF(max(psi) OVER (PARTITION BY folder) >= 0.25 OR {_LABEL_DRIFTED}, 'alert_sent', 'none') AS action_taken
+    FROM drift LEFT JOIN rates USING (folder)"""

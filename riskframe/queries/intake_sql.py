@@ -1,25 +1,12 @@
 """The results of ``riskframe.queries.intake`` in DuckDB SQL."""
 
-from riskframe.queries.shared_sql import DATA_LIST, PAYMENTS, REQUESTS, filled_lines, number
+from riskframe.queries.shared_sql import DATA_LIST, PAYMENTS, REQUESTS, UPLOADS, csv_fields, number
 from riskframe.schema import COMPONENTS, FEATURES, FILE_HEADER
 
-
-def _fields(line: str) -> str:
-    cleaned = r"""regexp_replace(trim(cell, ' ' || chr(9)), '(?s)^"(.*)"$', '\1')"""
-    return f"[{cleaned} FOR cell IN string_split({line}, ',')]"
-
-
-_FILES = f"""
-    files AS (
-        SELECT *, coalesce({_fields("lines[1]")}, []) AS header
-        FROM (SELECT file_id, folder, {filled_lines("regexp_replace(csv_text, '^' || chr(65279), '')")} AS lines,
-                     row_number() OVER (PARTITION BY folder ORDER BY modified_at DESC, file_name, file_id) AS file_rank
-              FROM csv_files WHERE lower(file_name) LIKE '%.csv'))"""
-
 _LINES = f"""
-    {_FILES},
+    {UPLOADS},
     split_lines AS (
-        SELECT *, {_fields("entry")} AS fields
+        SELECT *, {csv_fields("entry")} AS fields
         FROM (SELECT * EXCLUDE (lines), generate_subscripts(lines, 1) - 1 AS line_no, unnest(lines) AS entry FROM files)
         WHERE line_no > 0),
     bound AS (
@@ -46,7 +33,7 @@ NEWEST_FILE_LINES = f"""
     FROM bound WHERE file_rank <= 5 AND len(fields) = len(header)"""
 
 HEADER_CHECKS = f"""
-    WITH {_FILES}
+    WITH {UPLOADS}
     SELECT file_id, len(header)::INT AS n_columns, greatest(len(lines) - 1, 0) AS n_lines,
            list_sort([name FOR name IN {list(FILE_HEADER.values())}
                       IF name != 'Time' AND NOT list_contains(header, name)]) AS missing_columns,

@@ -99,7 +99,7 @@ REQUESTS = f"""
         SELECT *, IF(json_type(document) = 'OBJECT', document -> '$.instances', document) AS payload
         FROM (SELECT DISTINCT *, CASE WHEN json_valid(body) THEN body::JSON END AS document FROM scoring_requests)),
     texts AS (
-        SELECT request_id, endpoint, content_type,
+        SELECT request_id, received_at, endpoint, content_type,
                CASE WHEN content_type = 'text/csv'
                     THEN [[trim(cell, ' ' || chr(9)) FOR cell IN string_split(entry, ',')]
                           FOR entry IN {filled_lines("body")}]
@@ -118,3 +118,17 @@ REQUESTS = f"""
         SELECT request_id, endpoint, content_type, generate_subscripts(parsed, 1)::INT AS instance_no,
                unnest(parsed) AS features
         FROM requests WHERE verdict = 'ok')"""
+
+
+def csv_fields(line: str) -> str:
+    """The fields of a line, without surrounding blanks and quotes."""
+    cleaned = r"""regexp_replace(trim(cell, ' ' || chr(9)), '(?s)^"(.*)"$', '\1')"""
+    return f"[{cleaned} FOR cell IN string_split({line}, ',')]"
+
+
+UPLOADS = f"""
+    files AS (
+        SELECT *, coalesce({csv_fields("lines[1]")}, []) AS header
+        FROM (SELECT file_id, folder, {filled_lines("regexp_replace(csv_text, '^' || chr(65279), '')")} AS lines,
+                     row_number() OVER (PARTITION BY folder ORDER BY modified_at DESC, file_name, file_id) AS file_rank
+              FROM csv_files WHERE lower(file_name) LIKE '%.csv'))"""

@@ -1,10 +1,14 @@
 """Every ready-made job whose result SQL can state is compared with that SQL, as DuckDB runs it."""
 
+import threading
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from riskframe.queries import (
     alerting,
@@ -82,6 +86,8 @@ STATEMENTS = {
     drift.request_traffic_drift: drift_sql.ENDPOINT_PSI,
     drift.label_drift_by_day: drift_sql.DAILY_LABEL_DRIFT,
     drift.monitor_drift: drift_sql.NEWEST_FILES_CHECK,
+    drift.monitor_csv_feeds: drift_sql.FEED_PSI,
+    drift.monitor_served_traffic: drift_sql.DAILY_ENDPOINT_DRIFT,
     drift.drift_metric_rows: drift_sql.PORTFOLIO_METRIC_POINTS,
     drift.drift_history_backfill: drift_sql.DAILY_DRIFT_HISTORY,
     drift.feature_psi_stream: drift_sql.WINDOW_PSI,
@@ -103,6 +109,7 @@ STATEMENTS = {
     governance.approval_audit_log: governance_sql.AUDIT_LOG,
     governance.release_newest_versions: governance_sql.NEWEST_RELEASES,
     governance.resolve_deployments: governance_sql.RESOLVED_DEPLOYMENTS,
+    governance.roll_back_failing_canaries: governance_sql.CANARY_VERDICTS,
 }
 
 # Free text and lots, which SQL cannot state. Other tests cover them.
@@ -113,6 +120,11 @@ UNSTATED_COLUMNS = {
     alerting.lifecycle_alert_stream: "body",
 }
 
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+# Every way in which the jobs make Spark run a plan.
+ACTIONS = {DataFrame: ("collect", "toArrow", "count", "checkpoint"), DataFrameWriter: ("save", "parquet")}
+
 
 @pytest.fixture(scope="module")
 def database(tables):
@@ -124,13 +136,36 @@ def database(tables):
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, tables):
-    """The selected queries' results, computed a few at a time while the tests go through them."""
+def unscalable_steps():
+    """By thread, the steps that no plan may have, as found in each plan just before it is collected or written."""
+    found = defaultdict(list)
+
+    def inspecting(action):
+        def inspect_and_run(target, *arguments, **options):
+            frame = target._df if isinstance(target, DataFrameWriter) else target
+            plan = frame._jdf.queryExecution().sparkPlan().toString()
+            found[threading.get_ident()] += [step for step in UNSCALABLE_STEPS if step in plan]
+            return action(target, *arguments, **options)
+
+        return inspect_and_run
+
+    with pytest.MonkeyPatch.context() as patched:
+        for owner, names in ACTIONS.items():
+            for name in names:
+                patched.setattr(owner, name, inspecting(getattr(owner, name)))
+        yield found
+    # What is left was run by the streams, in threads of their own.
+    assert not any(found.values())
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, tables, unscalable_steps):
+    """The selected queries' results and unscalable steps, computed a few at a time while the tests go through them."""
 
     def compute(query):
         result = query(spark, tables).drop(UNSTATED_COLUMNS.get(query, ""))
         result.collect()
-        return result
+        return result, unscalable_steps.pop(threading.get_ident())
 
     selected = [test.callspec.params["query"] for test in request.session.items if test.module is request.module]
     with ThreadPoolExecutor(4) as pool:
@@ -141,11 +176,9 @@ def results(request, spark, tables):
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(results, database, query):
     expected = database.execute(STATEMENTS[query]).fetchall()
-    result = results[query].result()
+    result, unscalable_steps = results[query].result()
 
     assert result.columns == [column[0] for column in database.description]
     assert expected
     assert_rows(result, expected)
-
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert [step for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if step in plan] == []
+    assert unscalable_steps == []
