@@ -6,7 +6,8 @@
 4. A pair is verified, on the full n-gram sets, at the home of the first band in which it collides, and so only once.
 
 A home with too many texts for one task is cut into slices, and each pair of slices is a *tile* of its own. A tile reports
-its links as a count and a spanning forest, so a group of near copies never turns into rows for all of its pairs.
+its links as a count and a spanning forest, so a group of near copies never turns into rows for all of its pairs. Counting
+every link does take every pair of such a group to be verified. Finding the classes alone does not.
 """
 
 from dataclasses import dataclass
@@ -25,6 +26,9 @@ from riskframe.llm.minhash import Banding, gram_sets, jaccard_matrix, sketch
 from riskframe.operators.partitioning import lookup
 from riskframe.sources.storage import materialize
 
+# Loads are whole numbers, so that every task sums them to the same number of slices.
+_FULL_SLICE = 1 << 20
+
 
 @dataclass(frozen=True)
 class JoinSettings:
@@ -76,26 +80,35 @@ def _visits(sketches: DataFrame, representatives: DataFrame, n_bands: int) -> Da
     )
 
 
-def _prepare(docs: DataFrame, settings: JoinSettings) -> tuple[DataFrame, GroupedData]:
-    """The membership of all documents, and the tiles in which their representatives are compared."""
+def _candidates(docs: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The texts, the membership of all documents, and the visits of their representatives."""
     texts = identified(docs).withColumn("text_hash", F.xxhash64("text"))
     sketches = materialize(_sketches(texts, settings))
     members = materialize(_members(sketches))
-    visits = materialize(_visits(sketches, members.where("doc_id = representative"), settings.banding.bands))
-
-    load = f"least(1D, greatest(1D / {settings.slice_rows}, n_bytes / {settings.slice_bytes}))"
-    sliced = over_groups(visits, ["home"], "doc_id", {"load": ("sum", f"ceil({load} * {1 << 20})")}).selectExpr(
-        "*", f"ceil(load / {1 << 20}) AS n_slices", "pmod(xxhash64(home, doc_id), n_slices) AS slice"
+    visits = _visits(sketches, members.where("doc_id = representative"), settings.banding.bands)
+    return texts, members, materialize(visits)
+
+
+def _tiles(visits: DataFrame, texts: DataFrame, settings: JoinSettings, is_open: str = "true") -> GroupedData:
+    """The tiles in which each visitor that satisfies ``is_open`` faces every other. The rest do not face each other."""
+    load = f"ceil({_FULL_SLICE} * least(1D, greatest(1D / {settings.slice_rows}, n_bytes / {settings.slice_bytes})))"
+    loads = {"open_load": ("sum", f"IF({is_open}, {load}, 0)"), "other_load": ("sum", f"IF({is_open}, 0, {load})")}
+    sliced = over_groups(visits, ["home"], "doc_id", loads, having="open_load > 0").selectExpr(
+        "*",
+        f"ceil(open_load / {_FULL_SLICE}) AS n_open",
+        f"ceil(other_load / {_FULL_SLICE}) AS n_other",
+        "xxhash64(home, doc_id) AS lot",
+        f"IF({is_open}, pmod(lot, n_open), n_open + pmod(lot, n_other)) AS slice",
     )
     tiled = (
         sliced.join(texts, ["doc_id", "text_hash"])
-        .selectExpr("*", "explode(sequence(0, n_slices - 1)) AS facing")
+        .selectExpr("*", f"explode(sequence(0, n_open + IF({is_open}, n_other, 0) - 1)) AS facing")
         .selectExpr(
             *("home", "least(slice, facing) AS low", "greatest(slice, facing) AS high"),
             *("slice", "doc_id", "n_copies", "homes", "text"),
         )
     )
-    return members, tiled.groupBy("home", "low", "high")
+    return tiled.groupBy("home", "low", "high")
 
 
 def _verify(settings: JoinSettings, tile: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
@@ -128,6 +141,20 @@ def _smallest_connected(n_nodes: int, ones: np.ndarray, others: np.ndarray) -> n
     return roots
 
 
+def _link_summaries(tiles: GroupedData, settings: JoinSettings) -> DataFrame:
+    """Per tile and linked ``node``: the smallest id that it is connected to there, and the documents it is linked to."""
+
+    def summarise_links(tile: pa.Table) -> pa.Table:
+        tile, ones, others, _ = _verify(settings, tile)
+        ids, n_copies, n_links = tile["doc_id"].to_numpy(), tile["n_copies"].to_numpy(), np.zeros(len(tile), np.int64)
+        np.add.at(n_links, ones, n_copies[others])
+        np.add.at(n_links, others, n_copies[ones])
+        roots, linked = ids[_smallest_connected(len(tile), ones, others)], n_links > 0
+        return pa.table({"node": ids[linked], "root": roots[linked], "n_links": n_links[linked]})
+
+    return tiles.applyInArrow(summarise_links, "node long, root long, n_links long")
+
+
 def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> tuple[DataFrame, DataFrame]:
     """The links between representatives (``left_id`` < ``right_id``, ``jaccard``), and each id's ``representative``.
 
@@ -140,8 +167,8 @@ def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> t
         ends = {"left_id": ids[np.minimum(ones, others)], "right_id": ids[np.maximum(ones, others)]}
         return pa.table({**ends, "jaccard": similarity})
 
-    members, tiles = _prepare(docs, settings)
-    pairs = tiles.applyInArrow(list_links, "left_id long, right_id long, jaccard double")
+    texts, members, visits = _candidates(docs, settings)
+    pairs = _tiles(visits, texts, settings).applyInArrow(list_links, "left_id long, right_id long, jaccard double")
     return pairs, members.select("doc_id", "representative")
 
 
@@ -152,17 +179,8 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
     and keep their case. A text of fewer than ``n`` words is one n-gram, so null, empty and blank texts are copies of each
     other. Rows that share an id count as one document, and rows without an id are left out.
     """
-
-    def summarise_links(tile: pa.Table) -> pa.Table:
-        tile, ones, others, _ = _verify(settings, tile)
-        ids, n_copies, n_links = tile["doc_id"].to_numpy(), tile["n_copies"].to_numpy(), np.zeros(len(tile), np.int64)
-        np.add.at(n_links, ones, n_copies[others])
-        np.add.at(n_links, others, n_copies[ones])
-        roots, linked = ids[_smallest_connected(len(tile), ones, others)], n_links > 0
-        return pa.table({"node": ids[linked], "root": roots[linked], "n_links": n_links[linked]})
-
-    members, tiles = _prepare(docs, settings)
-    summaries = materialize(tiles.applyInArrow(summarise_links, "node long, root long, n_links long"))
+    texts, members, visits = _candidates(docs, settings)
+    summaries = materialize(_link_summaries(_tiles(visits, texts, settings), settings))
     linked = (
         summaries.groupBy("node")
         .agg(F.sum("n_links").alias("n_links"))
@@ -174,9 +192,28 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
     )
 
 
+def similarity_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+    """The ``doc_id`` and ``class_id`` of ``similarity_classes``, at a cost that is linear in a tight group's size.
+
+    Visitors are first compared with their home's own text. Those whom that connects to it need not meet each other.
+    """
+    texts, members, visits = _candidates(docs, settings)
+    texts = materialize(texts.join(visits, ["doc_id", "text_hash"], "left_semi"))
+
+    def links(visitors: DataFrame, is_open: str) -> DataFrame:
+        return _link_summaries(_tiles(visitors, texts, settings, is_open), settings).select("node", "root")
+
+    hosted = connected_components(links(visits.withColumn("homes", F.array("home")), "doc_id = home"))
+    placed = visits.join(hosted.toDF("doc_id", "root"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    placed = over_groups(placed, ["home"], "doc_id", {"home_root": ("min", "IF(doc_id = home, root, NULL)")})
+    roots = connected_components(hosted.union(links(materialize(placed), "root != home_root")))
+    classed = lookup(members, roots.toDF("representative", "root"), ["representative"], ["doc_id"])
+    return classed.selectExpr("doc_id", "coalesce(root, representative) AS class_id")
+
+
 def drop_near_copies(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """One row of the document with the smallest id in each class. Rows without an id are not compared, and stay."""
-    dropped = similarity_classes(docs, settings).where("doc_id != class_id").select("doc_id")
+    dropped = similarity_groups(docs, settings).where("doc_id != class_id").select("doc_id")
     compared = docs.where("doc_id IS NOT NULL").join(dropped, "doc_id", "left_anti")
     kept = one_per_id(compared, F.xxhash64(text_of())).select(*map(quoted, docs.columns))
     return kept.union(docs.where("doc_id IS NULL"))

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from riskframe.llm.components import connected_components
-from riskframe.llm.jaccard import JoinSettings, drop_near_copies, similar_pairs, similarity_classes
+from riskframe.llm.jaccard import JoinSettings, drop_near_copies, similar_pairs, similarity_classes, similarity_groups
 from riskframe.llm.minhash import Banding, sketch
 from riskframe.llm.queries import near_duplicates
 from riskframe.sources.local import local_table
@@ -57,8 +57,9 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, slice_rows):
     chain = [numbered_words(8 * step, 8 * step + 104) for step in random.Random(1).sample(range(12), 12)]
     texts = [*ODD_TEXTS, "x ", "one two", "one\ntwo", "One two", *crowd, *chain, *(prose(40, n) for n in range(10))]
     rows = [*enumerate(texts, start=-5), (10, crowd[4]), (None, crowd[0])]
-    result = similarity_classes(documents(spark, rows), JoinSettings(slice_rows=slice_rows))
-    assert_rows(result, classes_by_brute_force(rows))
+    docs, settings, expected = documents(spark, rows), JoinSettings(slice_rows=slice_rows), classes_by_brute_force(rows)
+    assert_rows(similarity_classes(docs, settings), expected)
+    assert_rows(similarity_groups(docs, settings), [row[:2] for row in expected])
 
 
 def test_a_pair_exactly_at_the_threshold_is_linked_once(spark):
