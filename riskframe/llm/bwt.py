@@ -1,4 +1,4 @@
-"""Equal substrings of a small text, from its Burrows-Wheeler transform (Beller, Gog, Ohlebusch and Schnattinger 2013)."""
+"""Equal substrings of a small text, from its Burrows-Wheeler transform (Beller et al. 2013)."""
 
 import numpy as np
 
@@ -55,6 +55,6 @@ def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
 
 
 def equal_substrings(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """All positions, ordered so that those with the same ``length`` bytes are adjacent, and which of them open a group."""
+    """All positions, ordered so that those with the same ``length`` bytes are adjacent, and which open a group."""
     order = sort_rotations(data, length)
     return order, common_prefixes(data[order - 1], length) < length

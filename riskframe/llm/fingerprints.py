@@ -56,8 +56,9 @@ def build_lexicon(
 ) -> Lexicon:
     """The terms whose normalised inverse document frequency, log(N / df) / log(N), lies within the band.
 
-    Terms are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased. All N rows count, repeated
-    ones too. A lexicon of more than ``max_broadcast_terms`` is joined instead of broadcast, with the same results.
+    Terms are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased. All N rows count,
+    repeated ones too. A lexicon of more than ``max_broadcast_terms`` is joined instead of broadcast, with the same
+    results.
     """
     n_docs = docs.count()
     texts = docs.select(text_of().cast("binary").alias("text"))

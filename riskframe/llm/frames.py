@@ -68,7 +68,8 @@ def over_groups(
     """Give every row totals of its group, like a window, but without bringing a group together in one task.
 
     ``totals`` maps a new column to ``min``, ``max`` or ``sum`` and its SQL argument. Groups are divided by a hash of
-    ``salt_by``, and only the parts' subtotals meet. Rows with a null key, and groups that fail ``having``, are left out.
+    ``salt_by``, and only the parts' subtotals meet. Rows with a null key, and groups that fail ``having``, are left
+    out.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(parallelism(rows.sparkSession))).cast("int"))
     subtotals = salted.groupBy(*keys, "_salt").agg(

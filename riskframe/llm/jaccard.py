@@ -5,9 +5,9 @@
 3. A text travels once to each distinct home of its shared buckets, not once per band.
 4. A pair is verified, on the full n-gram sets, at the home of the first band in which it collides, and so only once.
 
-A home with too many texts for one task is cut into slices, and each pair of slices is a *tile* of its own. A tile reports
-its links as a count and a spanning forest, so a group of near copies never turns into rows for all of its pairs. Counting
-every link does take every pair of such a group to be verified. Finding the classes alone does not.
+A home with too many texts for one task is cut into slices, and each pair of slices is a *tile* of its own. A tile
+reports its links as a count and a spanning forest, so a group of near copies never turns into rows for all of its
+pairs. Counting every link does take every pair of such a group to be verified. Finding the classes alone does not.
 """
 
 from dataclasses import dataclass
@@ -34,8 +34,8 @@ _FULL_SLICE = 1 << 20
 class JoinSettings:
     """Texts are linked if their sets of ``n`` consecutive words have a similarity of ``threshold`` or more.
 
-    A pair exactly at the threshold is found with probability ``recall``, and closer pairs more surely. A slice has about
-    ``slice_rows`` texts or ``slice_bytes`` of text, whichever is reached first; neither affects the result.
+    A pair exactly at the threshold is found with probability ``recall``, and closer pairs more surely. A slice has
+    about ``slice_rows`` texts or ``slice_bytes`` of text, whichever is reached first; neither affects the result.
     """
 
     n: int = 5
@@ -142,7 +142,7 @@ def _smallest_connected(n_nodes: int, ones: np.ndarray, others: np.ndarray) -> n
 
 
 def _link_summaries(tiles: GroupedData, settings: JoinSettings) -> DataFrame:
-    """Per tile and linked ``node``: the smallest id that it is connected to there, and the documents it is linked to."""
+    """Per tile and linked ``node``: the smallest id connected to it there, and how many documents it is linked to."""
 
     def summarise_links(tile: pa.Table) -> pa.Table:
         tile, ones, others, _ = _verify(settings, tile)
@@ -176,8 +176,8 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
     """Per document: ``doc_id``, ``class_id`` and ``n_links``, the number of other documents that are similar to it.
 
     A class is a connected component of the links, named by its smallest id. Words are separated by ASCII white space
-    and keep their case. A text of fewer than ``n`` words is one n-gram, so null, empty and blank texts are copies of each
-    other. Rows that share an id count as one document, and rows without an id are left out.
+    and keep their case. A text of fewer than ``n`` words is one n-gram, so null, empty and blank texts are copies of
+    each other. Rows that share an id count as one document, and rows without an id are left out.
     """
     texts, members, visits = _candidates(docs, settings)
     summaries = materialize(_link_summaries(_tiles(visits, texts, settings), settings))
@@ -204,7 +204,9 @@ def similarity_groups(docs: DataFrame, settings: JoinSettings = JoinSettings())
         return _link_summaries(_tiles(visitors, texts, settings, is_open), settings).select("node", "root")
 
     hosted = connected_components(links(visits.withColumn("homes", F.array("home")), "doc_id = home"))
-    placed = visits.join(hosted.toDF("doc_id", "root"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    placed = visits.join(hosted.toDF("doc_id", "root"), "doc_id", "left").withColumn(
+        "root", F.coalesce("root", "doc_id")
+    )
     placed = over_groups(placed, ["home"], "doc_id", {"home_root": ("min", "IF(doc_id = home, root, NULL)")})
     roots = connected_components(hosted.union(links(materialize(placed), "root != home_root")))
     classed = lookup(members, roots.toDF("representative", "root"), ["representative"], ["doc_id"])

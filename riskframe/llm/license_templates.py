@@ -29,8 +29,8 @@ FAMILY_NAMES = (
 
 _BSD_CONDITIONS = f"""Redistribution and use in source and binary forms, with or without modification, are permitted
     provided that the following conditions are met: {_BULLET} Redistributions of source code must retain the above
-    copyright notice, this list of conditions and the following disclaimer. {_BULLET} Redistributions in binary form must
-    reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation
+    copyright notice, this list of conditions and the following disclaimer. {_BULLET} Redistributions in binary form
+    must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation
     and/or other materials provided with the distribution."""
 
 # The granting clauses of licences that are usually quoted, and the notices of those that are usually named.

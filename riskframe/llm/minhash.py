@@ -21,7 +21,7 @@ class Banding:
 
     @classmethod
     def for_recall(cls, similarity: float, recall: float, max_hashes: int) -> "Banding":
-        """The most selective banding within ``max_hashes`` that finds pairs of this similarity with this probability."""
+        """The most selective banding within ``max_hashes`` that has this recall for pairs of this similarity."""
         if not (0 < similarity <= 1 and 0 < recall < 1):
             raise ValueError("The similarity must lie in (0, 1], and the recall in (0, 1).")
         for rows in range(max_hashes, 0, -1):

@@ -1,8 +1,8 @@
 """Mixing sources to target weights, in DataFrame operations only.
 
-A source's documents are laid end to end in a seeded order, repeated as far as its target reaches, and cut into blocks of
-words. A hypergeometric splitting tree divides the sources' exact block quotas among the output shards. Each shard draws
-its own range of a permutation of the blocks, and shuffles the documents in them locally.
+A source's documents are laid end to end in a seeded order, repeated as far as its target reaches, and cut into blocks
+of words. A hypergeometric splitting tree divides the sources' exact block quotas among the output shards. Each shard
+draws its own range of a permutation of the blocks, and shuffles the documents in them locally.
 """
 
 import math
@@ -28,7 +28,8 @@ _STRIDE = 2_654_435_761
 class MixSettings:
     """The mix has ``share`` times the corpus's words, and goes through no source more than ``max_epochs`` times.
 
-    The table of sources is broadcast, and every tree node has a count for each, so more than ``max_sources`` are refused.
+    The table of sources is broadcast, and every tree node has a count for each, so more than ``max_sources`` are
+    refused.
     """
 
     share: float = 1.0
@@ -53,7 +54,7 @@ def cycling_weights(*weights: float) -> Column:
 
 @dataclass(frozen=True)
 class Mix:
-    """``draws`` has one row per use of a document: ``doc_id``, ``epoch``, ``size``, ``words``, ``shard`` and ``place``."""
+    """``draws`` lists each use of a document: ``doc_id``, ``epoch``, ``size``, ``words``, ``shard`` and ``place``."""
 
     sizes: DataFrame
     draws: DataFrame
@@ -84,8 +85,8 @@ class Mix:
 def _targets(sizes: DataFrame, weight: Column, settings: MixSettings) -> DataFrame:
     """Share the words out by weight, handing what a source cannot supply on to the others.
 
-    Sources fill up in the order of capacity per weight. Supposing that the first few are full gives a level of words per
-    weight for the rest, and the true level is the highest of these.
+    Sources fill up in the order of capacity per weight. Supposing that the first few are full gives a level of words
+    per weight for the rest, and the true level is the highest of these.
     """
     everything = Window.partitionBy()
     filling = everything.orderBy(F.try_divide("capacity", "weight").asc_nulls_last(), "source_no")
@@ -151,7 +152,8 @@ def mix_sources(docs: DataFrame, weight: Column, settings: MixSettings = MixSett
     """Plan a mix of documents by their ``source``. ``weight`` may use ``source``, ``source_no`` and ``source_size``.
 
     Sizes count runs of anything but ASCII white space. Each source gives its target to the nearest word, for which at
-    most one draw per source is cut short. The plan depends on the rows and the seed alone, not on order or partitioning.
+    most one draw per source is cut short. The plan depends on the rows and the seed alone, not on order or
+    partitioning.
 
     A null source is a source of its own. Documents without words are never drawn. Rows that share an id count as one
     document, and rows without an id are left out. If the sources cannot fill the mix, each gives all that it may.

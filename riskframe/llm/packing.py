@@ -3,8 +3,9 @@
 A piece of more than 1/(k+1) and at most 1/k of the capacity is of class k, and a sequence of that class takes exactly k
 pieces. No piece is ever compared with another, so every task packs its own documents and nothing is shuffled.
 
-On its own the method can leave a sequence almost half empty. Documents are therefore cut so that every piece comes within
-``slack`` tokens of the top of its class, and what is left in a task's open sequences at the end is laid end to end.
+On its own the method can leave a sequence almost half empty. Documents are therefore cut so that every piece comes
+within ``slack`` tokens of the top of its class, and what is left in a task's open sequences at the end is laid end to
+end.
 """
 
 import os

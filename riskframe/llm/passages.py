@@ -1,7 +1,8 @@
 """Deciding, among some passages of documents, which windows also occur in a document with a smaller id.
 
 A table of passages has the ``block`` and ``position`` that each was taken from, its ``length``, its ``doc_id``, its
-``home`` and its ``text``. Equal windows have the same home. A row without text is settled: those bytes are to be removed.
+``home`` and its ``text``. Equal windows have the same home. A row without text is settled: those bytes are to be
+removed.
 """
 
 from collections.abc import Iterator

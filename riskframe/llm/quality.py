@@ -1,7 +1,7 @@
 """A quality classifier: regularised quadratic discriminant analysis (Friedman 1989) of document statistics.
 
-Each class is a Gaussian over a dozen statistics that do not depend on the language. Its moments are summed by Spark over
-all labelled rows. Its covariance is shrunk, and factored once; a score then costs two small matrix products.
+Each class is a Gaussian over a dozen statistics that do not depend on the language. Its moments are summed by Spark
+over all labelled rows. Its covariance is shrunk, and factored once; a score then costs two small matrix products.
 """
 
 import string
@@ -33,7 +33,7 @@ _MIN_VARIANCE = 1e-6
 
 
 def measure(texts: pa.Array) -> np.ndarray:
-    """The ``STATISTICS`` of each text. Sizes are logarithms, and shares have their variance evened out by an arcsine."""
+    """The ``STATISTICS`` of each text. Sizes are logarithms, and an arcsine evens out the variance of shares."""
     (data, byte_offsets), words = flat_bytes(texts), Words.split(texts)
     hashes, lengths, n_words = words.hashes(), words.ends - words.starts, np.diff(words.offsets)
     _, uses, distinct_offsets = tally(hashes, words.offsets)
@@ -136,7 +136,8 @@ def fit_quality(
     """Fit on every row of ``document_statistics`` for which ``labels`` has a ``label``: 1 is good and 0 is poor.
 
     A class's covariance is moved by ``pooling`` towards that within both classes, and then by ``shrinkage`` towards the
-    diagonal of overall variances, so one example or a constant statistic will do. Null and conflicting labels are ignored.
+    diagonal of overall variances, so one example or a constant statistic will do. Null and conflicting labels are
+    ignored.
     """
     moments = _class_moments(statistics.select("doc_id", "statistics").join(known_labels(labels), "doc_id"))
     total = sum(n_rows for n_rows, _, _ in moments.values())

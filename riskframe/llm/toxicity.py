@@ -1,10 +1,11 @@
 """Toxicity by compression distance: which of two Zstandard dictionaries describes a window of text more briefly.
 
 A toxic document is mostly ordinary text, and two dictionaries that are trained on whole documents differ by more in
-chance than in insults. So the toxic dictionary is trained on the windows that set the toxic examples apart, the ordinary
-one on windows of the ordinary examples, and a window is one word wide. A window is a hit if the toxic dictionary saves
-enough on it, and a document is judged by its passage with the most hits, so that length does not dilute abuse. The saving
-that counts as a hit, and the curve from hits to scores, are calibrated on examples that the dictionaries have not seen.
+chance than in insults. So the toxic dictionary is trained on the windows that set the toxic examples apart, the
+ordinary one on windows of the ordinary examples, and a window is one word wide. A window is a hit if the toxic
+dictionary saves enough on it, and a document is judged by its passage with the most hits, so that length does not
+dilute abuse. The saving that counts as a hit, and the curve from hits to scores, are calibrated on examples that the
+dictionaries have not seen.
 """
 
 from dataclasses import dataclass
@@ -47,7 +48,7 @@ class Windows:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Windows":
-        """One window per word of valid UTF-8 texts. It has the word twice, so that only a whole word makes one match."""
+        """One window per word of valid UTF-8 texts. It has the word twice, so only a whole word makes one match."""
         words = Words.split(texts, ALPHANUMERIC, lower=True)
         spelled = words.to_arrow().dictionary_encode()
         folded = pc.utf8_lower(spelled.dictionary.cast(pa.string())).dictionary_encode()
@@ -55,7 +56,7 @@ class Windows:
         return cls(padded, folded.indices.to_numpy()[spelled.indices.to_numpy()], words.offsets)
 
     def most_hits(self, is_hit: np.ndarray, passage_words: int) -> np.ndarray:
-        """Per text, the most hits within ``passage_words`` consecutive places, given which distinct windows are hits."""
+        """Per text, the most hits within ``passage_words`` places in a row, given which distinct windows hit."""
         places = np.flatnonzero(is_hit[self.numbers])
         by_text = np.searchsorted(places, self.offsets)
         ends = np.minimum(places + passage_words, np.repeat(self.offsets[1:], np.diff(by_text)))
@@ -83,7 +84,9 @@ class Dictionaries:
         """By what share each window is shorter under the toxic dictionary than under the ordinary one."""
         windows = windows.to_pylist()
         # The toxic dictionary is small and full of similar words, so it is searched to the end.
-        return 1 - _compressed_lengths(self.toxic, windows, **_FULL_SEARCH) / _compressed_lengths(self.ordinary, windows)
+        return 1 - _compressed_lengths(self.toxic, windows, **_FULL_SEARCH) / _compressed_lengths(
+            self.ordinary, windows
+        )
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,7 @@
 """Writing pages to web archives, and reading archives whose records are segmented and chunked.
 
-The segments of a record may lie in any files, in any order. They are grouped by the id of the record that they continue,
-ordered by number and checked against the total length. Records that are whole are never shuffled.
+The segments of a record may lie in any files, in any order. They are grouped by the id of the record that they
+continue, ordered by number and checked against the total length. Records that are whole are never shuffled.
 """
 
 import base64
@@ -164,7 +164,8 @@ def _join_segments(segments: DataFrame) -> DataFrame:
     problem = """CASE
         WHEN exists(parts, part -> part.block IS NULL OR part.segment_no IS NULL) THEN 'damaged_record'
         WHEN size(array_distinct(parts.segment_no)) < size(parts) THEN 'conflicting_segments'
-        WHEN head IS NULL OR total_length IS NULL OR parts.segment_no != sequence(1L, size(parts)) THEN 'missing_segment'
+        WHEN head IS NULL OR total_length IS NULL THEN 'missing_segment'
+        WHEN parts.segment_no != sequence(1L, size(parts)) THEN 'missing_segment'
         WHEN aggregate(parts, 0L, (n, part) -> n + octet_length(part.block)) != total_length THEN 'wrong_total_length'
     END"""
     described = ("origin_id AS record_id" if name == "record_id" else f"head.{name}" for name in _DESCRIPTION)
@@ -174,7 +175,9 @@ def _join_segments(segments: DataFrame) -> DataFrame:
 def _payloads(blocks: pa.Array, is_http: pa.Array) -> pa.Array:
     messages = (None if parts is None else b"".join(parts) for parts in blocks.to_pylist())
     payloads = (
-        http_payload(message) if framed and message else message for message, framed in zip(messages, is_http.to_pylist())
+        http_payload(message) if framed and message else message for message, framed in zip(
+            messages, is_http.to_pylist()
+        )
     )
     return pa.array(payloads, pa.binary())
 
@@ -210,7 +213,9 @@ def index_records(records: DataFrame) -> DataFrame:
     listed = materialize(digested.distinct())
     responses = listed.where("record_type = 'response' AND problem IS NULL")
     referred = responses.groupBy(F.col("record_id").alias("refers_to_id")).agg(F.max("content").alias("content"))
-    revisits = lookup(listed.where("record_type = 'revisit'").drop("content"), referred, ["refers_to_id"], ["record_id"])
+    revisits = lookup(
+        listed.where("record_type = 'revisit'").drop("content"), referred, ["refers_to_id"], ["record_id"]
+    )
     resolved = revisits.withColumns(
         {
             "refers_to": F.col("content.page_id"),

@@ -24,7 +24,8 @@ def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
 def parse_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes | None]]:
     """The fields, by lower-case name, and the block of each record of a plain or gzipped file.
 
-    The block is None if the record is damaged. Reading then resumes at the next record, unless the compression is broken.
+    The block is None if the record is damaged. Reading then resumes at the next record, unless the compression is
+    broken.
     """
     stream = io.BytesIO(content)
     if content.startswith(_GZIP_MAGIC):

@@ -25,13 +25,17 @@ def abusive(seed):
     ("query", "column", "modulus", "remainder", "cutoff"),
     [(queries.quality_scores, "quality", 4, 2, 0.7), (queries.toxicity_scores, "toxic", 5, 0, 0.5)],
 )
-def test_held_out_documents_are_classified_without_their_labels(spark, tables, output, query, column, modulus, remainder, cutoff):
+def test_held_out_documents_are_classified_without_their_labels(
+    spark, tables, output, query, column, modulus, remainder, cutoff
+):
     larger = tables.replace("sf0.01", "sf0.1")
     labels = {row["doc_id"]: row[column] for row in stored_rows(larger, "labels")}
     held_out = {doc_id for doc_id in range(10_000) if zlib.crc32(str(doc_id).encode()) % modulus == remainder}
     misleading = [(doc_id, 1 - label if doc_id in held_out else label) for doc_id, label in labels.items()]
     local_table(spark, misleading, f"doc_id BIGINT, {column} INT").write.parquet(f"{output}/labels.parquet")
-    spark.read.parquet(f"{larger}/documents.parquet").select("doc_id", "text").write.parquet(f"{output}/documents.parquet")
+    spark.read.parquet(f"{larger}/documents.parquet").select("doc_id", "text").write.parquet(
+        f"{output}/documents.parquet"
+    )
 
     scored = query(spark, output).toPandas().set_index("doc_id")
     assert set(scored.index[scored.held_out]) == held_out and len(scored) == 10_000

@@ -41,7 +41,9 @@ def test_an_automaton_accepts_what_its_regular_expression_does(opening, pieces,
     assert automaton.run(symbols, starts, np.full(len(starts), len(text)))[:, :2].tolist() == widest
 
 
-@pytest.mark.parametrize("markup", ["", "a <<beginOptional>> b", "a <<endOptional>>", "<<beginOptional>>a<<endOptional>>"])
+@pytest.mark.parametrize(
+    "markup", ["", "a <<beginOptional>> b", "a <<endOptional>>", "<<beginOptional>>a<<endOptional>>"]
+)
 def test_broken_templates_are_refused(markup):
     with pytest.raises(ValueError):
         compile_template(markup, {})

@@ -62,7 +62,9 @@ def test_the_mixed_corpus_repeats_cuts_and_leaves_out(spark):
 
 def test_too_many_sources_are_refused(spark):
     with pytest.raises(ValueError, match="3 sources"):
-        mix_sources(documents(spark, [(n, "a", str(n)) for n in range(3)]), cycling_weights(1), MixSettings(max_sources=2))
+        mix_sources(
+            documents(spark, [(n, "a", str(n)) for n in range(3)]), cycling_weights(1), MixSettings(max_sources=2)
+        )
 
 
 def test_shards_tile_the_quotas_and_vary_like_hypergeometric_draws(spark):

@@ -71,7 +71,9 @@ def test_every_id_of_every_row_is_packed_once(spark, tokenizer, tokenizer_file):
     rows = [*enumerate([*ODD_TEXTS, *(prose(n * 9, n) for n in range(20))]), (3, "x"), (None, "no id")]
     pieces = pack_documents(documents(spark, rows), tokenizer_file, capacity=100, separator=7).collect()
     packed = Counter(
-        (piece.doc_id, *placed) for piece in pieces for placed in enumerate(np.frombuffer(piece.ids, "<u4"), piece.start)
+        (piece.doc_id, *placed) for piece in pieces for placed in enumerate(
+            np.frombuffer(piece.ids, "<u4"), piece.start
+        )
     )
     assert packed == Counter((n, *placed) for n, text in rows for placed in enumerate([*ids_of(tokenizer, text), 7]))
 

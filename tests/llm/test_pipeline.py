@@ -57,7 +57,9 @@ def test_each_stage_acts_on_what_its_predecessor_kept(spark, output):
     assert rows_of(results[-1].where("start = 0"), "doc_id") == [row[:1] for row in mixed]
 
 
-@pytest.mark.parametrize("job", [corpus_pipeline.run, queries.quality_scores, queries.toxicity_scores, queries.source_mix])
+@pytest.mark.parametrize(
+    "job", [corpus_pipeline.run, queries.quality_scores, queries.toxicity_scores, queries.source_mix]
+)
 def test_empty_tables_give_empty_results(spark, output, job):
     documents(spark, []).write.parquet(f"{output}/documents.parquet")
     local_table(spark, [], LABEL_SCHEMA).write.parquet(f"{output}/labels.parquet")

@@ -44,7 +44,9 @@ def test_interval_expansion_gives_the_common_prefixes(unit, n_repeats, limit):
 @pytest.fixture(scope="module")
 def rows():
     marker, passage = "".join(f"{n:02x}" for n in range(40)), prose(60, "shared")
-    borders = [marker, f"<{marker[:49]}>", f"[{marker[:50]}]", marker[:25], marker[25:50], f"{marker[:50]}|{marker[30:]}"]
+    borders = [
+        marker, f"<{marker[:49]}>", f"[{marker[:50]}]", marker[:25], marker[25:50], f"{marker[:50]}|{marker[30:]}"
+    ]
     cyclic = ["ab" * 200, "ba" * 26, "é" * 40, "ã" + "é" * 30, prose(30, "twice") * 2]
     sharing = [f"{prose(n % 7, n)} {edited(passage, n % 3, n)} {prose(20, -n)}" for n in range(60)]
     texts = [*ODD_TEXTS, "w" * 50, *borders, *cyclic, *sharing, *[prose(2000, "copied")] * 3]

@@ -24,7 +24,9 @@ def response(name, block, **fields):
 
 
 def continuation(name, number, block, **fields):
-    return response(f"{name}/{number}", block, Type="continuation", Segment_Origin_ID=name, Segment_Number=number, **fields)
+    return response(
+        f"{name}/{number}", block, Type="continuation", Segment_Origin_ID=name, Segment_Number=number, **fields
+    )
 
 
 @given(st.binary(), st.integers(1, 20))
@@ -34,7 +36,11 @@ def test_chunked_framing_round_trips(payload, chunk_bytes):
 
 @pytest.mark.parametrize(
     ("body", "payload"),
-    [(b"A;note=1\r\n0123456789\r\n0\r\nTrailer: x\r\n\r\n", b"0123456789"), (b"5\r\nab", None), (b"1\r\nab\r\n0\r\n", None)],
+    [
+        (b"A;note=1\r\n0123456789\r\n0\r\nTrailer: x\r\n\r\n", b"0123456789"),
+        (b"5\r\nab", None),
+        (b"1\r\nab\r\n0\r\n", None),
+    ],
 )
 def test_chunk_extensions_are_skipped_and_wrong_sizes_refused(body, payload):
     assert http_payload(HEAD + body) == payload
@@ -60,13 +66,9 @@ def test_pages_survive_segments_that_are_spread_over_files(spark, output):
     records, payloads = reassemble(read_records(spark, output)), [(html or "").encode() for html in htmls]
     stored = records.where("record_type = 'response'")
     assert rows_of(stored, "page_id", "payload") == [row for row in enumerate(payloads) if row[0] not in (2, 3)]
-    assert_rows(
-        index_records(records).drop("url"),
-        [
-            (n, len(data), hashlib.sha1(data).hexdigest(), *(("revisit", 4) if n in (2, 3) else ("response", None)), None)
-            for n, data in enumerate(payloads)
-        ],
-    )
+    kinds = dict.fromkeys(range(len(htmls)), ("response", None)) | dict.fromkeys((2, 3), ("revisit", 4))
+    expected = [(n, len(data), hashlib.sha1(data).hexdigest(), *kinds[n], None) for n, data in enumerate(payloads)]
+    assert_rows(index_records(records).drop("url"), expected)
 
 
 def test_incomplete_records_are_reported_not_guessed(spark, tmp_path):
