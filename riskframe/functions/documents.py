@@ -1,7 +1,8 @@
 """Strict, typed reading of JSON text through the VARIANT type.
 
 A text is parsed once, however many fields are read. Keys match with their case, a field of the wrong type is null
-without affecting the others, and a text that is not valid JSON gives a null document. Of a repeated key, the last counts.
+without affecting the others, and a text that is not valid JSON gives a null document. Of a repeated key, the last
+counts.
 """
 
 from collections.abc import Iterable
@@ -43,7 +44,9 @@ def with_document(frame: DataFrame, json_text: str, name: str, paths: Iterable[s
     guarded = f"""IF(_wrapped IS NULL, concat('{{"parts":[', {guard}, ',', {json_text}, ',', {guard}, ']}}'), NULL)"""
     schema = f"parts ARRAY<{_skeleton([*paths, '_checksum'])}>, broken STRING"
     skimmed = f"from_json({guarded}, '{schema}', {_SKIMMING_OPTIONS})"
-    intact = " AND ".join(f"try_cast(get(_skimmed.parts, {place})._checksum AS BIGINT) = {checksum}" for place in (0, 2))
+    intact = " AND ".join(
+        f"try_cast(get(_skimmed.parts, {place})._checksum AS BIGINT) = {checksum}" for place in (0, 2)
+    )
     parts = f"IF(_skimmed.broken IS NULL AND {intact}, to_variant_object(get(_skimmed.parts, 1)), NULL)"
     return (
         frame.selectExpr("*", f"{computed_once(wrapped)} AS _wrapped")

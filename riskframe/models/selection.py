@@ -118,7 +118,7 @@ def _hold_out(rows: DataFrame, seed: int) -> tuple[DataFrame, DataFrame, DataFra
 
 
 def forest_holdout_scores(rows: DataFrame, forest: Forest = Forest(), seed: int = SEED) -> DataFrame:
-    """Fit the forest baseline on four fifths of each class, and score all the rest. Without a fit there are no scores."""
+    """Fit the forest baseline on four fifths of each class, if that leaves any rows, and score all the rest."""
     train, test, _ = _hold_out(rows, seed)
     scored = _no_scores(rows) if train.isEmpty() else score_with(fit_forest(train, forest, seed), test)
     return scored.selectExpr("txn_id", "label", "score", f"INT(score >= {double(DEFAULT_THRESHOLD)}) AS prediction")

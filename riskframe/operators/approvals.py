@@ -61,7 +61,7 @@ def judge_decisions(decisions: DataFrame, versions: DataFrame, margin: float = C
 
 
 def final_approvals(judged: DataFrame) -> DataFrame:
-    """The last effective decision about each model: its ``approval``, ``decided_at``, ``decision_id`` and ``reason``."""
+    """Each model's last effective decision: its ``approval``, ``decided_at``, ``decision_id`` and ``reason``."""
     last = "max(struct(decided_at, decision_id, approval, reason)) AS last"
     return aggregate(judged.where("approval IS NOT NULL"), ["model_id"], last).select("model_id", "last.*")
 

@@ -8,7 +8,9 @@ from riskframe.operators.alarms import HealthLimits
 from riskframe.operators.running import running_totals
 from riskframe.sources.storage import materialize
 
-_FIGURES = ("max(deploy_id) AS deploy_id", *(f"sum({name}) AS {name}" for name in ("n_calls", "errors_4xx", "errors_5xx")))
+_FIGURES = (
+    "max(deploy_id) AS deploy_id", *(f"sum({name}) AS {name}" for name in ("n_calls", "errors_4xx", "errors_5xx"))
+)
 
 
 def _periods_by_deployment(deployed: DataFrame, calls: DataFrame, limits: HealthLimits) -> DataFrame:
@@ -29,7 +31,7 @@ def _periods_by_deployment(deployed: DataFrame, calls: DataFrame, limits: Health
 
 
 def judge_canaries(resolved: DataFrame, calls: DataFrame, limits: HealthLimits = HealthLimits()) -> DataFrame:
-    """One row per canary among the resolved requests, with its calls, its first ``spike`` of errors and its ``outcome``.
+    """Per canary among the resolved requests: its calls, its first ``spike`` of errors and its ``outcome``.
 
     A canary serves from its request until its endpoint's next deployment. It is ``rolled_back`` to its champion if the
     client or server errors of its calls exceed their limit in any period, has ``no_traffic``, or else is ``kept``.

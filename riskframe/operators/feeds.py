@@ -22,8 +22,8 @@ _COLUMN = ["folder", "column_name"]
 def count_values(lines: DataFrame) -> DataFrame:
     """Per folder, column and value: how often each side has it. The null value tells of headers and of non-numbers.
 
-    ``lines`` has ``folder``, ``is_recent``, its file's ``header`` and a ``line``, which is null once per file. Lines that
-    are not as wide as their header are skipped. If a name repeats, its first column counts.
+    ``lines`` has ``folder``, ``is_recent``, its file's ``header`` and a ``line``, which is null once per file. Lines
+    that are not as wide as their header are skipped. If a name repeats, its first column counts.
     """
     first_names = "transform(header, (name, place) -> IF(array_position(header, name) = place + 1, name, NULL))"
     cells = (
@@ -45,7 +45,8 @@ def count_values(lines: DataFrame) -> DataFrame:
 
 def list_columns(values: DataFrame, label_column: str) -> DataFrame:
     """Each folder's columns, and whether they are ``compared``: named on both sides, and numeric in the baseline."""
-    compared = f"sum(n_baseline) > 0 AND sum(n_recent) > 0 AND sum(n_unreadable) = 0 AND column_name != {text(label_column)}"
+    on_both_sides = "sum(n_baseline) > 0 AND sum(n_recent) > 0"
+    compared = f"{on_both_sides} AND sum(n_unreadable) = 0 AND column_name != {text(label_column)}"
     return aggregate(values, _COLUMN, f"{compared} AS compared")
 
 
@@ -58,7 +59,9 @@ def _edges(numeric: DataFrame, bins: int) -> DataFrame:
         .where("floor(position) < so_far AND ceil(position) >= so_far - n_baseline")
     )
     edge = comparable("min(value) + (max(value) - min(value)) * (max(position) % 1)")
-    return aggregate(aggregate(neighbours, [*_COLUMN, "step"], f"{edge} AS edge"), _COLUMN, "collect_set(edge) AS edges")
+    return aggregate(
+        aggregate(neighbours, [*_COLUMN, "step"], f"{edge} AS edge"), _COLUMN, "collect_set(edge) AS edges"
+    )
 
 
 def column_psi(values: DataFrame, compared: DataFrame, bins: int = 10) -> DataFrame:

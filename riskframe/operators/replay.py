@@ -78,7 +78,7 @@ def _as_table(rows: Sequence[tuple], schema: pa.Schema) -> pa.Table:
 
 
 def _timeline(decisions: DataFrame, versions: DataFrame, stretches: int | None) -> DataFrame:
-    """All commands with their ``stretch`` and ``step``. The snapshot's approvals come first, without a time or an id."""
+    """All commands with their ``stretch`` and ``step``. The snapshot's approvals come first, without time or id."""
     contenders = latest_versions(versions, LOOK_BACK).where("status = 'Completed'")
     given = with_metrics(contenders.where(f"approval = '{APPROVED}'"), ["avg_precision"]).selectExpr(
         "group_id", "model_id", "rank_no", "avg_precision", "'approved' AS outcome"
@@ -97,7 +97,9 @@ def _timeline(decisions: DataFrame, versions: DataFrame, stretches: int | None)
     stretches = stretches or tasks_for(stored.sparkSession, stored.count(), *_COMMANDS_PER_STRETCH)
     ordered = stored.repartitionByRange(stretches, *_ORDER).sortWithinPartitions(*_ORDER)
     # Writing fixes the stretches and their order for every pass and every retry, and lets a pass skip settled ones.
-    return materialize(ordered.withColumns({"stretch": F.spark_partition_id(), "step": F.monotonically_increasing_id()}))
+    return materialize(
+        ordered.withColumns({"stretch": F.spark_partition_id(), "step": F.monotonically_increasing_id()})
+    )
 
 
 def _closing_changes(
@@ -107,12 +109,16 @@ def _closing_changes(
     spark, schema = timeline.sparkSession, to_arrow_schema(StructType.fromDDL(_CHANGES))
 
     def summarise(commands: pa.Table) -> pa.Table:
-        last = {(command.stretch, command.rank_no): holder for command, holder, _ in _replay(commands, openings, margin)}
+        last = {
+            (command.stretch, command.rank_no): holder for command, holder, _ in _replay(commands, openings, margin)
+        }
         return _as_table([(*rank, *holder) for rank, holder in last.items()], schema)
 
     changes = {stretch: {} for stretch, _ in places}
     wanted = F.broadcast(local_table(spark, places, "stretch INT, group_id BIGINT"))
-    commands = timeline.where(F.col("stretch").isin(list(changes))).where(_CAN_CHANGE_CHAMPION).join(wanted, wanted.columns)
+    commands = timeline.where(F.col("stretch").isin(list(changes))).where(_CAN_CHANGE_CHAMPION).join(
+        wanted, wanted.columns
+    )
     for stretch, rank_no, *holder in commands.groupBy("stretch").applyInArrow(summarise, _CHANGES).collect():
         changes[stretch][rank_no] = tuple(holder)
     return changes
@@ -143,10 +149,14 @@ def _reigns(timeline: DataFrame, openings: Mapping[Place, Standing], margin: flo
     schema = to_arrow_schema(StructType.fromDDL(_REIGNS))
 
     def successions(commands: pa.Table) -> pa.Table:
-        return _as_table([(*command[:3], *champion) for command, _, champion in _replay(commands, openings, margin)], schema)
+        return _as_table(
+            [(*command[:3], *champion) for command, _, champion in _replay(commands, openings, margin)], schema
+        )
 
     inherited = [(*place, -1, *standing[min(standing)]) for place, standing in openings.items() if standing]
-    won = timeline.where(_CAN_CHANGE_CHAMPION).select(*_Command._fields).groupBy("stretch").applyInArrow(successions, _REIGNS)
+    won = timeline.where(_CAN_CHANGE_CHAMPION).select(*_Command._fields).groupBy("stretch").applyInArrow(
+        successions, _REIGNS
+    )
     return won.union(local_table(timeline.sparkSession, inherited, _REIGNS))
 
 

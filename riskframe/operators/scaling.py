@@ -32,7 +32,7 @@ class Scaler:
         return frame.withColumn(into or self.column, F.expr(self.sql)) if self.column in frame.columns else frame
 
     def invert(self, frame: DataFrame) -> DataFrame:
-        """Bring a scaled column back to its raw units. Rounding lets a round amount come back as the very same double."""
+        """Bring a scaled column back to its raw units. Rounding lets a round amount come back exactly."""
         raw = comparable(f"{present(self.column)} * {double(self.scale)} + {double(self.center)}")
         return frame.withColumn(self.column, F.expr(raw)) if self.column in frame.columns else frame
 

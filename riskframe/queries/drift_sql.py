@@ -139,7 +139,8 @@ DAILY_ENDPOINT_DRIFT = f"""
     vectors AS (SELECT [request_id, instance_no] AS id, grp, features FROM instances JOIN days USING (request_id)),
     {tree_scores("vectors")},
     {_drift(f"SELECT grp, NULL::INT AS label, {_NAMED_FEATURES} FROM vectors")},
-    traffic AS (SELECT grp, count(*) AS n_requests, count(*) FILTER (verdict != 'ok') AS n_refused FROM days GROUP BY grp),
+    traffic AS (
+        SELECT grp, count(*) AS n_requests, count(*) FILTER (verdict != 'ok') AS n_refused FROM days GROUP BY grp),
     flagged AS (
         SELECT grp, sum(prediction)::BIGINT AS n_flagged
         FROM model_scores JOIN vectors USING (id) WHERE bundle_name = 'Champion' GROUP BY grp)
@@ -154,11 +155,14 @@ FEED_PSI = f"""
     titles AS (SELECT folder, file_rank <= 5 AS is_recent, unnest(header) AS column_name FROM files),
     entries AS (SELECT folder, file_rank <= 5 AS is_recent, header, unnest(lines[2:]) AS entry FROM files),
     fields AS (
-        SELECT folder, is_recent, column_name, parts[list_position(header, column_name)] AS field, {number("field")} AS x
+        SELECT folder, is_recent, column_name, parts[list_position(header, column_name)] AS field, {
+            number("field")
+        } AS x
         FROM (SELECT *, unnest(list_distinct(header)) AS column_name
               FROM (SELECT *, {csv_fields("entry")} AS parts FROM entries) WHERE len(parts) = len(header))),
     compared AS (
-        SELECT folder, column_name FROM titles WHERE column_name != 'Class' GROUP BY ALL HAVING count(DISTINCT is_recent) = 2
+        SELECT folder, column_name FROM titles WHERE column_name != 'Class'
+        GROUP BY ALL HAVING count(DISTINCT is_recent) = 2
         EXCEPT SELECT folder, column_name FROM fields WHERE NOT is_recent AND x IS NULL AND field NOT IN ('', 'NaN')),
     sides AS (
         SELECT folder, column_name, coalesce(list(x) FILTER (NOT is_recent AND x IS NOT NULL), []) AS older,
@@ -167,12 +171,14 @@ FEED_PSI = f"""
         FROM compared LEFT JOIN fields USING (folder, column_name) GROUP BY ALL),
     grid AS (
         SELECT *, unnest(['-inf'::DOUBLE] || cuts) AS low, unnest(cuts || ['inf'::DOUBLE]) AS high
-        FROM (SELECT *, coalesce(list_sort(list_distinct([round(edge, 9) FOR edge IN deciles])), []) AS cuts FROM sides)),
+        FROM (SELECT *, coalesce(list_sort(list_distinct([round(edge, 9) FOR edge IN deciles])), []) AS cuts
+              FROM sides)),
     shares AS (
         SELECT folder, column_name, len(older) AS n_baseline, len(newer) AS n_recent,
                {_bin_share("older")} AS e, {_bin_share("newer")} AS a
         FROM grid),
-    drift AS (SELECT folder, column_name, n_baseline, n_recent, sum((a - e) * ln(a / e)) AS psi FROM shares GROUP BY ALL),
+    drift AS (
+        SELECT folder, column_name, n_baseline, n_recent, sum((a - e) * ln(a / e)) AS psi FROM shares GROUP BY ALL),
     rates AS (
         SELECT folder, avg(x) AS recent_fraud_rate, avg(x) / 0.02 AS rate_ratio
         FROM fields WHERE is_recent AND column_name = 'Class' GROUP BY folder)

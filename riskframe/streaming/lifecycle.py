@@ -33,11 +33,15 @@ def quarantine_of(table: Table) -> Table:
     return _batched_table(table.spark, table.folder, f"{table.name}_quarantine", schema)
 
 
-def _start_appending(routed: DataFrame, columns: Sequence[str], table: Table, settings: StreamSettings) -> StreamingQuery:
+def _start_appending(
+    routed: DataFrame, columns: Sequence[str], table: Table, settings: StreamSettings
+) -> StreamingQuery:
     def store(batch: DataFrame, batch_id: int) -> None:
         number = f"{batch_id}L AS batch_id"
         table.overwrite_partitions(batch.where("problem IS NULL").selectExpr(*columns, number))
-        unreadable = batch.where("problem IS NOT NULL").selectExpr("event_id", "received_at", "payload", "problem", number)
+        unreadable = batch.where("problem IS NOT NULL").selectExpr(
+            "event_id", "received_at", "payload", "problem", number
+        )
         quarantine_of(table).overwrite_partitions(unreadable)
 
     # Redeliveries are dropped last, so that only the events that pass go through Python and take up state.

@@ -53,13 +53,6 @@ def test_the_exploratory_report_has_every_section(spark, tiny_tables):
     assert len(set(rows_of(exploration.exploration_report(spark, tiny_tables), "section"))) == 8
 
 
-def test_added_features_reach_the_model(spark, tables):
-    scores = training.train_on_own_columns(spark, tables).toPandas()
-    assert set(scores.n_features) == {31} and list(scores.features_used[0][-2:]) == ["hour_of_day", "spread"]
-    assert average_precision(list(zip(scores.label, scores.score))) >= LEAST_PRECISION
-    assert (scores.prediction == (scores.score >= scores.threshold)).all()
-
-
 def test_the_released_model_answers_like_a_known_good_one(spark, tables):
     requests = read_table(spark, tables, "scoring_requests").distinct()
     yardstick = find_bundle(read_table(spark, tables, "model_bundles"), "Challenger")

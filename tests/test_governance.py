@@ -126,7 +126,9 @@ def test_a_late_older_decision_does_not_overwrite_a_newer_one(spark, output):
     batches = [decision(9, 1, forced=True, decided_at=at(0)), decision(2, 1, "reject", decided_at=at(86_400))]
     for name, arrivals in (("in order", batches), ("late", batches[::-1])):
         for batch in arrivals:
-            merged = governance.apply_decisions(local_table(spark, [batch], DECISION_SCHEMA), versions, f"{output}/{name}")
+            merged = governance.apply_decisions(
+                local_table(spark, [batch], DECISION_SCHEMA), versions, f"{output}/{name}"
+            )
         assert rows_of(merged, "approval", "decided_at", "decision_id") == [(REJECTED, at(86_400), 2)]
 
 
@@ -195,7 +197,9 @@ def test_a_canary_is_rolled_back_once_and_only_for_its_own_errors(spark, output)
     errors = [(1, -1, 99, 99), (2, 0, 10, 1), (2, 0, 10, 1), (3, 449, None, 1), (4, 450, None, 1), (5, 900, 11, None)]
     calls = [(number, at(second), at(second), "shop", "Challenger", 1.0, *counts) for number, second, *counts in errors]
     calls.append((6, at(5), at(5), "bank", "Champion", 1.0, 99, 99))
-    tables = local_table(spark, requests, DEPLOY_SCHEMA), versions, local_table(spark, calls, TABLE_SCHEMAS["invocations"])
+    tables = local_table(spark, requests, DEPLOY_SCHEMA), versions, local_table(
+        spark, calls, TABLE_SCHEMAS["invocations"]
+    )
     for _ in range(2):
         verdicts = governance.roll_back_canaries(*tables, output)
 
@@ -234,7 +238,9 @@ def busy_history():
     return decisions + decisions[:20], versions
 
 
-def test_replay_in_many_stretches_equals_a_sequential_one_and_leaves_settled_ones_alone(spark, busy_history, monkeypatch):
+def test_replay_in_many_stretches_equals_a_sequential_one_and_leaves_settled_ones_alone(
+    spark, busy_history, monkeypatch
+):
     decisions, versions = busy_history
     replay_places, replayed = replay._closing_changes, []
 

@@ -142,12 +142,17 @@ def test_names_that_flatten_alike_stay_apart_and_the_quarantine_has_the_real_one
 
 
 def test_a_carriage_return_ends_a_line_only_before_a_line_feed(spark, tmp_path, output):
-    endings = {"\r\n": [None], "": [None], "\r": ["not_numeric"], "\r\r\n": ["not_numeric"], "\n\r": [None, "not_numeric"]}
-    contents = [(f"{mark}Amount\r\n1{ending}", problems) for mark in ("", BYTE_ORDER_MARK) for ending, problems in endings.items()]
+    endings = {
+        "\r\n": [None], "": [None], "\r": ["not_numeric"], "\r\r\n": ["not_numeric"], "\n\r": [None, "not_numeric"]
+    }
+    marks = ("", BYTE_ORDER_MARK)
+    contents = [(f"{mark}Amount\r\n1{ending}", problems) for mark in marks for ending, problems in endings.items()]
     for number, (content, _) in enumerate([*contents, ("Amount\r", [])]):
         (tmp_path / f"{number:02}.csv").write_bytes(content.encode())
     ingested = rows_of(ingest_files(spark, str(tmp_path), output), "source_file", "line_no", "problem")
-    assert [line[1:] for line in ingested] == [line for _, problems in contents for line in enumerate(problems, start=1)]
+    assert [line[1:] for line in ingested] == [
+        line for _, problems in contents for line in enumerate(problems, start=1)
+    ]
 
 
 def test_splits_of_a_file_do_not_depend_on_its_order_or_its_name(spark, tmp_path):

@@ -59,7 +59,9 @@ def test_class_distribution(run):
 
 
 def test_time_span_is_measured_from_zero(run):
-    result = run("time_span", transactions=payments("portfolio_id time_s", (1, 3600.0), (1, 43_200.0), (1, NAN), (2, None)))
+    result = run(
+        "time_span", transactions=payments("portfolio_id time_s", (1, 3600.0), (1, 43_200.0), (1, NAN), (2, None))
+    )
     assert_rows(result, [(1, 2, 3600.0, 43_200.0, 12.0, 0.5), (2, 0, None, None, None, None)])
 
 
@@ -161,7 +163,9 @@ def test_equally_drifted_features_keep_their_order(run):
 def test_request_traffic_drift(run):
     instance = [0.0] + [1.0] * 28
     as_csv = (1, at(0), "shop", "text/csv", ",".join(map(str, instance)))
-    requests = [as_csv, as_csv, (2, at(0), "shop", "application/json", str(instance)), (3, at(0), "bank", "text/csv", "1")]
+    requests = [
+        as_csv, as_csv, (2, at(0), "shop", "application/json", str(instance)), (3, at(0), "bank", "text/csv", "1")
+    ]
     drift = run("request_traffic_drift", transactions=payments("v1", (0.0,), (10.0,)), scoring_requests=requests)
     assert_rows(drift.where("psi > 0 OR endpoint = 'bank'"), [("shop", "v1", 2, HALF_MOVED, "HIGH")])
 
@@ -180,10 +184,14 @@ def test_a_day_of_refused_requests_has_traffic_but_no_drift(run):
 
 
 def test_a_feed_is_compared_on_the_numeric_columns_that_both_sides_name(spark, run, output):
-    texts = ["x,text,x,only old,blank\n0,a,9,1,\n10,1,9,1,NaN\n5", "Class,x,text,blank\n0.5,1,1,3\n,abc,1,", "X", "", "", ""]
+    texts = [
+        "x,text,x,only old,blank\n0,a,9,1,\n10,1,9,1,NaN\n5", "Class,x,text,blank\n0.5,1,1,3\n,abc,1,", "X", "", "", ""
+    ]
     files = [(number, "feed", f"{number}.CSV", at(number), text) for number, text in enumerate(texts)]
     result = run("monitor_csv_feeds", csv_files=[*files, (9, "new", "a.csv", at(0), "x\n1")]).drop("folder")
-    assert_rows(result, [("x", 2, 1, HALF_MOVED, "HIGH", 0.5, "alert_sent"), ("blank", 0, 1, 0.0, "OK", 0.5, "alert_sent")])
+    assert_rows(
+        result, [("x", 2, 1, HALF_MOVED, "HIGH", 0.5, "alert_sent"), ("blank", 0, 1, 0.0, "OK", 0.5, "alert_sent")]
+    )
 
 
 def test_a_point_on_the_limit_is_in_three_windows(run):
@@ -206,4 +214,6 @@ def test_only_the_exact_spelling_of_a_failure_is_routed_as_one(run):
 def test_a_metric_on_its_minimum_meets_it(run):
     report = json.dumps({"recall": 0.75, "precision": 0.699, "f1": 1, "avg_precision": "0.9"})
     lines = run("review_metrics", model_versions=[{"model_id": 1, "evaluation_json": report}]).drop("model_id")
-    assert_rows(lines, [("recall", 2, 0.75, 0.75, True), ("precision", 3, 0.699, 0.7, False), ("f1", 5, 1.0, None, None)])
+    assert_rows(
+        lines, [("recall", 2, 0.75, 0.75, True), ("precision", 3, 0.699, 0.7, False), ("f1", 5, 1.0, None, None)]
+    )
