@@ -4,12 +4,16 @@ Both steps rewire a node's neighbours to the smallest node near it. They never a
 minimum per node, and flatten even a long chain in a logarithmic number of passes.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskframe.llm.frames import over_groups
+from riskframe.session import tasks_for
+from riskframe.sources.local import only_row
 from riskframe.sources.storage import materialize
 
+_EDGES_PER_TASK = (100_000, 2_000_000)
+
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, node, root, root, node) AS (node, root)")
@@ -28,10 +32,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return rewired.distinct()
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other."""
+def _survey(edges: DataFrame) -> Row:
+    """The number of edges, and whether they ``are_stars``: no node with a smaller neighbour has another."""
     nodes = _both_ways(edges).groupBy("node").agg(F.min("root").alias("smallest"), F.count("*").alias("degree"))
-    return nodes.where("smallest < node AND degree > 1").count() == 0
+    are_stars = "count_if(smallest < node AND degree > 1) = 0 AS are_stars"
+    return only_row(nodes.selectExpr("sum(degree) DIV 2 AS n_edges", are_stars))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -41,6 +46,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ordered = edges.toDF("one", "other").selectExpr("greatest(one, other) AS node", "least(one, other) AS root")
     edges = materialize(ordered.where("node > root").distinct())
-    while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+    while not (found := _survey(edges)).are_stars:
+        n_tasks = tasks_for(edges.sparkSession, found.n_edges, *_EDGES_PER_TASK)
+        for step in (_large_star, _small_star):
+            edges = materialize(step(edges).coalesce(n_tasks))
     return edges

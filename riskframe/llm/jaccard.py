@@ -23,12 +23,10 @@ from riskframe.functions.literals import quoted
 from riskframe.llm.components import connected_components
 from riskframe.llm.frames import identified, one_per_id, over_groups, text_function, text_of
 from riskframe.llm.minhash import Banding, gram_sets, jaccard_matrix, sketch
+from riskframe.operators.aggregates import aggregate
 from riskframe.operators.partitioning import lookup
 from riskframe.sources.storage import materialize
 
-# Loads are whole numbers, so that every task sums them to the same number of slices.
-_FULL_SLICE = 1 << 20
-
 
 @dataclass(frozen=True)
 class JoinSettings:
@@ -59,20 +57,18 @@ def _sketches(texts: DataFrame, settings: JoinSettings) -> DataFrame:
     return described.select("doc_id", "text_hash", "n_bytes", "sketch.*")
 
 
-def _members(sketches: DataFrame) -> DataFrame:
-    """Each document with the ``representative`` and the ``n_copies`` of its n-gram set."""
-    totals = {"representative": ("min", "doc_id"), "n_copies": ("sum", "1")}
-    return over_groups(one_per_id(sketches.drop("buckets"), "text_hash"), ["digest"], "doc_id", totals).drop("digest")
+def _representatives(sketches: DataFrame) -> DataFrame:
+    """The sketch with the smallest id of each n-gram set, and the ``n_copies`` of that set."""
+    first = F.min(F.struct("doc_id", "text_hash", "n_bytes", "buckets")).alias("first")
+    return sketches.groupBy("digest").agg(first, F.count("*").alias("n_copies")).select("digest", "first.*", "n_copies")
 
 
-def _visits(sketches: DataFrame, representatives: DataFrame, n_bands: int) -> DataFrame:
+def _visits(representatives: DataFrame, n_bands: int) -> DataFrame:
     """One row per representative and ``home`` that it must visit, with the ``homes`` of all its bands."""
-    banded = sketches.join(representatives, ["doc_id", "text_hash"], "left_semi").selectExpr(
-        "doc_id", "posexplode(buckets) AS (band, bucket)"
-    )
+    banded = representatives.selectExpr("doc_id", "posexplode(buckets) AS (band, bucket)")
     totals = {"home": ("min", "doc_id"), "n_texts": ("sum", "1")}
     shared = over_groups(banded, ["bucket"], "doc_id", totals, having="n_texts > 1")
-    by_text = shared.groupBy("doc_id").agg(F.expr("map_from_entries(collect_set(struct(band, home)))").alias("shared"))
+    by_text = shared.groupBy("doc_id").agg(F.expr("map_from_entries(collect_list(struct(band, home)))").alias("shared"))
     return by_text.join(representatives, "doc_id").selectExpr(
         *("doc_id", "text_hash", "n_bytes", "n_copies"),
         f"transform(sequence(0, {n_bands - 1}), band -> coalesce(shared[band], doc_id)) AS homes",
@@ -80,35 +76,50 @@ def _visits(sketches: DataFrame, representatives: DataFrame, n_bands: int) -> Da
     )
 
 
-def _candidates(docs: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The texts, the membership of all documents, and the visits of their representatives."""
-    texts = identified(docs).withColumn("text_hash", F.xxhash64("text"))
-    sketches = materialize(_sketches(texts, settings))
-    members = materialize(_members(sketches))
-    visits = _visits(sketches, members.where("doc_id = representative"), settings.banding.bands)
-    return texts, members, materialize(visits)
-
-
-def _tiles(visits: DataFrame, texts: DataFrame, settings: JoinSettings, is_open: str = "true") -> GroupedData:
-    """The tiles in which each visitor that satisfies ``is_open`` faces every other. The rest do not face each other."""
-    load = f"ceil({_FULL_SLICE} * least(1D, greatest(1D / {settings.slice_rows}, n_bytes / {settings.slice_bytes})))"
-    loads = {"open_load": ("sum", f"IF({is_open}, {load}, 0)"), "other_load": ("sum", f"IF({is_open}, 0, {load})")}
-    sliced = over_groups(visits, ["home"], "doc_id", loads, having="open_load > 0").selectExpr(
-        "*",
-        f"ceil(open_load / {_FULL_SLICE}) AS n_open",
-        f"ceil(other_load / {_FULL_SLICE}) AS n_other",
-        "xxhash64(home, doc_id) AS lot",
-        f"IF({is_open}, pmod(lot, n_open), n_open + pmod(lot, n_other)) AS slice",
-    )
-    tiled = (
-        sliced.join(texts, ["doc_id", "text_hash"])
-        .selectExpr("*", f"explode(sequence(0, n_open + IF({is_open}, n_other, 0) - 1)) AS facing")
-        .selectExpr(
-            *("home", "least(slice, facing) AS low", "greatest(slice, facing) AS high"),
-            *("slice", "doc_id", "n_copies", "homes", "text"),
-        )
+@dataclass(frozen=True)
+class _Candidates:
+    """The texts, their sketches, the representatives among those, and the representatives' visits."""
+
+    texts: DataFrame
+    sketches: DataFrame
+    representatives: DataFrame
+    visits: DataFrame
+
+    @classmethod
+    def of(cls, docs: DataFrame, settings: JoinSettings) -> "_Candidates":
+        texts = identified(docs).withColumn("text_hash", F.xxhash64("text"))
+        sketches = materialize(one_per_id(_sketches(texts, settings), "text_hash"))
+        representatives = materialize(_representatives(sketches))
+        return cls(texts, sketches, representatives, materialize(_visits(representatives, settings.banding.bands)))
+
+    def members(self, findings: DataFrame) -> DataFrame:
+        """Every ``doc_id`` with its ``representative``, its ``n_copies``, and any findings about that ``node``."""
+        described = self.representatives.selectExpr("digest", "doc_id AS representative", "n_copies")
+        found = described.join(findings, F.col("representative") == F.col("node"), "left")
+        noteworthy = found.where("n_copies > 1 OR node IS NOT NULL")
+        members = lookup(self.sketches.select("doc_id", "digest"), noteworthy, ["digest"], ["doc_id"])
+        return members.withColumn("representative", F.coalesce("representative", "doc_id")).fillna({"n_copies": 1})
+
+
+def _with_slices(visits: DataFrame, settings: JoinSettings, is_open: str = "true") -> DataFrame:
+    """Add ``is_open``, and the home's numbers of slices for open and for other visitors: null if it needs only one."""
+    load = f"least(1D, greatest(1D / {settings.slice_rows}, n_bytes / {settings.slice_bytes}))"
+    marked = visits.drop("n_open", "n_other").withColumn("is_open", F.expr(is_open))
+    counts = (f"ceil(sum(IF(is_open, {load}, 0))) AS n_open", f"ceil(sum(IF(is_open, 0, {load}))) AS n_other")
+    crowded = aggregate(marked, ["home"], *counts, f"sum({load}) AS load").where("load > 1").drop("load")
+    return lookup(marked, materialize(crowded), ["home"], ["doc_id"])
+
+
+def _tiles(sliced: DataFrame, texts: DataFrame) -> GroupedData:
+    """Within a crowded home, open slices face all slices, and the others face only the open ones."""
+    lot = "xxhash64(home, doc_id)"
+    tiled = sliced.join(texts, ["doc_id", "text_hash"]).selectExpr(
+        *("home", "doc_id", "n_copies", "homes", "text"),
+        f"coalesce(IF(is_open, pmod({lot}, n_open), n_open + pmod({lot}, n_other)), 0) AS slice",
+        "explode(sequence(0, nullif(coalesce(n_open + IF(is_open, n_other, 0), 1), 0) - 1)) AS facing",
     )
-    return tiled.groupBy("home", "low", "high")
+    ordered = tiled.selectExpr("*", "least(slice, facing) AS low", "greatest(slice, facing) AS high")
+    return ordered.groupBy("home", "low", "high")
 
 
 def _verify(settings: JoinSettings, tile: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
@@ -149,10 +160,10 @@ def _link_summaries(tiles: GroupedData, settings: JoinSettings) -> DataFrame:
         ids, n_copies, n_links = tile["doc_id"].to_numpy(), tile["n_copies"].to_numpy(), np.zeros(len(tile), np.int64)
         np.add.at(n_links, ones, n_copies[others])
         np.add.at(n_links, others, n_copies[ones])
-        roots, linked = ids[_smallest_connected(len(tile), ones, others)], n_links > 0
-        return pa.table({"node": ids[linked], "root": roots[linked], "n_links": n_links[linked]})
+        roots = ids[_smallest_connected(len(tile), ones, others)]
+        return pa.table({"home": tile["home"], "node": ids, "root": roots, "n_links": n_links}).filter(n_links > 0)
 
-    return tiles.applyInArrow(summarise_links, "node long, root long, n_links long")
+    return tiles.applyInArrow(summarise_links, "home long, node long, root long, n_links long")
 
 
 def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> tuple[DataFrame, DataFrame]:
@@ -167,9 +178,10 @@ def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> t
         ends = {"left_id": ids[np.minimum(ones, others)], "right_id": ids[np.maximum(ones, others)]}
         return pa.table({**ends, "jaccard": similarity})
 
-    texts, members, visits = _candidates(docs, settings)
-    pairs = _tiles(visits, texts, settings).applyInArrow(list_links, "left_id long, right_id long, jaccard double")
-    return pairs, members.select("doc_id", "representative")
+    found = _Candidates.of(docs, settings)
+    tiles = _tiles(_with_slices(found.visits, settings), found.texts)
+    pairs = tiles.applyInArrow(list_links, "left_id long, right_id long, jaccard double")
+    return pairs, found.members(docs.sparkSession.range(0).toDF("node")).select("doc_id", "representative")
 
 
 def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -179,15 +191,11 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
     and keep their case. A text of fewer than ``n`` words is one n-gram, so null, empty and blank texts are copies of
     each other. Rows that share an id count as one document, and rows without an id are left out.
     """
-    texts, members, visits = _candidates(docs, settings)
-    summaries = materialize(_link_summaries(_tiles(visits, texts, settings), settings))
-    linked = (
-        summaries.groupBy("node")
-        .agg(F.sum("n_links").alias("n_links"))
-        .join(connected_components(summaries.select("node", "root")), "node", "left")
-        .withColumnRenamed("node", "representative")
-    )
-    return lookup(members, linked, ["representative"], ["doc_id"]).selectExpr(
+    found = _Candidates.of(docs, settings)
+    summaries = materialize(_link_summaries(_tiles(_with_slices(found.visits, settings), found.texts), settings))
+    roots = connected_components(summaries.select("node", "root"))
+    linked = aggregate(summaries, ["node"], "sum(n_links) AS n_links").join(roots, "node", "left")
+    return found.members(linked).selectExpr(
         "doc_id", "coalesce(root, representative) AS class_id", "coalesce(n_links, 0) + n_copies - 1 AS n_links"
     )
 
@@ -195,22 +203,16 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
 def similarity_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """The ``doc_id`` and ``class_id`` of ``similarity_classes``, at a cost that is linear in a tight group's size.
 
-    Visitors are first compared with their home's own text. Those whom that connects to it need not meet each other.
+    The visitors of a crowded home are first compared with its own text. Those who are linked to it need not meet.
     """
-    texts, members, visits = _candidates(docs, settings)
-    texts = materialize(texts.join(visits, ["doc_id", "text_hash"], "left_semi"))
-
-    def links(visitors: DataFrame, is_open: str) -> DataFrame:
-        return _link_summaries(_tiles(visitors, texts, settings, is_open), settings).select("node", "root")
-
-    hosted = connected_components(links(visits.withColumn("homes", F.array("home")), "doc_id = home"))
-    placed = visits.join(hosted.toDF("doc_id", "root"), "doc_id", "left").withColumn(
-        "root", F.coalesce("root", "doc_id")
-    )
-    placed = over_groups(placed, ["home"], "doc_id", {"home_root": ("min", "IF(doc_id = home, root, NULL)")})
-    roots = connected_components(hosted.union(links(materialize(placed), "root != home_root")))
-    classed = lookup(members, roots.toDF("representative", "root"), ["representative"], ["doc_id"])
-    return classed.selectExpr("doc_id", "coalesce(root, representative) AS class_id")
+    found = _Candidates.of(docs, settings)
+    texts = materialize(found.texts.join(found.visits, ["doc_id", "text_hash"], "left_semi"))
+    crowds = _with_slices(found.visits, settings, "doc_id = home").where("n_open IS NOT NULL")
+    hosted = materialize(_link_summaries(_tiles(crowds.withColumn("homes", F.array("home")), texts), settings))
+    visits = found.visits.join(hosted.selectExpr("home", "node AS doc_id", "root"), ["home", "doc_id"], "left")
+    others = _link_summaries(_tiles(_with_slices(visits, settings, "root IS NULL"), texts), settings)
+    roots = connected_components(hosted.union(others).select("node", "root"))
+    return found.members(roots).selectExpr("doc_id", "coalesce(root, representative) AS class_id")
 
 
 def drop_near_copies(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
