@@ -10,6 +10,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def byte_class(members: bytes) -> bytes:
@@ -24,6 +25,8 @@ ALPHANUMERIC = byte_class((string.ascii_letters + string.digits).encode() + byte
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+_ROW_OVERHEAD_BYTES = 64
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble integers one to one into unsigned 64-bit hashes."""
@@ -114,6 +117,12 @@ def flat_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def text_portions(texts: pa.Array | pa.ChunkedArray, limit: int = 1 << 20) -> list[pa.Array]:
+    """At least one slice of whole texts, each of about ``limit`` bytes. Every row counts for some bytes more."""
+    sizes = pc.binary_length(texts).to_numpy() + _ROW_OVERHEAD_BYTES
+    return [texts[rows] for rows in portions(sizes, limit)] or [texts]
+
+
 def binary_array(items: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """An Arrow column that holds the raw bytes of each row's items."""
     buffers = [None, pa.py_buffer(offsets * items.itemsize), pa.py_buffer(np.ascontiguousarray(items))]

@@ -18,8 +18,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.hashing import SEED
-from riskframe.llm.arrays import ALPHANUMERIC, Words, find, flat_bytes, mix, odd_multipliers, per_row, portions, tally
+from riskframe.llm.arrays import (
+    ALPHANUMERIC,
+    Words,
+    find,
+    flat_bytes,
+    mix,
+    odd_multipliers,
+    per_row,
+    tally,
+    text_portions,
+)
 from riskframe.llm.frames import text_function, text_of, unused_name
+from riskframe.operators.partitioning import lookup
 from riskframe.sources.storage import materialize
 
 _N_SUBSETS, _SUBSETS_PER_HALVING, _LARGEST_SHARE = 80, 6, 2 / 3
@@ -46,8 +57,8 @@ def _distinct_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows in portions(np.diff(flat_bytes(batch["text"])[1]) + 64, _COUNTED_BYTES):
-            terms, counts = np.unique(_distinct_terms(batch["text"][rows])[0], return_counts=True)
+        for portion in text_portions(batch["text"], _COUNTED_BYTES):
+            terms, counts = np.unique(_distinct_terms(portion)[0], return_counts=True)
             yield pa.record_batch({"term": terms, "n_docs": counts})
 
 
@@ -104,7 +115,7 @@ def _fingerprint_by_join(texts: DataFrame, lexicon: DataFrame, seed: int) -> Dat
         return _sign(terms, in_lexicon, offsets - offsets[0], seed)
 
     terms = texts.select("row", F.explode_outer(text_function(_term_lists, "array<long>")("text")).alias("term"))
-    marked = terms.join(lexicon.withColumn("known", F.lit(True)), "term", "left")
+    marked = lookup(terms, lexicon.withColumn("known", F.lit(True)), ["term"], salt_by=["row"])
     listed = F.expr("array_sort(collect_set(IF(term IS NULL, NULL, struct(term, known IS NOT NULL AS known))))")
     return marked.groupBy("row").agg(listed.alias("terms")).select("row", sign("terms").alias("fingerprint"))
 

@@ -2,19 +2,16 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.llm.arrays import flat_bytes, portions
+from riskframe.llm.arrays import text_portions
 from riskframe.session import parallelism
 
 # Space, tab, line feed, vertical tab, form feed and carriage return, for use inside a regular expression's brackets.
 SPACES = r"\x20\x09-\x0D"
 
-_ROW_OVERHEAD_BYTES = 64
-
 
 def text_of(column: str | Column = "text") -> Column:
     """A text column with null as the empty text."""
@@ -56,8 +53,7 @@ def text_function(
 
     @F.arrow_udf(returns)
     def over_portions(texts: pa.Array) -> pa.Array:
-        sizes = np.diff(flat_bytes(texts)[1]) + _ROW_OVERHEAD_BYTES
-        return pa.concat_arrays([compute(texts[rows]) for rows in portions(sizes, portion_bytes)] or [compute(texts)])
+        return pa.concat_arrays([compute(portion) for portion in text_portions(texts, portion_bytes)])
 
     return lambda column: over_portions(text_of(column).cast("binary"))
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.hashing import SEED, lot
-from riskframe.llm.arrays import ALPHANUMERIC, Words, changes, gram_hashes, owners, per_row
+from riskframe.llm.arrays import ALPHANUMERIC, Words, changes, gram_hashes, offsets_of, owners, per_row, text_portions
 from riskframe.llm.frames import identified, known_labels, text_function, text_of
 from riskframe.llm.minhash import min_hashes
 from riskframe.sources.storage import materialize
@@ -49,11 +49,12 @@ class Windows:
     @classmethod
     def of(cls, texts: pa.Array) -> "Windows":
         """One window per word of valid UTF-8 texts. It has the word twice, so only a whole word makes one match."""
-        words = Words.split(texts, ALPHANUMERIC, lower=True)
-        spelled = words.to_arrow().dictionary_encode()
+        split = (Words.split(portion, ALPHANUMERIC, lower=True) for portion in text_portions(texts))
+        spellings, counts = zip(*((words.to_arrow(), np.diff(words.offsets)) for words in split))
+        spelled = pa.concat_arrays(spellings).dictionary_encode()
         folded = pc.utf8_lower(spelled.dictionary.cast(pa.string())).dictionary_encode()
         padded = pc.binary_join_element_wise("", folded.dictionary, folded.dictionary, _PADDING, " ").cast(pa.binary())
-        return cls(padded, folded.indices.to_numpy()[spelled.indices.to_numpy()], words.offsets)
+        return cls(padded, folded.indices.to_numpy()[spelled.indices.to_numpy()], offsets_of(np.concatenate(counts)))
 
     def most_hits(self, is_hit: np.ndarray, passage_words: int) -> np.ndarray:
         """Per text, the most hits within ``passage_words`` places in a row, given which distinct windows hit."""
@@ -136,8 +137,8 @@ def _sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int, s
 
 def _originals(texts: pa.Array) -> np.ndarray:
     """Which texts are no near copy of an earlier one. A much-copied example would make all its words look telling."""
-    words = Words.split(texts)
-    sketches = min_hashes(*gram_hashes(words.hashes(), words.offsets, 3), count=8, seed=SEED)
+    trigrams = (gram_hashes(words.hashes(), words.offsets, 3) for words in map(Words.split, text_portions(texts)))
+    sketches = np.vstack([min_hashes(*portion, count=8, seed=SEED) for portion in trigrams])
     n_firsts = np.zeros(len(texts), np.int64)
     for column in sketches.T:
         n_firsts[np.unique(column, return_index=True)[1]] += 1
@@ -171,8 +172,10 @@ class _Examples:
     @classmethod
     def of(cls, texts: pa.Array, is_toxic: np.ndarray) -> "_Examples":
         windows = Windows.of(texts)
-        pairs = np.sort(owners(windows.offsets) << 32 | windows.numbers)
-        return cls(windows, is_toxic, *np.divmod(pairs[changes(pairs)], 1 << 32))
+        pairs = owners(windows.offsets) << 32 | windows.numbers
+        pairs.sort()
+        pairs = pairs[changes(pairs)]
+        return cls(windows, is_toxic, (pairs >> 32).astype(np.int32), pairs.astype(np.int32))
 
     def train(self, chosen: np.ndarray) -> Dictionaries | None:
         in_toxic, in_ordinary = (
