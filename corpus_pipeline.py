@@ -4,6 +4,7 @@ Every stage takes a session, the documents that its predecessor kept, and the fo
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskframe.llm.exact_dedup import drop_exact_copies
 from riskframe.llm.jaccard import drop_near_copies
@@ -29,7 +30,9 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until each source has its weight. Those without words or an id are never drawn."""
-    return standard_mix(docs).documents(docs)
+    mixed = standard_mix(docs).documents(docs)
+    # The last draw of a source is cut to meet the target.
+    return mixed.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else mixed
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
