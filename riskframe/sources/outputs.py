@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskframe.functions.literals import quoted
 from riskframe.sources.local import local_table
 from riskframe.sources.storage import exists, publish_from_copy, publish_leftovers
 
@@ -66,7 +67,7 @@ class Table:
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table, and return the stored rows."""
         self._writer(rows).option("partitionOverwriteMode", "static").save(self.path, mode="overwrite")
-        return self.require().select(*rows.columns) if self.partition_by else self.require()
+        return self.require().select(*map(quoted, rows.columns)) if self.partition_by else self.require()
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows fall in, and leave the others alone."""
@@ -79,7 +80,7 @@ class Table:
         """
         if self.exists():
             stored = self._stored_beside(rows, [*self.partition_by, *prune_by])
-            rows = rows.join(stored, list(unique_by), "left_anti").select(*rows.columns)
+            rows = rows.join(stored, list(unique_by), "left_anti").select(*map(quoted, rows.columns))
         self._writer(rows).save(self.path, mode="append")
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
