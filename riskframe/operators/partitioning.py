@@ -16,6 +16,8 @@ _BYTES_PER_BUSY_TASK = 256 << 10
 _WORTHWHILE_GAIN = 4
 
 _MIN_ROWS_PER_SALT = 1000
+# Salts are hashed to tasks, so it takes several per task to load them evenly.
+_SALTS_PER_TASK = 4
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -44,11 +46,12 @@ def _can_broadcast(frame: DataFrame) -> bool:
 
 
 def hot_keys(keys: DataFrame, min_rows_per_salt: int = _MIN_ROWS_PER_SALT) -> DataFrame | None:
-    """The keys that have more than one task's share of the rows, each with the ``_salts`` it needs; None if none has.
+    """The keys with a good part of one task's share of the rows, each with the ``_salts`` it needs; None if none has.
 
-    There are fewer such keys than tasks, whatever the data, so the list is complete and can still be broadcast.
+    There are at most a few such keys per task, whatever the data, so the list is complete and can still be broadcast.
     """
-    rows_per_salt = max(min_rows_per_salt, math.ceil(keys.count() / parallelism(keys.sparkSession)))
+    n_salts = _SALTS_PER_TASK * parallelism(keys.sparkSession)
+    rows_per_salt = max(min_rows_per_salt, math.ceil(keys.count() / n_salts))
     hot = aggregate(keys, keys.columns, f"ceil(count(*) / {rows_per_salt}) AS _salts").where("_salts > 1")
     listed = hot.toArrow()
     return keys.sparkSession.createDataFrame(listed, hot.schema) if listed.num_rows else None
