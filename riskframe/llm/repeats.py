@@ -7,8 +7,8 @@ No task could hold the suffix array of a corpus, so the windows are divided such
 2. The blocks' distinct anchors are shuffled. One that only a single document has rules its windows out. Every other is
    given a *home*, a lot drawn by one of its documents, so that the windows of a copied passage share theirs.
 3. Passages meet at their homes, where a Burrows-Wheeler index tells equal windows apart from merely similar ones. They
-   meet first within their block, then in a tree, and only the earliest copy of a window moves on. A passage that a third
-   of the corpus shares thus brings no more than ``fan_in`` copies to any task.
+   meet first within their block, then in a tree, and only the earliest copy of a window moves on. A passage that a
+   third of the corpus shares thus brings no more than ``fan_in`` copies to any task.
 4. What was found goes back to the blocks and is cut out.
 """
 
@@ -44,7 +44,7 @@ _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, length: lo
 
 # An anchor travels as 32 bits of hash beside its bucket's number, and a home whose lowest bit says "already shared".
 _PACKED = np.dtype([("hash", "<u4"), ("home", "<u4")])
-_BLOCKS_PER_BUCKET = 8
+_BLOCKS_PER_BUCKET = 4
 _MIN_BLOCK_BYTES, _ROW_BYTES = 1 << 16, 16
 _WINDOWS_PER_STEP = 1 << 15
 # A document draws a new lot every 64 KiB, so that a long copy is spread over many homes.
@@ -145,7 +145,7 @@ class _Search:
         return answered.filter(np.diff(by_block) > 0)
 
     def extract(self, texts: pa.Table, answered: pa.Table) -> pa.Table:
-        """A block's passages: maximal runs of windows with one home, as far as the block itself does not settle them."""
+        """A block's passages: maximal runs of windows with one home, less what the block itself settles."""
         block, answered = _Block.of(texts), answered.sort_by("bucket")
         data, offsets = flat_bytes(answered["anchors"])
         answers = data.view(_PACKED)
@@ -196,9 +196,10 @@ def remove_repeats(docs: DataFrame, min_length: int = 50, block_bytes: int = 4 <
         raise ValueError("Repeats must have at least 8 bytes, and at least two blocks must meet at a time.")
     texts = identified(docs).withColumn("text", F.col("text").cast("binary"))
     total = only_row(texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)))[0] or 1
-    n_tasks = parallelism(docs.sparkSession)
-    n_blocks = max(math.ceil(total / block_bytes), min(4 * n_tasks, math.ceil(total / _MIN_BLOCK_BYTES)))
-    search = _Search(min_length, max(n_blocks // _BLOCKS_PER_BUCKET, min(n_blocks, 2 * n_tasks)))
+    # Anchors travel as one row per block and bucket, so neither is made smaller than it takes to occupy the cores.
+    n_tasks, n_cores = parallelism(docs.sparkSession), docs.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(math.ceil(total / block_bytes), min(4 * n_cores, math.ceil(total / _MIN_BLOCK_BYTES)))
+    search = _Search(min_length, math.ceil(n_blocks / _BLOCKS_PER_BUCKET))
 
     def dealt(*keys: str) -> Column:
         return F.expr(f"pmod(xxhash64({', '.join(keys)}), {n_blocks})")
