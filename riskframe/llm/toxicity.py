@@ -85,9 +85,8 @@ class Dictionaries:
         """By what share each window is shorter under the toxic dictionary than under the ordinary one."""
         windows = windows.to_pylist()
         # The toxic dictionary is small and full of similar words, so it is searched to the end.
-        return 1 - _compressed_lengths(self.toxic, windows, **_FULL_SEARCH) / _compressed_lengths(
-            self.ordinary, windows
-        )
+        as_toxic = _compressed_lengths(self.toxic, windows, **_FULL_SEARCH)
+        return 1 - as_toxic / _compressed_lengths(self.ordinary, windows)
 
 
 @dataclass(frozen=True)

@@ -71,8 +71,8 @@ def _page_records(page: dict, settings: ArchiveSettings) -> Iterator[bytes]:
         "Content-Type": "application/http; msgtype=response",
     }
     if page["response_id"] is not None:
-        reference = {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": _record_id(page["response_id"], digest)}
-        yield format_record({**fields, "WARC-Type": "revisit", **reference}, _HTTP_HEAD)
+        pointer = {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": _record_id(page["response_id"], digest)}
+        yield format_record({**fields, "WARC-Type": "revisit", **pointer}, _HTTP_HEAD)
         return
 
     block = _HTTP_HEAD + chunked(page["payload"], settings.chunk_bytes)
@@ -174,12 +174,8 @@ def _join_segments(segments: DataFrame) -> DataFrame:
 
 def _payloads(blocks: pa.Array, is_http: pa.Array) -> pa.Array:
     messages = (None if parts is None else b"".join(parts) for parts in blocks.to_pylist())
-    payloads = (
-        http_payload(message) if framed and message else message for message, framed in zip(
-            messages, is_http.to_pylist()
-        )
-    )
-    return pa.array(payloads, pa.binary())
+    pairs = zip(messages, is_http.to_pylist())
+    return pa.array((http_payload(data) if framed and data else data for data, framed in pairs), pa.binary())
 
 
 def reassemble(records: DataFrame) -> DataFrame:
