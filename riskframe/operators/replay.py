@@ -109,16 +109,14 @@ def _closing_changes(
     spark, schema = timeline.sparkSession, to_arrow_schema(StructType.fromDDL(_CHANGES))
 
     def summarise(commands: pa.Table) -> pa.Table:
-        last = {
-            (command.stretch, command.rank_no): holder for command, holder, _ in _replay(commands, openings, margin)
-        }
+        effects = _replay(commands, openings, margin)
+        last = {(command.stretch, command.rank_no): holder for command, holder, _ in effects}
         return _as_table([(*rank, *holder) for rank, holder in last.items()], schema)
 
     changes = {stretch: {} for stretch, _ in places}
     wanted = F.broadcast(local_table(spark, places, "stretch INT, group_id BIGINT"))
-    commands = timeline.where(F.col("stretch").isin(list(changes))).where(_CAN_CHANGE_CHAMPION).join(
-        wanted, wanted.columns
-    )
+    unsettled = timeline.where(F.col("stretch").isin(list(changes)))
+    commands = unsettled.where(_CAN_CHANGE_CHAMPION).join(wanted, wanted.columns)
     for stretch, rank_no, *holder in commands.groupBy("stretch").applyInArrow(summarise, _CHANGES).collect():
         changes[stretch][rank_no] = tuple(holder)
     return changes
@@ -149,14 +147,12 @@ def _reigns(timeline: DataFrame, openings: Mapping[Place, Standing], margin: flo
     schema = to_arrow_schema(StructType.fromDDL(_REIGNS))
 
     def successions(commands: pa.Table) -> pa.Table:
-        return _as_table(
-            [(*command[:3], *champion) for command, _, champion in _replay(commands, openings, margin)], schema
-        )
+        effects = _replay(commands, openings, margin)
+        return _as_table([(*command[:3], *champion) for command, _, champion in effects], schema)
 
     inherited = [(*place, -1, *standing[min(standing)]) for place, standing in openings.items() if standing]
-    won = timeline.where(_CAN_CHANGE_CHAMPION).select(*_Command._fields).groupBy("stretch").applyInArrow(
-        successions, _REIGNS
-    )
+    stretches = timeline.where(_CAN_CHANGE_CHAMPION).select(*_Command._fields).groupBy("stretch")
+    won = stretches.applyInArrow(successions, _REIGNS)
     return won.union(local_table(timeline.sparkSession, inherited, _REIGNS))
 
 

@@ -39,10 +39,8 @@ def _start_appending(
     def store(batch: DataFrame, batch_id: int) -> None:
         number = f"{batch_id}L AS batch_id"
         table.overwrite_partitions(batch.where("problem IS NULL").selectExpr(*columns, number))
-        unreadable = batch.where("problem IS NOT NULL").selectExpr(
-            "event_id", "received_at", "payload", "problem", number
-        )
-        quarantine_of(table).overwrite_partitions(unreadable)
+        unreadable = batch.where("problem IS NOT NULL").select("event_id", "received_at", "payload", "problem")
+        quarantine_of(table).overwrite_partitions(unreadable.selectExpr("*", number))
 
     # Redeliveries are dropped last, so that only the events that pass go through Python and take up state.
     keys = ["alert_mode", "event_id", "received_at"]

@@ -54,9 +54,8 @@ def thin_out_copies(stream: DataFrame, *keys: str) -> DataFrame:
     def first_of_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             numbered = pa.table(batch.select(keys)).append_column("row", pa.array(np.arange(len(batch))))
-            yield batch.take(
-                numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])["row_min"].to_numpy()
-            )
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].to_numpy())
 
     return stream.mapInArrow(first_of_each, stream.schema)
 
