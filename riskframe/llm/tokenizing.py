@@ -1,6 +1,7 @@
 """Token ids for a batch of texts, from a vocabulary file of the ``tokenizers`` library."""
 
 import json
+import string
 from collections.abc import Iterator
 from itertools import batched, chain, pairwise
 
@@ -12,23 +13,27 @@ from riskframe.llm.arrays import binary_array, byte_class, flat_bytes, in_class,
 
 # In UTF-8, every white-space character beyond ASCII has one of these as its last byte but one.
 _MAY_PRECEDE_END_OF_SPACE = byte_class(b"\x80\x81\x9a\xa0\xc2")
-_WORDS_PER_CALL = 256
+_MARKS = ".,;:!?\n"
+_IS_MARK, _IS_LETTER = byte_class(_MARKS.encode()), byte_class(string.ascii_letters.encode())
+_WORDS_PER_TEXT = 48
 _TEXTS_PER_CALL = 64
 _PORTION_BYTES = 1 << 20
 
 
 def _word_borders(data: np.ndarray) -> np.ndarray:
-    """Mark the spaces that surely follow something other than white space. No byte-level token spans such a border."""
+    """Mark places that no byte-level token spans: a space after anything but white space, or a mark after a letter."""
     borders = np.zeros(len(data) + 1, bool)
     may_be_space = (data[1:-1] <= 0x20) | (data[1:-1] >= 0x80) & in_class(data[:-2], _MAY_PRECEDE_END_OF_SPACE)
     borders[2:-1] = (data[2:] == 0x20) > may_be_space
+    borders[1:-1] |= in_class(data[:-1], _IS_LETTER) & in_class(data[1:], _IS_MARK)
     return borders
 
 
 def _works_word_by_word(definition: dict) -> bool:
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     is_plain = all(
-        token["content"].isascii() and " " not in token["content"] and not (token["lstrip"] or token["rstrip"])
+        set(token["content"]) <= set(map(chr, range(0x21, 0x7F))) - set(_MARKS)
+        and not (token["lstrip"] or token["rstrip"] or token["single_word"])
         for token in definition["added_tokens"]
     )
     return (
@@ -76,17 +81,19 @@ class Encoder:
             yield rows, known_ids[ranges(known_offsets[chosen], counts)], offsets_of(counts)[firsts - firsts[0]]
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Words that meet at a safe border are encoded in one call, and told apart again by their tokens' lengths."""
+        """Words that meet at a safe border are encoded as one text, and told apart again by their tokens' lengths."""
         data, offsets = flat_bytes(words)
         is_cut = ~_word_borders(data)[offsets]
-        is_cut[::_WORDS_PER_CALL] = True
+        is_cut[::_WORDS_PER_TEXT] = True
         ids, _ = self._encode_between(data, offsets[is_cut])
         return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
 
     def _encode_between(self, data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         texts = (data[start:end].tobytes().decode() for start, end in pairwise(borders.tolist()))
         encodings = chain.from_iterable(
-            self._tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in batched(texts, _TEXTS_PER_CALL)
+            self._tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in batched(
+                texts, _TEXTS_PER_CALL
+            )
         )
         ids = [np.array(encoding.ids, np.uint32) for encoding in encodings]
         return np.concatenate([np.zeros(0, np.uint32), *ids]), offsets_of(np.array(list(map(len, ids))))
