@@ -1,6 +1,7 @@
 """Judging ways to model the payments: cross-validation, a parameter sweep, and a benchmark of model families.
 
-The input is always labelled, complete and free of copies, as ``usable_payments`` leaves it.
+The input is always labelled, complete and free of copies, as ``usable_payments`` leaves it. Every model learns from all
+the features that the table has.
 """
 
 from collections.abc import Sequence
@@ -19,10 +20,17 @@ from riskframe.models.bundle import Bundle
 from riskframe.models.scoring import score, staged_precision
 from riskframe.operators.aggregates import stack
 from riskframe.operators.curves import DEFAULT_THRESHOLD
-from riskframe.operators.prepare import class_counts, data_columns, deduplicate, fraud_weight, is_usable
+from riskframe.operators.prepare import (
+    class_counts,
+    data_columns,
+    deduplicate,
+    features_of,
+    fraud_weight,
+    is_usable,
+    number_features,
+)
 from riskframe.operators.scaling import fit_robust
 from riskframe.operators.splitting import stratified_folds, stratified_split
-from riskframe.schema import FEATURES
 from riskframe.session import concurrently
 from riskframe.sources.local import local_table
 from riskframe.sources.storage import materialize
@@ -44,7 +52,7 @@ class Grid:
 
 def usable_payments(payments: DataFrame) -> DataFrame:
     """The raw payments that can be trained on, each once, materialized for the many passes that follow."""
-    usable = payments.where(is_usable()).selectExpr("txn_id", *map(quoted, data_columns(payments)))
+    usable = payments.where(is_usable(features_of(payments))).select("txn_id", *map(quoted, data_columns(payments)))
     return materialize(deduplicate(usable).drop("n_copies"))
 
 
@@ -58,7 +66,7 @@ def fold_fits(rows: DataFrame, boosting: Boosting, n_folds: int) -> list[Fit]:
     return [Fit(boosting, weight, f"fold != {fold}") for fold in range(1, n_folds + 1)]
 
 
-def score_folds(folded: DataFrame, fitted: Sequence[pa.Table], features: tuple[str, ...] = FEATURES) -> DataFrame:
+def score_folds(folded: DataFrame, fitted: Sequence[pa.Table], features: tuple[str, ...]) -> DataFrame:
     """Each row's ``fold``, and its ``score`` from the one of the ``fold_fits`` that did not see that fold."""
     scored = (
         score(folded.where(f"fold = {fold}"), Bundle(nodes, features=features))
@@ -71,8 +79,9 @@ def out_of_fold_scores(rows: DataFrame, boosting: Boosting = Boosting(), n_folds
     """Deal the rows into stratified folds, fit a model for each, and ``score_folds``. No rows give no scores."""
     if rows.isEmpty():
         return _no_scores(rows).selectExpr("txn_id", "label", "1 AS fold", "score")
+    rows, features = number_features(rows)
     folded = stratified_folds(rows, n_folds, boosting.seed)
-    return materialize(score_folds(folded, fit_boosted(folded, fold_fits(rows, boosting, n_folds))))
+    return materialize(score_folds(folded, fit_boosted(folded, fold_fits(rows, boosting, n_folds), features), features))
 
 
 def sweep_boosting(rows: DataFrame, grid: Grid = Grid(), boosting: Boosting = Boosting()) -> DataFrame:
@@ -80,6 +89,7 @@ def sweep_boosting(rows: DataFrame, grid: Grid = Grid(), boosting: Boosting = Bo
 
     A model with fewer trees is the beginning of one with more, so each depth and rate is fitted only once.
     """
+    rows, features = number_features(rows)
     assigned = stratified_split(rows, seed=boosting.seed)
     train = assigned.where("split = 'train'")
     weight = fraud_weight(class_counts(train))
@@ -87,8 +97,9 @@ def sweep_boosting(rows: DataFrame, grid: Grid = Grid(), boosting: Boosting = Bo
     longest = [replace(boosting, n_trees=sizes[-1], max_depth=depth, learning_rate=rate) for depth, rate in shapes]
     areas = [None] * (len(shapes) * len(sizes))
     if not train.isEmpty():
-        fitted = fit_boosted(train, [Fit(chosen, weight) for chosen in longest])
-        areas = staged_precision(assigned.where("split = 'val'"), [(Bundle(nodes), sizes) for nodes in fitted])
+        fitted = fit_boosted(train, [Fit(chosen, weight) for chosen in longest], features)
+        stages = [(Bundle(nodes, features=features), sizes) for nodes in fitted]
+        areas = staged_precision(assigned.where("split = 'val'"), stages)
 
     results = dict(zip(((size, *shape) for shape in shapes for size in sizes), areas))
     best = max(sorted(results), key=lambda combination: results[combination] or 0.0)
@@ -100,26 +111,30 @@ def sweep_boosting(rows: DataFrame, grid: Grid = Grid(), boosting: Boosting = Bo
     )
 
 
+def _scaled(rows: DataFrame) -> DataFrame:
+    return fit_robust(rows).transform(rows) if "amount" in rows.columns else rows
+
+
 def logistic_coefficients(rows: DataFrame) -> DataFrame:
     """The logistic baseline's coefficients, with the amount robust-scaled. Without both classes there are none."""
     counts, terms = class_counts(rows), []
     if all(counts):
-        model = fit_logistic(training_matrix(fit_robust(rows).transform(rows)), counts)
-        terms = [*zip(FEATURES, model.coefficients.toArray().tolist()), ("intercept", model.intercept)]
+        model = fit_logistic(training_matrix(*number_features(_scaled(rows))), counts)
+        terms = [*zip(features_of(rows), model.coefficients.toArray().tolist()), ("intercept", model.intercept)]
     schema = "term STRING, coefficient DOUBLE, n_rows BIGINT"
     return local_table(rows.sparkSession, [(*term, sum(counts)) for term in terms], schema)
 
 
-def _hold_out(rows: DataFrame, seed: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _hold_out(rows: DataFrame, features: Sequence[str], seed: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The training matrix of the train rows and that of the held-out rows, and all rows with their ``split``."""
     assigned = stratified_split(rows, val_share=0, test_share=HOLDOUT_SHARE, seed=seed)
-    matrix = training_matrix(assigned, keep=["split"])
+    matrix = training_matrix(assigned, features, keep=["split"])
     return matrix.where("split = 'train'"), matrix.where("split = 'test'"), assigned
 
 
 def forest_holdout_scores(rows: DataFrame, forest: Forest = Forest(), seed: int = SEED) -> DataFrame:
     """Fit the forest baseline on four fifths of each class, if that leaves any rows, and score all the rest."""
-    train, test, _ = _hold_out(rows, seed)
+    train, test, _ = _hold_out(*number_features(rows), seed)
     scored = _no_scores(rows) if train.isEmpty() else score_with(fit_forest(train, forest, seed), test)
     return scored.selectExpr("txn_id", "label", "score", f"INT(score >= {double(DEFAULT_THRESHOLD)}) AS prediction")
 
@@ -135,8 +150,10 @@ class Benchmark:
 
 def benchmark_models(rows: DataFrame, boosting: Boosting = BENCHMARK_BOOSTING, forest: Forest = Forest()) -> Benchmark:
     """Fit a logistic regression, a forest and boosted trees on one split, with the amount robust-scaled."""
-    train, test, assigned = _hold_out(fit_robust(rows).transform(rows), boosting.seed)
-    counts, held_out = class_counts(train), assigned.where("split = 'test'")
+    scaled, numbered = number_features(_scaled(rows))
+    train, test, assigned = _hold_out(scaled, numbered, boosting.seed)
+    counts, features, unseen = class_counts(train), features_of(rows), assigned.where("split = 'test'").drop("split")
+    held_out = unseen.toDF("txn_id", "label", *features)
     if not sum(counts):
         return Benchmark(_no_scores(rows).selectExpr("'' AS model_name", "*"), held_out, None)
     logistic, trees, (nodes,) = concurrently(
@@ -144,16 +161,15 @@ def benchmark_models(rows: DataFrame, boosting: Boosting = BENCHMARK_BOOSTING, f
         [
             partial(fit_logistic, train, counts),
             partial(fit_forest, train, forest, boosting.seed),
-            partial(fit_boosted, assigned.where("split = 'train'"), [Fit(boosting, fraud_weight(counts))]),
+            partial(fit_boosted, assigned.where("split = 'train'"), [Fit(boosting, fraud_weight(counts))], numbered),
         ],
     )
-    boosted = Bundle(nodes, name="boosted")
     scored = {
         "logistic": score_with(logistic, test),
         "forest": score_with(trees, test),
-        "boosted": score(held_out, boosted),
+        "boosted": score(unseen, Bundle(nodes, features=numbered)),
     }
     named = (
         frame.selectExpr(f"{text(name)} AS model_name", "txn_id", "label", "score") for name, frame in scored.items()
     )
-    return Benchmark(materialize(stack(named)), held_out, boosted)
+    return Benchmark(materialize(stack(named)), held_out, Bundle(nodes, features=features, name="boosted"))

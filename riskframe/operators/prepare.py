@@ -47,6 +47,13 @@ def features_of(payments: DataFrame) -> tuple[str, ...]:
     return *(name for name in FEATURES if name in payments.columns), *(name for name in own if name not in others)
 
 
+def number_features(payments: DataFrame) -> tuple[DataFrame, tuple[str, ...]]:
+    """Key, label and features, the last under numbered names that clash with no working column; and those names."""
+    features = features_of(payments)
+    numbered = tuple(f"feature_{place}" for place in range(len(features)))
+    return payments.select("txn_id", "label", *map(quoted, features)).toDF("txn_id", "label", *numbered), numbered
+
+
 def data_columns(payments: DataFrame) -> list[str]:
     """The columns by which copies are recognised: time, features and label, as far as the payments have them."""
     available = set(payments.columns)

@@ -222,6 +222,33 @@ def test_logistic_coefficients_minimise_the_objective(spark, tiny_tables):
     assert objective(np.array([found[term].coefficient for term in terms])) == pytest.approx(objective(best), rel=1e-3)
 
 
+@pytest.fixture(scope="module")
+def own_columns(usable):
+    """Payments without an amount, whose signal lies in two columns that are named like working columns."""
+    renamed = usable.selectExpr("txn_id", "v1", "v14 AS score", "v4 AS fold", "v2 AS `card.age`", "label")
+    incomplete = renamed.limit(1).selectExpr("-1L", "v1", "score", "fold", "DOUBLE(NULL)", "label")
+    return selection.usable_payments(renamed.union(incomplete))
+
+
+def test_cross_validation_and_the_sweep_learn_from_own_columns(own_columns):
+    scores = rows_of(selection.out_of_fold_scores(own_columns, QUICK, n_folds=2), "label", "score")
+    assert len(scores) == 1500 and average_precision(scores) > 0.8
+    (swept,) = selection.sweep_boosting(own_columns, selection.Grid((8,), (3,), (0.4,))).collect()
+    assert swept.val_auprc > 0.8
+
+
+def test_the_baselines_learn_from_own_columns(own_columns):
+    features = ("v1", "score", "fold", "card.age")
+    sizes = dict(rows_of(selection.logistic_coefficients(own_columns), "term", "abs(coefficient)"))
+    assert set(sizes) == {*features, "intercept"}
+    assert min(sizes["score"], sizes["fold"]) > max(sizes["v1"], sizes["card.age"])
+
+    benchmark = selection.benchmark_models(own_columns, QUICK, Forest(10))
+    assert benchmark.boosted.features == features == tuple(benchmark.held_out.columns[2:])
+    for _, model in benchmark.scores.toPandas().groupby("model_name"):
+        assert average_precision(list(zip(model.label, model.score))) > 0.8
+
+
 def test_logistic_needs_both_classes(usable):
     assert selection.logistic_coefficients(usable.where("label = 0")).isEmpty()
 
