@@ -11,6 +11,8 @@ from riskframe.session import parallelism
 
 # The nodes are dealt out to tasks anew each time that their number has grown 64-fold.
 _LEVELS_PER_STAGE = 6
+# Appending to an array copies it, so the draws of many sources are gathered in batches.
+_SOURCES_PER_BATCH = 256
 
 
 def _hypergeometric(good: str, total: str, wanted: str, key: str, then: str) -> str:
@@ -34,39 +36,56 @@ def _hypergeometric(good: str, total: str, wanted: str, key: str, then: str) ->
         walk -> {then})"""
 
 
+def _left_draws(seed: int) -> str:
+    """SQL for how many draws of each of a node's ``shares`` go left. Sources are drawn in turn, given those before."""
+
+    def urn(wanted: str, total: str, drawn: str = "CAST(array() AS ARRAY<BIGINT>)") -> str:
+        return f"named_struct('wanted', {wanted}, 'total', {total}, 'drawn', {drawn})"
+
+    after_source = urn("urn.wanted - walk.best.k", "urn.total - share.n_draws", "array_append(urn.drawn, walk.best.k)")
+    key = f"{seed}L, low, high, share.source_no"
+    after_batch = f"""aggregate(
+        slice(shares, place, {_SOURCES_PER_BATCH}),
+        {urn("before.wanted", "before.total")},
+        (urn, share) -> {_hypergeometric("share.n_draws", "urn.total", "urn.wanted", key, after_source)},
+        urn -> {urn("urn.wanted", "urn.total", "concat(before.drawn, urn.drawn)")})"""
+    return f"""aggregate(
+        sequence(1, size(shares) + 1, {_SOURCES_PER_BATCH}),
+        {urn("total * (middle - low) DIV (high - low)", "total")},
+        (before, place) -> {after_batch}).drawn"""
+
+
 def _halve(nodes: DataFrame, seed: int) -> DataFrame:
-    """The children of every node; a leaf is its own only child. Sources are drawn in turn, given those before."""
-    next_urn = """named_struct(
-        'drawn', array_append(urn.drawn, walk.best.k), 'wanted', urn.wanted - walk.best.k, 'total', urn.total - good)"""
-    draw = _hypergeometric("good", "urn.total", "urn.wanted", f"{seed}L, low, high, size(urn.drawn)", next_urn)
-    full_urn = """named_struct(
-        'drawn', CAST(array() AS ARRAY<BIGINT>), 'wanted', total * (middle - low) DIV (high - low), 'total', total)"""
-    children = """inline(array(
-        named_struct('low', low, 'high', middle, 'firsts', firsts, 'counts', lefts),
-        named_struct('low', middle, 'high', high,
-            'firsts', zip_with(firsts, lefts, (a, b) -> a + b), 'counts', zip_with(counts, lefts, (a, b) -> a - b))))"""
+    """The children of every node, each with only the sources that it draws from. A leaf is its own only child."""
+
+    def child(low: str, high: str, first_draw: str, n_draws: str) -> str:
+        part = f"named_struct('source_no', share.source_no, 'first_draw', {first_draw}, 'n_draws', {n_draws})"
+        shares = f"filter(zip_with(shares, lefts, (share, n_left) -> {part}), part -> part.n_draws > 0)"
+        return f"named_struct('low', {low}, 'high', {high}, 'shares', {shares})"
+
+    left = child("low", "middle", "share.first_draw", "n_left")
+    right = child("middle", "high", "share.first_draw + n_left", "share.n_draws - n_left")
     return (
-        nodes.selectExpr("*", "(low + high) DIV 2 AS middle", "aggregate(counts, 0L, (a, b) -> a + b) AS total")
-        .selectExpr("*", f"aggregate(counts, {full_urn}, (urn, good) -> {draw}).drawn AS lefts")
-        .selectExpr(children)
+        nodes.selectExpr("*", "(low + high) DIV 2 AS middle", "aggregate(shares.n_draws, 0L, (a, b) -> a + b) AS total")
+        .selectExpr("*", f"{_left_draws(seed)} AS lefts")
+        .selectExpr(f"inline(array({left}, {right}))")
         .where("low < high")
     )
 
 
 def split_quotas(quotas: DataFrame, n_shards: int, seed: int) -> DataFrame:
-    """Divide each source's ``n_blocks`` among the shards. ``source_no`` must count from 0 without gaps.
+    """Divide the ``n_blocks`` of each distinct ``source_no`` among the shards. The root holds all sources in one row.
 
     The result has ``shard``, ``source_no``, and the ``first_draw`` and ``n_draws`` that the shard gets of the source.
     A source's ranges tile its quota, and the shards' totals differ by at most one block.
     """
-    nodes = quotas.selectExpr("sort_array(collect_list(struct(source_no, n_blocks))).n_blocks AS counts").selectExpr(
-        "0L AS low", f"{int(n_shards)}L AS high", "array_repeat(0L, size(counts)) AS firsts", "counts"
+    nodes = quotas.where("n_blocks > 0").selectExpr(
+        "0L AS low",
+        f"{int(n_shards)}L AS high",
+        "sort_array(collect_list(struct(source_no, 0L AS first_draw, n_blocks AS n_draws))) AS shares",
     )
     for level in range(1, (n_shards - 1).bit_length() + 1):
         nodes = _halve(nodes, int(seed))
         if level % _LEVELS_PER_STAGE == 0:
             nodes = nodes.repartition(min(1 << level, parallelism(quotas.sparkSession)), "low")
-    shares = nodes.selectExpr("low AS shard", "posexplode(arrays_zip(firsts, counts)) AS (source_no, share)")
-    return shares.where("share.counts > 0").selectExpr(
-        "shard", "source_no", "share.firsts AS first_draw", "share.counts AS n_draws"
-    )
+    return nodes.selectExpr("low AS shard", "inline(shares)")

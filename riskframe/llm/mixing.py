@@ -28,7 +28,7 @@ _STRIDE = 2_654_435_761
 class MixSettings:
     """The mix has ``share`` times the corpus's words, and goes through no source more than ``max_epochs`` times.
 
-    The table of sources is broadcast, and every tree node has a count for each, so more than ``max_sources`` are
+    The table of sources is broadcast, and the root of the tree has a count for each, so more than ``max_sources`` are
     refused.
     """
 

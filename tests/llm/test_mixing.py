@@ -80,6 +80,17 @@ def test_shards_tile_the_quotas_and_vary_like_hypergeometric_draws(spark):
     assert counts.var(axis=0) == pytest.approx(100 * shares * (1 - shares), rel=0.25)
 
 
+def test_the_quotas_of_very_many_sources_are_tiled(spark):
+    quotas = spark.range(20_000).selectExpr("INT(2 * id) AS source_no", "IF(id = 700, 15000, id % 4) AS n_blocks")
+    dealt, per_shard = Counter(), Counter()
+    for shard, source_no, first_draw, n_draws in rows_of(split_quotas(quotas, 100, seed=1)):
+        assert first_draw == dealt[source_no] and n_draws > 0
+        dealt[source_no] += n_draws
+        per_shard[shard] += n_draws
+    assert dealt == Counter(dict(rows_of(quotas)))
+    assert per_shard == dict.fromkeys(range(100), 450)
+
+
 def test_the_stored_documents(spark, tiny_tables):
     rows = [(row["doc_id"], row["text"], row["source"]) for row in stored_rows(tiny_tables, "documents")]
     result = source_mix(spark, tiny_tables)
