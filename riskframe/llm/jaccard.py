@@ -7,33 +7,40 @@
 
 A home with too many texts for one task is cut into slices, and each pair of slices is a *tile* of its own. A tile
 reports its links as a count and a spanning forest, so a group of near copies never turns into rows for all of its
-pairs. Counting every link does take every pair of such a group to be verified. Finding the classes alone does not.
+pairs.
+
+Nor are all those pairs compared. Jaccard distance is a metric, so texts that lie within half the allowed distance of
+one centre are all linked to each other. Such a *core* takes one comparison per text, and its links are a sum.
 """
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.hashing import SEED
 from riskframe.functions.literals import quoted
 from riskframe.llm.components import connected_components
 from riskframe.llm.frames import identified, one_per_id, over_groups, text_function, text_of
-from riskframe.llm.minhash import Banding, gram_sets, jaccard_matrix, sketch
+from riskframe.llm.minhash import Banding, gram_sets, jaccard_matrix, similarity_to_majority, sketch
 from riskframe.operators.aggregates import aggregate
 from riskframe.operators.partitioning import lookup
 from riskframe.sources.storage import materialize
 
+# How many texts of a crowd vote on its centre. Any centre gives right results; a central one leaves fewer comparisons.
+_VOTERS = 9
+
 
 @dataclass(frozen=True)
 class JoinSettings:
     """Texts are linked if their sets of ``n`` consecutive words have a similarity of ``threshold`` or more.
 
     A pair exactly at the threshold is found with probability ``recall``, and closer pairs more surely. A slice has
-    about ``slice_rows`` texts or ``slice_bytes`` of text, whichever is reached first; neither affects the result.
+    about ``slice_rows`` texts or ``slice_bytes`` of text, whichever is reached first; both only divide the work.
     """
 
     n: int = 5
@@ -70,7 +77,7 @@ def _visits(representatives: DataFrame, n_bands: int) -> DataFrame:
     shared = over_groups(banded, ["bucket"], "doc_id", totals, having="n_texts > 1")
     by_text = shared.groupBy("doc_id").agg(F.expr("map_from_entries(collect_list(struct(band, home)))").alias("shared"))
     return by_text.join(representatives, "doc_id").selectExpr(
-        *("doc_id", "text_hash", "n_bytes", "n_copies"),
+        *("doc_id", "text_hash", "n_bytes", "n_copies", "doc_id AS core"),
         f"transform(sequence(0, {n_bands - 1}), band -> coalesce(shared[band], doc_id)) AS homes",
         "explode(array_distinct(map_values(shared))) AS home",
     )
@@ -92,6 +99,10 @@ class _Candidates:
         representatives = materialize(_representatives(sketches))
         return cls(texts, sketches, representatives, materialize(_visits(representatives, settings.banding.bands)))
 
+    def visiting_texts(self) -> DataFrame:
+        """A copy of only the texts that visit some home, for plans that need them more than once."""
+        return materialize(self.texts.join(self.visits, ["doc_id", "text_hash"], "left_semi"))
+
     def members(self, findings: DataFrame) -> DataFrame:
         """Every ``doc_id`` with its ``representative``, its ``n_copies``, and any findings about that ``node``."""
         described = self.representatives.selectExpr("digest", "doc_id AS representative", "n_copies")
@@ -114,7 +125,7 @@ def _tiles(sliced: DataFrame, texts: DataFrame) -> GroupedData:
     """Within a crowded home, open slices face all slices, and the others face only the open ones."""
     lot = "xxhash64(home, doc_id)"
     tiled = sliced.join(texts, ["doc_id", "text_hash"]).selectExpr(
-        *("home", "doc_id", "n_copies", "homes", "text"),
+        *("home", "doc_id", "n_copies", "core", "homes", "text"),
         f"coalesce(IF(is_open, pmod({lot}, n_open), n_open + pmod({lot}, n_other)), 0) AS slice",
         "explode(sequence(0, nullif(coalesce(n_open + IF(is_open, n_other, 0), 1), 0) - 1)) AS facing",
     )
@@ -122,15 +133,58 @@ def _tiles(sliced: DataFrame, texts: DataFrame) -> GroupedData:
     return ordered.groupBy("home", "low", "high")
 
 
+def _distinct_by_id(rows: pa.Table) -> pa.Table:
+    return rows.take(np.unique(rows["doc_id"].to_numpy(), return_index=True)[1])
+
+
+def _cores(crowds: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Per ``node`` of a core: the core's smallest id as ``root``, and the node's ``n_links`` within it.
+
+    A text is tried only at its smallest crowded home, so cores do not overlap. Every slice there gets the same voters.
+    """
+
+    def near_centre(rows: pa.Table) -> pa.Table:
+        rows = _distinct_by_id(rows)
+        sets = gram_sets(rows["text"], settings.n)
+        similarity = similarity_to_majority(sets, list(compress(sets, rows["is_voter"].to_pylist())))
+        is_own = rows["slice"].to_numpy() == rows["facing"].to_numpy()
+        return rows.select(["home", "doc_id", "n_copies"]).filter(is_own & (similarity > (1 + settings.threshold) / 2))
+
+    first = F.min(F.struct("home", "n_open")).alias("first")
+    tried = crowds.groupBy("doc_id", "text_hash", "n_copies").agg(first).select("*", "first.*").drop("first")
+    rank = F.row_number().over(Window.partitionBy("home").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    voters = tried.withColumn("rank", rank).where(f"rank <= {_VOTERS}").selectExpr("doc_id", "true AS is_voter")
+    slices = (
+        materialize(tried.join(voters, "doc_id", "left"))
+        .join(texts, ["doc_id", "text_hash"])
+        .selectExpr("*", "pmod(xxhash64(home, doc_id), n_open) AS slice")
+        .selectExpr("*", "explode(IF(is_voter, sequence(0L, n_open - 1), array(slice))) AS facing")
+        .groupBy("home", "facing")
+    )
+    close = materialize(slices.applyInArrow(near_centre, "home long, doc_id long, n_copies long"))
+    sized = over_groups(close, ["home"], "doc_id", {"root": ("min", "doc_id"), "n_members": ("sum", "n_copies")})
+    return materialize(sized.selectExpr("home", "doc_id AS node", "root", "n_members - n_copies AS n_links"))
+
+
+def _with_cores(visits: DataFrame, cores: DataFrame) -> DataFrame:
+    """Give visitors their ``core``, and say whether it ``is_main``: the one with the most visitors at that home."""
+    joined = visits.join(cores.selectExpr("node AS doc_id", "root"), "doc_id", "left")
+    counted = aggregate(joined.where("root IS NOT NULL"), ["home", "root"], "count(*) AS n_visitors")
+    mains = materialize(aggregate(counted, ["home"], "max_by(root, struct(n_visitors, root)) AS main"))
+    marks = {"core": F.coalesce("root", "doc_id"), "is_main": F.expr("(root = main) IS TRUE")}
+    return lookup(joined, mains, ["home"], ["doc_id"]).withColumns(marks).drop("root", "main")
+
+
 def _verify(settings: JoinSettings, tile: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
     """The tile's distinct rows by id, and the links that are this tile's to find: two row numbers and a similarity."""
-    tile = tile.take(np.unique(tile["doc_id"].to_numpy(), return_index=True)[1])
+    tile = _distinct_by_id(tile)
     home, low, high = (tile[name][0].as_py() for name in ("home", "low", "high"))
     homes = tile["homes"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
     left, right = (np.flatnonzero(tile["slice"].to_numpy() == side) for side in (low, high))
 
     collides = homes[left, None] == homes[right]
     is_due = collides.any(axis=2) & (np.take_along_axis(homes[left], collides.argmax(axis=2), axis=1) == home)
+    is_due &= np.not_equal.outer(*(tile["core"].to_numpy()[side] for side in (left, right)))
     is_due = np.triu(is_due, 1) if low == high else is_due
     rows, columns = is_due.any(axis=1), is_due.any(axis=0)
     left, right, is_due = left[rows], right[columns], is_due[rows][:, columns]
@@ -166,6 +220,18 @@ def _link_summaries(tiles: GroupedData, settings: JoinSettings) -> DataFrame:
     return tiles.applyInArrow(summarise_links, "home long, node long, root long, n_links long")
 
 
+def _counted_links(found: _Candidates, settings: JoinSettings) -> DataFrame:
+    """Summaries that count every link once: those within a core from its size, and all others from the tiles."""
+    sliced = _with_slices(found.visits, settings)
+    crowds = sliced.where("n_open IS NOT NULL")
+    if crowds.isEmpty():
+        return _link_summaries(_tiles(sliced, found.texts), settings)
+    texts = found.visiting_texts()
+    cores = _cores(crowds, texts, settings)
+    sliced = _with_slices(materialize(_with_cores(found.visits, cores)), settings, "NOT is_main")
+    return _link_summaries(_tiles(sliced, texts), settings).unionByName(cores)
+
+
 def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> tuple[DataFrame, DataFrame]:
     """The links between representatives (``left_id`` < ``right_id``, ``jaccard``), and each id's ``representative``.
 
@@ -192,7 +258,7 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
     each other. Rows that share an id count as one document, and rows without an id are left out.
     """
     found = _Candidates.of(docs, settings)
-    summaries = materialize(_link_summaries(_tiles(_with_slices(found.visits, settings), found.texts), settings))
+    summaries = materialize(_counted_links(found, settings))
     roots = connected_components(summaries.select("node", "root"))
     linked = aggregate(summaries, ["node"], "sum(n_links) AS n_links").join(roots, "node", "left")
     return found.members(linked).selectExpr(
@@ -206,7 +272,7 @@ def similarity_groups(docs: DataFrame, settings: JoinSettings = JoinSettings())
     The visitors of a crowded home are first compared with its own text. Those who are linked to it need not meet.
     """
     found = _Candidates.of(docs, settings)
-    texts = materialize(found.texts.join(found.visits, ["doc_id", "text_hash"], "left_semi"))
+    texts = found.visiting_texts()
     crowds = _with_slices(found.visits, settings, "doc_id = home").where("n_open IS NOT NULL")
     hosted = materialize(_link_summaries(_tiles(crowds.withColumn("homes", F.array("home")), texts), settings))
     visits = found.visits.join(hosted.selectExpr("home", "node AS doc_id", "root"), ["home", "doc_id"], "left")

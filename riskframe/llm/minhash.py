@@ -67,6 +67,14 @@ def sketch(n: int, banding: Banding, seed: int, texts: pa.Array) -> pa.Array:
     return pa.record_batch(sketches).to_struct_array()
 
 
+def similarity_to_majority(sets: list[np.ndarray], voters: list[np.ndarray]) -> np.ndarray:
+    """The exact similarity of each set to the n-grams that more than half of the ``voters`` have."""
+    grams, votes = np.unique(np.concatenate(voters), return_counts=True)
+    centre = grams[2 * votes > len(voters)]
+    common = np.array([len(np.intersect1d(centre, own, assume_unique=True)) for own in sets])
+    return common / (len(centre) + np.array(list(map(len, sets))) - common)
+
+
 def jaccard_matrix(lefts: list[np.ndarray], rights: list[np.ndarray]) -> np.ndarray:
     """The exact similarity of each left set to each right set, from products of incidence matrices."""
     sizes = [np.array(list(map(len, sets))) for sets in (lefts, rights)]

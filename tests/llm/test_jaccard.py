@@ -7,9 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from riskframe.llm import jaccard as join
 from riskframe.llm.components import connected_components
 from riskframe.llm.jaccard import JoinSettings, drop_near_copies, similar_pairs, similarity_classes, similarity_groups
-from riskframe.llm.minhash import Banding, sketch
+from riskframe.llm.minhash import Banding, similarity_to_majority, sketch
 from riskframe.llm.queries import near_duplicates
 from riskframe.sources.local import local_table
 from tests.helpers import assert_rows, rows_of, stored_rows
@@ -62,6 +63,33 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, slice_rows):
     assert_rows(similarity_groups(docs, settings), [row[:2] for row in expected])
 
 
+def test_the_centre_is_what_most_voters_have():
+    sets = [np.array(own, np.uint64) for own in ([1, 2, 3], [1, 2, 4], [1, 5], [6])]
+    assert similarity_to_majority(sets, sets[:3]).tolist() == [2 / 3, 2 / 3, 1 / 3, 0]
+    assert similarity_to_majority(sets, sets[2:]).tolist() == [0, 0, 0, 0]
+
+
+def test_links_within_between_and_beside_cores_count_once(spark):
+    originals = [numbered_words(0, 400), numbered_words(30, 430), numbered_words(100, 500)]
+    texts = [edited(originals[number % 3], (1, 1, 2, 4, 7)[number % 5], number) for number in range(90)]
+    rows = list(enumerate([*texts, *texts[:20]]))
+    assert_rows(similarity_classes(documents(spark, rows), JoinSettings(slice_rows=8)), classes_by_brute_force(rows))
+
+
+def test_the_members_of_a_tight_group_never_meet_in_a_tile(spark, monkeypatch):
+    tiled_rows, summarise = [], join._link_summaries
+
+    def counting(tiles, settings):
+        tiled_rows.append(sum(tile["count"] for tile in tiles.count().collect()))
+        return summarise(tiles, settings)
+
+    monkeypatch.setattr(join, "_link_summaries", counting)
+    rows = [(number, f"{numbered_words(0, 2000)} ending{number}") for number in range(200)]
+    classes = similarity_classes(documents(spark, rows), JoinSettings(slice_rows=8))
+    assert_rows(classes, [(number, 0, 199) for number in range(200)])
+    assert tiled_rows == [0]
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked_once(spark):
     rows = [(1, numbered_words(0, 104)), (2, numbered_words(0, 84)), (3, numbered_words(21, 104))]
     pairs, members = similar_pairs(documents(spark, [*rows, (4, rows[1][1])]))
