@@ -1,16 +1,22 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
-Every stage takes a session, the documents that its predecessor kept, and the folder of the tables.
+Every stage takes a session, the documents that its predecessor kept, and the folder of the tables. As a script,
+this keeps the result of every stage, and resumes after the last one that finished.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.exact_dedup import drop_exact_copies
 from riskframe.llm.jaccard import drop_near_copies
 from riskframe.llm.quality import document_statistics
-from riskframe.llm.queries import MIN_QUALITY, quality_model, read_corpus, standard_mix, standard_packing
-from riskframe.sources.storage import materialize
+from riskframe.llm.queries import MIN_QUALITY, quality_model, standard_mix, standard_packing
+from riskframe.llm.stages import run_stages
+from riskframe.session import open_session
+from riskframe.sources.storage import scratch_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +57,19 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet, and reread."""
-    docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    report = run_stages(spark, STAGES, sf_dir, scratch_folder(spark))
+    return spark.read.parquet(report.tail(1)[0].path)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages into the folder named on the command line, and show what each of them kept."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("--tables", required=True, help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="the folder for the results; name it again to resume")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or open_session("corpus pipeline")
+    run_stages(spark, STAGES, options.tables, options.output).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
