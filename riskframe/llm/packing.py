@@ -92,6 +92,8 @@ def _pack_partition(
     encoder, bins, ending = None, HarmonicBins(capacity, slack), np.array([separator], np.uint32)
     sequence_ids = count(TaskContext.get().partitionId() << 32)
     for batch in batches:
+        # Workers are reused, and what Arrow's allocator has kept from earlier work is of no use to the tokenizer.
+        pa.default_memory_pool().release_unused()
         encoder = encoder or Encoder(definition.value)
         for rows, ids, offsets in encoder.encode(batch["text"]):
             complete = []
@@ -99,6 +101,7 @@ def _pack_partition(
                 complete.extend(bins.add(Piece(doc_id, 0, len(own) + 1, np.concatenate((own, ending), dtype="<u4"))))
             yield _as_batch(complete, sequence_ids)
     yield _as_batch(bins.finish(), sequence_ids)
+    pa.default_memory_pool().release_unused()
 
 
 def pack_documents(

@@ -3,13 +3,15 @@
 import json
 import string
 from collections.abc import Iterator
+from functools import partial
 from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from riskframe.llm.arrays import binary_array, byte_class, flat_bytes, in_class, offsets_of, portions, ranges
+from riskframe.llm.arrays import binary_array, byte_class, flat_bytes, in_class, offsets_of, portions
 
 # In UTF-8, every white-space character beyond ASCII has one of these as its last byte but one.
 _MAY_PRECEDE_END_OF_SPACE = byte_class(b"\x80\x81\x9a\xa0\xc2")
@@ -17,7 +19,9 @@ _MARKS = ".,;:!?\n"
 _IS_MARK, _IS_LETTER = byte_class(_MARKS.encode()), byte_class(string.ascii_letters.encode())
 _WORDS_PER_TEXT = 48
 _TEXTS_PER_CALL = 64
+# Encoding takes many times the memory of the text, so a batch is worked off in portions.
 _PORTION_BYTES = 1 << 20
+_KNOWN_BYTES = 32 << 20
 
 
 def _word_borders(data: np.ndarray) -> np.ndarray:
@@ -29,6 +33,15 @@ def _word_borders(data: np.ndarray) -> np.ndarray:
     return borders
 
 
+def _numbered_words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of the texts between the offsets, and the place of each text's first word among them."""
+    own, offsets = data[offsets[0] : offsets[-1]], offsets - offsets[0]
+    borders = _word_borders(own)
+    borders[offsets] = True
+    starts = np.flatnonzero(borders)
+    return binary_array(own, starts).dictionary_encode(), np.searchsorted(starts, offsets)
+
+
 def _works_word_by_word(definition: dict) -> bool:
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     is_plain = all(
@@ -48,10 +61,11 @@ def _works_word_by_word(definition: dict) -> bool:
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded.
 
-    A byte-level vocabulary treats every word by itself. Each distinct word of a batch is then encoded only once.
+    A byte-level vocabulary treats every word by itself. Words and their ids are then remembered, up to about
+    ``known_bytes``, so that a common word is encoded only once.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, known_bytes: int = _KNOWN_BYTES):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -59,26 +73,32 @@ class Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._known = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.uint32())}).empty_table()
+        self._room = known_bytes
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For one portion of valid UTF-8 texts after another: its rows, its ids and their offsets by text."""
         data, offsets = flat_bytes(texts)
-        parts = portions(np.diff(offsets), _PORTION_BYTES)
-        if not self._by_word:
-            yield from ((rows, *self._encode_between(data, offsets[rows.start : rows.stop + 1])) for rows in parts)
-            return
-
-        borders = _word_borders(data)
-        borders[offsets] = True
-        starts = np.flatnonzero(borders)
-        words, first_words = binary_array(data, starts).dictionary_encode(), np.searchsorted(starts, offsets)
-        known_ids, known_offsets = self._encode_words(words.dictionary)
-        known_counts, word_nos = np.diff(known_offsets), words.indices.to_numpy()
-        for rows in parts:
-            firsts = first_words[rows.start : rows.stop + 1]
-            chosen = word_nos[firsts[0] : firsts[-1]]
-            counts = known_counts[chosen]
-            yield rows, known_ids[ranges(known_offsets[chosen], counts)], offsets_of(counts)[firsts - firsts[0]]
+        encode = self._encode_by_word if self._by_word else self._encode_between
+        for rows in portions(np.diff(offsets), _PORTION_BYTES):
+            yield rows, *encode(data, offsets[rows.start : rows.stop + 1])
+
+    def _encode_by_word(self, data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        words, first_words = _numbered_words(data, borders)
+        spelled = self._recall_or_encode(words.dictionary).take(words.indices)
+        return spelled.values.to_numpy(), spelled.offsets.to_numpy()[first_words]
+
+    def _recall_or_encode(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. The known words are looked up among these, which keeps the hash table small."""
+        places = pc.index_in(self._known["word"], words)
+        recalled, old_places = self._known["ids"].filter(places.is_valid()), places.drop_null().to_numpy()
+        new_places = np.delete(np.arange(len(words)), old_places)
+        ids, offsets = self._encode_words(new_words := words.take(new_places))
+        learnt = pa.table({"word": new_words, "ids": pa.ListArray.from_arrays(offsets, ids)})
+        if self._room > 0 and learnt.num_rows:
+            self._known, self._room = pa.concat_tables([self._known, learnt]), self._room - learnt.nbytes
+        order = np.argsort(np.concatenate((old_places, new_places)))
+        return pa.concat_arrays(recalled.chunks + learnt["ids"].chunks).take(order)
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Words that meet at a safe border are encoded as one text, and told apart again by their tokens' lengths."""
@@ -90,10 +110,7 @@ class Encoder:
 
     def _encode_between(self, data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         texts = (data[start:end].tobytes().decode() for start, end in pairwise(borders.tolist()))
-        encodings = chain.from_iterable(
-            self._tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in batched(
-                texts, _TEXTS_PER_CALL
-            )
-        )
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        encodings = chain.from_iterable(map(encode, batched(texts, _TEXTS_PER_CALL)))
         ids = [np.array(encoding.ids, np.uint32) for encoding in encodings]
         return np.concatenate([np.zeros(0, np.uint32), *ids]), offsets_of(np.array(list(map(len, ids))))

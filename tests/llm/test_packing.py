@@ -48,6 +48,13 @@ def test_encoding_distinct_words_once_changes_no_id(encoder, tokenizer, texts):
     assert encoded(encoder, texts) == [ids_of(tokenizer, text) for text in texts]
 
 
+@pytest.mark.parametrize("known_bytes", [0, 2000, 1 << 20])
+def test_ids_do_not_depend_on_the_portions_or_on_what_is_remembered(tokenizer, monkeypatch, known_bytes):
+    monkeypatch.setattr("riskframe.llm.tokenizing._PORTION_BYTES", 500)
+    texts = ["", *(prose(20 * (number % 7), number % 9) for number in range(70)), " \n", ""]
+    assert encoded(Encoder(tokenizer.to_str(), known_bytes), texts) == [ids_of(tokenizer, text) for text in texts]
+
+
 def test_a_vocabulary_that_normalises_is_given_whole_texts(tokenizer):
     definition = json.dumps(json.loads(tokenizer.to_str()) | {"normalizer": {"type": "NFKD"}})
     texts = ["", "ﬁne  é one", prose(50, 1)]
