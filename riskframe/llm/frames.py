@@ -58,6 +58,11 @@ def text_function(
     return lambda column: over_portions(text_of(column).cast("binary"))
 
 
+def evaluated_once(column: Column) -> Column:
+    """The column as a one-row generator. Spark would run a Python function again for each other one that uses it."""
+    return F.explode(F.array(column))
+
+
 def over_groups(
     rows: DataFrame, keys: Sequence[str], salt_by: str, totals: Mapping[str, tuple[str, str]], having: str = "true"
 ) -> DataFrame:

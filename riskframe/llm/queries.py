@@ -11,6 +11,8 @@ from riskframe.llm.license_templates import FAMILY_NAMES
 from riskframe.llm.licenses import scan_licenses
 from riskframe.llm.mixing import Mix, cycling_weights, mix_sources
 from riskframe.llm.packing import pack_documents
+from riskframe.llm.piece_model import load_model
+from riskframe.llm.pieces import decode_pieces, encode_pieces
 from riskframe.llm.quality import QualityModel, document_statistics, fit_quality
 from riskframe.llm.repeats import remove_repeats
 from riskframe.llm.toxicity import fit_toxicity
@@ -50,9 +52,13 @@ def standard_mix(docs: DataFrame) -> Mix:
     return mix_sources(docs, cycling_weights(1, 2, 3))
 
 
+def _vocabulary_file(name: str, tokenizer_dir: str | None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def standard_packing(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Sequences of 1,024 byte-level tokens. The vocabulary's folder defaults to the variable ``TOKENIZER_DIR``."""
-    return pack_documents(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return pack_documents(docs, _vocabulary_file("byte_bpe_50k.json", tokenizer_dir))
 
 
 def archive_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -131,3 +137,14 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its class of near copies, and how many documents share 80% of their five-word shingles with it."""
     return similarity_classes(read_corpus(spark, sf_dir))
+
+
+def piece_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document: the number and the digest of its SentencePiece ids, and the digest of the text that they spell."""
+    model = load_model(_vocabulary_file("piece_bpe_32k.model", tokenizer_dir))
+    return decode_pieces(encode_pieces(read_corpus(spark, sf_dir), model), model).selectExpr(
+        "doc_id",
+        "octet_length(ids) DIV 4 AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
