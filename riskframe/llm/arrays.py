@@ -26,6 +26,7 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 _ROW_OVERHEAD_BYTES = 64
+_COMPARED_AT_ONCE = 1 << 19
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -194,3 +195,28 @@ def tally(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     runs = run_offsets(changes(keys))
     distinct = keys[runs[:-1]]
     return distinct & (1 << 44) - 1, np.diff(runs), np.searchsorted(runs, offsets)
+
+
+def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` items lie in any of the ranges, which may overlap."""
+    if not len(starts):
+        return np.zeros(size, bool)
+    return np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1))[:size] > 0
+
+
+def common_extension(
+    items: np.ndarray, ones: np.ndarray, others: np.ndarray, limits: np.ndarray, step: int = 1
+) -> np.ndarray:
+    """For how many steps from each pair of places on, up to its limit, the items are equal. A step may be -1.
+
+    Pairs that still agree are compared in ever longer strides, so a long match takes few rounds.
+    """
+    lengths, active, stride = np.zeros(len(ones), np.int64), np.flatnonzero(limits > 0), 1
+    while len(active):
+        ahead = step * (lengths[active] + np.arange(stride)[:, None])
+        differs = items.take(ones[active] + ahead, mode="clip") != items.take(others[active] + ahead, mode="clip")
+        stopped = differs.any(axis=0)
+        lengths[active] += np.where(stopped, differs.argmax(axis=0), stride)
+        active = active[~stopped & (lengths[active] < limits[active])]
+        stride = min(2 * stride, _COMPARED_AT_ONCE // (len(active) + 1) + 1)
+    return np.minimum(lengths, np.maximum(limits, 0))
