@@ -14,7 +14,7 @@ from riskframe.plans.training import cross_validate
 from riskframe.queries import training
 from riskframe.schema import FEATURES
 from riskframe.sources.local import local_table
-from riskframe.sources.storage import materialize
+from riskframe.sources.storage import RollingCache, materialize
 from tests.helpers import (
     NAN,
     average_precision,
@@ -144,6 +144,23 @@ def test_sums_reduced_over_many_tasks_give_the_same_model(spark, fitted, grid_ro
     assert trees_of(nodes.to_pylist()) == fitted[1]
 
 
+def test_every_pass_of_a_ready_made_job_has_several_tasks_and_the_bins_are_cached_once(spark, tiny_tables, monkeypatch):
+    rdd_type, tasks, held = type(spark.sparkContext.emptyRDD()), [], []
+
+    def reduce_blocks(blocks, *arguments, action=rdd_type.treeReduce):
+        tasks.append(blocks.getNumPartitions())
+        return action(blocks, *arguments)
+
+    def hold(cache, version, action=RollingCache.hold):
+        held.append(type(action(cache, version).collect()[0]))
+        return version
+
+    monkeypatch.setattr(rdd_type, "treeReduce", reduce_blocks)
+    monkeypatch.setattr(RollingCache, "hold", hold)
+    training.sweep_boosting_parameters(spark, tiny_tables, selection.Grid((3,), (2,), (0.1,)))
+    assert tasks == [2] * 6 and held == [tuple, dict, dict, dict]
+
+
 def test_the_number_of_bins_limits_the_split_points(spark):
     rows = spark.range(0, 2000, 1, 1).selectExpr("id AS txn_id", "id / 7 AS x", "INT(hash(id DIV 9) % 3 = 0) AS label")
     assert Boosting().n_bins == 256
