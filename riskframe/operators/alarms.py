@@ -30,6 +30,14 @@ class DriftAlarm:
     namespace: str = DRIFT_NAMESPACE
     metric: str = MAX_PSI_METRIC
 
+    @property
+    def is_watched(self) -> str:
+        """SQL for whether a point is of the watched metric and has a value."""
+        return (
+            f"metric_namespace = {text(self.namespace)} AND metric_name = {text(self.metric)} "
+            "AND metric_value IS NOT NULL AND NOT isnan(metric_value)"
+        )
+
 
 @dataclass(frozen=True)
 class HealthLimits:
@@ -56,17 +64,10 @@ def _per_window(rows: DataFrame, keys: Sequence[str], length: int, slide: int, *
     return rows.groupBy(*keys, window).agg(*map(F.expr, figures))
 
 
-def _watched_points(points: DataFrame, alarm: DriftAlarm) -> DataFrame:
-    return points.where(
-        f"metric_namespace = {text(alarm.namespace)} AND metric_name = {text(alarm.metric)} "
-        "AND metric_value IS NOT NULL AND NOT isnan(metric_value)"
-    )
-
-
 def drift_periods(points: DataFrame, alarm: DriftAlarm = DriftAlarm()) -> DataFrame:
     """Each project's greatest value of the watched metric per period."""
     period = alarm.period_seconds
-    maxima = _per_window(_watched_points(points, alarm), ["project"], period, period, "max(metric_value) AS max_value")
+    maxima = _per_window(points.where(alarm.is_watched), ["project"], period, period, "max(metric_value) AS max_value")
     return maxima.selectExpr("project", "window.start AS period_start", "max_value")
 
 
@@ -79,7 +80,7 @@ def drift_windows(points: DataFrame, alarm: DriftAlarm) -> DataFrame:
         f"max(INT(metric_value >= {double(alarm.limit)} AND {slot} = {place}))" for place in range(alarm.periods)
     )
     windows = _per_window(
-        _watched_points(points, alarm),
+        points.where(alarm.is_watched),
         ["project"],
         alarm.periods * period,
         period,

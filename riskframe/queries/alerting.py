@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskframe.operators.aggregates import stack
 from riskframe.operators.alarms import DriftAlarm
 from riskframe.operators.events import read_events, word_alerts
 from riskframe.operators.partitioning import spread
+from riskframe.operators.settling import drift_watch, health_watch
 from riskframe.sources.storage import new_folder
 from riskframe.sources.tables import read_table, stream_table
-from riskframe.streaming import alarms, lifecycle
+from riskframe.streaming import alarms, lifecycle, settling
+from riskframe.streaming.feeds import await_in_order
 
 
 def drift_alarm_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -39,6 +42,17 @@ def health_windows_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     return alarms.read_current(spark, folder, "health_windows")
 
 
+def settle_alarm_periods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every drift and health period as it was closed for good, with its late rows and whether it was notified."""
+    folder, watches = new_folder(spark, "settling"), {"metric_points": drift_watch(), "invocations": health_watch()}
+    streams = [
+        settling.settle_history(read_table(spark, sf_dir, table), f"{folder}/{table}", watch)
+        for table, watch in watches.items()
+    ]
+    await_in_order(*streams)
+    return stack(settling.read_settled(spark, f"{folder}/{table}", watch) for table, watch in watches.items())
+
+
 def route_lifecycle_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The platform events that pass the alert rules of each mode: failures only, and everything."""
     folder = new_folder(spark, "event-routing")

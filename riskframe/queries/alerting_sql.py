@@ -48,6 +48,29 @@ HEALTH_ALARMS = f"""
     FROM readings WHERE observed > allowed
     QUALIFY lag(period) OVER (PARTITION BY endpoint, alarm_name ORDER BY period) IS DISTINCT FROM period - 1"""
 
+SETTLED_PERIODS = f"""
+    WITH readings AS (
+        SELECT 'drift' AS alarm_name, project AS target, ts, arrived_at, metric_value AS reading, 0.25 AS allowed
+        FROM metric_points
+        WHERE metric_namespace = 'Risk/Drift' AND metric_name = 'OverallPSI_Max' AND {is_present("metric_value")}
+        UNION ALL
+        SELECT unnest(['latency_high', 'invocation_4xx', 'invocation_5xx']), endpoint, ts, arrived_at,
+               unnest([latency_us, errors_4xx, errors_5xx]), unnest([500000, 10, 1])
+        FROM (SELECT DISTINCT * FROM invocations) WHERE variant_name = 'Challenger'),
+    placed AS (SELECT *, {_PERIOD}, epoch_us(arrived_at) >= (period * 300 + 900) * 1000000 AS late FROM readings),
+    periods AS (
+        SELECT alarm_name, target, period, count(*) FILTER (NOT late) AS n_on_time, count(*) FILTER (late) AS n_late,
+               CASE alarm_name WHEN 'drift' THEN max(counted) WHEN 'latency_high' THEN avg(counted)
+                               ELSE sum(counted) END AS observed,
+               IF(alarm_name = 'drift', observed >= max(allowed), observed > max(allowed)) AS breaches
+        FROM (SELECT *, IF(NOT late AND {is_present("reading")}, reading, NULL) AS counted FROM placed)
+        GROUP BY alarm_name, target, period),
+    successors AS (SELECT alarm_name, target, period + 1 AS period, true AS follows_alarm FROM periods WHERE breaches)
+    SELECT alarm_name, target, to_timestamp(period * 300) AS period_start, coalesce(n_on_time, 0) AS n_on_time,
+           coalesce(n_late, 0) AS n_late, observed, IF(breaches, 'ALARM', 'OK') AS alarm_state,
+           IF(breaches, follows_alarm IS NULL, follows_alarm IS NOT NULL AND alarm_name = 'drift') AS notified
+    FROM periods FULL JOIN successors USING (alarm_name, target, period)"""
+
 
 def _detail(key: str) -> str:
     return f"coalesce(event ->> '$.detail.{key}', '')"

@@ -50,6 +50,11 @@ class Table:
         """The folder that holds the table's files."""
         return f"{self.folder}/{self.name}"
 
+    @property
+    def columns(self) -> list[str]:
+        """The names in the declared schema."""
+        return (StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema).names
+
     def exists(self) -> bool:
         """Whether anything has been written yet."""
         return exists(self.spark, self.path)

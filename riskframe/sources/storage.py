@@ -1,6 +1,8 @@
 """Paths on any Hadoop file system, and working space in the folder that all executors share."""
 
+import re
 import tempfile
+import time
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
@@ -27,6 +29,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under a folder that match a glob, in the order of their names."""
+    file_system, location = _locate(spark, f"{literal_path(folder)}/{pattern}")
+    return sorted(entry.getPath().toString() for entry in file_system.globStatus(location) or [])
+
+
+def literal_path(path: str) -> str:
+    """A glob that matches just this path."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
 def file_names(spark: SparkSession, path: str) -> Iterator[str]:
     """The names of the files at or under a path. Folders are listed only as far as the caller reads."""
     file_system, location = _locate(spark, path)
@@ -62,6 +75,24 @@ def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
             raise OSError(f"Could not rename {written.toString()}.")
 
 
+def publish_in_order(rows: DataFrame, folder: str, name: str) -> None:
+    """Add rows to a folder under a new name, so that a file stream sees all at once and takes partitions in order."""
+    spark = rows.sparkSession
+    if exists(spark, f"{folder}/{name}"):
+        return
+    file_system, hidden = _locate(spark, f"{folder}/_{uuid.uuid4().hex}")
+    rows.write.parquet(hidden.toString())
+    for written in sorted(matching_paths(spark, hidden.toString(), "part-*"), key=len):
+        # A stream goes by modification times, which count milliseconds.
+        time.sleep(0.002)
+        location, stamp = _locate(spark, written)[1], time.time_ns() // 1_000_000
+        file_system.setTimes(location, stamp, -1)
+        if file_system.getFileStatus(location).getModificationTime() != stamp:
+            raise OSError(f"The file system of {folder} cannot set modification times, and so cannot order a feed.")
+    if not file_system.rename(hidden, _locate(spark, f"{folder}/{name}")[1]):
+        raise OSError(f"Could not publish {hidden.toString()}.")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext

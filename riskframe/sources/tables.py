@@ -7,7 +7,8 @@ from riskframe.schema import TABLE_SCHEMAS
 from riskframe.session import parallelism
 
 _PAYMENT_TABLES = ("transactions", "recent_transactions")
-_BYTES_PER_TASK = 128 << 20
+BYTES_PER_TASK = 128 << 20
+NO_AGE_LIMIT = "36500d"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,8 +22,8 @@ def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
 
     By default Spark would pass over a file that is dated a week before the newest, as a restored one may be.
     """
-    batch_bytes = parallelism(spark) * _BYTES_PER_TASK
-    return spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    batch_bytes = parallelism(spark) * BYTES_PER_TASK
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge=NO_AGE_LIMIT)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

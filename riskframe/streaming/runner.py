@@ -66,11 +66,12 @@ def start_batches(
     store: Callable[[DataFrame, int], None],
     settings: StreamSettings = StreamSettings(),
     prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    mode: str = "update",
 ) -> StreamingQuery:
     """Pass the new or changed rows of each micro-batch through ``prepare``, once, and then to ``store``.
 
     After a failure the last batch comes again with the same id and rows, so ``store`` must be safe to repeat. State is
-    kept in RocksDB, unless the session has chosen a store itself.
+    kept in RocksDB, unless the session has chosen a store itself. In the ``mode`` append, a row comes only when final.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -86,4 +87,4 @@ def start_batches(
         for key, value in _STATE_SETTINGS.items():
             if stream.sparkSession.conf.get(key, None) is None:
                 changes.enter_context(overridden(stream.sparkSession, key, value))
-        return settings.writer(stream, checkpoint).outputMode("update").foreachBatch(handle).start()
+        return settings.writer(stream, checkpoint).outputMode(mode).foreachBatch(handle).start()
