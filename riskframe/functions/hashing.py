@@ -2,6 +2,9 @@
 
 from collections.abc import Iterable
 
+from pyspark.sql import DataFrame
+from pyspark.sql.types import NumericType
+
 from riskframe.functions.literals import quoted
 from riskframe.functions.numeric import as_double
 
@@ -26,3 +29,15 @@ def hashable_row(columns: Iterable[str]) -> str:
     """Numeric columns as an array to be hashed. Null becomes NaN, because ``xxhash64`` would skip it altogether."""
     cells = ", ".join(f"coalesce({as_double(column)}, DOUBLE('NaN'))" for column in columns)
     return f"array({cells})"
+
+
+def hashable_cells(frame: DataFrame) -> str:
+    """All columns of a frame as one value to be hashed: its ``hashable_row``, and whatever is not numeric as it is."""
+    numeric = [field.name for field in frame.schema if isinstance(field.dataType, NumericType)]
+    others = (quoted(column) for column in frame.columns if column not in numeric)
+    return f"struct({', '.join([hashable_row(numeric), *(f'{column} IS NULL, {column}' for column in others)])})"
+
+
+def content_key(frame: DataFrame) -> str:
+    """A key for rows that have none. A hash of their cells stays the same when they are reordered or moved."""
+    return f"xxhash64({hashable_cells(frame)})"

@@ -1,8 +1,14 @@
-"""A model bundle: the trees together with the scaler and the threshold that they were tuned with."""
+"""Model bundles: a classifier with its features, scaling and threshold, stored under one location.
 
-from dataclasses import dataclass
+A bundle holds either this library's boosted trees or a fitted ``pyspark.ml`` pipeline. Whoever loads one need not know.
+"""
+
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +18,7 @@ from riskframe.schema import FEATURES, TABLE_SCHEMAS
 from riskframe.sources.local import local_table
 from riskframe.sources.outputs import Table
 
-BUNDLE_SCHEMA = f"{TABLE_SCHEMAS['model_bundles']}, features ARRAY<STRING>"
+BUNDLE_SCHEMA = f"{TABLE_SCHEMAS['model_bundles']}, features ARRAY<STRING>, amount_column STRING, pipeline STRING"
 
 # The trees are sent to every task. This many nodes take about 45 MB; 300 full trees of depth 6 have 38,100.
 MAX_NODES = 1_000_000
@@ -43,27 +49,92 @@ class Bundle:
         used = set(self.nodes["feature_no"].to_pylist())
         return [feature for place, feature in enumerate(self.features) if place in used]
 
+    def renamed(self, features: Sequence[str]) -> "Bundle":
+        """The same model for rows whose features go by other names."""
+        column = dict(zip(self.features, features, strict=True)).get(self.scaler.column)
+        scaler = replace(self.scaler, column=column) if column else Scaler()
+        return replace(self, features=tuple(features), scaler=scaler)
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the bundle as a one-row table, in the layout that ``find_bundle`` reads."""
-        row = (self.name, self.threshold, self.scaler.center, self.scaler.scale, self.nodes.to_pylist(), self.features)
-        Table(spark, folder, "bundle", BUNDLE_SCHEMA).overwrite(local_table(spark, [row], BUNDLE_SCHEMA))
+        scaling = {f"amount_{part}": getattr(self.scaler, part) for part in ("column", "center", "scale")}
+        _publish(spark, folder, self, threshold=self.threshold, nodes=self.nodes.to_pylist(), **scaling)
+
+
+@dataclass(frozen=True)
+class PipelineBundle:
+    """A fitted pipeline from the raw ``features`` to class probabilities. ``path`` is where it was loaded from."""
+
+    pipeline: PipelineModel
+    features: tuple[str, ...] = FEATURES
+    own_threshold: float | None = None
+    name: str = "model"
+    path: str | None = None
+
+    # Any scaling is one of the pipeline's stages, so nothing has to be done to a row beforehand.
+    scaler = Scaler()
+
+    def __post_init__(self) -> None:
+        if not any(stage.hasParam("probabilityCol") for stage in self.pipeline.stages):
+            raise ValueError(f"No stage of model {self.name} gives probabilities.")
+
+    @property
+    def threshold(self) -> float:
+        """The score from which a row is flagged: 0.5 unless the bundle has its own."""
+        return DEFAULT_THRESHOLD if self.own_threshold is None else self.own_threshold
 
+    @property
+    def classifier(self) -> Transformer:
+        """The last stage that deals in probabilities."""
+        return next(stage for stage in reversed(self.pipeline.stages) if stage.hasParam("probabilityCol"))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the pipeline under a new name, and then the row that points to it, so that none is seen half saved."""
+        name = f"pipeline-{uuid.uuid4().hex}"
+        self.pipeline.write().session(spark).save(f"{folder}/{name}")
+        _publish(spark, folder, self, threshold=self.own_threshold, pipeline=name)
+
+
+AnyBundle = Bundle | PipelineBundle
+
+
+def _table(spark: SparkSession, folder: str) -> Table:
+    return Table(spark, folder, "bundle", BUNDLE_SCHEMA)
 
-def find_bundle(bundles: DataFrame, name: str | None = None) -> Bundle:
-    """The bundle of that name, or the only one, from a table with a row per bundle. No threshold means 0.5."""
+
+def _publish(spark: SparkSession, folder: str, bundle: AnyBundle, **cells: object) -> None:
+    row = {"bundle_name": bundle.name, "features": bundle.features, **cells}
+    _table(spark, folder).overwrite(local_table(spark, [row], BUNDLE_SCHEMA))
+
+
+def find_bundle(bundles: DataFrame, name: str | None = None, folder: str | None = None) -> AnyBundle:
+    """The bundle of that name, or the only one, from a table with a row per bundle. No threshold means 0.5.
+
+    A pipeline is looked for in ``folder``.
+    """
     found = (bundles if name is None else bundles.where(F.col("bundle_name") == name)).limit(2).toArrow()
     if found.num_rows != 1:
         raise LookupError(f"Expected one model bundle named {name or 'anything'}, but found {found.num_rows}.")
     (stored,) = found.drop_columns("nodes").to_pylist()
+    features, name = tuple(stored.get("features") or FEATURES), stored["bundle_name"]
+    if stored.get("pipeline"):
+        path = f"{folder}/{stored['pipeline']}"
+        pipeline = PipelineModel.read().session(bundles.sparkSession).load(path)
+        return PipelineBundle(pipeline, features, stored["threshold"], name, path)
     return Bundle(
         nodes=pa.Table.from_struct_array(found["nodes"].combine_chunks().flatten()),
-        scaler=Scaler("amount", stored["amount_center"], stored["amount_scale"]),
+        scaler=Scaler(stored.get("amount_column") or "amount", stored["amount_center"], stored["amount_scale"]),
         threshold=DEFAULT_THRESHOLD if stored["threshold"] is None else stored["threshold"],
-        features=tuple(stored.get("features") or FEATURES),
-        name=stored["bundle_name"],
+        features=features,
+        name=name,
     )
 
 
-def load_bundle(spark: SparkSession, folder: str) -> Bundle:
-    """The bundle that ``Bundle.save`` stored in a folder."""
-    return find_bundle(Table(spark, folder, "bundle", BUNDLE_SCHEMA).require())
+def has_bundle(spark: SparkSession, folder: str) -> bool:
+    """Whether a bundle has been saved in a folder, completely."""
+    return _table(spark, folder).exists() and not _table(spark, folder).require().isEmpty()
+
+
+def load_bundle(spark: SparkSession, folder: str) -> AnyBundle:
+    """The bundle that was saved in a folder, of whichever kind. It is an error if there is none."""
+    return find_bundle(_table(spark, folder).require(), folder=folder)

@@ -1,22 +1,25 @@
 """Scoring payments and requests with a bundle. Rows are scored where they lie, one Arrow batch at a time."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.literals import double, names, text
+from riskframe.functions.literals import double, names, quoted, text
 from riskframe.functions.numeric import as_double
-from riskframe.models.bundle import Bundle
+from riskframe.models.bundle import AnyBundle, Bundle, PipelineBundle
 from riskframe.models.trees import feature_columns, row_lists, staged_margins, unpack_trees
+from riskframe.operators.aggregates import aggregate
 from riskframe.operators.curves import ranking_metrics
 from riskframe.operators.prepare import labelled
 from riskframe.operators.requests import parse_requests, route_canary
 from riskframe.schema import CHALLENGER, CHAMPION
 from riskframe.sources.local import local_table
 from riskframe.sources.storage import materialize
+from riskframe.spec import unused_name
 
 ANSWER_COLUMNS = ("predictions", "probabilities", "threshold", "n_flagged")
 PROBABILITY_DECIMALS = 6
@@ -46,21 +49,38 @@ def margins(bundle: Bundle, stages: Sequence[int] | None = None, prescaled: bool
     return tree_margins(model_input(bundle, prescaled))
 
 
-def score(payments: DataFrame, bundle: Bundle, prescaled: bool = False, prefix: str = "") -> DataFrame:
-    """Add ``score``, the fraud probability, and ``prediction``, which is 1 from the bundle's threshold on."""
+def through_pipeline(rows: DataFrame, bundle: PipelineBundle, carried: Column, *wanted: Column) -> DataFrame:
+    """``carried``, the pipeline's ``score`` and the ``wanted`` columns of its output. Where it gives NaN, that is null.
+
+    The stages see nothing but the features, so no other column can clash with theirs or be changed by them.
+    """
+    luggage = unused_name("_carried", bundle.features)
+    features = (F.expr(as_double(feature)).alias(feature) for feature in bundle.features)
+    output = bundle.pipeline.transform(rows.select(carried.alias(luggage), *features))
+    fraud = F.nanvl(vector_to_array(F.col(quoted(bundle.classifier.getProbabilityCol())))[1], F.lit(None))
+    return output.select(F.col(luggage).alias("carried"), fraud.alias("score"), *wanted)
+
+
+def require_features(payments: DataFrame, bundle: AnyBundle) -> None:
+    """Fail unless the payments have every feature of the bundle."""
     given = {column.lower() for column in payments.columns}
     if absent := [feature for feature in bundle.features if feature.lower() not in given]:
         raise ValueError(f"The payments lack features that model {bundle.name} was trained on: {', '.join(absent)}")
-    # Exploding the single margin keeps later filters on the score from running the trees a second time.
-    return (
-        payments.select("*", F.explode(F.array(margins(bundle, prescaled=prescaled)[0])).alias("_margin"))
-        .selectExpr(
-            "*",
-            f"{probability('_margin')} AS {prefix}score",
-            f"INT({probability('_margin')} >= {double(bundle.threshold)}) AS {prefix}prediction",
-        )
-        .drop("_margin")
-    )
+
+
+def score(payments: DataFrame, bundle: AnyBundle, prescaled: bool = False, prefix: str = "") -> DataFrame:
+    """Add ``score``, the fraud probability, and ``prediction``, which is 1 from the bundle's threshold on."""
+    require_features(payments, bundle)
+    if isinstance(bundle, PipelineBundle):
+        if prescaled:
+            raise ValueError(f"Model {bundle.name} scales for itself, and takes only raw rows.")
+        rows, own_columns, fraud = through_pipeline(payments, bundle, F.struct("*")), "carried.*", "score"
+    else:
+        # Exploding the single margin keeps later filters on the score from running the trees a second time.
+        rows = payments.select("*", F.explode(F.array(margins(bundle, prescaled=prescaled)[0])).alias("_margin"))
+        own_columns, fraud = "* EXCEPT (_margin)", probability("_margin")
+    is_flagged = f"INT({fraud} >= {double(bundle.threshold)})"
+    return rows.selectExpr(own_columns, f"{fraud} AS {prefix}score", f"{is_flagged} AS {prefix}prediction")
 
 
 def _request_margins(bundle: Bundle, instances: str) -> Column:
@@ -82,7 +102,25 @@ def _request_margins(bundle: Bundle, instances: str) -> Column:
     return instance_margins(F.expr(instances))
 
 
-def served_features(champion: Bundle | None, challenger: Bundle | None) -> tuple[str, ...]:
+def _with_request_scores(requests: DataFrame, bundle: AnyBundle, variant: str) -> DataFrame:
+    """Add a column named like the variant, with the scores of the requests that are routed to it, in body order.
+
+    Trees score a request where it lies. A pipeline takes one instance per row, so its scores are gathered again.
+    """
+    instances = f"IF(variant_name = {text(variant)}, instances, NULL)"
+    if isinstance(bundle, Bundle):
+        with_margins = requests.withColumn(variant, _request_margins(bundle, instances))
+        return with_margins.withColumn(variant, F.expr(f"transform({variant}, margin -> {probability('margin')})"))
+    place = unused_name("place", bundle.features)
+    cells = (f"instance[{number}] AS {quoted(feature)}" for number, feature in enumerate(bundle.features))
+    exploded = requests.selectExpr("request_id", f"posexplode({instances}) AS (instance_no, instance)")
+    rows = exploded.selectExpr(f"struct(request_id, instance_no) AS {place}", *cells)
+    scored = through_pipeline(rows, bundle, F.col(place)).select("carried.*", "score")
+    in_order = f"sort_array(collect_set(struct(instance_no, score))).score AS {variant}"
+    return requests.join(aggregate(scored, ["request_id"], in_order), "request_id", "left")
+
+
+def served_features(champion: AnyBundle | None, challenger: AnyBundle | None) -> tuple[str, ...]:
     """The features that a request must give to the one or two models behind an endpoint."""
     expected = {bundle.features for bundle in (champion, challenger) if bundle}
     if len(expected) != 1:
@@ -91,12 +129,12 @@ def served_features(champion: Bundle | None, challenger: Bundle | None) -> tuple
 
 
 def answer_requests(
-    requests: DataFrame, champion: Bundle | None = None, challenger: Bundle | None = None, canary_pct: int = 10
+    requests: DataFrame, champion: AnyBundle | None = None, challenger: AnyBundle | None = None, canary_pct: int = 10
 ) -> DataFrame:
-    """Check, route and score raw requests. Each is scored as a whole, so its instances need no regrouping.
+    """Check, route and score raw requests, with bundles of any kind.
 
-    Adds the columns of ``parse_requests``, ``variant_name`` and ``accepted``, then the ``ANSWER_COLUMNS`` and the same
-    as a JSON ``response``. For a refused request, those are null.
+    Adds the columns of ``parse_requests``, ``variant_name``, ``model_name`` and ``accepted``, then the
+    ``ANSWER_COLUMNS`` and the same as a JSON ``response``. For a refused request, those are null.
     """
     parsed = parse_requests(requests, len(served_features(champion, challenger)))
     if challenger:
@@ -105,18 +143,22 @@ def answer_requests(
         routed = parsed.selectExpr("*", f"{text(CHAMPION)} AS variant_name")
 
     bundles = {name: bundle for name, bundle in ((CHAMPION, champion), (CHALLENGER, challenger)) if bundle}
-    by_variant = (
-        _request_margins(bundle, f"IF(variant_name = {text(name)}, instances, NULL)")
-        for name, bundle in bundles.items()
-    )
-    thresholds = " ".join(f"WHEN {text(name)} THEN {double(bundle.threshold)}" for name, bundle in bundles.items())
+    scored = materialize(routed) if any(isinstance(bundle, PipelineBundle) for bundle in bundles.values()) else routed
+    for variant, bundle in bundles.items():
+        scored = _with_request_scores(scored, bundle, variant)
+
+    def by_variant(values: Iterable[str]) -> str:
+        cases = (f"WHEN {text(variant)} THEN {value}" for variant, value in zip(bundles, values))
+        return f"CASE variant_name {' '.join(cases)} END"
+
+    threshold = by_variant(double(bundle.threshold) for bundle in bundles.values())
     return (
-        routed.withColumn("margins", F.concat(*by_variant))
-        .selectExpr(
-            "*",
+        scored.selectExpr(
+            f"* EXCEPT ({names(bundles)})",
+            f"{by_variant(text(bundle.name) for bundle in bundles.values())} AS model_name",
             "verdict = 'ok' AS accepted",
-            f"IF(verdict = 'ok', transform(margins, margin -> {probability('margin')}), NULL) AS scores",
-            f"IF(verdict = 'ok', CASE variant_name {thresholds} END, NULL) AS threshold",
+            f"IF(verdict = 'ok', {by_variant(bundles)}, NULL) AS scores",
+            f"IF(verdict = 'ok', {threshold}, NULL) AS threshold",
         )
         .selectExpr(
             "*",
@@ -125,7 +167,7 @@ def answer_requests(
             "BIGINT(array_size(filter(scores, score -> score >= threshold))) AS n_flagged",
         )
         .selectExpr(
-            "* EXCEPT (margins, scores)",
+            "* EXCEPT (scores)",
             f"IF(accepted, to_json(struct({names(ANSWER_COLUMNS)})), NULL) AS response",
         )
     )

@@ -28,12 +28,14 @@ from riskframe.operators.prepare import (
     fraud_weight,
     is_usable,
     number_features,
+    with_key,
 )
 from riskframe.operators.scaling import fit_robust
 from riskframe.operators.splitting import stratified_folds, stratified_split
 from riskframe.session import concurrently
 from riskframe.sources.local import local_table
 from riskframe.sources.storage import materialize
+from riskframe.spec import numbered_names
 
 HOLDOUT_SHARE = 0.2
 
@@ -52,8 +54,10 @@ class Grid:
 
 def usable_payments(payments: DataFrame) -> DataFrame:
     """The raw payments that can be trained on, each once, materialized for the many passes that follow."""
-    usable = payments.where(is_usable(features_of(payments))).select("txn_id", *map(quoted, data_columns(payments)))
-    return materialize(deduplicate(usable).drop("n_copies"))
+    usable = with_key(payments).where(is_usable(features_of(payments)))
+    columns = ["txn_id", *data_columns(payments)]
+    numbered = usable.select(*map(quoted, columns)).toDF("txn_id", *numbered_names(len(columns) - 1))
+    return materialize(deduplicate(numbered, numbered.columns[1:]).drop("n_copies").toDF(*columns))
 
 
 def _no_scores(rows: DataFrame) -> DataFrame:

@@ -3,25 +3,27 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import BooleanType
 
-from riskframe.functions.hashing import hashable_row
-from riskframe.functions.literals import double, quoted
-from riskframe.functions.numeric import clipped, present
+from riskframe.functions.hashing import content_key, hashable_cells
+from riskframe.functions.literals import double, quoted, texts
+from riskframe.functions.numeric import as_double, clipped, present
 from riskframe.operators.aggregates import aggregate, stack
 from riskframe.operators.quantiles import quantiles
-from riskframe.schema import FEATURES, IDENTIFIERS
+from riskframe.schema import FEATURES
 from riskframe.session import parallelism
 from riskframe.sources.local import only_row
+from riskframe.spec import TableSpec, numbered_names
 
 AMOUNT_CAP = 2000.0
 
 
-def labelled(payments: DataFrame) -> DataFrame:
+def labelled(payments: DataFrame, label: str = "label") -> DataFrame:
     """The rows marked legitimate (0) or fraud (1)."""
-    if "label" not in payments.columns:
+    if label not in payments.columns:
         raise ValueError(f"The payments have no label column; their columns are {payments.columns}.")
-    return payments.where("label IN (0, 1)")
+    is_flag = isinstance(payments.schema[label].dataType, BooleanType)
+    return payments.where(f"{quoted(label)} {'IS NOT NULL' if is_flag else 'IN (0, 1)'}")
 
 
 def class_counts(payments: DataFrame) -> tuple[int, int]:
@@ -29,35 +31,45 @@ def class_counts(payments: DataFrame) -> tuple[int, int]:
     return tuple(only_row(labelled(payments).selectExpr("count_if(label = 0)", "count_if(label = 1)")))
 
 
-def is_usable(features: Sequence[str] = FEATURES) -> str:
+def is_usable(features: Sequence[str] = FEATURES, spec: TableSpec = TableSpec()) -> str:
     """SQL, never null, for whether a raw payment can be trained on: labelled, complete, and not negative."""
-    not_negative = "amount >= 0" if "amount" in features else "true"
-    return f"(label IN (0, 1) AND {not_negative}) IS TRUE AND {is_complete(features)}"
+    not_negative = f"{quoted(spec.amount_column)} >= 0" if spec.amount_column in features else "true"
+    return f"({as_double(spec.label_column)} IN (0, 1) AND {not_negative}) IS TRUE AND {is_complete(features)}"
 
 
 def is_complete(features: Sequence[str] = FEATURES) -> str:
     """SQL for whether a row has all its features."""
-    return " AND ".join(f"{present(feature)} IS NOT NULL" for feature in features)
+    return " AND ".join(f"{present(feature)} IS NOT NULL" for feature in features) or "true"
 
 
 def features_of(payments: DataFrame) -> tuple[str, ...]:
-    """What a model can learn from: the usual features that the table has, then its other numeric columns in order."""
-    others = {*FEATURES, *IDENTIFIERS, "time_s", "label"}
-    own = [field.name for field in payments.schema if isinstance(field.dataType, NumericType)]
-    return *(name for name in FEATURES if name in payments.columns), *(name for name in own if name not in others)
+    """What a model can learn from in a table whose label, time and key have the usual names."""
+    return TableSpec().features(payments)
 
 
-def number_features(payments: DataFrame) -> tuple[DataFrame, tuple[str, ...]]:
+def number_features(payments: DataFrame, spec: TableSpec = TableSpec()) -> tuple[DataFrame, tuple[str, ...]]:
     """Key, label and features, the last under numbered names that clash with no working column; and those names."""
-    features = features_of(payments)
-    numbered = tuple(f"feature_{place}" for place in range(len(features)))
-    return payments.select("txn_id", "label", *map(quoted, features)).toDF("txn_id", "label", *numbered), numbered
+    numbered = numbered_names(len(spec.features(payments)))
+    return spec.working_rows(payments).select("txn_id", "label", *numbered), numbered
 
 
 def data_columns(payments: DataFrame) -> list[str]:
     """The columns by which copies are recognised: time, features and label, as far as the payments have them."""
-    available = set(payments.columns)
-    return [column for column in ("time_s", *features_of(payments), "label") if column in available]
+    return TableSpec().data_columns(payments)
+
+
+def with_key(payments: DataFrame) -> DataFrame:
+    """Payments with a ``txn_id``. If they have none, it comes from their content, so copies share it."""
+    if "txn_id" in payments.columns:
+        return payments
+    return payments.selectExpr(f"{content_key(payments.select(*map(quoted, data_columns(payments))))} AS txn_id", "*")
+
+
+def checksum(payments: DataFrame, spec: TableSpec = TableSpec()) -> str:
+    """A SQL aggregate that stands for the names and the contents of key and data columns, in any order of the rows."""
+    columns = [name for name in (spec.key(payments), *spec.data_columns(payments)) if name is not None]
+    cells = hashable_cells(payments.select(*map(quoted, columns or payments.columns)))
+    return f"sum(CAST(xxhash64({texts(columns)}, {cells}) AS DECIMAL(28, 0))) AS checksum"
 
 
 def deduplicate(payments: DataFrame, compared: Sequence[str] | None = None, key: str = "txn_id") -> DataFrame:
@@ -67,7 +79,7 @@ def deduplicate(payments: DataFrame, compared: Sequence[str] | None = None, key:
     """
     compared = data_columns(payments) if compared is None else list(compared)
     cells = [
-        f"{present(column)} AS {quoted(column)}" if kind == "double" else quoted(column)
+        f"{present(column)} AS {quoted(column)}" if kind in ("double", "float") else quoted(column)
         for column, kind in payments.dtypes
     ]
     carried = [quoted(column) for column in payments.columns if column != key and column not in compared]
@@ -96,7 +108,8 @@ def sets_of_copies(
     Rows are compared by a 128-bit hash, which shuffles a tenth of the bytes. Even among a trillion rows, the chance
     that any two different ones collide is about 1e-15.
     """
-    rows = payments.selectExpr("*", f"{hashable_row(compared or data_columns(payments))} AS _cells")
+    cells = hashable_cells(payments.select(*map(quoted, compared or data_columns(payments))))
+    rows = payments.selectExpr("*", f"{cells} AS _cells")
     hashed = rows.selectExpr("*", "xxhash64(1, _cells) AS _high", "xxhash64(2, _cells) AS _low")
     return aggregate(hashed, [*by, "_high", "_low"], *figures).drop("_high", "_low")
 
