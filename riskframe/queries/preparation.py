@@ -1,7 +1,9 @@
 """Getting payments ready for training: copies, scaling, splits, folds, weights and samples."""
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from riskframe.models.stages import RobustScale, StandardScale
 from riskframe.operators import prepare, scaling, splitting
 from riskframe.operators.aggregates import stack
 from riskframe.plans import preparation
@@ -44,6 +46,15 @@ def scale_amounts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return payments.selectExpr("txn_id", *(f"{scaler.sql} AS {name}_amount" for name, scaler in scalers.items()))
 
 
+def scale_amounts_in_pipeline(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every amount under both scalers, fitted as stages of an ML pipeline that is saved and loaded again."""
+    payments, folder = read_table(spark, sf_dir, "transactions"), new_folder(spark, "scaling")
+    kinds = {"robust_amount": RobustScale, "standard_amount": StandardScale}
+    stages = [kind(inputCol="amount", outputCol=column) for column, kind in kinds.items()]
+    Pipeline(stages=stages).fit(payments).write().session(spark).save(folder)
+    return PipelineModel.read().session(spark).load(folder).transform(payments).select("txn_id", *kinds)
+
+
 def tame_amount_tails(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every amount capped at 2,000, clipped to the 1st and 99th percentiles, and as a logarithm."""
     tamed = prepare.tame_tails(read_table(spark, sf_dir, "transactions"))

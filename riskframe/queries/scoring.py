@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.models import explain
 from riskframe.models.bundle import Bundle, find_bundle
 from riskframe.models.scoring import ANSWER_COLUMNS, answer_requests, learning_curves, score
-from riskframe.operators.aggregates import stack
 from riskframe.operators.evaluation import head_to_head, report_headlines
 from riskframe.operators.partitioning import spread
 from riskframe.operators.prepare import labelled
@@ -87,9 +86,7 @@ def serve_request_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = new_folder(spark, "serving")
     requests = stream_table(spark, sf_dir, "scoring_requests")
     serving.start_serving(requests, folder, champion=_bundle(spark, sf_dir, CHAMPION)).awaitTermination()
-    responses, refusals = serving.responses_table(spark, folder), serving.refusals_table(spark, folder)
-    accepted = responses.read().selectExpr("request_id", "true AS accepted", *ANSWER_COLUMNS)
-    return stack([accepted, refusals.read().selectExpr("request_id", "false AS accepted")])
+    return serving.served_answers(spark, folder)
 
 
 def serve_canary_traffic(spark: SparkSession, sf_dir: str) -> DataFrame:
