@@ -8,11 +8,11 @@ from riskframe.operators.csv_lines import bind_columns
 from riskframe.operators.partitioning import lookup
 from riskframe.operators.requests import parse_requests
 from riskframe.schema import FEATURES, FEATURES_DDL
-from riskframe.session import overridden, parallelism
 from riskframe.sources.csv_files import (
     LANDED_FILE_ID,
     payment_lines,
     require_csv_files,
+    steady_splits,
     stream_raw_lines,
     typed_payments,
 )
@@ -56,12 +56,7 @@ def ingest_files(spark: SparkSession, input_dir: str, output_dir: str, uploads:
         columns = ("source_file", "file_name", "line_no", "line", "problem")
         quarantine.overwrite_partitions(unreadable.selectExpr(*columns, batch))
 
-    # Spark would list every file in a task of its own, which for small files takes longer than reading them. It would
-    # also let the splits follow the number of executors, which may change between the two scans of a batch.
-    with (
-        overridden(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", parallelism(spark)),
-        overridden(spark, "spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism),
-    ):
+    with steady_splits(spark):
         start_batches(
             stream_raw_lines(spark, input_dir),
             f"{output_dir}/ingestion.checkpoint",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators import csv_lines, quality, requests
 from riskframe.operators.partitioning import spread
-from riskframe.plans import ingestion, validation
+from riskframe.plans import csv_tables, ingestion, validation
 from riskframe.sources.csv_files import LANDED_FILE_ID, land_uploads
 from riskframe.sources.storage import new_folder
 from riskframe.sources.tables import read_table
@@ -18,6 +18,13 @@ def ingest_transaction_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lines.selectExpr(f"{LANDED_FILE_ID} AS file_id", "line_no", "time_s", "features", "label", "problem")
 
 
+def infer_csv_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load each folder of CSV uploads as one table with all its columns: each column's inferred type and extremes."""
+    folder, uploads = new_folder(spark, "csv-tables"), read_table(spark, sf_dir, "csv_files")
+    land_uploads(spread(uploads), f"{folder}/landing")
+    return csv_tables.load_csv_tables(spark, f"{folder}/landing", folder, uploads=uploads).drop("position")
+
+
 def read_newest_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The full-width lines of the five newest CSV uploads of every folder, aligned by column name."""
     uploads = csv_lines.csv_only(read_table(spark, sf_dir, "csv_files"))

@@ -32,6 +32,31 @@ NEWEST_FILE_LINES = f"""
     SELECT folder, file_id, file_rank::INT AS file_rank, line_no, parsed[2:30] AS features, parsed[31] AS class_value
     FROM bound WHERE file_rank <= 5 AND len(fields) = len(header)"""
 
+INFERRED_COLUMNS = f"""
+    WITH {_LINES},
+    kept AS (SELECT * FROM split_lines WHERE len(fields) = len(header)),
+    sizes AS (SELECT folder, count(*) AS n_kept FROM kept GROUP BY ALL),
+    named AS (SELECT DISTINCT folder, unnest(header) AS column_name FROM files),
+    cells AS (
+        SELECT folder, column_name, fields[list_position(header, column_name)] AS cell
+        FROM (SELECT *, unnest(list_distinct(header)) AS column_name FROM kept) WHERE cell NOT IN ('', 'NaN')),
+    judged AS (
+        SELECT *, {number("cell")} AS amount,
+               regexp_full_match(cell, '[+-]?[0-9]+') AND TRY_CAST(cell AS BIGINT) IS NOT NULL AS is_whole,
+               strftime(try_strptime(cell, '%Y-%m-%dT%H:%M:%SZ'), '%Y-%m-%dT%H:%M:%SZ') = cell AS is_instant
+        FROM cells)
+    SELECT folder, column_name,
+           CASE count(cell) WHEN 0 THEN 'double' WHEN count(*) FILTER (is_whole) THEN 'bigint'
+                WHEN count(amount) THEN 'double' WHEN count(*) FILTER (is_instant) THEN 'timestamp'
+                ELSE 'string' END AS data_type,
+           coalesce(max(n_kept), 0) AS n_rows, n_rows - count(cell) AS n_missing,
+           count(cell) - count(amount) AS n_not_numeric,
+           IF(n_not_numeric = 0, min(amount), NULL) AS min_number,
+           IF(n_not_numeric = 0, max(amount), NULL) AS max_number,
+           IF(n_not_numeric > 0, min(cell), NULL) AS min_text, IF(n_not_numeric > 0, max(cell), NULL) AS max_text
+    FROM named LEFT JOIN judged USING (folder, column_name) LEFT JOIN sizes USING (folder)
+    GROUP BY folder, column_name"""
+
 HEADER_CHECKS = f"""
     WITH {UPLOADS}
     SELECT file_id, len(header)::INT AS n_columns, greatest(len(lines) - 1, 0) AS n_lines,

@@ -5,7 +5,7 @@ FEATURES = (*COMPONENTS, "amount")
 
 # Two payments are copies when they agree in all of these. Identifiers are not compared.
 DATA_COLUMNS = ("time_s", *FEATURES, "label")
-IDENTIFIERS = ("txn_id", "capture_id", "portfolio_id", "request_id", "file_id", "line_no", "instance_no")
+IDENTIFIERS = ("txn_id", "capture_id", "portfolio_id", "request_id", "file_id", "line_no", "row_no", "instance_no")
 
 # The header name that each data column has in an uploaded file.
 FILE_HEADER = {"time_s": "Time", **{name: name.upper() for name in COMPONENTS}, "amount": "Amount", "label": "Class"}

@@ -11,7 +11,7 @@ from riskframe.plans.ingestion import check_requests, ingest_files, quarantine_t
 from riskframe.plans.preparation import prepare_splits
 from riskframe.queries.intake import read_newest_files
 from riskframe.schema import TABLE_SCHEMAS
-from riskframe.sources.csv_files import land_uploads, read_payment_files
+from riskframe.sources.csv_files import land_uploads, read_headed_lines, read_payment_files
 from riskframe.sources.local import local_table
 from tests.helpers import assert_rows, at, rows_of
 
@@ -166,7 +166,7 @@ def test_splits_of_a_file_do_not_depend_on_its_order_or_its_name(spark, tmp_path
 
 def test_lines_are_numbered_without_a_shuffle_and_old_files_dropped_before_theirs(spark, tmp_path, tiny_tables):
     (tmp_path / "cards.csv").write_text("Amount\n1\n")
-    reading = read_payment_files(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    reading = read_headed_lines(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
     assert "FileScan text" in reading and "partitioning" not in reading
     choosing = read_newest_files(spark, tiny_tables)._jdf.queryExecution().executedPlan().toString()
     _, below_the_only_shuffle = choosing.split("Exchange")
@@ -181,7 +181,7 @@ def test_only_the_newest_files_are_read_and_aligned_by_name(spark, tmp_path):
         file.write_text(content)
         os.utime(file, (age + 1, age + 1))
     newest = read_payment_files(spark, str(tmp_path), newest=2)
-    assert newest.columns == ["txn_id", "v1", "amount"]
+    assert newest.columns == ["txn_id", "v1", "amount", "x"]
     assert rows_of(newest, "v1", "amount") == [(1, 10), (2, 20)]
 
 
