@@ -6,13 +6,15 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from riskframe.queries import drift, governance, intake
+from riskframe.queries import alerting, drift, governance, intake
 from tests.helpers import assert_rows
 from tests.test_queries_against_sql import STATEMENTS
 
 QUERIES = (
     intake.ingest_transaction_files,
+    intake.infer_csv_tables,
     intake.validate_by_portfolio,
+    alerting.settle_alarm_periods,
     drift.monitor_csv_feeds,
     drift.monitor_served_traffic,
     governance.roll_back_failing_canaries,

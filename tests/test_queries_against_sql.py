@@ -32,6 +32,7 @@ from tests.helpers import assert_rows
 
 STATEMENTS = {
     intake.ingest_transaction_files: intake_sql.INGESTED_LINES,
+    intake.infer_csv_tables: intake_sql.INFERRED_COLUMNS,
     intake.read_newest_files: intake_sql.NEWEST_FILE_LINES,
     intake.check_file_headers: intake_sql.HEADER_CHECKS,
     intake.validate_transactions: intake_sql.QUALITY_CHECKS,
@@ -43,6 +44,7 @@ STATEMENTS = {
     preparation.prepare_training_splits: preparation_sql.PREPARED_PAYMENTS,
     preparation.split_summary: preparation_sql.SPLIT_SIZES,
     preparation.scale_amounts: preparation_sql.SCALED_AMOUNTS,
+    preparation.scale_amounts_in_pipeline: preparation_sql.SCALED_AMOUNTS,
     preparation.tame_amount_tails: preparation_sql.TAMED_AMOUNTS,
     preparation.weighted_feature_vectors: preparation_sql.WEIGHTED_VECTORS,
     preparation.explanation_sample: preparation_sql.EXPLANATION_SAMPLES,
@@ -95,6 +97,7 @@ STATEMENTS = {
     alerting.drift_alarm_windows: alerting_sql.DRIFT_ALARM_WINDOWS,
     alerting.health_alarm_stream: alerting_sql.HEALTH_ALARMS,
     alerting.health_windows_stream: alerting_sql.HEALTH_WINDOWS,
+    alerting.settle_alarm_periods: alerting_sql.SETTLED_PERIODS,
     alerting.route_lifecycle_events: alerting_sql.ROUTED_EVENTS,
     alerting.lifecycle_alert_stream: alerting_sql.FAILURE_ALERTS,
     alerting.format_alert_subjects: alerting_sql.ALERT_SUBJECTS,
