@@ -118,6 +118,12 @@ def flat_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The characters and offsets of an Arrow column of strings without nulls."""
+    characters = np.frombuffer(flat_bytes(texts)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+    return characters, offsets_of(pc.utf8_length(texts).to_numpy())
+
+
 def text_portions(texts: pa.Array | pa.ChunkedArray, limit: int = 1 << 20) -> list[pa.Array]:
     """At least one slice of whole texts, each of about ``limit`` bytes. Every row counts for some bytes more."""
     sizes = pc.binary_length(texts).to_numpy() + _ROW_OVERHEAD_BYTES

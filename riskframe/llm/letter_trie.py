@@ -12,9 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from riskframe.llm.arrays import changes, common_extension, flat_bytes, mix, offsets_of, owners, ranges
+from riskframe.llm.arrays import changes, code_points, common_extension, mix, offsets_of, owners, ranges
 
 # A vector is one integer with three bits per level, the top level first. Counts stop at seven, which brings the
 # vectors of long words closer together but never takes them further apart.
@@ -47,8 +46,7 @@ class Spellings:
     @classmethod
     def of(cls, words: pa.Array) -> "Spellings":
         """Take an Arrow column of strings apart."""
-        letters = np.frombuffer(flat_bytes(words)[0].tobytes().decode().encode("utf-32-le"), "<u4")
-        return cls(letters, offsets_of(pc.utf8_length(words).to_numpy()))
+        return cls(*code_points(words))
 
     def vectors(self, levels: np.ndarray) -> np.ndarray:
         """Each word's counts under the given ``letter_groups``."""

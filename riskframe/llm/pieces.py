@@ -1,18 +1,16 @@
 """SentencePiece encoding and decoding for merge-type vocabularies (Sennrich et al. 2016; Kudo and Richardson 2018).
 
-A text starts as one symbol per character. Adjacent symbols that together spell a piece wait on an agenda, ordered by
-that piece's score and then by place. The first is merged, the pairs that this creates join the agenda, and so on until
-it is empty. No merge can cross between two bytes that stand side by side in no piece, so texts are cut there into
-segments, and a task works through the agenda of a common segment only once.
+A text starts as one symbol per character, and ``riskframe.llm.piece_agenda`` merges adjacent symbols in the order of
+their scores. No merge can cross between two bytes that stand side by side in no piece, so texts are cut there into
+segments, and the agenda of each distinct segment of a batch is worked through once.
 
 Ids are stored as one binary of little-endian unsigned 32-bit integers per text, as in ``riskframe.llm.packing``.
 """
 
-import heapq
 import re
 import struct
+import sys
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -22,12 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from riskframe.llm.arrays import binary_array, changes, flat_bytes, owners, ranges, text_portions
+from riskframe.llm.arrays import binary_array, changes, code_points, flat_bytes, owners, per_row, ranges, text_portions
 from riskframe.llm.frames import evaluated_once, text_of
+from riskframe.llm.piece_agenda import Agenda
 from riskframe.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, USER_DEFINED, Piece, PieceModel
 
-# A task remembers the ids of this many segments of up to this many bytes, which takes about 100 MB at most.
-_KNOWN_SEGMENTS, _KNOWN_SEGMENT_BYTES = 300_000, 24
+# Up to this many characters, looking through a segment's whole agenda is cheaper than keeping it in a heap.
+_SHORT_SEGMENT = 48
 
 # No UTF-8 text has this byte, so it can stand for a control piece until the text is put together.
 _CONTROL_BYTE = b"\xff"
@@ -60,8 +59,8 @@ class PieceEncoder:
             for piece_id, piece in enumerate(model.pieces)
             if piece.kind in (NORMAL, USER_DEFINED) and " " not in piece.text
         }
-        self._ids = {text: _packed([piece_id]) for text, (piece_id, _) in spelled.items()}
-        self._urgency = {text: -piece.score for text, (_, piece) in spelled.items()}
+        self._ids = {text: piece_id for text, (piece_id, _) in spelled.items()}
+        self._agenda = Agenda(self._ids, [piece.score for piece in model.pieces])
         self._byte_ids = {int(text[1:-1], 16): n for n, (text, _, kind) in enumerate(model.pieces) if kind == BYTE}
         self._unknown_id = next(n for n, piece in enumerate(model.pieces) if piece.kind == UNKNOWN)
 
@@ -70,38 +69,31 @@ class PieceEncoder:
         self._is_border = np.ones((256, 256), bool)
         self._is_border[:, 0x80:0xC0] = False
         self._is_border[tuple(zip(*{pair for text in spelled for pair in pairwise(text.encode())}))] = False
-        self._recall = lru_cache(_KNOWN_SEGMENTS)(self._encode_segment)
-
-    def merge(self, text: str) -> list[str]:
-        """The symbols that are left of a text's characters once the agenda is empty."""
-        symbols, size, urgency = list(text), len(text), self._urgency.get
-        before, after = list(range(-1, size)), list(range(1, size + 1))
-        # A pair is noted by where it starts and ends. It is stale if one of its symbols has been merged since.
-        agenda = [(rank, n, n + 2) for n in range(size - 1) if (rank := urgency(text[n : n + 2])) is not None]
-        heapq.heapify(agenda)
-        while agenda:
-            _, start, end = heapq.heappop(agenda)
-            middle = after[start]
-            if not symbols[start] or middle >= end or after[middle] != end:
-                continue
-            symbols[start], symbols[middle] = text[start:end], ""
-            after[start], before[end] = end, start
-            if start and (rank := urgency(text[before[start] : end])) is not None:
-                heapq.heappush(agenda, (rank, before[start], end))
-            if end < size and (rank := urgency(text[start : after[end]])) is not None:
-                heapq.heappush(agenda, (rank, start, after[end]))
-        return list(filter(None, symbols))
-
-    def _fall_back(self, character: str) -> bytes:
-        if not self._byte_ids:
-            return _packed([self._unknown_id])
-        return _packed([self._byte_ids[byte] for byte in character.replace(" ", SPACE_MARK).encode()])
 
-    def _encode_segment(self, segment: bytes) -> bytes:
-        text, symbols = segment.decode(), []
-        for place, part in enumerate(self._never_merged.split(text) if self._never_merged else (text,)):
-            symbols += [part] if place % 2 else self.merge(part)
-        return b"".join([self._ids.get(symbol) or self._fall_back(symbol) for symbol in symbols])
+        plain = {text for text in spelled if len(text) == 1} - {text[0] for text in whole}
+        self._plain_ids = np.full(sys.maxunicode + 1, -1, np.int32)
+        self._plain_ids[list(map(ord, plain))] = [self._ids[character] for character in plain]
+
+    def _symbol_ids(self, symbol: str) -> list[int]:
+        if symbol in self._ids or not self._byte_ids:
+            return [self._ids.get(symbol, self._unknown_id)]
+        return [self._byte_ids[byte] for byte in symbol.replace(" ", SPACE_MARK).encode()]
+
+    def _encode_alone(self, segment: str) -> bytes:
+        symbols = []
+        for place, part in enumerate(self._never_merged.split(segment) if self._never_merged else (segment,)):
+            symbols += [part] if place % 2 else self._agenda.merge(part)
+        return _packed([piece_id for symbol in symbols for piece_id in self._symbol_ids(symbol)])
+
+    def _encode_segments(self, segments: pa.Array) -> pa.Array:
+        """Short segments whose characters are all ordinary pieces are merged together, and the others one by one."""
+        characters, offsets = code_points(segments)
+        ids, sizes = self._plain_ids[characters], np.diff(offsets)
+        is_alone = (sizes > _SHORT_SEGMENT) | (per_row(np.minimum, ids, offsets) < 0)
+        self._agenda.merge_together(ids, offsets[:-1][~is_alone], sizes[~is_alone])
+        filled = np.flatnonzero(ids >= 0)
+        alone = pa.array(map(self._encode_alone, segments.filter(is_alone).to_pylist()), pa.binary())
+        return pc.replace_with_mask(binary_array(ids[filled], np.searchsorted(filled, offsets)), is_alone, alone)
 
     def _normalised(self, texts: pa.Array) -> pa.Array:
         if self._model.squeezes_spaces:
@@ -119,11 +111,8 @@ class PieceEncoder:
         is_start[offsets] = True
         starts = np.flatnonzero(is_start)
         segments = binary_array(data, starts).dictionary_encode()
-        encoded = [
-            self._recall(segment) if len(segment) <= _KNOWN_SEGMENT_BYTES else self._encode_segment(segment)
-            for segment in segments.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        packed, borders = flat_bytes(pa.array(encoded, pa.large_binary()).take(segments.indices))
+        encoded = self._encode_segments(segments.dictionary.cast(pa.string()))
+        packed, borders = flat_bytes(encoded.cast(pa.large_binary()).take(segments.indices))
         ids, offsets = packed.view("<u4"), borders[np.searchsorted(starts, offsets)] // 4
         if not self._byte_ids:
             # A run of unknown characters is one unknown piece.

@@ -13,7 +13,8 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from riskframe.llm import queries
-from riskframe.llm.piece_model import BYTE, NORMAL, USER_DEFINED, load_model, parse_model
+from riskframe.llm.piece_agenda import Agenda
+from riskframe.llm.piece_model import BYTE, USER_DEFINED, load_model, parse_model
 from riskframe.llm.pieces import PieceDecoder, PieceEncoder, decode_pieces, encode_pieces
 from riskframe.sources.local import local_table
 from tests.helpers import assert_rows, rows_of, stored_rows
@@ -77,10 +78,14 @@ def test_any_ids_spell_the_text_of_the_library(variant, data):
     assert decoder.decode(pa.array(map(packed, batch))).to_pylist() == [library.decode(own) for own in batch]
 
 
-def test_the_best_pair_is_merged_first_and_the_leftmost_on_ties(model):
-    def symbols(text, **scores):
-        pieces = (model.pieces[0], *(model.pieces[0]._make((*entry, NORMAL)) for entry in scores.items()))
-        return PieceEncoder(replace(model, pieces=pieces), False).merge(text)
+def test_the_best_pair_is_merged_first_and_the_leftmost_on_ties():
+    def symbols(text, **merges):
+        scores = dict.fromkeys(text, -99) | merges
+        ids = {piece: piece_id for piece_id, piece in enumerate(scores)}
+        agenda, in_matrix = Agenda(ids, list(scores.values())), np.array([ids[letter] for letter in text], np.int32)
+        agenda.merge_together(in_matrix, np.array([0]), np.array([len(text)]))
+        assert in_matrix[in_matrix >= 0].tolist() == [ids[piece] for piece in agenda.merge(text)]
+        return agenda.merge(text)
 
     assert symbols("abc", ab=-2, bc=-1) == ["a", "bc"]
     assert symbols("abc", ab=-1, bc=-1) == ["ab", "c"]
