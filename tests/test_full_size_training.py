@@ -1,5 +1,7 @@
 """The training jobs at their real settings, with hundreds of trees, on the stored payments."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pytest
 
@@ -7,19 +9,53 @@ from riskframe.models.bundle import find_bundle
 from riskframe.models.scoring import answer_requests
 from riskframe.models.selection import usable_payments
 from riskframe.queries import exploration, training
+from riskframe.schema import FEATURES
 from riskframe.sources.tables import read_table
 from tests.helpers import average_precision, rows_of
 
 LEAST_PRECISION = 0.5
 
 
+def running(job):
+    return pytest.mark.parametrize("job", [job], ids=[job.__name__])
+
+
+@pytest.fixture(scope="module")
+def started_jobs(request, spark, tables):
+    """The selected jobs run side by side, because a fit on so few rows spends most of its time waiting for tasks."""
+    own = (test for test in request.session.items if test.module is request.module and hasattr(test, "callspec"))
+    jobs = [test.callspec.params["job"] for test in own]
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        yield {job: pool.submit(job, spark, tables) for job in jobs}
+
+
+@pytest.fixture
+def result(started_jobs, job):
+    return started_jobs[job].result()
+
+
+@pytest.fixture(scope="module")
+def known_answers(spark, tables):
+    requests = read_table(spark, tables, "scoring_requests").distinct()
+    yardstick = find_bundle(read_table(spark, tables, "model_bundles"), "Challenger")
+    return rows_of(answer_requests(requests, yardstick), "request_id", "array_size(instances)", "probabilities")
+
+
+def mean_scores(answers, known_answers):
+    """The mean score of the instances that a known good model takes for fraud, and of those that it clears."""
+    assert [row[:2] for row in answers] == [row[:2] for row in known_answers]
+    own, known = (np.concatenate([row[2] for row in rows if row[2]]) for rows in (answers, known_answers))
+    return own[known > 0.9].mean(), own[known < 0.1].mean()
+
+
 @pytest.fixture(scope="module")
 def n_usable(spark, tables):
     return usable_payments(read_table(spark, tables, "transactions")).count()
 
 
-def test_the_workflow_registers_a_good_model(spark, tables, n_usable):
-    run = training.train_and_gate(spark, tables).first()
+@running(training.train_and_gate)
+def test_the_workflow_registers_a_good_model(result, n_usable):
+    run = result.first()
     assert run.n_train + run.n_val + run.n_test == n_usable
     assert (run.tn + run.fp + run.fn + run.tp, run.tp + run.fn) == (run.n_test, run.n_fraud_test)
     assert run.avg_precision >= LEAST_PRECISION
@@ -32,20 +68,47 @@ def test_drift_triggers_a_run_that_too_few_payments_stop(spark, tiny_tables):
     ]
 
 
-def test_cross_validation_scores_every_payment_well(spark, tables, n_usable):
-    folds = training.cross_validate_boosted(spark, tables).toPandas()
+@running(training.cross_validate_boosted)
+def test_cross_validation_scores_every_payment_well(result, n_usable):
+    folds = result.toPandas()
     assert folds.txn_id.nunique() == len(folds) == n_usable
     assert folds.groupby("fold").fold_auprc.first().mean() >= LEAST_PRECISION
 
 
-def test_the_sweep_tries_eight_combinations(spark, tables):
-    results = training.sweep_boosting_parameters(spark, tables).collect()
+@running(training.sweep_boosting_parameters)
+def test_the_sweep_tries_eight_combinations(result):
+    results = result.collect()
     (best,) = (row for row in results if row.is_best)
     assert len(results) == 8 and best.val_auprc == max(row.val_auprc for row in results) >= LEAST_PRECISION
 
 
-def test_the_forest_ranks_held_out_payments_well(spark, tables, n_usable):
-    scored = rows_of(training.train_forest(spark, tables), "label", "score")
+@running(training.train_boosted_pipeline)
+def test_the_stored_pipeline_ranks_test_payments_well(result, n_usable):
+    scored = rows_of(result.where("prediction = INT(score >= threshold)"), "label", "score")
+    assert len(scored) == pytest.approx(0.15 * n_usable, abs=2) and average_precision(scored) >= LEAST_PRECISION
+
+
+@running(training.explain_forest)
+def test_the_forest_is_explained_exactly_and_by_the_telling_features(result, n_usable):
+    labels, scores, bases, parts = map(np.array, zip(*rows_of(result.drop("txn_id"))))
+    assert len(scores) == pytest.approx(n_usable / 5, abs=2) and len(set(bases)) == 1
+    assert bases + parts.sum(axis=1) == pytest.approx(scores, abs=1e-9)
+    assert average_precision(list(zip(labels, scores))) >= LEAST_PRECISION
+    assert {"v4", "v14"} <= {FEATURES[place] for place in np.argsort(-np.abs(parts).mean(axis=0))[:5]}
+
+
+@running(training.serve_stored_classifiers)
+def test_both_stored_classifiers_answer_like_a_known_good_model(result, known_answers):
+    for name in ("logistic", "forest"):
+        own = rows_of(result.where(f"model_name = '{name}'"), "request_id", "array_size(predictions)", "probabilities")
+        of_frauds, of_others = mean_scores(own, known_answers)
+        assert of_frauds >= 0.35 and of_others <= 0.2
+    assert set(rows_of(result, "accepted", "threshold")) == {(True, 0.5), (False, None)}
+
+
+@running(training.train_forest)
+def test_the_forest_ranks_held_out_payments_well(result, n_usable):
+    scored = rows_of(result, "label", "score")
     assert len(scored) == pytest.approx(n_usable / 5, abs=2) and average_precision(scored) >= LEAST_PRECISION
 
 
@@ -53,17 +116,11 @@ def test_the_exploratory_report_has_every_section(spark, tiny_tables):
     assert len(set(rows_of(exploration.exploration_report(spark, tiny_tables), "section"))) == 8
 
 
-def test_the_released_model_answers_like_a_known_good_one(spark, tables):
-    requests = read_table(spark, tables, "scoring_requests").distinct()
-    yardstick = find_bundle(read_table(spark, tables, "model_bundles"), "Challenger")
-    expected = rows_of(answer_requests(requests, yardstick), "request_id", "array_size(instances)", "probabilities")
-    answers = training.train_release_and_serve(spark, tables)
-    found = rows_of(answers, "request_id", "n_instances", "probabilities")
-
-    assert set(rows_of(answers, "outcome")) == {("registered",)}
-    assert [row[:2] for row in found] == [row[:2] for row in expected]
-    own, known = (np.concatenate([row[2] for row in rows if row[2]]) for rows in (found, expected))
-    assert own[known > 0.9].mean() >= 0.5 and own[known < 0.1].mean() <= 0.1
+@running(training.train_release_and_serve)
+def test_the_released_model_answers_like_a_known_good_one(result, known_answers):
+    assert set(rows_of(result, "outcome")) == {("registered",)}
+    of_frauds, of_others = mean_scores(rows_of(result, "request_id", "n_instances", "probabilities"), known_answers)
+    assert of_frauds >= 0.5 and of_others <= 0.1
 
 
 def test_without_a_release_no_request_is_answered(spark, tiny_tables):

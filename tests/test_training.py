@@ -285,7 +285,17 @@ def test_the_forest_is_fitted_on_a_bounded_sample_and_scores_every_held_out_row(
     assert fitted_on == [(420, 30)]
 
 
-@pytest.mark.parametrize("job", ["train_forest", "cross_validate_boosted", "compare_models", "train_model_bundle"])
+@pytest.mark.parametrize(
+    "job",
+    [
+        "train_forest",
+        "explain_forest",
+        "cross_validate_boosted",
+        "compare_models",
+        "train_model_bundle",
+        "train_boosted_pipeline",
+    ],
+)
 def test_without_a_usable_payment_there_are_no_scores(spark, output, job):
     payments_frame(spark, [payment(1, v3=None), payment(2, label=None)]).write.parquet(f"{output}/transactions.parquet")
     result = getattr(training, job)(spark, output)
