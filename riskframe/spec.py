@@ -41,7 +41,7 @@ class TableSpec:
     feature_columns: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
-        columns = [self.label_column, *dict.fromkeys((self.amount_column, *self.feature_columns))]
+        columns = [self.label_column, *self.feature_columns]
         if len({column.lower() for column in columns}) < len(columns):
             raise ValueError(f"The label and the features must all be different columns: {self}")
 

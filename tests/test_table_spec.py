@@ -42,6 +42,7 @@ def test_roles_and_features_follow_from_the_spec(spark, table):
     usual = local_table(spark, [], "speed INT, amount DOUBLE, txn_id BIGINT, v2 DOUBLE, time_s DOUBLE, label INT")
     assert TableSpec().features(usual) == ("speed", "amount", "v2") and len(TableSpec().absent_columns(usual)) == 27
     assert TableSpec(amount_column="time_s").features(usual) == ("speed", "amount", "v2", "time_s")
+    assert TableSpec("Class", feature_columns=("V1", "Amount")).own_names == ("Class", "V1", "Amount")
     with pytest.raises(ValueError, match="different columns"):
         TableSpec("y", feature_columns=("x", "Y"))
     with pytest.raises(ValueError, match="lack id"):
