@@ -34,12 +34,9 @@ from riskframe.operators.partitioning import lookup
 from riskframe.sources.storage import materialize
 
 _N_SUBSETS, _SUBSETS_PER_HALVING, _LARGEST_SHARE = 80, 6, 2 / 3
-_SIGNATURE_DIGITS, _SUBSET_DIGITS = 40, 8
+_COUNT_DIGITS, _SIGNATURE_DIGITS, _SUBSET_DIGITS = 8, 40, 8
 _COUNTED_BYTES = 8 << 20
 
-# With fewer lexicon terms than this, unrelated texts would collide. Such a text is fingerprinted on all its terms.
-_MIN_TERMS = 5
-
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -83,8 +80,7 @@ def build_lexicon(
 
 def _sign(terms: np.ndarray, in_lexicon: np.ndarray, offsets: np.ndarray, seed: int) -> pa.Array:
     """The fingerprints of texts, given the sorted distinct terms of each."""
-    is_sparse = per_row(np.add, in_lexicon, offsets, np.int64) < _MIN_TERMS
-    chosen = np.flatnonzero(in_lexicon | np.repeat(is_sparse, np.diff(offsets)))
+    chosen = np.flatnonzero(in_lexicon)
     terms, offsets = terms[chosen].astype("<i8"), np.searchsorted(chosen, offsets)
 
     scrambled = mix(terms)
@@ -93,7 +89,8 @@ def _sign(terms: np.ndarray, in_lexicon: np.ndarray, offsets: np.ndarray, seed:
     for number, multiplier in enumerate(odd_multipliers(_N_SUBSETS, seed)):
         is_member = lots * multiplier < int(_LARGEST_SHARE * 2 ** (32 - number / _SUBSETS_PER_HALVING))
         subsets[:, number] = per_row(np.add, values * is_member, offsets)
-    signatures = (hashlib.sha1(own).hexdigest() for own in np.split(terms, offsets[1:-1]))
+    by_text = np.split(terms, offsets[1:-1])
+    signatures = (f"{len(own):0{_COUNT_DIGITS}x}{hashlib.sha1(own).hexdigest()}" for own in by_text)
     return pa.array([whole + parts.tobytes().hex() for whole, parts in zip(signatures, subsets)], pa.string())
 
 
@@ -123,10 +120,11 @@ def _fingerprint_by_join(texts: DataFrame, lexicon: DataFrame, seed: int) -> Dat
 def with_fingerprint(
     docs: DataFrame, lexicon: Lexicon, text: str = "text", name: str = "fingerprint", seed: int = SEED
 ) -> DataFrame:
-    """Add, or replace, the column ``name``: the hex signature of ``text`` followed by the hashes of its subsets.
+    """Add, or replace, the column ``name``: in hex, the ``n_terms`` of ``text``, its signature and its subset hashes.
 
     A fingerprint depends only on the text, the lexicon and the seed, so repeated rows and null ids need no care. Null
-    texts, empty texts and all others without a term share one fingerprint.
+    texts, empty texts and all others without a lexicon term share one fingerprint. A text of any length is read whole,
+    and an empty table stays empty.
     """
     if lexicon.shared is not None:
         return docs.withColumn(name, text_function(partial(_fingerprint_texts, lexicon.shared, seed), "string")(text))
@@ -136,8 +134,13 @@ def with_fingerprint(
     return keyed.join(signed.toDF(row, result), row).withColumn(name, F.col(result)).drop(row, result)
 
 
+def n_terms(fingerprint: str | Column) -> Column:
+    """On how many lexicon terms a fingerprint rests. With only a few, unrelated texts can have the same one."""
+    return F.conv(F.substring(fingerprint, 1, _COUNT_DIGITS), 16, 10).cast("long")
+
+
 def _likeness(ones: pa.Array, others: pa.Array) -> pa.Array:
-    n_leading = _SIGNATURE_DIGITS // _SUBSET_DIGITS
+    n_leading = (_COUNT_DIGITS + _SIGNATURE_DIGITS) // _SUBSET_DIGITS
     one, other = (flat_bytes(side)[0].view("S8").reshape(-1, n_leading + _N_SUBSETS) for side in (ones, others))
     agrees, is_used = one == other, (one != other) | (one != b"0" * _SUBSET_DIGITS)
 

@@ -1,12 +1,16 @@
 """I-Match: the lexicon against counting by hand, and what does and does not change a fingerprint."""
 
+import hashlib
 import math
 import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from riskframe.llm.arrays import Words, mix, odd_multipliers
+from riskframe.llm.fingerprint_trials import compare_fingerprints, with_next_text
 from riskframe.llm.fingerprints import Lexicon, build_lexicon, likeness, with_fingerprint
 from riskframe.sources.local import local_table
 from tests.helpers import rows_of
@@ -23,13 +27,38 @@ FREQUENCIES = Counter(term for text in TEXTS for term in terms_of(text))
 IN_BAND = {term for term, df in FREQUENCIES.items() if 0.2 <= math.log(len(TEXTS) / df, len(TEXTS)) <= 0.8}
 
 
+def hashed(terms):
+    return np.sort(Words.split(pa.array([" ".join(terms)])).hashes() >> 20)
+
+
+def fingerprint_by_definition(text):
+    terms = hashed(terms_of(text) & IN_BAND)
+    digits = f"{len(terms):08x}{hashlib.sha1(terms.tobytes()).hexdigest()}"
+    for number, multiplier in enumerate(odd_multipliers(80, 42).tolist()):
+        limit = int(2 / 3 * 2 ** (32 - number / 6))
+        digits += f"{sum(term >> 32 for term in mix(terms).tolist() if term * multiplier % 2**32 < limit) % 2**32:08x}"
+    return digits
+
+
 @pytest.fixture(scope="module")
 def lexicon(spark):
     return build_lexicon(documents(spark, enumerate(TEXTS)))
 
 
 def test_the_lexicon_is_the_band_of_inverse_document_frequencies(lexicon):
-    assert 0 < lexicon.terms.count() == len(IN_BAND) < len(FREQUENCIES)
+    assert 0 < len(IN_BAND) < len(FREQUENCIES)
+    assert [term for (term,) in rows_of(lexicon.terms)] == hashed(IN_BAND).tolist()
+
+
+def test_every_fingerprint_is_that_of_the_lexicon_terms_however_few_or_many(spark, lexicon):
+    texts = [TEXTS[0], f"typo {min(IN_BAND)}", " ".join(sorted(IN_BAND)[:4]), "rare words", "", prose(400_000, 1)]
+    docs = with_next_text(documents(spark, [*enumerate(texts), (2, texts[2])]).select("doc_id", "text"))
+    order = [0, 1, 2, 2, 3, 4, 5]
+    assert rows_of(docs, "doc_id", "next_text") == sorted((n, texts[m]) for n, m in zip(order, [5, *order]))
+    found = rows_of(compare_fingerprints(docs.selectExpr("*", "text AS edited_text"), lexicon))
+    assert [(row[3], row[5], row[7]) for row in found] == [
+        (fingerprint_by_definition(texts[n]), 1.0, len(terms_of(texts[n]) & IN_BAND)) for n in order
+    ]
 
 
 def test_only_the_set_of_lexicon_terms_counts_with_or_without_a_broadcast(spark, lexicon):
@@ -44,7 +73,7 @@ def test_only_the_set_of_lexicon_terms_counts_with_or_without_a_broadcast(spark,
     broadcast, joined = (rows_of(frame, "doc_id", "fingerprint") for frame in signed)
     assert broadcast == joined
     prints = [fingerprint for _, fingerprint in broadcast]
-    assert [prints.index(one) for one in prints] == [0, 0, 0, 0, 0, 5, 6, 7, 8, 9, 9, 9, 12, 13, 14, 15]
+    assert [prints.index(one) for one in prints] == [0, 0, 0, 0, 0, 5, 6, *[7] * 9]
 
 
 def test_likeness_follows_the_share_of_common_terms(spark, lexicon):
@@ -63,4 +92,4 @@ def test_likeness_follows_the_share_of_common_terms(spark, lexicon):
 def test_an_empty_corpus_has_an_empty_lexicon(spark):
     lexicon = build_lexicon(documents(spark, []))
     assert with_fingerprint(documents(spark, []), lexicon).isEmpty()
-    assert len(set(rows_of(with_fingerprint(documents(spark, [(1, "a"), (2, "b")]), lexicon), "fingerprint"))) == 2
+    assert len(set(rows_of(with_fingerprint(documents(spark, [(1, "a"), (2, "b")]), lexicon), "fingerprint"))) == 1
