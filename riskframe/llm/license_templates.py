@@ -2,12 +2,16 @@
 
 from typing import NamedTuple
 
+# What a match shows, from the weakest evidence to the strongest. An excerpt says nothing about the terms around it.
+NAME, EXCERPT, NOTICE, FULL_TEXT = range(4)
+
 
 class Template(NamedTuple):
     """Wording that earns a text the given label."""
 
     label: str
     markup: str
+    evidence: int = NOTICE
 
 
 def _optional(markup: str) -> str:
@@ -22,9 +26,9 @@ _VERSION, _BULLET, _HOLDER = _optional("version"), _replaceable("bullet", 1), _r
 
 # The bare names of three licence families.
 FAMILY_NAMES = (
-    Template("mit", "MIT License"),
-    Template("apache", "Apache License"),
-    Template("gpl", "General Public License"),
+    Template("mit", "MIT License", NAME),
+    Template("apache", "Apache License", NAME),
+    Template("gpl", "General Public License", NAME),
 )
 
 _BSD_CONDITIONS = f"""Redistribution and use in source and binary forms, with or without modification, are permitted
@@ -33,25 +37,50 @@ _BSD_CONDITIONS = f"""Redistribution and use in source and binary forms, with or
     must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation
     and/or other materials provided with the distribution."""
 
-# The granting clauses of licences that are usually quoted, and the notices of those that are usually named.
-_GRANTS = (
-    Template(
-        "mit",
-        f"""{_optional(f"Copyright {_HOLDER}")} Permission is hereby granted, free of charge, to any person obtaining a
-        copy of {_replaceable("work", 12)} to deal in the {_replaceable("name", 2)} without restriction
-        {_optional("including without limitation the rights to use, copy, modify, merge, publish, distribute")}""",
-    ),
-    Template(
-        "isc",
-        f"""Permission to use, copy, modify, and{_optional("/or")} distribute this software for any purpose with or
-        without fee is hereby granted, provided that the above copyright notice""",
-    ),
-    Template("bsd-2-clause", f"{_BSD_CONDITIONS} THIS SOFTWARE IS PROVIDED"),
-    Template(
-        "bsd-3-clause",
-        f"""{_BSD_CONDITIONS} {_BULLET} Neither the name of {_HOLDER} nor the names of its contributors may be used to
-        endorse or promote products derived from this software""",
-    ),
+_BSD_ENDORSEMENT = f"""{_BULLET} Neither the name of {_HOLDER} nor the names of its contributors may be used to endorse
+    or promote products derived from this software without specific prior written permission."""
+_BSD_DISCLAIMER = f"""THIS SOFTWARE IS PROVIDED BY {_HOLDER} "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING,
+    BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED.
+    IN NO EVENT SHALL {_HOLDER} BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+    DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS;
+    OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR
+    TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE
+    POSSIBILITY OF SUCH DAMAGE."""
+
+_MIT_GRANT = f"""Permission is hereby granted, free of charge, to any person obtaining a copy of
+    {_replaceable("work", 12)} to deal in the {_replaceable("name", 2)} without restriction,"""
+_MIT_TERMS = f"""including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense,
+    and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the
+    following conditions: The above copyright notice and this permission notice
+    {_optional("(including the next paragraph)")} shall be included in all copies or substantial portions of the
+    Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
+    LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT
+    SHALL {_HOLDER} BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+    OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
+_ISC_GRANT = f"""Permission to use, copy, modify, and{_optional("/or")} distribute this software for any purpose with or
+    without fee is hereby granted, provided that the above copyright notice"""
+_ISC_TERMS = f"""and this permission notice appear in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND {_HOLDER}
+    DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND
+    FITNESS. IN NO EVENT SHALL {_HOLDER} BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY
+    DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR
+    OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
+
+# The licences that are usually quoted: their openings, and their grants with every condition and the disclaimer.
+_EXCERPTS = (
+    Template("mit-excerpt", _MIT_GRANT, EXCERPT),
+    Template("isc-excerpt", _ISC_GRANT, EXCERPT),
+    Template("bsd-excerpt", _BSD_CONDITIONS, EXCERPT),
+)
+_FULL_TEXTS = (
+    Template("mit-full-text", f"{_MIT_GRANT} {_MIT_TERMS}", FULL_TEXT),
+    Template("isc-full-text", f"{_ISC_GRANT} {_ISC_TERMS}", FULL_TEXT),
+    Template("bsd-2-clause-full-text", f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}", FULL_TEXT),
+    Template("bsd-3-clause-full-text", f"{_BSD_CONDITIONS} {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}", FULL_TEXT),
+)
+
+# The notices of licences that are usually only named.
+_NOTICES = (
     Template("unlicense", "This is free and unencumbered software released into the public domain."),
     Template("apache-2.0", f"{_optional('Licensed under the')} Apache License, {_VERSION} 2.0"),
     Template("mpl-2.0", f"Mozilla Public License, {_VERSION} {_optional('v.')} 2.0"),
@@ -84,4 +113,4 @@ _COMMONS_NOTICES = tuple(
     for version in ("3.0", "4.0")
 )
 
-TEMPLATES = (*FAMILY_NAMES, *_GRANTS, *_GNU_NOTICES, *_COMMONS_NOTICES)
+TEMPLATES = (*FAMILY_NAMES, *_EXCERPTS, *_FULL_TEXTS, *_NOTICES, *_GNU_NOTICES, *_COMMONS_NOTICES)

@@ -13,11 +13,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from riskframe.llm.arrays import ALPHANUMERIC, Words, changes
 from riskframe.llm.frames import text_function
-from riskframe.llm.license_templates import TEMPLATES, Template
+from riskframe.llm.license_templates import FULL_TEXT, TEMPLATES, Template
 
 _TAG = re.compile(r"<<(beginOptional|endOptional|var)\b(.*?)>>", re.DOTALL)
 _MOST_WORDS = re.compile(r';words="(\d+)"')
@@ -139,6 +140,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     A match has ``template_no``, ``label``, ``first_word`` (from 0), ``n_words`` and ``completeness``, the share of the
     template's wording that is present when optional wording counts too. Matches may overlap. A null or empty text has
     no words and no matches. Every row is scanned by itself, so repeated rows and null ids are returned as they come.
+    A text of any length is scanned whole, other columns are ignored, and an empty table gives no rows.
     """
     vocabulary = {}
     automata = [compile_template(template.markup, vocabulary) for template in templates]
@@ -146,3 +148,13 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     scan = partial(_scan, labels, automata, pa.array(list(vocabulary), pa.binary()))
     found = text_function(scan, f"struct<n_words: long, matches: array<{_MATCH}>>", portion_bytes=4 << 20)("text")
     return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
+
+
+def evidence_score(matches: str | Column, templates: Sequence[Template] = TEMPLATES) -> Column:
+    """How firmly the matches establish a licence, from 0 without any to 1.
+
+    A bare name, an excerpt, a notice and a full text each have a quarter of the range; completeness ranks within it.
+    """
+    evidence = F.lit([template.evidence for template in templates])
+    strengths = F.transform(matches, lambda match: evidence[match["template_no"]] + match["completeness"])
+    return F.coalesce(F.array_max(strengths), F.lit(0.0)) / (FULL_TEXT + 1)

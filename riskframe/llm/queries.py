@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskframe.llm.exact_dedup import exact_copies
 from riskframe.llm.jaccard import similarity_classes
 from riskframe.llm.license_templates import FAMILY_NAMES
-from riskframe.llm.licenses import scan_licenses
+from riskframe.llm.licenses import evidence_score, scan_licenses
 from riskframe.llm.mixing import Mix, cycling_weights, mix_sources
 from riskframe.llm.packing import pack_documents
 from riskframe.llm.piece_model import load_model
@@ -74,13 +74,12 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document: where licence families are named, all licence labels, and the completeness of its longest match."""
+    """Per document: where licence families are named, all licence labels, and how firmly they establish a licence."""
 
     def labels(matches: str) -> Column:
         return F.array_join(F.array_sort(F.array_distinct(f"{matches}.label")), ",")
 
     named = F.filter("matches", lambda match: match["template_no"] < len(FAMILY_NAMES))
-    longest = F.array_max(F.arrays_zip("matches.n_words", "matches.completeness"))
     return (
         scan_licenses(read_corpus(spark, sf_dir))
         .withColumn("base", named)
@@ -92,7 +91,7 @@ def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
             F.array_max("base.first_word").alias("last_word"),
             labels("base").alias("base_labels"),
             labels("matches").alias("labels"),
-            F.coalesce(longest["completeness"], F.lit(0.0)).alias("score"),
+            evidence_score("matches").alias("score"),
         )
     )
 

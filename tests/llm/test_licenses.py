@@ -7,8 +7,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from riskframe.llm.license_templates import NAME, TEMPLATES
 from riskframe.llm.licenses import compile_template, scan_licenses
-from tests.helpers import rows_of
+from riskframe.llm.queries import license_scan
+from tests.helpers import assert_rows, rows_of, stored_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 # Pieces of markup, each beside the regular expression that it means when every word is one letter.
@@ -54,7 +56,7 @@ def test_mandatory_wording_must_match_and_stay_within_one_text(spark):
         a copy of this software and associated documentation files (the "Software"), to deal in the Software without
         restriction"""
     expected = {
-        grant: ["mit"],
+        grant: ["mit-excerpt"],
         grant.replace("free of", "for a"): [],
         f"{prose(20_000, 1)} mit\nLICENSE, MIT_license": ["mit", "mit"],
         "Licensed under the Apache License, Version 2.0": ["apache-2.0", "apache"],
@@ -65,7 +67,57 @@ def test_mandatory_wording_must_match_and_stay_within_one_text(spark):
     }
     rows = list(enumerate(expected))
     found = rows_of(scan_licenses(documents(spark, [*rows, (None, grant), rows[0]], 1).orderBy("doc_id")))
-    assert [[match[1] for match in matches] for _, _, matches in found] == [["mit"], ["mit"], *expected.values()]
+    assert [[match[1] for match in matches] for _, _, matches in found] == [*[["mit-excerpt"]] * 2, *expected.values()]
     assert [match[2:] for match in found[4][2]] == [(20_000, 2, 1.0), (20_002, 2, 1.0)]
-    assert 0.5 < found[0][2][0][4] < 1
+    assert 0.3 < found[6][2][0][4] < 1
     assert scan_licenses(documents(spark, [])).isEmpty()
+
+
+def lower_words(text):
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+
+
+def as_expression(markup):
+    """A template as a regular expression over words that each end in a space, with a group around all fixed wording."""
+    pattern, n_fixed = "", 0
+    for part in re.split("(<<.*?>>)", markup):
+        if most := re.search(r'words="(\d+)"', part):
+            pattern += f"(?:[^ ]+ ){{0,{most[1]}}}"
+        elif part.startswith("<<"):
+            pattern += "(?:" if "begin" in part else ")?"
+        else:
+            pattern += f"({''.join(f'{word} ' for word in lower_words(part))})"
+            n_fixed += len(lower_words(part))
+    return re.compile(f" (?=({pattern}))"), n_fixed
+
+
+def scan_by_expressions(doc_id, text):
+    spaced, found = "".join(f" {word}" for word in [*lower_words(text), ""]), []
+    for label, markup, evidence in TEMPLATES:
+        expression, n_fixed = as_expression(markup)
+        for match in expression.finditer(spaced):
+            completeness = sum(wording.count(" ") for wording in match.groups("")[1:]) / n_fixed
+            found.append((evidence, spaced.count(" ", 0, match.start()), label, (evidence + completeness) / 4))
+    starts = [start for evidence, start, *_ in found if evidence == NAME]
+    labels = (",".join(sorted({hit[2] for hit in found if hit[0] <= most})) for most in (NAME, 3))
+    places = len(starts), min(starts, default=None), max(starts, default=None)
+    return doc_id, len(lower_words(text)), *places, *labels, max((hit[3] for hit in found), default=0.0)
+
+
+def test_only_an_unaltered_licence_is_a_full_text_and_every_column_follows_the_templates(spark, tiny_tables, tmp_path):
+    whole = {
+        label: re.sub("<<.*?>>", " ", re.sub("<<var.*?>>", "Example", markup))
+        for label, markup, _ in TEMPLATES
+        if label.endswith("full-text")
+    }
+    altered = whole["mit-full-text"].replace("restriction,", "restriction, except that commercial use is forbidden,")
+    ranked = ["nothing", "this is not under the MIT license", altered, "Apache License 2.0", whole["mit-full-text"]]
+    stored = [row["text"] for row in stored_rows(tiny_tables, "documents")]
+    rows = list(enumerate([*ranked, *whole.values(), *ODD_TEXTS, *stored, f"{prose(300_000, 1)} {altered}"]))
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+
+    expected = [scan_by_expressions(*row) for row in rows]
+    assert_rows(license_scan(spark, str(tmp_path)), expected)
+    assert [row[-2] for row in expected[2:5]] == ["mit-excerpt", "apache,apache-2.0", "mit-excerpt,mit-full-text"]
+    assert (np.diff([row[-1] for row in expected[:5]]) > 0).all()
+    assert all(label in row[-2] for label, row in zip(whole, expected[5:]))
