@@ -3,14 +3,16 @@
 from collections.abc import Callable, Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
+from riskframe.functions.hashing import digest
 from riskframe.llm.queries import read_corpus
-from riskframe.sources.local import local_table
+from riskframe.sources.local import local_table, only_row
 from riskframe.sources.storage import exists, scratch_scope, touch
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+_INPUT_TABLES = ("documents", "labels")
 _FINISHED = "_FINISHED"
 _REPORT_SCHEMA = "stage_no INT, stage STRING, rows_in BIGINT, rows_out BIGINT, reused BOOLEAN, path STRING"
 
@@ -21,16 +23,26 @@ def _attempt_path(spark: SparkSession, folder: str) -> str:
     return next(path for path in paths if exists(spark, f"{path}/{_FINISHED}") or not exists(spark, path))
 
 
-def run_stages(spark: SparkSession, stages: Sequence[tuple[str, Stage]], tables: str, output: str) -> DataFrame:
+def _input_version(spark: SparkSession, tables: str) -> Row:
+    """A checksum of the paths, sizes and modification times of the input files. None of them is opened."""
+    paths = [path for table in _INPUT_TABLES if exists(spark, path := f"{tables}/{table}.parquet")]
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return only_row(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime)) AS checksum"))
+
+
+def run_stages(
+    spark: SparkSession, stages: Sequence[tuple[str, Stage]], tables: str, output: str, parameters: object = None
+) -> DataFrame:
     """Apply named stages to the ``documents`` of ``tables``, and report each one's rows and the ``path`` of its result.
 
-    A stage that has finished under ``output`` is reused, so other tables or stages need a new ``output``. A stage's
-    working tables are released before the next one starts.
+    A stage that has finished under ``output`` is reused only if the input files, the ``parameters`` and the names of
+    all stages up to it are unchanged. A stage's working tables are released before the next one starts.
     """
     docs, report = read_corpus(spark, tables), []
-    rows_in = docs.count()
+    rows_in, key = docs.count(), digest(_input_version(spark, tables), parameters)
     for number, (name, stage) in enumerate(stages, start=1):
-        path = _attempt_path(spark, f"{output}/{number}_{name}")
+        key = digest(key, name)
+        path = _attempt_path(spark, f"{output}/{number}_{name}/{key}")
         if not (reused := exists(spark, path)):
             with scratch_scope(spark):
                 stage(spark, docs, tables).write.parquet(path)

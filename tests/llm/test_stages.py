@@ -33,15 +33,27 @@ def corpus(spark, tmp_path):
 def test_a_rerun_reuses_finished_stages_and_passes_over_a_failed_attempt(spark, corpus, output):
     with pytest.raises(PySparkException):
         run_stages(spark, [("even", keep_even), ("small", fail_while_writing)], corpus, output)
-    documents(spark, [(99, "half written")]).write.mode("append").parquet(f"{output}/2_small/attempt_1")
+    (even,), (small,) = (Path(output, stage).iterdir() for stage in ("1_even", "2_small"))
+    documents(spark, [(99, "half written")]).write.mode("append").parquet(f"{small}/attempt_1")
 
     report = run_stages(spark, [("even", fail_while_writing), ("small", keep_small)], corpus, output)
     assert rows_of(report, *report.columns) == [
-        (1, "even", 10, 5, True, f"{output}/1_even/attempt_1"),
-        (2, "small", 5, 3, False, f"{output}/2_small/attempt_2"),
+        (1, "even", 10, 5, True, f"{even}/attempt_1"),
+        (2, "small", 5, 3, False, f"{small}/attempt_2"),
     ]
-    assert rows_of(spark.read.parquet(f"{output}/2_small/attempt_2"), "doc_id") == [(0,), (2,), (4,)]
-    assert Path(output, "2_small", "attempt_1").exists()
+    assert rows_of(spark.read.parquet(f"{small}/attempt_2"), "doc_id") == [(0,), (2,), (4,)]
+    assert Path(small, "attempt_1").exists()
+
+
+def test_nothing_is_reused_for_other_input_parameters_or_earlier_stages(spark, corpus, output):
+    def last_stage(first="even", parameters=None):
+        report = run_stages(spark, [(first, keep_even), ("small", keep_small)], corpus, output, parameters)
+        return rows_of(report.where("stage_no = 2"), "rows_out", "reused")[0]
+
+    assert [last_stage(), last_stage()] == [(3, False), (3, True)]
+    assert last_stage(first="renamed") == last_stage(parameters={"limit": 1}) == (3, False)
+    documents(spark, [(-2, "added later")]).write.mode("append").parquet(f"{corpus}/documents.parquet")
+    assert last_stage() == (4, False)
 
 
 def test_working_tables_are_released_before_the_next_stage(spark, corpus, output):
@@ -60,5 +72,6 @@ def test_working_tables_are_released_before_the_next_stage(spark, corpus, output
 def test_the_script_shows_where_each_result_lies(spark, corpus, output, monkeypatch, capsys):
     monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", keep_even), ("small", keep_small)])
     corpus_pipeline.main(["--tables", corpus, "--output", output])
-    assert f"{output}/2_small/attempt_1" in capsys.readouterr().out
+    (result,) = Path(output).glob("2_small/*/attempt_1")
+    assert str(result) in capsys.readouterr().out
     assert rows_of(corpus_pipeline.run(spark, corpus), "doc_id") == [(0,), (2,), (4,)]
