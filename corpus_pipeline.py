@@ -1,17 +1,23 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
 Every stage takes a session, the documents that its predecessor kept, and the folder of the tables. As a script,
-this keeps the result of every stage, and resumes after the last one that finished.
+this keeps the result of every stage, and resumes after the last one that finished on the same input.
+
+Every stage reads texts of any length whole, takes a null text for an empty one, and gives no rows for no rows. All but
+the last hand on further columns unchanged, whatever their names.
 """
 
+import os
 from argparse import ArgumentParser
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe import __version__
 from riskframe.llm.exact_dedup import drop_exact_copies
 from riskframe.llm.jaccard import drop_near_copies
+from riskframe.llm.packing import padded_sequences
 from riskframe.llm.quality import document_statistics
 from riskframe.llm.queries import MIN_QUALITY, quality_model, standard_mix, standard_packing
 from riskframe.llm.stages import run_stages
@@ -46,6 +52,11 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return standard_packing(docs)
 
 
+def pad_sequences(spark: SparkSession, pieces: DataFrame, sf_dir: str) -> DataFrame:
+    """One row per sequence with all its ids, as a trainer reads them."""
+    return padded_sequences(pieces)
+
+
 STAGES = [
     ("quality_classifier", keep_good_documents),
     ("exact_dedup", remove_exact_copies),
@@ -66,9 +77,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = ArgumentParser(description=__doc__)
     parser.add_argument("--tables", required=True, help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("--output", required=True, help="the folder for the results; name it again to resume")
+    parser.add_argument("--padded", action="store_true", help="also put the packed pieces together as whole sequences")
     options = parser.parse_args(arguments)
     spark = SparkSession.getActiveSession() or open_session("corpus pipeline")
-    run_stages(spark, STAGES, options.tables, options.output).show(truncate=False)
+    stages = [*STAGES, ("padding", pad_sequences)] if options.padded else STAGES
+    parameters = (__version__, MIN_QUALITY, os.environ.get("TOKENIZER_DIR"))
+    run_stages(spark, stages, options.tables, options.output, parameters).show(truncate=False)
 
 
 if __name__ == "__main__":
