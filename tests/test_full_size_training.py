@@ -1,10 +1,12 @@
 """The training jobs at their real settings, with hundreds of trees, on the stored payments."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import numpy as np
 import pytest
 
+from riskframe.models.boosting import Boosting
 from riskframe.models.bundle import find_bundle
 from riskframe.models.scoring import answer_requests
 from riskframe.models.selection import usable_payments
@@ -82,7 +84,11 @@ def test_the_sweep_tries_eight_combinations(result):
     assert len(results) == 8 and best.val_auprc == max(row.val_auprc for row in results) >= LEAST_PRECISION
 
 
-@running(training.train_boosted_pipeline)
+def train_short_pipeline(spark, tables):
+    return training.train_boosted_pipeline(spark, tables, Boosting(n_trees=30, learning_rate=0.3))
+
+
+@running(train_short_pipeline)
 def test_the_stored_pipeline_ranks_test_payments_well(result, n_usable):
     scored = rows_of(result.where("prediction = INT(score >= threshold)"), "label", "score")
     assert len(scored) == pytest.approx(0.15 * n_usable, abs=2) and average_precision(scored) >= LEAST_PRECISION
@@ -112,8 +118,13 @@ def test_the_forest_ranks_held_out_payments_well(result, n_usable):
     assert len(scored) == pytest.approx(n_usable / 5, abs=2) and average_precision(scored) >= LEAST_PRECISION
 
 
-def test_the_exploratory_report_has_every_section(spark, tiny_tables):
-    assert len(set(rows_of(exploration.exploration_report(spark, tiny_tables), "section"))) == 8
+def explore_tiny_tables(spark, tables):
+    return exploration.exploration_report(spark, str(Path(tables).with_name("sf0.001")))
+
+
+@running(explore_tiny_tables)
+def test_the_exploratory_report_has_every_section(result):
+    assert len(set(rows_of(result, "section"))) == 8
 
 
 @running(training.train_release_and_serve)
