@@ -5,7 +5,8 @@ No task could hold the suffix array of a corpus, so the windows are divided such
 1. Documents are dealt into small blocks. Each window gets an *anchor*, the least hash of its substrings of about half
    its length. Equal windows have equal anchors, and neighbouring windows mostly do.
 2. The blocks' distinct anchors are shuffled. One that only a single document has rules its windows out. Every other is
-   given a *home*, a lot drawn by one of its documents, so that the windows of a copied passage share theirs.
+   given a *home*, a lot drawn by one of its documents, so that the windows of a copied passage share theirs. A common
+   phrase in ever different surroundings would crowd its home, so each of its windows has one by its own hash instead.
 3. Passages meet at their homes, where a Burrows-Wheeler index tells equal windows apart from merely similar ones. They
    meet first within their block, then in a tree, and only the earliest copy of a window moves on. A passage that a
    third of the corpus shares thus brings no more than ``fan_in`` copies to any task.
@@ -17,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -29,6 +31,7 @@ from riskframe.llm.arrays import (
     flat_bytes,
     mix,
     offsets_of,
+    owners,
     per_row,
     ranges,
     run_offsets,
@@ -42,8 +45,12 @@ from riskframe.sources.local import only_row
 _ANCHORS = "block long, bucket long, anchors binary"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, length: long>>, kept binary"
 
-# An anchor travels as 32 bits of hash beside its bucket's number, and a home whose lowest bit says "already shared".
-_PACKED = np.dtype([("hash", "<u4"), ("home", "<u4")])
+# An anchor travels as 32 bits of hash beside its bucket's number, a home whose lowest bit says "already shared", and
+# about how many different surroundings it has in the block beyond its first.
+_PACKED = np.dtype([("hash", "<u4"), ("home", "<u4"), ("variety", "u1")])
+_CROWDED = 1
+# An anchor is crowded if it has more surroundings than this, and more than one for so many bytes of a block.
+_LEAST_CROWD, _BLOCK_BYTES_PER_SURROUNDING = 32, 2048
 _BLOCKS_PER_BUCKET = 4
 _MIN_BLOCK_BYTES, _ROW_BYTES = 1 << 16, 16
 _WINDOWS_PER_STEP = 1 << 15
@@ -66,6 +73,29 @@ class _Block:
         return cls(rows["block"][0].as_py(), rows["doc_id"].to_numpy(), *flat_bytes(rows["text"]))
 
 
+def _by_window(passages: pa.Table, window: int) -> pa.Table:
+    """Cut the passages of crowded anchors into single windows, of which only equal ones are sure to share a home."""
+    is_crowded = (passages["home"].to_numpy() == _CROWDED) & passages["text"].is_valid().to_numpy()
+    if not is_crowded.any():
+        return passages
+    crowded = passages.filter(is_crowded)
+    data, offsets = flat_bytes(crowded["text"])
+    n_windows = np.diff(offsets) - window + 1
+    starts, rows = ranges(offsets[:-1], n_windows), owners(offsets_of(n_windows))
+    eights, homes = eight_bytes_at(data), np.zeros(len(starts), np.uint64)
+    for skipped in (*range(0, window - 8, 8), window - 8):
+        homes = mix(homes + eights[starts + skipped])
+    windows = {
+        "block": crowded["block"].take(rows),
+        "position": crowded["position"].to_numpy()[rows] + starts - offsets[rows],
+        "length": np.full(len(rows), window),
+        "doc_id": crowded["doc_id"].take(rows),
+        "home": homes.view(np.int64),
+        "text": binary_array(sliding_window_view(data, window)[starts].ravel(), np.arange(len(rows) + 1) * window),
+    }
+    return pa.concat_tables([passages.filter(~is_crowded), pa.table(windows)])
+
+
 def _least_hashes(eights: np.ndarray, window: int) -> np.ndarray:
     """The anchor of each window, from the eight bytes at each of its positions."""
     n_limbs = max(window // 16, 1)
@@ -88,6 +118,7 @@ class _Search:
 
     window: int
     n_buckets: int
+    most_surroundings: int
 
     def _runs(self, block: _Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The runs of consecutive windows that share an anchor: their row, first window, end and anchor."""
@@ -112,7 +143,9 @@ class _Search:
     def announce(self, texts: pa.Table) -> pa.Table:
         """The distinct anchors of a block, packed into one row per bucket."""
         block = _Block.of(texts)
-        rows, starts, _, anchors = self._runs(block)
+        rows, starts, ends, anchors = self._runs(block)
+        eights = eight_bytes_at(block.data)
+        surroundings = eights[starts] * GOLDEN + eights[ends + self.window - 9]
         stretches = (starts - block.offsets[rows] >> _HOME_BITS).view(np.uint64)
         lots = mix(mix(block.doc_ids)[rows] + stretches).astype(np.uint32) << 1
 
@@ -122,6 +155,8 @@ class _Search:
         is_shared = np.minimum.reduceat(rows, firsts) < np.maximum.reduceat(rows, firsts)
         packed = np.empty(len(firsts), _PACKED)
         packed["hash"], packed["home"] = anchors[firsts], np.minimum.reduceat(lots[order], firsts) | is_shared
+        is_different = changes(surroundings[order]) & ~changes(anchors)
+        packed["variety"] = np.minimum(np.add.reduceat(is_different, firsts), 0xFF)
 
         buckets = anchors[firsts] >> 32
         by_bucket = run_offsets(changes(buckets))
@@ -135,7 +170,8 @@ class _Search:
         order = np.argsort(packed["hash"])
         groups, lots = run_offsets(changes(packed["hash"][order])), packed["home"][order]
         sizes, homes = np.diff(groups), np.empty(len(packed), np.uint32)
-        homes[order] = np.repeat(per_row(np.minimum, lots, groups) | (sizes > 1), sizes)
+        is_crowded = per_row(np.add, packed["variety"][order], groups, np.int64) > self.most_surroundings
+        homes[order] = np.repeat(np.where(is_crowded, _CROWDED, per_row(np.minimum, lots, groups) | (sizes > 1)), sizes)
 
         shared = np.flatnonzero(homes & 1)
         answers = packed[shared]
@@ -165,7 +201,7 @@ class _Search:
             "home": homes[firsts],
             "text": binary_array(block.data[ranges(starts[firsts], lengths)], offsets_of(lengths)),
         }
-        return settle(pa.table(passages), self.window, keep_open=True)
+        return _by_window(settle(pa.table(passages), self.window, keep_open=True), self.window)
 
 
 def _cut_out(texts: pa.Table, settled: pa.Table) -> pa.Table:
@@ -190,7 +226,8 @@ def remove_repeats(docs: DataFrame, min_length: int = 50, block_bytes: int = 4 <
     Per row: ``doc_id``, ``n_bytes``, the maximal removed ``spans`` and the bytes that are ``kept``, which may begin or
     end within a character. Strings are judged on the input and never cross documents, so a repeat within one document
     stays. Texts that are null or too short are kept whole. Rows that share an id are each returned, and remove nothing
-    from one another. Rows without an id are left out. ``block_bytes`` and ``fan_in`` do not affect the result.
+    from one another. Rows without an id are left out, other columns are ignored, a text of any length is searched
+    whole, and an empty table gives no rows. ``block_bytes`` and ``fan_in`` do not affect the result.
     """
     if min_length < 8 or fan_in < 2:
         raise ValueError("Repeats must have at least 8 bytes, and at least two blocks must meet at a time.")
@@ -199,7 +236,8 @@ def remove_repeats(docs: DataFrame, min_length: int = 50, block_bytes: int = 4 <
     # Anchors travel as one row per block and bucket, so neither is made smaller than it takes to occupy the cores.
     n_tasks, n_cores = parallelism(docs.sparkSession), docs.sparkSession.sparkContext.defaultParallelism
     n_blocks = max(math.ceil(total / block_bytes), min(4 * n_cores, math.ceil(total / _MIN_BLOCK_BYTES)))
-    search = _Search(min_length, math.ceil(n_blocks / _BLOCKS_PER_BUCKET))
+    most_surroundings = max(total // n_blocks // _BLOCK_BYTES_PER_SURROUNDING, _LEAST_CROWD)
+    search = _Search(min_length, math.ceil(n_blocks / _BLOCKS_PER_BUCKET), most_surroundings)
 
     def dealt(*keys: str) -> Column:
         return F.expr(f"pmod(xxhash64({', '.join(keys)}), {n_blocks})")

@@ -2,14 +2,17 @@
 
 import hashlib
 import os
+import random
 from itertools import groupby
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import GroupedData
 
 from riskframe.llm.bwt import common_prefixes, sort_rotations
+from riskframe.llm.passages import PASSAGES
 from riskframe.llm.queries import repeated_passages
 from riskframe.llm.repeats import remove_repeats
 from tests.helpers import assert_rows, stored_rows
@@ -61,6 +64,20 @@ def test_exactly_the_bytes_of_earlier_documents_are_removed(spark, rows, length,
     assert_rows(result, remove_by_brute_force(rows, length))
 
 
+def test_a_common_phrase_in_different_surroundings_crowds_no_task(spark, monkeypatch):
+    draw, phrase, shards = random.Random(1), "a phrase of forty bytes in every text...", []
+    rows = [(n, f"{draw.randbytes(20).hex()}{phrase}{draw.randbytes(20).hex()}") for n in range(6000)]
+
+    def watched(grouped, function, schema, apply=GroupedData.applyInArrow):
+        shards.extend([grouped] if schema == PASSAGES else [])
+        return apply(grouped, function, schema)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", watched)
+    assert_rows(remove_repeats(documents(spark, rows), block_bytes=30_000), remove_by_brute_force(rows, 50))
+    sizes = [row["count"] for row in shards[-1].count().collect()]
+    assert len(sizes) > 20 and max(sizes) < 1.5 * np.median(sizes)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "short"), (3, "short")]])
 def test_a_corpus_without_any_window(spark, rows):
     assert_rows(remove_repeats(documents(spark, rows)), remove_by_brute_force(rows, 50))
