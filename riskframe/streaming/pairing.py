@@ -75,7 +75,7 @@ def start_pairing(
     """Append to ``paired_captures``, by date and endpoint, and to ``unanswered_requests`` and ``stray_answers``.
 
     Redeliveries count once. A pair is stored as soon as both halves are there, and a lone row when its wait is over
-    on both feeds.
+    on both feeds. A row without a ``request_id`` is a heartbeat.
     """
     sides = (
         clocked(stream, clock, "request_id IS NOT NULL", "request_id", pace)
