@@ -9,6 +9,7 @@ can make any size, travels without its words; these are compared with those of t
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -117,15 +118,18 @@ def _visits(leaves: DataFrame, n_shards: int) -> DataFrame:
 
 
 def _tiles(visits: DataFrame, seeker_words: int) -> DataFrame:
-    """Divide the seekers of a busy shard among several parts, each of which gets all the shard's own leaves."""
+    """Divide the seekers of a busy shard into parts. Each part gets all the shard's own leaves, and a task."""
     loads = aggregate(visits, ["shard"], f"ceil(sum(greatest(size(words), 1)) / {seeker_words}) AS n_parts").collect()
-    parts = local_table(visits.sparkSession, loads, "shard long, n_parts long")
+    *first_tasks, n_tasks = accumulate((load.n_parts for load in loads), initial=0)
+    planned = [(*load, first_task) for load, first_task in zip(loads, first_tasks)]
+    parts = local_table(visits.sparkSession, planned, "shard long, n_parts long, first_task long")
     return (
         visits.join(F.broadcast(parts), "shard")
         .selectExpr("*", "pmod(xxhash64(vector), n_parts) AS own_part")
         .selectExpr("*", "explode(IF(shard = home, sequence(0L, n_parts - 1), array(own_part))) AS part")
-        .selectExpr("shard", "part", "vector", "words", "shard = home AS resides", "part = own_part AS seeks")
-        .repartition(2 * sum(load.n_parts for load in loads) + 1, "shard", "part")
+        .selectExpr("*", "INT(first_task + part) AS tile", "shard = home AS resides", "part = own_part AS seeks")
+        .select("tile", "vector", "words", "resides", "seeks")
+        .repartitionById(max(n_tasks, 1), "tile")
     )
 
 
@@ -204,7 +208,7 @@ def near_words(vocabulary: DataFrame, settings: VariantSettings = VariantSetting
     words = _with_vectors(vocabulary)
     n_shards = tasks_for(words.sparkSession, words.count(), _LEAST_SHARD_WORDS, settings.shard_words)
     tiles = _tiles(_visits(_leaves(words, settings.leaf_words), n_shards), _SEEKERS_PER_RESIDENT * settings.shard_words)
-    met = materialize(tiles.groupBy("shard", "part").applyInArrow(_search_tile, _MEETING_SCHEMA))
+    met = materialize(tiles.groupBy("tile").applyInArrow(_search_tile, _MEETING_SCHEMA))
     verified = met.where("word IS NOT NULL").select(*_PAIR_COLUMNS)
     unverified = met.where("word IS NULL").select("vector", "other_vector")
     return verified if unverified.isEmpty() else verified.union(_verify_by_join(words, unverified))
