@@ -10,7 +10,7 @@ from riskframe.llm import queries, queries_sql
 from riskframe.sources.local import local_table
 from riskframe.sources.storage import materialize
 from tests.helpers import assert_rows, rows_of
-from tests.llm.corpus import documents, edited, grams_of, jaccard, prose, words_of
+from tests.llm.corpus import ODD_TEXTS, documents, edited, grams_of, jaccard, prose, words_of
 
 LABEL_SCHEMA = "doc_id BIGINT, quality INT, toxic INT"
 
@@ -64,3 +64,29 @@ def test_empty_tables_give_empty_results(spark, output, job):
     documents(spark, []).write.parquet(f"{output}/documents.parquet")
     local_table(spark, [], LABEL_SCHEMA).write.parquet(f"{output}/labels.parquet")
     assert job(spark, output).collect() == []
+
+
+@pytest.fixture(scope="module")
+def odd_corpus(spark, tmp_path_factory):
+    """A folder with null and empty texts beside a text of several megabytes, its copy and its near copy."""
+    folder, long_text = str(tmp_path_factory.mktemp("odd-corpus")), prose(300_000, "long")
+    texts = [long_text, long_text, edited(long_text, 3, 1), *ODD_TEXTS]
+    documents(spark, enumerate(texts)).write.parquet(f"{folder}/documents.parquet")
+    local_table(spark, [(n, 1, 0) for n in range(len(texts))], LABEL_SCHEMA).write.parquet(f"{folder}/labels.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("job", [queries.quality_scores, queries.toxicity_scores])
+def test_odd_and_very_long_texts_are_scored(spark, odd_corpus, job):
+    scored = rows_of(job(spark, odd_corpus), "doc_id", "score BETWEEN 0 AND 1")
+    assert scored == [(doc_id, True) for doc_id in range(3 + len(ODD_TEXTS))]
+
+
+def test_odd_and_very_long_texts_pass_all_stages_into_padded_sequences(spark, odd_corpus, output):
+    corpus_pipeline.main(["--tables", odd_corpus, "--output", output, "--padded"])
+    good, distinct, unlike, mixed, pieces, padded = (spark.read.parquet(f"{output}/{n}_*/*/*") for n in range(1, 7))
+    kept = [[doc_id for (doc_id,) in rows_of(result, "doc_id")] for result in (good, distinct, unlike, mixed)]
+    assert kept == [list(range(10)), [0, 2, 5, 6, 7, 8, 9], [0, 5, 6, 7, 8, 9], [0, 6, 7, 8, 9]]
+    n_tokens = dict(rows_of(pieces, "doc_id", "doc_tokens"))
+    assert n_tokens[0] > 300_000 and rows_of(padded, "sum(n_tokens)") == [(sum(n_tokens.values()),)]
+    assert rows_of(padded, "max(octet_length(ids))") == [(4 * 1024,)]
