@@ -94,14 +94,17 @@ class TableSpec:
         """The rows as ``txn_id``, ``time_s``, ``numbered_names`` and ``label``, which no name of the table can upset.
 
         A label other than 0 or 1 becomes null. Without a key, equal rows get the same ``txn_id``, wherever they lie.
+        So do rows whose bigint or string key is null, as when only some files have that column.
         """
         if self.label_column not in table.columns:
             raise ValueError(f"The payments have no label column; their columns are {table.columns}.")
         if absent := [name for name in self.own_names if name not in table.columns]:
             raise ValueError(f"The payments lack {', '.join(absent)}; their columns are {table.columns}.")
         key, time, features, label = self.key(table), self.time(table), self.features(table), self.label_column
+        made = content_key(table.select(*map(quoted, self.data_columns(table))))
+        stand_in = {"bigint": made, "string": f"STRING({made})"}.get(dict(table.dtypes).get(key), "NULL")
         return table.selectExpr(
-            f"{quoted(key) if key else content_key(table.select(*map(quoted, self.data_columns(table))))} AS txn_id",
+            f"coalesce({quoted(key)}, {stand_in}) AS txn_id" if key else f"{made} AS txn_id",
             f"{quoted(time) if time else 'DOUBLE(NULL)'} AS time_s",
             *(f"{quoted(feature)} AS {name}" for feature, name in zip(features, numbered_names(len(features)))),
             f"IF({as_double(label)} IN (0, 1), INT({as_double(label)}), NULL) AS label",
