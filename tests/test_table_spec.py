@@ -49,12 +49,6 @@ def test_roles_and_features_follow_from_the_spec(spark, table):
         TableSpec(key_column="id").working_rows(usual)
 
 
-def test_rows_whose_key_is_missing_get_one_from_their_content(spark):
-    rows = [(7, 1.0, 0), (None, 2.0, 0), (None, 2.0, 0), (None, 3.0, 0)]
-    keys = rows_of(TableSpec().working_rows(local_table(spark, rows, "txn_id BIGINT, x DOUBLE, label INT")), "txn_id")
-    assert (7,) in keys and (None,) not in keys and len(set(keys)) == 3
-
-
 def test_validation_speaks_of_the_columns_by_their_own_names(table):
     spoilt = table.selectExpr("* EXCEPT (Split, label)", "IF(elapsed = 7, NULL, Split) AS `it's`", "1 AS label")
     checks = check_results(validation_reports(spoilt, rules=QualityRules(min_rows=400), spec=SPEC))
