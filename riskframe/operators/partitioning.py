@@ -41,7 +41,8 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame if tasks < _WORTHWHILE_GAIN * len(busy) else frame.repartition(tasks)
 
 
-def _can_broadcast(frame: DataFrame) -> bool:
+def can_broadcast(frame: DataFrame) -> bool:
+    """Whether a frame is within the session's limit for the broadcast side of a join."""
     return estimated_bytes(frame) <= _sql_settings(frame).autoBroadcastJoinThreshold()
 
 
@@ -71,10 +72,10 @@ def lookup(
     A null key matches nothing, unless it is wrapped in a struct.
     """
     keys = list(on)
-    if not _can_broadcast(details):
+    if not can_broadcast(details):
         # The estimate for an aggregate is about that of its input. Once written, its true size is known.
         details = materialize(details)
-    if _can_broadcast(details) or (hot := hot_keys(facts.select(*map(quoted, keys)), min_rows_per_salt)) is None:
+    if can_broadcast(details) or (hot := hot_keys(facts.select(*map(quoted, keys)), min_rows_per_salt)) is None:
         return facts.join(details, keys, "left")
 
     def salted(frame: DataFrame, salt: str) -> DataFrame:
