@@ -9,8 +9,7 @@ entries in any merge, however many copies of it there are. Texts themselves are
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.literals import quoted
-from riskframe.llm.frames import SPACES, identified
+from riskframe.llm.frames import SPACES, identified, without_ids
 from riskframe.sources.local import only_row
 from riskframe.sources.storage import materialize
 
@@ -46,7 +45,8 @@ def exact_copies(docs: DataFrame, fan_in: int = 8) -> DataFrame:
 
     Texts are equal if they are identical without their ASCII white space, so null, empty and blank texts form one
     group. The row with the most code points stays, and on a tie the smallest id. Repeated rows each count and get the
-    same verdict. Rows without an id are left out.
+    same verdict. Rows without an id are left out, other columns are ignored, a text of any length is read whole, and an
+    empty table gives no rows.
     """
     if fan_in < 2:
         raise ValueError("A merge needs at least two runs.")
@@ -69,5 +69,4 @@ def exact_copies(docs: DataFrame, fan_in: int = 8) -> DataFrame:
 def drop_exact_copies(docs: DataFrame, fan_in: int = 8) -> DataFrame:
     """The documents that ``exact_copies`` keeps, a repeated row once. Rows without an id are not compared, and stay."""
     verdicts = exact_copies(docs, fan_in).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
-    remaining = docs.join(verdicts.where("NOT kept").select("doc_id"), "doc_id", "left_anti")
-    return remaining.dropDuplicates(["doc_id", "text"]).select(*map(quoted, docs.columns))
+    return without_ids(docs, verdicts.where("NOT kept"), lambda rows: rows.dropDuplicates(["doc_id", "text"]))

@@ -1,17 +1,24 @@
 """DataFrame steps that the corpus operators share."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.functions.literals import quoted
 from riskframe.llm.arrays import text_portions
+from riskframe.operators.partitioning import can_broadcast
 from riskframe.session import parallelism
+from riskframe.sources.local import only_row
+from riskframe.sources.storage import materialize
 
 # Space, tab, line feed, vertical tab, form feed and carriage return, for use inside a regular expression's brackets.
 SPACES = r"\x20\x09-\x0D"
 
+_TEXT_BYTES_PER_TASK = 64 << 20
+
 
 def text_of(column: str | Column = "text") -> Column:
     """A text column with null as the empty text."""
@@ -39,6 +46,30 @@ def one_per_id(docs: DataFrame, *preference: str | Column) -> DataFrame:
     return ranked.where(F.col(rank) == 1).drop(rank)
 
 
+def dealt_by_id(docs: DataFrame) -> DataFrame:
+    """Shuffle documents on their id, over as many tasks as the bytes of their texts call for."""
+    n_bytes = only_row(docs.agg(F.sum(F.octet_length("text"))))[0] or 0
+    return docs.repartition(max(parallelism(docs.sparkSession), math.ceil(n_bytes / _TEXT_BYTES_PER_TASK)), "doc_id")
+
+
+def without_ids(docs: DataFrame, dropped: DataFrame, thin_out: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows whose ``doc_id`` is not among the ``dropped``, with ``thin_out`` applied to those that share an id.
+
+    Shared ids are found from the id column alone. While they and the dropped ones are within the broadcast limit, no
+    other text is shuffled; beyond it, texts are ``dealt_by_id``. Rows without an id all stay.
+    """
+    mark = unused_name(docs, "is_dropped")
+    repeated = docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL")
+    marks = dropped.selectExpr("doc_id", f"true AS {mark}").union(repeated.selectExpr("doc_id", "false"))
+    marks = materialize(marks.groupBy("doc_id").agg(F.bool_or(mark).alias(mark)))
+    placed, columns = docs if can_broadcast(marks) else dealt_by_id(docs), list(map(quoted, docs.columns))
+    unmarked = placed.join(marks.select("doc_id"), "doc_id", "left_anti").select(*columns)
+    shared = marks.where(f"NOT {mark}").select("doc_id")
+    if shared.isEmpty():
+        return unmarked
+    return unmarked.union(thin_out(placed.join(shared, "doc_id", "left_semi")).select(*columns))
+
+
 def known_labels(labels: DataFrame) -> DataFrame:
     """One ``label`` per ``doc_id``. Labels other than 0 and 1, and documents labelled both ways, are left out."""
     usable = labels.select("doc_id", F.col("label").cast("double").alias("label")).where("label IN (0, 1)")
