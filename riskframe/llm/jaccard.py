@@ -23,9 +23,8 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.hashing import SEED
-from riskframe.functions.literals import quoted
 from riskframe.llm.components import connected_components
-from riskframe.llm.frames import identified, one_per_id, over_groups, text_function, text_of
+from riskframe.llm.frames import identified, one_per_id, over_groups, text_function, text_of, without_ids
 from riskframe.llm.minhash import Banding, gram_sets, jaccard_matrix, similarity_to_majority, sketch
 from riskframe.operators.aggregates import aggregate
 from riskframe.operators.partitioning import lookup
@@ -133,6 +132,16 @@ def _tiles(sliced: DataFrame, texts: DataFrame) -> GroupedData:
     return ordered.groupBy("home", "low", "high")
 
 
+def _single_slices(sliced: DataFrame, texts: DataFrame) -> GroupedData:
+    """Every slice faces only itself and its home's own text. In a crowd, all its pairs are due, whatever their band."""
+    own = "array(pmod(xxhash64(home, doc_id), n_open))"
+    tiled = sliced.join(texts, ["doc_id", "text_hash"]).selectExpr(
+        *("home", "doc_id", "n_copies", "core", "IF(n_open IS NULL, homes, array(home)) AS homes", "text"),
+        f"explode(IF(n_open IS NULL, array(0L), IF(doc_id = home, sequence(0L, n_open - 1), {own}))) AS slice",
+    )
+    return tiled.selectExpr("*", "slice AS low", "slice AS high").groupBy("home", "slice")
+
+
 def _distinct_by_id(rows: pa.Table) -> pa.Table:
     return rows.take(np.unique(rows["doc_id"].to_numpy(), return_index=True)[1])
 
@@ -255,7 +264,8 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
 
     A class is a connected component of the links, named by its smallest id. Words are separated by ASCII white space
     and keep their case. A text of fewer than ``n`` words is one n-gram, so null, empty and blank texts are copies of
-    each other. Rows that share an id count as one document, and rows without an id are left out.
+    each other. Rows that share an id count as one document, and rows without an id are left out. Other columns are
+    ignored, a text of any length is compared whole, and an empty table gives no rows.
     """
     found = _Candidates.of(docs, settings)
     summaries = materialize(_counted_links(found, settings))
@@ -267,23 +277,25 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
 
 
 def similarity_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """The ``doc_id`` and ``class_id`` of ``similarity_classes``, at a cost that is linear in a tight group's size.
+    """The ``doc_id`` and ``class_id`` of ``similarity_classes``, without verifying pairs that are already connected.
 
-    The visitors of a crowded home are first compared with its own text. Those who are linked to it need not meet.
+    A first round finds the links within each slice, which settles every home that is not crowded, and connects most of
+    a crowd even if few of its pairs are similar. Only the visitors outside a home's largest component then face all
+    its slices. Odd rows are treated as in ``similarity_classes``.
     """
     found = _Candidates.of(docs, settings)
-    texts = found.visiting_texts()
-    crowds = _with_slices(found.visits, settings, "doc_id = home").where("n_open IS NOT NULL")
-    hosted = materialize(_link_summaries(_tiles(crowds.withColumn("homes", F.array("home")), texts), settings))
-    visits = found.visits.join(hosted.selectExpr("home", "node AS doc_id", "root"), ["home", "doc_id"], "left")
-    others = _link_summaries(_tiles(_with_slices(visits, settings, "root IS NULL"), texts), settings)
-    roots = connected_components(hosted.union(others).select("node", "root"))
+    texts, sliced = found.visiting_texts(), _with_slices(found.visits, settings)
+    roots = connected_components(_link_summaries(_single_slices(sliced, texts), settings).select("node", "root"))
+    crowds = sliced.where("n_open IS NOT NULL")
+    if not crowds.isEmpty():
+        connected = roots.union(roots.selectExpr("root AS node", "root").distinct())
+        sliced = _with_slices(materialize(_with_cores(crowds, connected)), settings, "NOT is_main")
+        bridges = _link_summaries(_tiles(sliced.where("NOT n_open <=> 0"), texts), settings)
+        roots = connected_components(roots.union(bridges.select("node", "root")))
     return found.members(roots).selectExpr("doc_id", "coalesce(root, representative) AS class_id")
 
 
 def drop_near_copies(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """One row of the document with the smallest id in each class. Rows without an id are not compared, and stay."""
-    dropped = similarity_groups(docs, settings).where("doc_id != class_id").select("doc_id")
-    compared = docs.where("doc_id IS NOT NULL").join(dropped, "doc_id", "left_anti")
-    kept = one_per_id(compared, F.xxhash64(text_of())).select(*map(quoted, docs.columns))
-    return kept.union(docs.where("doc_id IS NULL"))
+    dropped = similarity_groups(docs, settings).where("doc_id != class_id")
+    return without_ids(docs, dropped, lambda rows: one_per_id(rows, F.xxhash64(text_of())))

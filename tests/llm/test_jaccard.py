@@ -90,6 +90,35 @@ def test_the_members_of_a_tight_group_never_meet_in_a_tile(spark, monkeypatch):
     assert tiled_rows == [0]
 
 
+def test_the_texts_shuffled_for_a_loose_group_grow_with_its_size(spark, monkeypatch):
+    tiled_rows, summarise, shuffled = [], join._link_summaries, {}
+
+    def counting(tiles, settings):
+        tiled_rows.append(sum(tile["count"] for tile in tiles.count().collect()))
+        return summarise(tiles, settings)
+
+    monkeypatch.setattr(join, "_link_summaries", counting)
+    for n_texts in (2000, 8000):
+        rows = [(number, edited(numbered_words(0, 200), 3, number)) for number in range(n_texts)]
+        assert similarity_groups(documents(spark, rows)).count() == n_texts
+        shuffled[n_texts] = sum(tiled_rows)
+        tiled_rows.clear()
+    print(f"Copies of text that were shuffled, by size of the group: {shuffled}")
+    assert shuffled[8000] < 5.5 * shuffled[2000]
+
+
+def test_a_loose_group_has_the_components_of_all_pairs(spark):
+    rows = [(number, edited(numbered_words(0, 200), 3, number)) for number in range(400)]
+    expected = [row[:2] for row in classes_by_brute_force(rows)]
+    assert 1 < len({class_id for _, class_id in expected}) < 400
+    assert_rows(similarity_groups(documents(spark, rows), JoinSettings(slice_rows=64)), expected)
+
+
+@pytest.mark.parametrize("operator", [similarity_classes, drop_near_copies])
+def test_no_documents_give_no_rows(spark, operator):
+    assert operator(documents(spark, [])).isEmpty()
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked_once(spark):
     rows = [(1, numbered_words(0, 104)), (2, numbered_words(0, 84)), (3, numbered_words(21, 104))]
     pairs, members = similar_pairs(documents(spark, [*rows, (4, rows[1][1])]))
