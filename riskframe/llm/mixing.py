@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.hashing import SEED, lot
 from riskframe.functions.literals import quoted
-from riskframe.llm.frames import SPACES, identified, one_per_id, text_of, unused_name
+from riskframe.llm.frames import SPACES, dealt_by_id, identified, one_per_id, text_of, unused_name
 from riskframe.llm.hypergeometric import split_quotas
 from riskframe.session import parallelism
 from riskframe.sources.local import only_row
@@ -58,31 +58,42 @@ class Mix:
 
     sizes: DataFrame
     draws: DataFrame
+    n_shards: int
 
     def usage(self) -> DataFrame:
-        """Per document: its ``size``, its source's ``source_size`` and ``target``, and the words ``taken`` of it."""
-        taken = self.draws.groupBy("doc_id").agg(F.sum("words").alias("taken"))
-        return self.sizes.join(taken, "doc_id", "left").selectExpr(
-            "doc_id", "size", "source_size", "target", "coalesce(taken, 0L) AS taken"
+        """Per document: its ``size``, its source's ``source_size`` and ``target``, and the words ``taken`` of it.
+
+        ``shards`` lists the shard of each of its draws in ascending order, so it has at most one entry per epoch.
+        """
+        totals = F.sum("words").alias("taken"), F.sort_array(F.collect_list("shard")).alias("shards")
+        return self.sizes.join(self.draws.groupBy("doc_id").agg(*totals), "doc_id", "left").selectExpr(
+            *("doc_id", "size", "source_size", "target"),
+            "coalesce(taken, 0L) AS taken",
+            "coalesce(shards, array()) AS shards",
         )
 
     def documents(self, docs: DataFrame) -> DataFrame:
-        """The mixed corpus: a row of ``docs`` for each draw, cut to the words drawn, in shards that are shuffled."""
+        """The mixed corpus: a row of ``docs`` for each draw, cut to the words drawn.
+
+        Each shard is shuffled, and is a partition of its own, whose size does not grow with the corpus.
+        """
         draw = unused_name(docs, "draw")
         draws = self.draws.select("doc_id", F.struct("size", "words", "shard", "place").alias(draw))
-        drawn = one_per_id(docs, F.xxhash64(text_of()), F.col("source").cast("string")).join(draws, "doc_id")
+        # The join needs the texts grouped by id anyway, so choosing among those that share one costs no shuffle.
+        placed = dealt_by_id(docs.where("doc_id IS NOT NULL"))
+        drawn = one_per_id(placed, F.xxhash64(text_of()), F.col("source").cast("string")).join(draws, "doc_id")
         words = F.split("text", f"(?<=[^{SPACES}])(?=[{SPACES}])")
         is_cut = F.expr(f"{draw}.words < {draw}.size")
         text = F.when(is_cut, F.array_join(F.slice(words, 1, F.col(f"{draw}.words").cast("int")), ""))
         return (
             drawn.withColumn("text", text.otherwise(F.col("text")))
-            .repartition(f"{draw}.shard")
+            .repartitionById(self.n_shards, F.col(f"{draw}.shard").cast("int"))
             .sortWithinPartitions(f"{draw}.shard", f"{draw}.place")
             .select(*map(quoted, docs.columns))
         )
 
 
-def _targets(sizes: DataFrame, weight: Column, settings: MixSettings) -> DataFrame:
+def _targets(source_sizes: DataFrame, weight: Column, settings: MixSettings) -> DataFrame:
     """Share the words out by weight, handing what a source cannot supply on to the others.
 
     Sources fill up in the order of capacity per weight. Supposing that the first few are full gives a level of words
@@ -94,9 +105,7 @@ def _targets(sizes: DataFrame, weight: Column, settings: MixSettings) -> DataFra
     left_over = wanted - (F.sum("capacity").over(filling) - F.col("capacity"))
     open_weight = F.sum("weight").over(everything) - (F.sum("weight").over(filling) - F.col("weight"))
     return (
-        sizes.groupBy("source")
-        .agg(F.sum("size").alias("source_size"))
-        .withColumn("source_no", F.row_number().over(everything.orderBy(F.asc_nulls_last("source"))) - 1)
+        source_sizes.withColumn("source_no", F.row_number().over(everything.orderBy(F.asc_nulls_last("source"))) - 1)
         .withColumns({"weight": F.greatest(weight, F.lit(0.0)), "capacity": settings.max_epochs * F.col("source_size")})
         .withColumn("level", F.when(F.col("weight") > 0, F.try_divide(left_over, open_weight)).otherwise(0.0))
         .withColumn("target", F.least("capacity", F.max("level").over(everything) * F.col("weight")))
@@ -157,6 +166,7 @@ def mix_sources(docs: DataFrame, weight: Column, settings: MixSettings = MixSett
 
     A null source is a source of its own. Documents without words are never drawn. Rows that share an id count as one
     document, and rows without an id are left out. If the sources cannot fill the mix, each gives all that it may.
+    Other columns are ignored, a text of any length is counted whole, and an empty table gives an empty mix.
     """
     counted = identified(docs, "source").select(
         "doc_id",
@@ -165,13 +175,14 @@ def mix_sources(docs: DataFrame, weight: Column, settings: MixSettings = MixSett
         F.xxhash64("text").alias("text_hash"),
     )
     sizes = materialize(one_per_id(counted, "text_hash", "source").drop("text_hash"))
-    sources = materialize(_targets(sizes, weight, settings))
-    n_sources, n_words = only_row(sources.selectExpr("count(*)", "coalesce(sum(quota), 0)"))
-    if n_sources > settings.max_sources:
+    source_sizes = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    if (n_sources := source_sizes.count()) > settings.max_sources:
         raise ValueError(f"There are {n_sources} sources, more than max_sources = {settings.max_sources}.")
+    sources = materialize(_targets(source_sizes, weight, settings))
+    n_words = only_row(sources.selectExpr("coalesce(sum(quota), 0)"))[0]
 
     sizes = sizes.join(F.broadcast(sources), sizes["source"].eqNullSafe(sources["source"])).drop("source")
     n_shards = max(settings.min_shards, math.ceil(n_words / settings.shard_words))
     draws = _fill_blocks(sizes, settings).join(_deal_blocks(sources, n_shards, settings.seed), ["source_no", "block"])
     place = f"xxhash64({lot('doc_id', settings.seed, 'place')}, epoch) AS place"
-    return Mix(sizes, draws.selectExpr("doc_id", "epoch", "size", "words", "shard", place))
+    return Mix(sizes, draws.selectExpr("doc_id", "epoch", "size", "words", "shard", place), n_shards)

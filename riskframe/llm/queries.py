@@ -69,8 +69,9 @@ def archive_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many words the standard mix takes of each document, beside its source's size and target."""
-    return standard_mix(read_corpus(spark, sf_dir)).usage()
+    """How many words the standard mix takes of each document and for which shards, beside its source's target."""
+    usage = standard_mix(read_corpus(spark, sf_dir)).usage()
+    return usage.withColumn("shards", F.array_join(F.col("shards").cast("array<string>"), ","))
 
 
 def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:

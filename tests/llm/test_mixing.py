@@ -33,7 +33,8 @@ def assert_meets_targets(usage, rows):
         sizes[source] += len(words_of(text))
     targets = targets_by_resharing(sizes)
     assert [row[:2] for row in usage] == sorted((doc_id, len(words_of(text))) for doc_id, text, _ in rows)
-    for doc_id, size, source_size, target, words in usage:
+    for doc_id, size, source_size, target, words, shards in usage:
+        assert bool(shards) == (words > 0)
         assert (source_size, target) == (sizes[sources[doc_id]], pytest.approx(targets[sources[doc_id]]))
         epochs = round(target) / max(source_size, 1)
         assert math.floor(epochs) * size <= words <= math.ceil(epochs) * size <= 3 * size
@@ -60,6 +61,15 @@ def test_the_mixed_corpus_repeats_cuts_and_leaves_out(spark):
     assert rows_of(mixed, "doc_id", "text") == [(1, " a\tb"), (1, " a\tb  c d "), (1, " a\tb  c d "), (3, "k l")]
 
 
+def test_every_shard_is_a_partition_with_the_documents_that_name_it(spark):
+    docs = documents(spark, [(n, prose(30, n), "hot" if n % 3 else f"source {n % 4}") for n in range(90)])
+    mix = mix_sources(docs, cycling_weights(1, 2, 3), MixSettings(block_words=40, shard_words=400, min_shards=1))
+    placed = rows_of(mix.documents(docs), "doc_id", "spark_partition_id()")
+    assert placed == rows_of(mix.usage(), "doc_id", "explode(shards)")
+    sizes = Counter(shard for _, shard in placed)
+    assert len(sizes) == mix.n_shards == 7 and max(sizes.values()) < 1.5 * min(sizes.values())
+
+
 def test_too_many_sources_are_refused(spark):
     with pytest.raises(ValueError, match="3 sources"):
         mix_sources(
