@@ -111,7 +111,8 @@ def pack_documents(
 
     A document is its text's ids and then ``separator``, so a null or empty text is that one id. ``ids`` holds a piece's
     ids as little-endian 32-bit integers. A sequence's pieces are adjacent rows, and its id is unique but not dense.
-    Every row is packed, also one that is repeated or has no id. Bytes that are not UTF-8 become U+FFFD.
+    Every row is packed, also one that is repeated or has no id. Bytes that are not UTF-8 become U+FFFD. Other
+    columns are ignored, a text of any length is packed whole, and an empty table gives no rows.
 
     ``tokenizer_file`` is read where the job is submitted, and sent to the executors from there.
     """

@@ -64,7 +64,11 @@ def _measure_as_lists(texts: pa.Array) -> pa.Array:
 
 
 def document_statistics(docs: DataFrame) -> DataFrame:
-    """Per row, repeated or without an id too: ``doc_id`` and its ``statistics``. They are finite for every text."""
+    """Per row, repeated or without an id too: ``doc_id`` and its ``statistics``. They are finite for every text.
+
+    A null text is an empty one. Other columns are ignored, a text of any length is measured whole, and an empty table
+    gives no rows.
+    """
     return docs.select("doc_id", text_function(_measure_as_lists, "array<double>")("text").alias("statistics"))
 
 

@@ -110,7 +110,8 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, its ``score`` from 0 to 1, and the ``n_hits`` of its worst passage. Nothing is shuffled.
 
-        A null or empty text has no hits. Repeated rows and null ids are returned as they come.
+        A null or empty text has no hits. Repeated rows and null ids are returned as they come. Other columns are
+        ignored, a text of any length is read whole, and an empty table gives no rows.
         """
         judge = text_function(self._judge, "struct<score: double, n_hits: long>", portion_bytes=16 << 20)
         return docs.select("doc_id", judge(F.make_valid_utf8(text_of())).alias("verdict")).select("doc_id", "verdict.*")

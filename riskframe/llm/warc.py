@@ -114,7 +114,8 @@ def write_archives(pages: DataFrame, folder: str, settings: ArchiveSettings = Ar
 
     Of pages with the same payload of ``min_revisit_bytes`` or more, the largest id is stored and the others revisit it.
     Null html is an empty payload, and a null url becomes ``about:blank``. Repeated rows give the same record again.
-    Pages without an id are left out.
+    Pages without an id are left out, other columns are ignored, a long page is stored whole in as many segments as it
+    takes, and an empty table gives no records.
     """
     slim = pages.select(
         F.col("page_id").cast("long").alias("page_id"),

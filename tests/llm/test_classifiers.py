@@ -1,16 +1,18 @@
 """The quality and toxicity classifiers: held-out accuracy, their formulas, and odd input. The insults are made up."""
 
+import re
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 
 from riskframe.llm import queries
 from riskframe.llm.quality import STATISTICS, document_statistics, fit_quality, measure
 from riskframe.llm.toxicity import fit_toxicity
 from riskframe.sources.local import local_table
-from tests.helpers import rows_of, stored_rows
+from tests.helpers import assert_rows, rows_of, stored_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 LABEL_SCHEMA = "doc_id BIGINT, label INT"
@@ -95,6 +97,35 @@ def test_abuse_is_found_at_the_end_of_a_long_text_and_copies_teach_nothing(spark
     assert scored == [(None, True), (0, True), *((doc_id, doc_id < 2) for doc_id, _ in rows)]
 
 
+def compressed_length(dictionary, word, **search):
+    parameters = zstandard.ZstdCompressionParameters.from_level(
+        6, source_size=64, dict_size=len(dictionary), write_dict_id=False, **search
+    )
+    prepared = zstandard.ZstdCompressionDict(dictionary)
+    prepared.precompute_compress(compression_params=parameters)
+    compressor = zstandard.ZstdCompressor(dict_data=prepared, compression_params=parameters)
+    return max(len(compressor.compress(f" {word} {word} ".encode() + b"\n" * 15)) - 14, 1)
+
+
+def test_toxicity_scores_equal_those_from_compressing_word_after_word(spark):
+    examples = [(abusive(n), 1) if n % 5 == 0 else (prose(50, n), 0) for n in range(1, 200)]
+    labels = local_table(spark, enumerate(label for _, label in examples), LABEL_SCHEMA)
+    model = fit_toxicity(documents(spark, enumerate(text for text, _ in examples)), labels, passage_words=30)
+    toxic, ordinary = model.dictionaries.toxic, model.dictionaries.ordinary
+
+    def is_hit(word):
+        as_toxic = compressed_length(toxic, word, strategy=zstandard.STRATEGY_LAZY2, min_match=4, search_log=9)
+        return 1 - as_toxic / compressed_length(ordinary, word) >= model.min_saving
+
+    texts, expected = [abusive(500), abusive(501) * 3, "Grobnik! " * 40, prose(80, 502), *ODD_TEXTS], []
+    for doc_id, text in enumerate(texts):
+        hits = [is_hit(word.lower()) for word in re.findall("[0-9A-Za-z\x80-\U0010ffff]+", text or "")]
+        most = max((sum(hits[start : start + 30]) for start in range(len(hits))), default=0)
+        expected.append((doc_id, float(1 / (1 + np.exp(-model.intercept - model.slope * np.log1p(most)))), most))
+    assert [most for _, _, most in expected[:4]] == [2, 2, 30, 0]
+    assert_rows(model.score(documents(spark, enumerate(texts))), expected)
+
+
 @pytest.mark.parametrize(("labels", "is_toxic"), [([], False), ([(0, 0), (3, 0)], False), ([(0, 1), (3, 1)], True)])
 def test_toxicity_is_defined_with_hardly_any_labels(spark, labels, is_toxic):
     docs = documents(spark, enumerate(ODD_TEXTS))

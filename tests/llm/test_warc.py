@@ -8,10 +8,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from riskframe.llm.queries import archive_round_trip
 from riskframe.llm.warc import ArchiveSettings, index_records, read_records, reassemble, write_archives
 from riskframe.llm.warc_format import chunked, format_record, http_payload, parse_records
 from riskframe.sources.local import local_table
-from tests.helpers import assert_rows, rows_of
+from tests.helpers import assert_rows, rows_of, stored_rows
 from tests.llm.corpus import prose
 
 PAGE_SCHEMA = "page_id BIGINT, url STRING, html STRING"
@@ -71,6 +72,19 @@ def test_pages_survive_segments_that_are_spread_over_files(spark, output):
     assert_rows(index_records(records).drop("url"), expected)
 
 
+def test_the_stored_pages_and_copies_of_a_page_of_several_megabytes(spark, tiny_tables, output):
+    rows = [(row["page_id"], row["url"], row["html"]) for row in stored_rows(tiny_tables, "pages")]
+    rows += [(-copy, None, prose(1000, "long") * 500) for copy in (1, 2, 3)]
+    local_table(spark, rows, PAGE_SCHEMA).write.parquet(f"{output}/pages.parquet")
+    payloads = sorted((page_id, (html or "").encode()) for page_id, _, html in rows)
+    stored_by, expected = {data: page_id for page_id, data in payloads if len(data) >= 1000}, []
+    for page_id, data in payloads:
+        kind = ("response", None) if stored_by.get(data, page_id) == page_id else ("revisit", stored_by[data])
+        expected.append((page_id, len(data), hashlib.sha1(data).hexdigest(), *kind, None))
+    assert expected[0][1] > 3_000_000
+    assert_rows(archive_round_trip(spark, output).drop("url"), expected)
+
+
 def test_incomplete_records_are_reported_not_guessed(spark, tmp_path):
     message = HEAD + chunked(b"payload", 3)
     first, second, third, total = message[:20], message[20:55], message[55:], {"Segment_Total_Length": len(message)}
