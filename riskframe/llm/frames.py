@@ -52,6 +52,11 @@ def dealt_by_id(docs: DataFrame) -> DataFrame:
     return docs.repartition(max(parallelism(docs.sparkSession), math.ceil(n_bytes / _TEXT_BYTES_PER_TASK)), "doc_id")
 
 
+def placed_for_join(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents where they lie if the stored ``ids`` are within the broadcast limit, and else ``dealt_by_id``."""
+    return docs if can_broadcast(ids) else dealt_by_id(docs)
+
+
 def without_ids(docs: DataFrame, dropped: DataFrame, thin_out: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows whose ``doc_id`` is not among the ``dropped``, with ``thin_out`` applied to those that share an id.
 
@@ -62,7 +67,7 @@ def without_ids(docs: DataFrame, dropped: DataFrame, thin_out: Callable[[DataFra
     repeated = docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL")
     marks = dropped.selectExpr("doc_id", f"true AS {mark}").union(repeated.selectExpr("doc_id", "false"))
     marks = materialize(marks.groupBy("doc_id").agg(F.bool_or(mark).alias(mark)))
-    placed, columns = docs if can_broadcast(marks) else dealt_by_id(docs), list(map(quoted, docs.columns))
+    placed, columns = placed_for_join(docs, marks), list(map(quoted, docs.columns))
     unmarked = placed.join(marks.select("doc_id"), "doc_id", "left_anti").select(*columns)
     shared = marks.where(f"NOT {mark}").select("doc_id")
     if shared.isEmpty():

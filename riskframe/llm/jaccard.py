@@ -24,7 +24,15 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.hashing import SEED
 from riskframe.llm.components import connected_components
-from riskframe.llm.frames import identified, one_per_id, over_groups, text_function, text_of, without_ids
+from riskframe.llm.frames import (
+    identified,
+    one_per_id,
+    over_groups,
+    placed_for_join,
+    text_function,
+    text_of,
+    without_ids,
+)
 from riskframe.llm.minhash import Banding, gram_sets, jaccard_matrix, similarity_to_majority, sketch
 from riskframe.operators.aggregates import aggregate
 from riskframe.operators.partitioning import lookup
@@ -100,7 +108,8 @@ class _Candidates:
 
     def visiting_texts(self) -> DataFrame:
         """A copy of only the texts that visit some home, for plans that need them more than once."""
-        return materialize(self.texts.join(self.visits, ["doc_id", "text_hash"], "left_semi"))
+        visitors = materialize(self.visits.select("doc_id").distinct())
+        return materialize(placed_for_join(self.texts, visitors).join(visitors, "doc_id", "left_semi"))
 
     def members(self, findings: DataFrame) -> DataFrame:
         """Every ``doc_id`` with its ``representative``, its ``n_copies``, and any findings about that ``node``."""
