@@ -101,6 +101,7 @@ def _pack_partition(
                 complete.extend(bins.add(Piece(doc_id, 0, len(own) + 1, np.concatenate((own, ending), dtype="<u4"))))
             yield _as_batch(complete, sequence_ids)
     yield _as_batch(bins.finish(), sequence_ids)
+    del encoder
     pa.default_memory_pool().release_unused()
 
 

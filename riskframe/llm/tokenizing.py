@@ -3,7 +3,7 @@
 import json
 import string
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 from itertools import batched, chain, pairwise
 
 import numpy as np
@@ -58,6 +58,21 @@ def _works_word_by_word(definition: dict) -> bool:
     )
 
 
+@lru_cache(maxsize=1)
+def _load(definition: str) -> tuple[Tokenizer, bool, np.ndarray]:
+    """The tokenizer, whether it works word by word, and the length of each token.
+
+    A worker keeps these between tasks, because every tokenizer that it builds leaves some megabytes behind for good.
+    """
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    vocabulary = tokenizer.get_vocab()
+    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+    return tokenizer, _works_word_by_word(json.loads(definition)), token_bytes
+
+
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded.
 
@@ -66,13 +81,7 @@ class Encoder:
     """
 
     def __init__(self, definition: str, known_bytes: int = _KNOWN_BYTES):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = _works_word_by_word(json.loads(definition))
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._tokenizer, self._by_word, self._token_bytes = _load(definition)
         self._known = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.uint32())}).empty_table()
         self._room = known_bytes
 
