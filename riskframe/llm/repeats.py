@@ -39,10 +39,10 @@ from riskframe.llm.arrays import (
 )
 from riskframe.llm.frames import identified
 from riskframe.llm.passages import PASSAGES, settle
+from riskframe.llm.routing import BUNDLES, Route
 from riskframe.session import parallelism
 from riskframe.sources.local import only_row
 
-_ANCHORS = "block long, bucket long, anchors binary"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, length: long>>, kept binary"
 
 # An anchor travels as 32 bits of hash beside its bucket's number, a home whose lowest bit says "already shared", and
@@ -141,7 +141,7 @@ class _Search:
         return rows[is_inside], starts[is_inside], ends[is_inside], anchors[is_inside]
 
     def announce(self, texts: pa.Table) -> pa.Table:
-        """The distinct anchors of a block, packed into one row per bucket."""
+        """The distinct anchors of a block, packed into one parcel per bucket."""
         block = _Block.of(texts)
         rows, starts, ends, anchors = self._runs(block)
         eights = eight_bytes_at(block.data)
@@ -233,7 +233,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 50, block_bytes: int = 4 <
         raise ValueError("Repeats must have at least 8 bytes, and at least two blocks must meet at a time.")
     texts = identified(docs).withColumn("text", F.col("text").cast("binary"))
     total = only_row(texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)))[0] or 1
-    # Anchors travel as one row per block and bucket, so neither is made smaller than it takes to occupy the cores.
+    # Anchors travel as one parcel per block and bucket, so neither is made smaller than it takes to occupy the cores.
     n_tasks, n_cores = parallelism(docs.sparkSession), docs.sparkSession.sparkContext.defaultParallelism
     n_blocks = max(math.ceil(total / block_bytes), min(4 * n_cores, math.ceil(total / _MIN_BLOCK_BYTES)))
     most_surroundings = max(total // n_blocks // _BLOCK_BYTES_PER_SURROUNDING, _LEAST_CROWD)
@@ -246,9 +246,12 @@ def remove_repeats(docs: DataFrame, min_length: int = 50, block_bytes: int = 4 <
         """All three uses have the same plan, so the texts are shuffled once."""
         return texts.withColumn("block", dealt("doc_id")).repartition(n_tasks, "block").groupBy("block")
 
-    announced = blocks().applyInArrow(lambda block: search.announce(block), _ANCHORS)
-    shared = announced.groupBy("bucket").applyInArrow(lambda bucket: search.match(bucket), _ANCHORS).groupBy("block")
-    passages = blocks().cogroup(shared).applyInArrow(lambda block, anchors: search.extract(block, anchors), PASSAGES)
+    out = Route("block", "bucket", "anchors", search.n_buckets, fan_in)
+    back = Route("bucket", "block", "anchors", n_blocks, fan_in)
+    announced = out.deliver(blocks().applyInArrow(lambda block: out.send(search.announce(block)), BUNDLES))
+    shared = back.deliver(announced.applyInArrow(lambda bucket: back.send(search.match(out.unpack(bucket))), BUNDLES))
+    answered = blocks().cogroup(shared)
+    passages = answered.applyInArrow(lambda block, anchors: search.extract(block, back.unpack(anchors)), PASSAGES)
     reach = fan_in
     while reach < n_blocks:
         neighbours = passages.withColumn("shard", dealt("home", f"block DIV {reach}")).groupBy("shard")

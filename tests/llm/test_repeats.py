@@ -78,6 +78,12 @@ def test_a_common_phrase_in_different_surroundings_crowds_no_task(spark, monkeyp
     assert len(sizes) > 20 and max(sizes) < 1.5 * np.median(sizes)
 
 
+def test_a_text_of_several_megabytes_is_searched_to_its_end(spark):
+    long_text, ending = random.Random(1).randbytes(1_500_000).hex(), prose(40, "ending")
+    rows = [(1, ending), (2, long_text + ending), (3, long_text[-200_000:])]
+    assert_rows(remove_repeats(documents(spark, rows), fan_in=4), remove_by_brute_force(rows, 50))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "short"), (3, "short")]])
 def test_a_corpus_without_any_window(spark, rows):
     assert_rows(remove_repeats(documents(spark, rows)), remove_by_brute_force(rows, 50))
