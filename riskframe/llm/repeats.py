@@ -6,10 +6,12 @@ No task could hold the suffix array of a corpus, so the windows are divided such
    its length. Equal windows have equal anchors, and neighbouring windows mostly do.
 2. The blocks' distinct anchors are shuffled. One that only a single document has rules its windows out. Every other is
    given a *home*, a lot drawn by one of its documents, so that the windows of a copied passage share theirs. A common
-   phrase in ever different surroundings would crowd its home, so each of its windows has one by its own hash instead.
+   phrase in ever different surroundings gets a home of its own. Only if it would crowd even that does each of its
+   windows go by its own hash, for a byte then travels once per window that holds it.
 3. Passages meet at their homes, where a Burrows-Wheeler index tells equal windows apart from merely similar ones. They
-   meet first within their block, then in a tree, and only the earliest copy of a window moves on. A passage that a
-   third of the corpus shares thus brings no more than ``fan_in`` copies to any task.
+   meet first within their block. Those of an anchor that more than ``fan_in`` blocks have then meet in a tree, where
+   only the earliest copy of a window moves on; all others travel once. A passage that a third of the corpus shares thus
+   brings no more than ``fan_in`` whole copies to any task.
 4. What was found goes back to the blocks and is cut out.
 """
 
@@ -45,13 +47,19 @@ from riskframe.sources.local import only_row
 
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, length: long>>, kept binary"
 
-# An anchor travels as 32 bits of hash beside its bucket's number, a home whose lowest bit says "already shared", and
-# about how many different surroundings it has in the block beyond its first.
-_PACKED = np.dtype([("hash", "<u4"), ("home", "<u4"), ("variety", "u1")])
-_CROWDED = 1
-# An anchor is crowded if it has more surroundings than this, and more than one for so many bytes of a block.
+# An anchor travels as 32 bits of hash beside its bucket's number, and a note. From its highest bit on, that has a lot
+# within the block (12 bits), the nearest of the numbers of further surroundings below (3), and "already shared" (1).
+_ANNOUNCED = np.dtype([("hash", "<u4"), ("note", "<u2")])
+_VARIETIES = np.array([0, 1, 2, 4, 10, 30, 90, 255])
+# The lowest two bits of a home say that several documents have the anchor, and that its passages meet in a tree.
+_ANSWERED = np.dtype([("hash", "<u4"), ("home", "<u4")])
+_SHARED, _WIDESPREAD = 1, 2
+# An anchor is varied if it has more surroundings than this, and more than one for so many bytes of a block.
 _LEAST_CROWD, _BLOCK_BYTES_PER_SURROUNDING = 32, 2048
-_BLOCKS_PER_BUCKET = 4
+# With so many times more it is crowded, and its home has nothing but the two bits.
+_CROWDING = 8
+_LEAST_BLOCKS_PER_BUCKET, _MOST_BLOCKS_PER_BUCKET = 4, 16
+_BLOCKS_PER_TASK = 16
 _MIN_BLOCK_BYTES, _ROW_BYTES = 1 << 16, 16
 _WINDOWS_PER_STEP = 1 << 15
 # A document draws a new lot every 64 KiB, so that a long copy is spread over many homes.
@@ -75,7 +83,7 @@ class _Block:
 
 def _by_window(passages: pa.Table, window: int) -> pa.Table:
     """Cut the passages of crowded anchors into single windows, of which only equal ones are sure to share a home."""
-    is_crowded = (passages["home"].to_numpy() == _CROWDED) & passages["text"].is_valid().to_numpy()
+    is_crowded = (passages["home"].to_numpy() >> 2 == 0) & passages["text"].is_valid().to_numpy()
     if not is_crowded.any():
         return passages
     crowded = passages.filter(is_crowded)
@@ -90,7 +98,7 @@ def _by_window(passages: pa.Table, window: int) -> pa.Table:
         "position": crowded["position"].to_numpy()[rows] + starts - offsets[rows],
         "length": np.full(len(rows), window),
         "doc_id": crowded["doc_id"].take(rows),
-        "home": homes.view(np.int64),
+        "home": homes.view(np.int64) << 2 | crowded["home"].to_numpy()[rows],
         "text": binary_array(sliding_window_view(data, window)[starts].ravel(), np.arange(len(rows) + 1) * window),
     }
     return pa.concat_tables([passages.filter(~is_crowded), pa.table(windows)])
@@ -119,6 +127,7 @@ class _Search:
     window: int
     n_buckets: int
     most_surroundings: int
+    fan_in: int
 
     def _runs(self, block: _Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The runs of consecutive windows that share an anchor: their row, first window, end and anchor."""
@@ -147,16 +156,17 @@ class _Search:
         eights = eight_bytes_at(block.data)
         surroundings = eights[starts] * GOLDEN + eights[ends + self.window - 9]
         stretches = (starts - block.offsets[rows] >> _HOME_BITS).view(np.uint64)
-        lots = mix(mix(block.doc_ids)[rows] + stretches).astype(np.uint32) << 1
+        lots = mix(mix(block.doc_ids)[rows] + stretches).astype(np.uint16) << 4
 
         order = np.argsort(anchors)
         anchors, rows = anchors[order], rows[order]
         firsts = np.flatnonzero(changes(anchors))
         is_shared = np.minimum.reduceat(rows, firsts) < np.maximum.reduceat(rows, firsts)
-        packed = np.empty(len(firsts), _PACKED)
-        packed["hash"], packed["home"] = anchors[firsts], np.minimum.reduceat(lots[order], firsts) | is_shared
         is_different = changes(surroundings[order]) & ~changes(anchors)
-        packed["variety"] = np.minimum(np.add.reduceat(is_different, firsts), 0xFF)
+        variety = np.digitize(np.add.reduceat(is_different, firsts), (_VARIETIES[:-1] + _VARIETIES[1:]) / 2)
+        packed = np.empty(len(firsts), _ANNOUNCED)
+        packed["hash"] = anchors[firsts]
+        packed["note"] = np.minimum.reduceat(lots[order], firsts) | variety << 1 | is_shared
 
         buckets = anchors[firsts] >> 32
         by_bucket = run_offsets(changes(buckets))
@@ -166,17 +176,27 @@ class _Search:
     def match(self, announced: pa.Table) -> pa.Table:
         """Keep, of a bucket's anchors, those that several documents have, and give each the least of its lots."""
         data, offsets = flat_bytes(announced["anchors"])
-        packed = data.view(_PACKED)
+        packed, offsets = data.view(_ANNOUNCED), offsets // _ANNOUNCED.itemsize
         order = np.argsort(packed["hash"])
-        groups, lots = run_offsets(changes(packed["hash"][order])), packed["home"][order]
-        sizes, homes = np.diff(groups), np.empty(len(packed), np.uint32)
-        is_crowded = per_row(np.add, packed["variety"][order], groups, np.int64) > self.most_surroundings
-        homes[order] = np.repeat(np.where(is_crowded, _CROWDED, per_row(np.minimum, lots, groups) | (sizes > 1)), sizes)
-
-        shared = np.flatnonzero(homes & 1)
-        answers = packed[shared]
-        answers["home"] = homes[shared]
-        by_block = np.searchsorted(shared, offsets // _PACKED.itemsize)
+        groups, notes = run_offsets(changes(packed["hash"][order])), packed["note"][order]
+        senders = np.repeat(announced["block"].to_numpy(), np.diff(offsets))[order]
+        lots = mix(senders << 12 | notes >> 4).astype(np.uint32) << 2 | notes & _SHARED
+        sizes, least = np.diff(groups), per_row(np.minimum, lots, groups)
+        least[sizes > 1] |= _SHARED
+        least[sizes > self.fan_in] |= _WIDESPREAD
+        variety = per_row(np.add, _VARIETIES[notes >> 1 & 7], groups)
+        varied = np.flatnonzero(variety > self.most_surroundings)
+        own = packed["hash"][order[groups[varied]]] << 2
+        own[variety[varied] > _CROWDING * self.most_surroundings] = 0
+        # Such a home gets only a short piece of each copy, so it takes far more copies to call for the tree.
+        least[varied] = own | _SHARED | (sizes[varied] > self.fan_in**2) * _WIDESPREAD
+        homes = np.empty(len(packed), np.uint32)
+        homes[order] = np.repeat(least, sizes)
+
+        shared = np.flatnonzero(homes & _SHARED)
+        answers = np.empty(len(shared), _ANSWERED)
+        answers["hash"], answers["home"] = packed["hash"][shared], homes[shared]
+        by_block = np.searchsorted(shared, offsets)
         answered = announced.select(["block", "bucket"]).append_column("anchors", binary_array(answers, by_block))
         return answered.filter(np.diff(by_block) > 0)
 
@@ -184,8 +204,8 @@ class _Search:
         """A block's passages: maximal runs of windows with one home, less what the block itself settles."""
         block, answered = _Block.of(texts), answered.sort_by("bucket")
         data, offsets = flat_bytes(answered["anchors"])
-        answers = data.view(_PACKED)
-        shared = np.repeat(answered["bucket"].to_numpy(), np.diff(offsets) // _PACKED.itemsize) << 32 | answers["hash"]
+        answers, sizes = data.view(_ANSWERED), np.diff(offsets) // _ANSWERED.itemsize
+        shared = np.repeat(answered["bucket"].to_numpy(), sizes) << 32 | answers["hash"]
 
         rows, starts, ends, anchors = self._runs(block)
         found, places = find(shared, anchors)
@@ -204,6 +224,20 @@ class _Search:
         return _by_window(settle(pa.table(passages), self.window, keep_open=True), self.window)
 
 
+def _settle_nearby(passages: pa.Table, window: int) -> pa.Table:
+    """One step of the tree. Only widespread passages stay open: all others have met every copy here."""
+    is_widespread = passages["home"].to_numpy() & _WIDESPREAD > 0
+    return pa.concat_tables(
+        settle(passages.filter(is_widespread == keep_open), window, keep_open) for keep_open in (False, True)
+    )
+
+
+def _count_buckets(n_blocks: int, fan_in: int) -> int:
+    """A relay writes every anchor to disk once more, so buckets grow as far as a task's memory allows to spare one."""
+    small = math.ceil(n_blocks / _LEAST_BLOCKS_PER_BUCKET)
+    return min(small, fan_in) if n_blocks <= fan_in * _MOST_BLOCKS_PER_BUCKET else small
+
+
 def _cut_out(texts: pa.Table, settled: pa.Table) -> pa.Table:
     block = _Block.of(texts)
     is_removed = np.zeros(len(block.data), bool)
@@ -234,10 +268,12 @@ def remove_repeats(docs: DataFrame, min_length: int = 50, block_bytes: int = 4 <
     texts = identified(docs).withColumn("text", F.col("text").cast("binary"))
     total = only_row(texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)))[0] or 1
     # Anchors travel as one parcel per block and bucket, so neither is made smaller than it takes to occupy the cores.
-    n_tasks, n_cores = parallelism(docs.sparkSession), docs.sparkSession.sparkContext.defaultParallelism
+    n_cores = docs.sparkSession.sparkContext.defaultParallelism
     n_blocks = max(math.ceil(total / block_bytes), min(4 * n_cores, math.ceil(total / _MIN_BLOCK_BYTES)))
     most_surroundings = max(total // n_blocks // _BLOCK_BYTES_PER_SURROUNDING, _LEAST_CROWD)
-    search = _Search(min_length, math.ceil(n_blocks / _BLOCKS_PER_BUCKET), most_surroundings)
+    search = _Search(min_length, _count_buckets(n_blocks, fan_in), most_surroundings, fan_in)
+    # A task sorts its blocks, and would spill them to disk if they were many.
+    n_tasks = max(parallelism(docs.sparkSession), math.ceil(n_blocks / _BLOCKS_PER_TASK))
 
     def dealt(*keys: str) -> Column:
         return F.expr(f"pmod(xxhash64({', '.join(keys)}), {n_blocks})")
@@ -254,8 +290,9 @@ def remove_repeats(docs: DataFrame, min_length: int = 50, block_bytes: int = 4 <
     passages = answered.applyInArrow(lambda block, anchors: search.extract(block, back.unpack(anchors)), PASSAGES)
     reach = fan_in
     while reach < n_blocks:
-        neighbours = passages.withColumn("shard", dealt("home", f"block DIV {reach}")).groupBy("shard")
-        passages = neighbours.applyInArrow(lambda shard: settle(shard, min_length, keep_open=True), PASSAGES)
+        branch = f"IF((home & {_WIDESPREAD}) = 0, 0, block DIV {reach})"
+        neighbours = passages.withColumn("shard", dealt("home", branch)).groupBy("shard")
+        passages = neighbours.applyInArrow(lambda shard: _settle_nearby(shard, min_length), PASSAGES)
         reach *= fan_in
     homes = passages.withColumn("shard", dealt("home")).groupBy("shard")
     settled = homes.applyInArrow(lambda shard: settle(shard, min_length, keep_open=False), PASSAGES)

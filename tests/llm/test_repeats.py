@@ -15,6 +15,7 @@ from riskframe.llm.bwt import common_prefixes, sort_rotations
 from riskframe.llm.passages import PASSAGES
 from riskframe.llm.queries import repeated_passages
 from riskframe.llm.repeats import remove_repeats
+from riskframe.llm.routing import BUNDLES
 from tests.helpers import assert_rows, stored_rows
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
 
@@ -98,3 +99,32 @@ def test_the_stored_documents_are_shuffled_once(spark, tiny_tables):
     result = repeated_passages(spark, tiny_tables)
     assert_rows(result, expected)
     assert result._jdf.queryExecution().executedPlan().toString().count("ReusedExchange") >= 2
+
+
+def watch_groups(monkeypatch, schema):
+    """The frames that are shuffled into groups on their way to a step with this output."""
+    frames = []
+
+    def watched(grouped, function, result, apply=GroupedData.applyInArrow):
+        frames.extend([grouped._df] if result == schema else [])
+        return apply(grouped, function, result)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", watched)
+    return frames
+
+
+def test_more_blocks_than_meet_at_once_shuffle_no_anchor_or_rare_passage_twice(spark, monkeypatch):
+    rows = [(n, random.Random(n // 2).randbytes(200).hex()) for n in range(60)]
+    passages, anchors = watch_groups(monkeypatch, PASSAGES), watch_groups(monkeypatch, BUNDLES)
+    assert_rows(remove_repeats(documents(spark, rows), block_bytes=1300, fan_in=4), remove_by_brute_force(rows, 50))
+    assert passages[-1].where("text IS NOT NULL").count() == 0
+    # The texts, the anchors, and two relays for the answers to twenty blocks.
+    assert len(anchors) == 4
+
+
+def test_a_fairly_common_phrase_is_not_cut_into_single_windows(spark, monkeypatch):
+    draw, phrase = random.Random(1), "a phrase of forty bytes in every text..."
+    rows = [(n, f"{draw.randbytes(20).hex()}{phrase}{draw.randbytes(20).hex()}") for n in range(150)]
+    passages = watch_groups(monkeypatch, PASSAGES)
+    assert_rows(remove_repeats(documents(spark, rows), block_bytes=5000), remove_by_brute_force(rows, 50))
+    assert passages[0].count() < 4 * len(rows)
