@@ -48,7 +48,7 @@ def catalogue(spark: SparkSession, output_dir: str) -> Table:
 
 
 def _lines(spark: SparkSession, output_dir: str) -> Table:
-    return Table(spark, output_dir, "lines", _LINES_SCHEMA, ["folder_key"], regroup=False)
+    return Table(spark, output_dir, "lines", _LINES_SCHEMA, ["folder_key"])
 
 
 def _with_origin(splits: DataFrame, input_dir: str, uploads: DataFrame | None) -> DataFrame:

@@ -108,3 +108,12 @@ def test_no_line_is_shuffled_with_broadcasts_off_however_many_files_there_are(sp
     assert_rows(csv_files.payment_lines(raw_lines).select("line_no", "line"), [(n, str(n)) for n in range(1, 121)] * 4)
     assert len(plans) > 1
     assert all("FileScan text" in plan and "partitioning" not in plan for plan in map(plan_of, plans))
+
+
+def test_the_small_files_of_a_folder_are_stored_together(spark, tmp_path, output):
+    for number in range(24):
+        (folder := tmp_path / "in" / f"shop{number % 2}").mkdir(parents=True, exist_ok=True)
+        (folder / f"{number}.csv").write_text(f"id\n{number}\n")
+    load_csv_tables(spark, str(tmp_path / "in"), output)
+    assert rows_of(read_csv_table(spark, output, "shop1")) == [(number,) for number in range(1, 24, 2)]
+    assert len(spark.read.parquet(f"{output}/lines").inputFiles()) == 2
