@@ -87,3 +87,14 @@ def test_a_job_releases_its_own_scratch_copies_and_no_others(spark):
         (own,) = materialize(spark.range(0, 3, 1, 1)).inputFiles()
         assert exists(spark, own)
     assert exists(spark, earlier) and not exists(spark, own)
+
+
+def test_new_partitions_are_moved_in_and_repeated_ones_are_replaced(spark, output):
+    table = Table(spark, output, "notes", SCHEMA, ["day", "id"], expects_new=True)
+    table.overwrite_partitions(local_table(spark, [], SCHEMA))
+    table.overwrite_partitions(local_table(spark, [(1, "first", 1), (2, "first", 2)], SCHEMA))
+    table.overwrite_partitions(local_table(spark, [(3, "beside", 1), (4, "apart", None)], SCHEMA))
+    table.overwrite_partitions(local_table(spark, [(1, "again", 1), (5, "late", 3)], SCHEMA))
+    stored = table.read().select(*table.columns)
+    assert_rows(stored, [(1, "again", 1), (2, "first", 2), (3, "beside", 1), (4, "apart", None), (5, "late", 3)])
+    assert not [entry for entry in Path(table.path).glob("_*") if entry.is_dir()]
