@@ -20,7 +20,9 @@ def monitor_captures(
 
     Requests carry no labels, so label drift is unavailable. A day on which every request was refused has no PSI.
     """
-    requests = captured_requests(spark, serving_dir).withColumnRenamed("date", "capture_date")
+    captured = captured_requests(spark, serving_dir).withColumnRenamed("date", "capture_date")
+    # The capture has a file per date, endpoint and batch, and each is opened only once.
+    requests = materialize(captured.select(*_KEYS, "verdict", "n_flagged", "payments"))
     traffic = aggregate(
         requests,
         _KEYS,
