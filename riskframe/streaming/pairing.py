@@ -47,7 +47,8 @@ def pairing_table(spark: SparkSession, output_dir: str, status: str) -> Table:
     """The rows of one status. A batch only ever adds partitions of its own."""
     name, schema = _TABLES[status]
     folders = _CAPTURE_FOLDERS if status == "paired" else ()
-    return Table(spark, output_dir, name, f"{schema}, batch_id BIGINT", [*folders, "batch_id"], regroup=False)
+    schema, partition_by = f"{schema}, batch_id BIGINT", [*folders, "batch_id"]
+    return Table(spark, output_dir, name, schema, partition_by, regroup=False, expects_new=bool(folders))
 
 
 def pair(requests: DataFrame, answers: DataFrame, max_wait_seconds: int = MAX_WAIT_SECONDS) -> DataFrame:

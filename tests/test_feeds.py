@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from riskframe.cli import main
 from riskframe.operators.alarms import DriftAlarm
@@ -152,3 +153,16 @@ def test_requests_meet_their_answers_across_batches_whichever_feed_is_ahead(spar
     assert_rows(pairing.read_pairs(spark, output), pairing.pair(*tables).collect())
     assert rows_of(pairing.pair(*tables, 601).where("request_id = 1"), "status", "body") == [("paired", "body 1")]
     assert list(Path(output, "paired_captures").glob("date=2025-03-01/endpoint_key=shop-eu*"))
+
+
+def test_new_pairs_are_filed_without_replacing_partitions_one_by_one(spark, output, monkeypatch):
+    modes, table = [], pairing.pairing_table(spark, output, "paired")
+
+    def noted(writer, key, value, option=DataFrameWriter.option):
+        modes.append(value)
+        return option(writer, key, value)
+
+    monkeypatch.setattr(DataFrameWriter, "option", noted)
+    pairs = [{"request_id": n, "date": at(0).date(), "endpoint_key": f"shop{n}", "batch_id": 0} for n in range(2)]
+    table.overwrite_partitions(local_table(spark, pairs, table.schema))
+    assert rows_of(table.read(), "request_id") == [(0,), (1,)] and "dynamic" not in modes
